@@ -1,9 +1,11 @@
 """Plain-SQL statements of what the jobs return, in DuckDB's dialect.
 
 Each ``.sql`` file lies beside the job it describes. It is one query over the input tables and over the
-other definitions that its ``-- uses:`` line names. No job runs this SQL: it is there to check them.
+other definitions that its ``-- uses:`` line names. ``{{name}}`` stands for a whole definition, to apply it to
+other tables of the same names. No job runs this SQL: it is there to check them.
 """
 
+import re
 from collections.abc import Iterable
 from functools import cache
 from pathlib import Path
@@ -34,9 +36,9 @@ def has_definition(name: str) -> bool:
 def with_dependencies(statement: str) -> str:
     """Make a statement self-contained by putting the definitions it uses in front of it."""
     steps = [f"{name} AS (\n{_statements()[name]})" for name in dict.fromkeys(_dependencies(statement))]
-    if not steps:
-        return statement
-    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM (\n{statement}\n)"
+    if steps:
+        statement = "WITH " + ",\n".join(steps) + f"\nSELECT * FROM (\n{statement}\n)"
+    return re.sub(r"\{\{(\w+)\}\}", lambda nested: definition(nested[1]), statement)
 
 
 def definition(name: str) -> str:

@@ -1,5 +1,6 @@
 """Cleaning and comparing the free text of reports."""
 
+import json
 import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -22,6 +23,11 @@ def text_literal(value: object = None) -> Column:
     return F.lit(value).cast("string")
 
 
+def nested_literal(value: object, data_type: str) -> Column:
+    """A constant array or map, handed to Spark in one piece instead of element by element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def fold_case(text: ColumnOrName) -> Column:
     """The form in which names are compared: upper-cased by Unicode's locale-free rules."""
     return F.upper(text)

@@ -11,10 +11,13 @@ from casemill.operators.impute import impute_single_missing
 from casemill.operators.keyed import first_per_key, join_on
 from casemill.operators.names import LISTS, gather_names, name_rows
 from casemill.operators.precedence import precedence_order, precedence_value
-from casemill.schemas import CURRENT, FINGERPRINT, LEGACY, NAME_LISTS, REPORT_KEY
+from casemill.schemas import CURRENT, ERAS, FINGERPRINT, LEGACY, NAME_LISTS, REPORT_KEY, table_name
 from casemill.session import run_together
 from casemill.sources.tables import Tables
 
+SUBJECTS_READ = ("demo", "drug", "reac")
+TABLES_READ = tuple(table_name(subject, era) for era in ERAS for subject in SUBJECTS_READ)
+
 CASE_IDS = ("caseid", "primaryid", "isr")
 
 

@@ -1,11 +1,14 @@
-"""The input tables: one Parquet file or folder per table, named ``<table>.parquet``."""
+"""The tables that jobs read."""
 
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casemill.schemas import INPUT_SCHEMAS
 from casemill.sources.filesystem import escape_glob
+from casemill.sources.warehouse import Warehouse
 
 
 class Tables(Protocol):
@@ -15,14 +18,25 @@ class Tables(Protocol):
 
 
 class InputTables:
-    """The tables of one data folder, read against their declared schemas."""
+    """The tables of one data folder.
+
+    A table is ``<table>.parquet``, read against its declared schema, or else what an earlier job stored
+    there. So one job's ``out_dir`` can be the next one's ``data_dir``.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self._spark = spark
-        self._data_dir = escape_glob(str(data_dir))
+        self._stored = Warehouse(spark, data_dir)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{self._data_dir}/{name}.parquet")
+        folder = self._stored.folder
+        if not folder.exists(f"{name}.parquet"):
+            return self._stored[name]
+        reader = self._stored.spark.read.schema(INPUT_SCHEMAS[name])
+        return reader.parquet(f"{escape_glob(folder.path)}/{name}.parquet")
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
