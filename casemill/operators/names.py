@@ -31,9 +31,11 @@ SETS = {
     "primary_suspects": "primary_suspect_name",
     "reactions": "pt",
     "outcomes": "outc_cod",
+    "sources": "rpsr_cod",
 }
 
 _ROLES = {"suspect_name": SUSPECT_ROLES, "primary_suspect_name": SUSPECT_ROLES[:1]}
+_SUBJECTS = {"pt": "reac", "outc_cod": "outc", "rpsr_cod": "rpsr"}
 
 
 def _sources(wanted: Sequence[str]) -> list[str]:
@@ -54,10 +56,7 @@ def name_rows(tables: Tables, wanted: Sequence[str], *extra: str, eras: Sequence
             parts.append(era_rows(tables, "drug", era, "drugname", "role_cod", *extra).withColumns(by_role))
         elif "drugname" in sources:
             parts.append(era_rows(tables, "drug", era, "drugname", *extra))
-        if "pt" in sources:
-            parts.append(era_rows(tables, "reac", era, "pt", *extra))
-        if "outc_cod" in sources:
-            parts.append(era_rows(tables, "outc", era, "outc_cod", *extra))
+        parts += [era_rows(tables, _SUBJECTS[source], era, source, *extra) for source in sources if source in _SUBJECTS]
     return stack(parts)
 
 

@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
+from functools import partial
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casemill.session import run_together
 from casemill.sources.filesystem import Folder, escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -43,3 +45,8 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     path = scratch_path(spark)
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` several independent results side by side."""
+    return run_together(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
