@@ -67,3 +67,16 @@ def all_present(columns: Iterable[str]) -> Column:
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, in order and joined with commas; null if there are none."""
     return empty_as_null(F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items())))
+
+
+def tokens(*sets: str, **values: ColumnOrName) -> Column:
+    """The members of the ``sets`` and the non-null ``values``, each behind its name, so kinds never mix."""
+
+    def marked(kind: str, value: ColumnOrName) -> Column:
+        return F.concat(F.lit(f"{kind}="), value)
+
+    def members(kind: str) -> Column:
+        return F.transform(kind, lambda member: marked(kind, member))
+
+    singles = F.array_compact(F.array(*(marked(kind, value) for kind, value in values.items())))
+    return F.concat(*map(members, sets), singles)

@@ -42,10 +42,15 @@ def both_eras(tables: Tables, subject: str, *columns: str) -> DataFrame:
     return stack(era_rows(tables, subject, era, *columns) for era in ERAS)
 
 
-def combine_eras(tables: Tables, subject: str) -> DataFrame:
-    """The distinct rows of a subject in both eras: the current columns, then those only legacy has."""
+def stack_eras(tables: Tables, subject: str) -> DataFrame:
+    """All rows of a subject in both eras: the current columns, then those that only legacy has."""
     names = [table_name(subject, era) for era in ERAS]
-    return stack(tables[name].select(*REPORT_COLUMNS[name]) for name in names).distinct()
+    return stack(tables[name].select(*REPORT_COLUMNS[name]) for name in names)
+
+
+def combine_eras(tables: Tables, subject: str) -> DataFrame:
+    """The distinct rows of :func:`stack_eras`."""
+    return stack_eras(tables, subject).distinct()
 
 
 def legacy_primaryid(case_no: ColumnOrName) -> Column:
@@ -76,18 +81,18 @@ def legacy_as_shared(demo_legacy: DataFrame) -> DataFrame:
     )
 
 
-def harmonize_current(demo: DataFrame) -> DataFrame:
+def harmonize_current(demo: DataFrame, *extra: str) -> DataFrame:
     """Current reports as :data:`REPORT_FIELDS`. Their country is a code already."""
-    return current_as_shared(demo).select(*REPORT_FIELDS)
+    return current_as_shared(demo).select(*REPORT_FIELDS, *extra)
 
 
-def harmonize_legacy(demo_legacy: DataFrame, countries: DataFrame) -> DataFrame:
+def harmonize_legacy(demo_legacy: DataFrame, countries: DataFrame, *extra: str) -> DataFrame:
     """Legacy reports as :data:`REPORT_FIELDS`, with the country name replaced by its code."""
     coded = with_country_code(legacy_as_shared(demo_legacy), countries)
-    return coded.withColumn("reporter_country", F.col("country_code")).select(*REPORT_FIELDS)
+    return coded.withColumn("reporter_country", F.col("country_code")).select(*REPORT_FIELDS, *extra)
 
 
-def harmonized_reports(tables: Tables) -> DataFrame:
-    """The reports of both eras as :data:`REPORT_FIELDS`, repeats included."""
-    legacy = harmonize_legacy(tables["demo_legacy"], tables["country_code"])
-    return harmonize_current(tables["demo"]).unionByName(legacy)
+def harmonized_reports(tables: Tables, *extra: str) -> DataFrame:
+    """The reports of both eras as :data:`REPORT_FIELDS` and the ``extra`` columns, repeats included."""
+    legacy = harmonize_legacy(tables["demo_legacy"], tables["country_code"], *extra)
+    return harmonize_current(tables["demo"], *extra).unionByName(legacy)

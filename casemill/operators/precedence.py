@@ -20,9 +20,9 @@ ALL_KEYS = (*CASE_KEYS, "caseversion", *DEMOGRAPHICS)
 _ASCENDING_KEY = "i_f_code"
 
 
-def precedence_order() -> list[Column]:
+def precedence_order(keys: tuple[str, ...] = ALL_KEYS) -> list[Column]:
     """Sort order that puts the winning report first."""
-    return [F.asc_nulls_last(key) if key == _ASCENDING_KEY else F.desc_nulls_first(key) for key in ALL_KEYS]
+    return [F.asc_nulls_last(key) if key == _ASCENDING_KEY else F.desc_nulls_first(key) for key in keys]
 
 
 def numeric_id() -> Column:

@@ -14,7 +14,7 @@ def _file_name(uri: str) -> Column:
 
 def located_lines(text: DataFrame) -> DataFrame:
     """The rows of Spark's text source, batch or streaming, with the file and split that they come from."""
-    return text.select(F.col("value").alias("line"), "_metadata.file_path", "_metadata.file_block_start")
+    return text.select(F.make_valid_utf8("value").alias("line"), "_metadata.file_path", "_metadata.file_block_start")
 
 
 def number_lines(located: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     Names identify files from here on, so they must not repeat among the paths.
     """
     text = located_lines(spark.read.text(paths, lineSep="\n"))
-    return number_lines(text).select("file_name", "line_no", F.make_valid_utf8("line").alias("line"))
+    return number_lines(text).select("file_name", "line_no", "line")
 
 
 def read_release_files(spark: SparkSession, paths: str | list[str], era: str) -> DataFrame:

@@ -5,6 +5,7 @@ import uuid
 from functools import partial
 from weakref import WeakKeyDictionary
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from casemill.session import run_together
@@ -12,7 +13,7 @@ from casemill.sources.filesystem import Folder, escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_scratch_folders: WeakKeyDictionary[SparkSession, str] = WeakKeyDictionary()
+_scratch_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,11 +29,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path in the session's own scratch folder, which goes away with the application."""
-    if spark not in _scratch_folders:
+    """An unused path in the application's own scratch folder, which goes away when the application ends."""
+    application = spark.sparkContext
+    if application not in _scratch_folders:
         shared = Folder(spark, shared_folder(spark))
-        _scratch_folders[spark] = shared.make_temporary(f"casemill-scratch-{uuid.uuid4().hex}")
-    return f"{_scratch_folders[spark]}/{uuid.uuid4().hex}"
+        _scratch_folders[application] = shared.make_temporary(f"casemill-scratch-{uuid.uuid4().hex}")
+    return f"{_scratch_folders[application]}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:

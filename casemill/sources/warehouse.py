@@ -10,7 +10,7 @@ One job at a time may write to a table.
 import json
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,8 +41,14 @@ class Warehouse:
 
     def __getitem__(self, name: str) -> DataFrame:
         location = self.location(name)
+        return self._read(location, *self._description(location))
+
+    def _description(self, location: str) -> tuple[StructType, str]:
         commit = json.loads(Folder(self.spark, location).read_text(COMMIT_FILE))
-        return self._read(location, StructType.fromJson(commit["schema"]), commit["format"])
+        return StructType.fromJson(commit["schema"]), commit["format"]
+
+    def schema(self, name: str) -> StructType:
+        return self._description(self.location(name))[0]
 
     def _read(self, location: str, schema: StructType, file_format: str) -> DataFrame:
         stored = self.spark.read.schema(schema).format(file_format).load(escape_glob(location))
@@ -60,16 +66,6 @@ class Warehouse:
         current = self._current_version(name) or ""
         return [f"{self.folder.path}/{old}" for old in self.folder.glob(f"{name}/v*") if old < current]
 
-    def next_version(self, name: str) -> str:
-        """An unused folder for new content, which readers ignore until it is committed."""
-        attempts = [int(version.rpartition("/v")[2]) for version in self.folder.glob(f"{name}/v*")]
-        return f"{self.folder.path}/{name}/v{max(attempts, default=0) + 1:06d}"
-
-    def commit(self, location: str, **description) -> None:
-        """Make a fully written version the current one."""
-        Folder(self.spark, location).publish_text(COMMIT_FILE, json.dumps(description))
-        log.info("stored %s", location)
-
     def replace_table(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
     ) -> DataFrame:
@@ -79,9 +75,16 @@ class Warehouse:
 
     def write_files(self, name: str, rows: DataFrame, partition_by: Sequence[str], file_format: str) -> str:
         """Replace a table without reading it back, and return its new location."""
-        location = self.next_version(name)
-        rows.write.partitionBy(*partition_by).format(file_format).save(location)
-        self.commit(location, format=file_format, schema=rows.schema.jsonValue())
+        writer = rows.write.partitionBy(*partition_by).format(file_format)
+        return self.replace_with(name, writer.save, format=file_format, schema=rows.schema.jsonValue())
+
+    def replace_with(self, name: str, write: Callable[[str], object], **description) -> str:
+        """Have ``write`` fill the folder of a new version, commit that, and return its location."""
+        attempts = [int(version.rpartition("/v")[2]) for version in self.folder.glob(f"{name}/v*")]
+        location = f"{self.folder.path}/{name}/v{max(attempts, default=0) + 1:06d}"
+        write(location)
+        Folder(self.spark, location).publish_text(COMMIT_FILE, json.dumps(description))
+        log.info("stored %s", location)
         return location
 
     def replace_tables(self, **tables: DataFrame) -> dict[str, DataFrame]:
