@@ -44,9 +44,14 @@ def detail_key() -> dict[str, Column]:
     }
 
 
+def identified_names(tables: Tables, wanted: Sequence[str] = NAME_LISTS, *extra: str) -> DataFrame:
+    """The :func:`~casemill.operators.names.name_rows` that have an id, and so can belong to a report."""
+    return name_rows(tables, wanted, *extra).where(F.isnotnull("report_id"))
+
+
 def report_names(tables: Tables, wanted: Sequence[str] = NAME_LISTS, *, shorten: bool = False) -> DataFrame:
-    """The ``wanted`` lists and sets of every report id. Detail rows without an id belong to no report."""
-    return gather_names(name_rows(tables, wanted).where(F.isnotnull("report_id")), wanted, shorten=shorten)
+    """The ``wanted`` lists and sets of every report id."""
+    return gather_names(identified_names(tables, wanted), wanted, shorten=shorten)
 
 
 def attach_names(reports: DataFrame, names: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
@@ -57,7 +62,8 @@ def attach_names(reports: DataFrame, names: DataFrame, also_on: Sequence[str] =
     """
     keys = {f"_{name}": value for name, value in detail_key().items()}
     added = [column for column in names.columns if column not in (*REPORT_KEY, *also_on)]
-    names = names.withColumnsRenamed({name: f"_{name}" for name in REPORT_KEY})
+    # Names compress so well that Spark would underestimate them, and broadcast a side that grows with the data.
+    names = names.withColumnsRenamed({name: f"_{name}" for name in REPORT_KEY}).hint("merge")
     has_id = own_report_id().isNotNull()
     return join_on(reports.withColumns(keys), names, [*keys, *also_on], "left").select(
         *reports.columns,
@@ -75,20 +81,29 @@ def top_report_per_case(
     return first_per_key(reports, keys, order or precedence_order())
 
 
-def latest_reports(tables: Tables, *sets: str, shorten: bool = True) -> DataFrame:
-    """The top report of each case after imputation, with its two lists and the named ``sets``.
+def top_imputed_report(reports: DataFrame, keys: Sequence[str] = ("caseid",)) -> DataFrame:
+    """The winning report of each case once missing demographics are filled, in a single shuffle."""
+    winners = impute_single_missing(reports, keys, then=lambda filled: top_report_per_case(filled, keys))
+    return winners.drop("imputed_field_name")
+
+
+def described_cases(reports: DataFrame, names: DataFrame, *sets: str, shorten: bool = True) -> DataFrame:
+    """From harmonized reports and name rows, each case's top report with its lists and the named ``sets``.
 
     Lists are joined only to the winners, and by default in their short form.
     """
+    latest, gathered = run_together(
+        reports.sparkSession,
+        lambda: top_imputed_report(reports),
+        lambda: gather_names(names, [*NAME_LISTS, *sets], shorten=shorten),
+    )
+    return attach_names(latest, gathered)
 
-    def winners() -> DataFrame:
-        return top_report_per_case(impute_single_missing(reports).drop("imputed_field_name"))
 
-    reports = harmonized_reports(tables)
-    latest, names = run_together(
-        reports.sparkSession, winners, lambda: report_names(tables, [*NAME_LISTS, *sets], shorten=shorten)
-    )
-    return attach_names(latest, names)
+def latest_reports(tables: Tables, *sets: str, shorten: bool = True) -> DataFrame:
+    """The :func:`described_cases` of the report tables of both eras."""
+    names = identified_names(tables, [*NAME_LISTS, *sets])
+    return described_cases(harmonized_reports(tables), names, *sets, shorten=shorten)
 
 
 def is_complete() -> Column:
@@ -128,4 +143,4 @@ def unique_cases(tables: Tables, *sets: str) -> DataFrame:
 def case_details(cases: DataFrame, details: DataFrame, *case_columns: str) -> DataFrame:
     """The rows of ``details``, keyed by ``report_id`` and ``era``, once for each case they belong to."""
     keys = [value.alias(name) for name, value in detail_key().items()]
-    return details.join(cases.select(*keys, *case_columns), list(REPORT_KEY))
+    return details.join(cases.select(*keys, *case_columns).hint("merge"), list(REPORT_KEY))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from casemill.functions.text import all_present, text_literal
 from casemill.operators.keyed import join_on
-from casemill.operators.skew import split_hot_keys
+from casemill.operators.skew import Plan, split_hot_keys
 from casemill.schemas import DEMOGRAPHICS
 
 REPORTS_PER_USUAL_CASE = 500
@@ -52,19 +52,21 @@ def impute_single_missing(
     fields: Sequence[str] = DEMOGRAPHICS,
     *,
     only: Sequence[str] | None = None,
+    then: Plan = lambda filled: filled,
     limit: int = REPORTS_PER_USUAL_CASE,
 ) -> DataFrame:
     """Fill what can be filled, or just the fields in ``only``, and name the field in ``imputed_field_name``.
 
-    An ordinary case is handled in one window, whose partitioning the ranking that follows can reuse. A case
-    with more than about ``limit`` reports is joined to its pre-aggregated offers instead.
+    An ordinary case is handled in one window, and a case with more than about ``limit`` reports is joined to
+    its pre-aggregated offers instead. Work on whole cases that is to follow can be passed as ``then``, which
+    lets it reuse the window's shuffle.
     """
     name_of_gap = F.coalesce(*(F.when(F.isnull(field), field) for field in only or fields))
 
     def fill(rows: DataFrame, offered: Column, value_for) -> DataFrame:
         filled = {field: F.coalesce(field, value_for(field)) for field in only or fields}
         named = rows.withColumns({**filled, "imputed_field_name": F.when(offered, name_of_gap)})
-        return named.select(*reports.columns, "imputed_field_name")
+        return then(named.select(*reports.columns, "imputed_field_name"))
 
     def agrees(donor: Column) -> Column:
         return reduce(operator.and_, (F.isnull(field) | (donor[field] == F.col(field)) for field in fields))

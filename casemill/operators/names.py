@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.functions.text import DIGEST_LENGTH, clean_name, fold_case, short_form
+from casemill.functions.text import DIGEST_LENGTH, fold_case, short_form
 from casemill.operators.harmonize import era_rows, stack
 from casemill.operators.skew import split_hot_keys
 from casemill.schemas import ERAS, REPORT_KEY, SUSPECT_ROLES
@@ -94,7 +94,8 @@ def gather_names(
 
 
 def _as_set(values: Column) -> Column:
-    return F.sort_array(F.array_distinct(F.array_compact(F.transform(values, clean_name))))
+    cleaned = F.transform(values, lambda value: fold_case(F.trim(value)))
+    return F.sort_array(F.array_remove(F.array_distinct(cleaned), ""))
 
 
 def _joined(ordered: Column) -> Column:

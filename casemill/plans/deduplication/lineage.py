@@ -7,7 +7,6 @@ from casemill.operators import dedup
 from casemill.operators.harmonize import both_eras, harmonized_reports, stack
 from casemill.operators.impute import impute_single_missing
 from casemill.operators.keyed import join_on, top_per_key
-from casemill.operators.precedence import precedence_value
 from casemill.schemas import ERAS, NAME_LISTS, REPORT_KEY, table_name
 from casemill.session import run_together
 from casemill.sources.scratch import materialize
@@ -55,7 +54,7 @@ def deduplication_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = InputTables(spark, data_dir)
     reports, names = run_together(
         spark,
-        lambda: materialize(impute_single_missing(harmonized_reports(tables)).distinct()),
+        lambda: materialize(impute_single_missing(harmonized_reports(tables), then=lambda filled: filled.distinct())),
         lambda: dedup.report_names(tables, shorten=True),
     )
     latest = materialize(dedup.attach_names(dedup.top_report_per_case(reports), names))
@@ -78,7 +77,7 @@ def duplicate_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = InputTables(spark, data_dir)
     latest, names = run_together(
         spark,
-        lambda: dedup.top_report_per_case(impute_single_missing(harmonized_reports(tables))),
+        lambda: dedup.top_imputed_report(harmonized_reports(tables)),
         lambda: materialize(dedup.report_names(tables, [*NAME_LISTS, "drugs"], shorten=True)),
     )
     latest = materialize(dedup.attach_names(latest, names.drop("drugs")))

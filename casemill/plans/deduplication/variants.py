@@ -21,15 +21,19 @@ def deduplicate_numeric_order(spark: SparkSession, data_dir: str) -> DataFrame:
     its own copy of the reports, so that imputation and the lists are computed once.
     """
     tables = InputTables(spark, data_dir)
-    reports, names = run_together(
+    order = [F.when(F.col("numeric"), numeric_id()).desc_nulls_last(), *precedence_order()]
+
+    def winners(filled: DataFrame) -> DataFrame:
+        copies = filled.withColumn("numeric", F.explode(F.lit([True, False])))
+        return dedup.top_report_per_case(copies, ["caseid", "numeric"], order)
+
+    latest, names = run_together(
         spark,
-        lambda: impute_single_missing(harmonized_reports(tables)),
+        lambda: impute_single_missing(harmonized_reports(tables), then=winners),
         lambda: dedup.report_names(tables, shorten=True),
     )
-    order = [F.when(F.col("numeric"), numeric_id()).desc_nulls_last(), *precedence_order()]
-    copies = reports.withColumn("numeric", F.explode(F.lit([True, False])))
-    latest = dedup.attach_names(dedup.top_report_per_case(copies, ["caseid", "numeric"], order), names)
-    kept = first_per_key(latest.withColumn("match", dedup.match_key()), ["match", "numeric"], order)
+    cases = dedup.attach_names(latest, names).withColumn("match", dedup.match_key())
+    kept = first_per_key(cases, ["match", "numeric"], order)
 
     ids = F.struct(dedup.published_primaryid().alias("primaryid"), "isr")
     by_case = kept.groupBy("caseid").agg(
@@ -52,7 +56,7 @@ def deduplicate_cleaned_names(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = InputTables(spark, data_dir)
     latest, sets = run_together(
         spark,
-        lambda: dedup.top_report_per_case(impute_single_missing(harmonized_reports(tables))),
+        lambda: dedup.top_imputed_report(harmonized_reports(tables)),
         lambda: dedup.report_names(tables, ["drugs", "reactions"]),
     )
     lists = sets.select(

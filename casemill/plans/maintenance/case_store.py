@@ -10,12 +10,9 @@ from pyspark.sql import functions as F
 
 from casemill.operators import dedup
 from casemill.operators.harmonize import REPORT_FIELDS, harmonized_reports, stack
-from casemill.operators.impute import impute_single_missing
 from casemill.operators.keyed import first_per_key, join_on
-from casemill.operators.names import gather_names, name_rows
 from casemill.operators.precedence import CASE_KEYS, precedence_order
-from casemill.schemas import NAME_LISTS, REPORT_KEY
-from casemill.session import run_together
+from casemill.schemas import REPORT_KEY
 from casemill.sources.logs import BATCH, DELETED, BatchLog, KeyedLog, Rows
 from casemill.sources.scratch import materialize
 from casemill.sources.tables import Tables
@@ -25,19 +22,15 @@ from casemill.sources.warehouse import Warehouse
 def received_rows(tables: Tables) -> DataFrame:
     """Harmonized reports and their drug and reaction rows in one frame. Works on streams as well."""
     reports = harmonized_reports(tables).withColumns({"report_id": dedup.own_report_id(), "is_report": F.lit(True)})
-    names = name_rows(tables, NAME_LISTS).where(F.isnotnull("report_id")).withColumn("is_report", F.lit(False))
+    names = dedup.identified_names(tables).withColumn("is_report", F.lit(False))
     return stack([reports, names])
 
 
 def _heads(received: DataFrame) -> DataFrame:
     """Each case's top report, reduced to what ranks it against other cases and the key that matches them."""
     reports, names = received.where("is_report").select(*REPORT_FIELDS), received.where(~F.col("is_report"))
-    latest, lists = run_together(
-        received.sparkSession,
-        lambda: dedup.top_report_per_case(impute_single_missing(reports)),
-        lambda: gather_names(names, NAME_LISTS, shorten=True),
-    )
-    return dedup.attach_names(latest, lists).select(*CASE_KEYS, dedup.match_key().alias("match"), F.lit(1).alias("sign"))
+    cases = dedup.described_cases(reports, names)
+    return cases.select(*CASE_KEYS, dedup.match_key().alias("match"), F.lit(1).alias("sign"))
 
 
 def _changed_cases(heads: DataFrame, batch: int) -> DataFrame:

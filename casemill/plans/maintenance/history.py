@@ -7,9 +7,8 @@ from casemill.functions.numbers import whole_number
 from casemill.functions.text import clean_name, text_literal
 from casemill.operators import dedup, timeline
 from casemill.operators.harmonize import harmonized_reports, stack
-from casemill.operators.impute import impute_single_missing
 from casemill.operators.keyed import first_per_key, join_on, number_rows
-from casemill.operators.names import gather_names, name_rows
+from casemill.operators.names import gather_names
 from casemill.operators.precedence import CASE_KEYS, precedence_order
 from casemill.schemas import NAME_LISTS, RELEASE, REPORT_KEY
 from casemill.sources.scratch import materialize, materialize_all
@@ -23,11 +22,11 @@ def _snapshots(tables: Tables, since: str) -> DataFrame:
     """The unique cases at every release from ``since`` on, in pieces of time, all in one pass."""
     for_good = {"valid_from": F.greatest(RELEASE, F.lit(since)), "valid_to": text_literal()}
     reports = harmonized_reports(tables, RELEASE).withColumns(for_good).drop(RELEASE)
-    names = name_rows(tables, NAME_LISTS, RELEASE).where(F.isnotnull("report_id")).withColumns(for_good).drop(RELEASE)
+    names = dedup.identified_names(tables, NAME_LISTS, RELEASE).withColumns(for_good).drop(RELEASE)
 
-    case_then = ["caseid", "valid_from"]
-    imputed = impute_single_missing(materialize(timeline.cut_at_changes(reports, ["caseid"])), case_then)
-    heads = materialize(dedup.top_report_per_case(imputed, case_then).withColumn("report_id", dedup.own_report_id()))
+    reports = materialize(timeline.cut_at_changes(reports, ["caseid"]))
+    heads = dedup.top_imputed_report(reports, ["caseid", "valid_from"])
+    heads = materialize(heads.withColumn("report_id", dedup.own_report_id()))
 
     points = materialize(timeline.change_points(REPORT_KEY, heads, names))
     heads, names = materialize_all(*(timeline.cut_at(rows, points, REPORT_KEY) for rows in (heads, names)))
