@@ -30,10 +30,10 @@ def filter_incomplete(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.where(~all_present(columns))
 
 
-def donor_offers(
+def offered_values(
     reports: DataFrame, keys: Sequence[str] = ("caseid",), fields: Sequence[str] = DEMOGRAPHICS
 ) -> DataFrame:
-    """What donors offer: per ``field_name``, case and values of the other fields, a ``default_value``.
+    """For each donor and ``field_name``, the case, the other fields, and the field's ``default_value``.
 
     The named field's own column is null, so an offer looks exactly like the report that it can fill.
     """
@@ -42,8 +42,15 @@ def donor_offers(
         others = [text_literal().alias(field) if field == offered else F.col(field) for field in fields]
         return F.struct(F.lit(offered).alias("field_name"), *others, F.col(offered).alias("default_value"))
 
-    offers = filter_complete(reports, [*keys, *fields]).select(*keys, F.inline(F.array(*map(offer, fields))))
-    return offers.groupBy(*keys, "field_name", *fields).agg(F.max("default_value").alias("default_value"))
+    return filter_complete(reports, [*keys, *fields]).select(*keys, F.inline(F.array(*map(offer, fields))))
+
+
+def donor_offers(
+    reports: DataFrame, keys: Sequence[str] = ("caseid",), fields: Sequence[str] = DEMOGRAPHICS
+) -> DataFrame:
+    """The greatest of the :func:`offered_values` for each gap."""
+    gaps = offered_values(reports, keys, fields).groupBy(*keys, "field_name", *fields)
+    return gaps.agg(F.max("default_value").alias("default_value"))
 
 
 def impute_single_missing(

@@ -1,12 +1,12 @@
 """Parsing the product list and the country lookup from rows of ``file_name``, ``line_no`` and ``line``."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.delimited import field_at, line_content, split_fields
-from casemill.functions.text import fold_case
+from casemill.functions.text import fold_case, nested_literal
 from casemill.operators.keyed import join_on
 from casemill.schemas import COUNTRY_FIELDS, PRODUCT_FIELDS
 
@@ -17,6 +17,42 @@ COUNTRY_ALIAS_FILE = "country_aliases.csv"
 
 PRODUCT_COLUMNS = (*PRODUCT_FIELDS, "drug_form", "route")
 
+# Country names that occur in legacy reports but not in the ISO 3166-1 list, with the codes they stand for.
+COUNTRY_ALIASES = {
+    "ALAND ISLANDS": "AX",
+    "BOLIVIA": "BO",
+    "BOSNIA AND HERZEGOWINA": "BA",
+    "CAPE VERDE": "CV",
+    "CONGO, THE DEMOCRATIC REPUBLIC OF THE": "CD",
+    "COTE D'IVOIRE": "CI",
+    "CROATIA (local name: Hrvatska)": "HR",
+    "CURACAO": "CW",
+    "European Union": "??",
+    "FRANCE, METROPOLITAN": "FR",
+    "KOREA, DEMOCRATIC PEOPLE'S REPUBLIC OF": "KP",
+    "KOREA, REPUBLIC OF": "KR",
+    "LIBYAN ARAB JAMAHIRIYA": "LY",
+    "MACAU": "MO",
+    "MACEDONIA, THE FORMER YUGOSLAV REPUBLIC OF": "MK",
+    "MICRONESIA, FEDERATED STATES OF": "FM",
+    "MOLDOVA, REPUBLIC OF": "MD",
+    "NETHERLANDS ANTILLES": "AN",
+    "NETHERLANDS ANTILLES (retired code)": "AN",
+    "PALESTINIAN TERRITORY, OCCUPIED": "PS",
+    "REUNION": "RE",
+    "SERBIA AND MONTENEGRO": "CS",
+    "SERBIA AND MONTENEGRO (see individual countries)": "CS",
+    "SLOVAKIA (Slovak Republic)": "SK",
+    "SVALBARD AND JAN MAYEN ISLANDS": "SJ",
+    "UNITED KINGDOM": "GB",
+    "UNITED STATES": "US",
+    "VATICAN CITY STATE (HOLY SEE)": "VA",
+    "VENEZUELA": "VE",
+    "WALLIS AND FUTUNA ISLANDS": "WF",
+    "YUGOSLAVIA": "YU",
+    "ZAIRE": "CD",
+}
+
 
 def _data_lines(lines: DataFrame, files: Sequence[str], separator: str, quoting: bool) -> DataFrame:
     content = lines.where(F.col("file_name").isin(*files) & (F.col("line_no") > 1)).withColumn("line", line_content())
@@ -77,6 +113,14 @@ def read_country_codes(lines: DataFrame) -> DataFrame:
     )
 
 
+def append_country_aliases(countries: DataFrame, aliases: Mapping[str, str] = COUNTRY_ALIASES) -> DataFrame:
+    """Names and codes of the lookup, and of the ``aliases`` that it does not have in any letter case."""
+    pairs = F.explode(nested_literal(dict(aliases), "map<string, string>")).alias(*COUNTRY_FIELDS)
+    known = countries.select(fold_case("country_name").alias("known"))
+    new = countries.sparkSession.range(1).select(pairs).join(known, fold_case("country_name") == F.col("known"), "anti")
+    return countries.select(*COUNTRY_FIELDS).unionByName(new)
+
+
 def rejected_country_lines(lines: DataFrame) -> DataFrame:
     """The lines of the country files that have a wrong number of fields."""
     return _set_aside(_country_lines(lines), COUNTRY_FIELDS)

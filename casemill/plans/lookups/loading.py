@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemill.functions.text import names_where
+from casemill.functions.text import clean_name, names_where
 from casemill.operators import lookups
+from casemill.operators.harmonize import with_country_code
 from casemill.operators.keyed import first_per_key
+from casemill.operators.vocabulary import terms_within_distance
 from casemill.schemas import PRODUCT_FIELDS
 from casemill.sources.tables import InputTables
 from casemill.sources.warehouse import Warehouse
@@ -37,6 +39,21 @@ def load_countries(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return stored["country_code"]
 
 
+def suggest_country_aliases(spark: SparkSession, data_dir: str, *, max_distance: int = 2) -> DataFrame:
+    """For each legacy country spelling without a code, the nearest name in the lookup: a candidate alias.
+
+    Such reports lose their country and with it the chance to be matched. A ``distance`` of 0 means that only
+    outer spaces stood in the way.
+    """
+    tables = InputTables(spark, data_dir)
+    spellings = tables["demo_legacy"].groupBy("reporter_country").agg(F.count("*").alias("reports"))
+    unknown = with_country_code(spellings, tables["country_code"]).where(F.isnull("country_code")).drop("country_code")
+    countries = tables["country_code"].withColumn("term", clean_name("country_name"))
+    near = terms_within_distance(unknown.withColumn("name", clean_name("reporter_country")), countries, max_distance)
+    nearest = first_per_key(near.join(countries, "term"), ["reporter_country"], ["distance", "country_name"])
+    return nearest.select("reporter_country", "reports", "country_name", "country_code", "distance")
+
+
 def product_edition_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that the latest edition adds, removes or changes, with the fields that differ."""
     lines = InputTables(spark, data_dir)["lookup_lines"]

@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from casemill.operators.lookups import PRODUCT_COLUMNS, PRODUCT_FILE
 from casemill.operators.releases import saved_archives, saved_pages
 from casemill.plans.lookups.loading import store_products
-from casemill.schemas import text_schema
+from casemill.schemas import PRODUCT_FEED, text_schema
 from casemill.sources.archives import block_lines, list_zip_members, read_zip_members
 from casemill.sources.pages import first_link, page_links
 from casemill.sources.tables import InputTables, empty_table
@@ -18,8 +18,6 @@ from casemill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-PRODUCT_FEED = "products"
-
 # The files that a complete product archive delivers.
 REQUIRED_MEMBERS = (PRODUCT_FILE, "patent.txt", "exclusivity.txt")
 
@@ -41,6 +39,22 @@ def missing_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("download_id", "file_name", F.explode("missing").alias("member"), "readable")
 
 
+def _offered_editions(downloads: DataFrame) -> DataFrame:
+    """The ``url`` of each archive that is the first link of a product page, with the number of such ``pages``."""
+    links = first_link(page_links(saved_pages(downloads, PRODUCT_FEED)))
+    return links.groupBy("url").agg(F.count("*").alias("pages"))
+
+
+def product_release_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The editions that the product pages have offered as current, and how often each has been downloaded.
+
+    An edition without downloads is still to be fetched.
+    """
+    downloads = InputTables(spark, data_dir)["downloads"]
+    fetched = saved_archives(downloads, PRODUCT_FEED).groupBy("url").agg(F.count("*").alias("downloads"))
+    return _offered_editions(downloads).join(fetched, "url", "left").fillna({"downloads": 0})
+
+
 def refresh_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace ``nda`` from the newest complete archive that a product page offers as its first link.
 
@@ -48,15 +62,14 @@ def refresh_products(spark: SparkSession, data_dir: str, out_dir: str | None = N
     rows are returned.
     """
     downloads, warehouse = InputTables(spark, data_dir)["downloads"], Warehouse(spark, out_dir)
-    offered = first_link(page_links(saved_pages(downloads, PRODUCT_FEED))).groupBy("url").count()
     status = (
         F.when(~F.col("readable"), "unreadable")
         .when(F.size("missing") > 0, "incomplete")
-        .when(F.isnull("count"), "not_offered")
+        .when(F.isnull("pages"), "not_offered")
         .otherwise("verified")
     )
-    checked = _checked_archives(downloads).join(offered, "url", "left").withColumn("status", status)
-    checked = warehouse.replace_table("product_archives", checked.drop("count", "readable"))
+    checked = _checked_archives(downloads).join(_offered_editions(downloads), "url", "left")
+    checked = warehouse.replace_table("product_archives", checked.withColumn("status", status).drop("readable"))
 
     verified = checked.where(F.col("status") == "verified")
     newest = verified.orderBy(F.desc("fetched_at"), F.desc("download_id")).select("download_id").first()

@@ -11,6 +11,9 @@ CURRENT = "current"
 LEGACY = "legacy"
 ERAS = (CURRENT, LEGACY)
 
+# Downloads come in one feed per era, and in this one.
+PRODUCT_FEED = "products"
+
 # What a release holds: reports, drugs, indications, outcomes, reactions, report sources, therapy periods.
 SUBJECTS = ("demo", "drug", "indi", "outc", "reac", "rpsr", "ther")
 
