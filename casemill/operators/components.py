@@ -4,10 +4,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.operators.keyed import join_on
+from casemill.operators.joins import join_on, join_unique
 from casemill.session import ship_with_tasks
 from casemill.sources.scratch import materialize
 
@@ -35,14 +35,15 @@ def _leaders(edges: DataFrame, level: int) -> DataFrame:
     The first level goes by id, which collapses :func:`star_edges` at once. Later orders are pseudo-random,
     so that chains shrink by a constant factor per level however their ids run.
     """
-    a, b = (F.struct(F.xxhash64(F.lit(level), end).alias("draw") if level else F.lit(0), F.col(end).alias("id")) for end in "ab")
+    draws = {end: F.xxhash64(F.lit(level), end) if level else F.lit(0) for end in "ab"}
+    a, b = (F.struct(draw.alias("draw"), F.col(end).alias("id")) for end, draw in draws.items())
     choices = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("choice"))
     return materialize(choices.groupBy("node").agg(F.min("choice")["id"].alias("leader")))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in "ab":
-        edges = edges.join(leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
+        edges = join_on(edges, leaders.toDF(end, "leader"), [end]).drop(end).withColumnRenamed("leader", end)
     return _distinct_edges(edges)
 
 
@@ -74,20 +75,20 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
     labels = materialize(edges.coalesce(1).mapInArrow(_label_remainder, edges.toDF("node", "component").schema))
     for leaders in reversed(levels):
-        inherited = leaders.join(labels.toDF("leader", "component"), "leader", "left")
+        inherited = join_on(leaders, labels.toDF("leader", "component"), ["leader"], "left")
         labels = materialize(inherited.select("node", F.coalesce("component", "leader").alias("component")))
     return labels
 
 
-def label_groups(nodes: DataFrame, node: str, edges: DataFrame, best, name: str) -> DataFrame:
+def label_groups(nodes: DataFrame, node: str, edges: DataFrame, best: Column, name: str) -> DataFrame:
     """Add ``name`` and ``group_size`` to one row per node, for the groups that ``edges`` form.
 
     ``best`` is an aggregate over a group's rows that picks the node to stand for it. A node without edges
     stands for itself.
     """
     labels = connected_components(edges).toDF(node, "_component")
-    members = nodes.join(labels, node)
+    members = join_unique(nodes, labels, [node])
     groups = members.groupBy("_component").agg(best.alias(name), F.count("*").alias("group_size"))
     grouped = join_on(labels, groups, ["_component"]).drop("_component")
     alone = {name: F.coalesce(name, node), "group_size": F.coalesce("group_size", F.lit(1))}
-    return nodes.join(grouped, node, "left").withColumns(alone)
+    return join_unique(nodes, grouped, [node], "left").withColumns(alone)

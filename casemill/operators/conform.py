@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from casemill.functions.delimited import field_at, line_content, split_fields
 from casemill.functions.paths import file_prefix
 from casemill.functions.text import nested_literal, text_literal
+from casemill.operators.joins import Lookup, join_on
 from casemill.schemas import CURRENT, HEADER_ALIASES, LEGACY, REPORT_COLUMNS, SUBJECTS
 from casemill.sources.scratch import materialize
 
@@ -90,8 +91,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Returns ``era``, ``file_name``, ``line_no``, ``table_name``, ``kind``, ``expected_fields`` and
     ``found_fields``, with ``values`` in schema order for records and ``line`` for malformed lines.
     """
-    # Stored, the headers have a known size: Spark broadcasts them if they are few and shuffles if not.
-    bindings = materialize(_header_bindings(lines))
+    routed = lines.select(*FILE_KEY, "line_no", routed_table().alias("table_name"), line_content().alias("line"))
     is_legacy, kind = F.col("era") == LEGACY, F.col("kind")
     expected = F.when(is_legacy, F.size(table_layout())).otherwise(F.coalesce("_width", F.lit(0)))
     by_position = F.transform(table_layout(), lambda _, index: field_at("_fields", index + 1))
@@ -106,8 +106,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .otherwise(MALFORMED)
     )
     return (
-        lines.select(*FILE_KEY, "line_no", routed_table().alias("table_name"), line_content().alias("line"))
-        .join(bindings, list(FILE_KEY), "left")
+        join_on(routed, Lookup.store(_header_bindings(lines)), FILE_KEY, "left")
         .withColumns({"_fields": split_fields("line", SEPARATOR), "expected_fields": expected})
         .withColumn("kind", classified)
         .select(

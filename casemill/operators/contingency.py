@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.operators.dedup import unique_cases
-from casemill.operators.keyed import join_on
+from casemill.operators.joins import join_on
 from casemill.operators.skew import co_occurrences
 from casemill.sources.scratch import materialize
 from casemill.sources.tables import Tables

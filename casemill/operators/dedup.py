@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from casemill.functions.text import all_present, row_digest
 from casemill.operators.harmonize import harmonized_reports
 from casemill.operators.impute import impute_single_missing
-from casemill.operators.keyed import first_per_key, join_on
+from casemill.operators.joins import join_on
+from casemill.operators.keyed import first_per_key
 from casemill.operators.names import LISTS, gather_names, name_rows
 from casemill.operators.precedence import precedence_order, precedence_value
 from casemill.schemas import CURRENT, ERAS, FINGERPRINT, LEGACY, NAME_LISTS, REPORT_KEY, table_name
@@ -62,8 +63,7 @@ def attach_names(reports: DataFrame, names: DataFrame, also_on: Sequence[str] =
     """
     keys = {f"_{name}": value for name, value in detail_key().items()}
     added = [column for column in names.columns if column not in (*REPORT_KEY, *also_on)]
-    # Names compress so well that Spark would underestimate them, and broadcast a side that grows with the data.
-    names = names.withColumnsRenamed({name: f"_{name}" for name in REPORT_KEY}).hint("merge")
+    names = names.withColumnsRenamed({name: f"_{name}" for name in REPORT_KEY})
     has_id = own_report_id().isNotNull()
     return join_on(reports.withColumns(keys), names, [*keys, *also_on], "left").select(
         *reports.columns,
@@ -143,4 +143,4 @@ def unique_cases(tables: Tables, *sets: str) -> DataFrame:
 def case_details(cases: DataFrame, details: DataFrame, *case_columns: str) -> DataFrame:
     """The rows of ``details``, keyed by ``report_id`` and ``era``, once for each case they belong to."""
     keys = [value.alias(name) for name, value in detail_key().items()]
-    return details.join(cases.select(*keys, *case_columns).hint("merge"), list(REPORT_KEY))
+    return join_on(details.where(F.isnotnull("report_id")), cases.select(*keys, *case_columns), REPORT_KEY)

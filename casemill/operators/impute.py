@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemill.functions.text import all_present, text_literal
-from casemill.operators.keyed import join_on
+from casemill.operators.joins import join_on
 from casemill.operators.skew import Plan, split_hot_keys
 from casemill.schemas import DEMOGRAPHICS
 

@@ -1,4 +1,4 @@
-"""Joins and per-key picks that stay balanced when one key holds a large share of the rows."""
+"""Picking and numbering rows per key, in ways that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -6,21 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemill.functions.text import ColumnOrName
+from casemill.operators.joins import join_on
 from casemill.sources.scratch import materialize
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on equal keys, null being a value like any other.
-
-    This is also the way to join rows back to their own aggregate. Adaptive execution splits a hot key
-    only if both sides of the join come straight from a shuffle. A plain equi-join would inherit the
-    aggregate's partitioning and leave the whole key to one task; null-safe keys are shuffled afresh.
-    """
-    renamed = {key: f"_right_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
-
-
 def top_per_key(
     rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName], count: int, place: str
 ) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.delimited import field_at, line_content, split_fields
-from casemill.functions.text import fold_case, nested_literal
-from casemill.operators.keyed import join_on
-from casemill.schemas import COUNTRY_FIELDS, PRODUCT_FIELDS
+from casemill.functions.text import fold_case
+from casemill.operators.joins import join_on
+from casemill.schemas import COUNTRY_FIELDS, PRODUCT_FIELDS, text_schema
+from casemill.sources.tables import small_table
 
 PRODUCT_FILE = "products.txt"
 PREVIOUS_PRODUCT_FILE = "products_previous.txt"
@@ -115,9 +116,9 @@ def read_country_codes(lines: DataFrame) -> DataFrame:
 
 def append_country_aliases(countries: DataFrame, aliases: Mapping[str, str] = COUNTRY_ALIASES) -> DataFrame:
     """Names and codes of the lookup, and of the ``aliases`` that it does not have in any letter case."""
-    pairs = F.explode(nested_literal(dict(aliases), "map<string, string>")).alias(*COUNTRY_FIELDS)
+    offered = small_table(countries.sparkSession, aliases.items(), text_schema(COUNTRY_FIELDS))
     known = countries.select(fold_case("country_name").alias("known"))
-    new = countries.sparkSession.range(1).select(pairs).join(known, fold_case("country_name") == F.col("known"), "anti")
+    new = offered.join(known, fold_case("country_name") == F.col("known"), "anti")
     return countries.select(*COUNTRY_FIELDS).unionByName(new)
 
 

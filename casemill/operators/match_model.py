@@ -48,7 +48,10 @@ class MatchModel:
     def field_weight(self, field: str) -> Column:
         """The log likelihood ratio that one field gives for a duplicate."""
         parameters = self._parameters()
-        terms = [F.col(f"{field}_{outcome}") * parameters[OUTCOMES.index((field, outcome))] for outcome in STARTING_RATES[field]]
+        terms = [
+            F.col(f"{field}_{outcome}") * parameters[OUTCOMES.index((field, outcome))]
+            for outcome in STARTING_RATES[field]
+        ]
         return sum(terms, F.col(f"{field}_surprise"))
 
     def weight(self) -> Column:

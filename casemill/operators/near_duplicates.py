@@ -54,7 +54,7 @@ def blocking_keys(ordered: DataFrame, tolerance: Tolerance) -> DataFrame:
         "reaction": reactions,
         "drug": similarity.prefix("drugs.member", threshold),
     }
-    keys = ordered.select("caseid", "sex", "reporter_country", *(choices.alias(part) for part, choices in parts.items()))
+    keys = ordered.withColumns(parts).select("caseid", "sex", "reporter_country", *parts)
     for part in parts:
         keys = keys.withColumn(part, F.explode(part))
     return keys.select("caseid", F.xxhash64("sex", "reporter_country", *parts).alias("key"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemill.operators.keyed import join_on
+from casemill.operators.joins import join_on
 
 CELL_DAYS = 128
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.text import ColumnOrName
-from casemill.operators.keyed import join_on
+from casemill.operators.joins import Lookup, join_on
 from casemill.sources.scratch import materialize
 
 TILE_ROWS = 128
@@ -42,7 +42,7 @@ def rarest_first(cases: DataFrame, *sets: str) -> DataFrame:
         F.sort_array(F.collect_list(F.when(F.col("set") == index, F.struct("cases", "member")))).alias(name)
         for index, name in enumerate(sets)
     ]
-    return join_on(members, counts, ["member", "set"]).groupBy(*others).agg(*ordered)
+    return join_on(members, Lookup.store(counts), ["member", "set"]).groupBy(*others).agg(*ordered)
 
 
 def _spare(size: Column, threshold: Fraction) -> Column:
@@ -69,8 +69,8 @@ def prefix_keys(cases: DataFrame, ordered: str, threshold: Fraction, min_size: i
         for low, high, members in zip(bounds, bounds[1:], _MEMBERS_PER_KEY.values())
     ]
     choices = (
-        cases.select("caseid", F.col(ordered).alias("members"), F.lit(0).alias("place"), F.lit(0).cast("bigint").alias("key"))
-        .withColumn("spare", _spare(size, threshold))
+        cases.select("caseid", F.col(ordered).alias("members"))
+        .withColumns({"spare": _spare(size, threshold), "place": F.lit(0), "key": F.lit(0)})
         .withColumn("depth", F.explode(F.array_distinct(F.array(*depths))))
         .where(depth.isNotNull())
     )
@@ -96,12 +96,12 @@ def pairs_sharing_key(keys: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     keys = materialize(keys.select("caseid", "key"))
     shared = keys.groupBy("key").count().where(F.col("count") > 1)
     tiles, tile = F.ceil(F.col("count") / tile_rows), F.col("tile")
-    dealt = join_on(keys, shared, ["key"]).withColumn("tile", F.pmod(F.xxhash64("caseid"), tiles))
-    left = dealt.select("key", tile.alias("row"), F.explode(F.sequence(tile, tiles - 1)).alias("column"), F.col("caseid").alias("a"))
-    right = dealt.select("key", F.explode(F.sequence(F.lit(0), tile)).alias("row"), tile.alias("column"), F.col("caseid").alias("b"))
-    a, b = F.col("a"), F.col("b")
+    dealt = join_on(keys, Lookup.store(shared), ["key"]).withColumn("tile", F.pmod(F.xxhash64("caseid"), tiles))
+    left = dealt.select("key", tile, F.explode(F.sequence(tile, tiles - 1)), "caseid")
+    right = dealt.select("key", F.explode(F.sequence(F.lit(0), tile)), tile, "caseid")
+    cell, a, b = ["key", "row", "column"], F.col("a"), F.col("b")
     return (
-        left.join(right, ["key", "row", "column"])
+        join_on(left.toDF(*cell, "a"), right.toDF(*cell, "b"), cell)
         .where((F.col("row") != F.col("column")) | (a < b))
         .select(F.least(a, b).alias("caseid_a"), F.greatest(a, b).alias("caseid_b"))
         .distinct()

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.sources.scratch import materialize
+from casemill.operators.joins import Lookup, join_on
 
 Plan = Callable[[DataFrame], DataFrame]
 
@@ -34,9 +34,9 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str], limit: int, *, usual: P
     if len(listed) <= MAX_LISTED_KEYS:
         is_hot = key_hash.isin(listed)
         return usual(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
-    hot_keys = materialize(hot_keys)
-    match = key_hash == F.col("_hot")
-    return usual(rows.join(hot_keys, match, "anti")).unionByName(hot(rows.join(hot_keys, match, "semi")))
+    keyed, hot_keys = rows.withColumn("_hot", key_hash), Lookup.store(hot_keys)
+    usual_rows, hot_rows = (join_on(keyed, hot_keys, ["_hot"], how).drop("_hot") for how in ("anti", "semi"))
+    return usual(usual_rows).unionByName(hot(hot_rows))
 
 
 def _pieces(items: str, length: int) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemill.operators.harmonize import stack
-from casemill.operators.keyed import join_on
+from casemill.operators.joins import join_on
 
 VALIDITY = ("valid_from", "valid_to")
 

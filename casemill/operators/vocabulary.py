@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from casemill.functions.text import clean_name
 from casemill.operators.harmonize import both_eras
+from casemill.operators.joins import Lookup, join_on
 from casemill.operators.keyed import first_per_key
 from casemill.operators.lookups import read_products
 from casemill.sources.tables import Tables
@@ -46,11 +47,9 @@ def longest_term_inside(names: DataFrame, terms: DataFrame) -> DataFrame:
 
     literal = F.regexp_replace("term", r"(\p{Punct})", r"\\$1")
     bounded = F.concat(F.lit(f"(?<!{_WORD_CHARACTER})"), literal, F.lit(f"(?!{_WORD_CHARACTER})"))
-    matches = (
-        names.select("name", F.explode(_tokens("name")).alias("token"))
-        .join(filed, "token")
-        .where(F.contains("name", "term") & F.regexp_like("name", bounded))
-    )
+    probes = names.select("name", F.explode(_tokens("name")).alias("token"))
+    candidates = join_on(probes, Lookup.store(filed), ["token"])
+    matches = candidates.where(F.contains("name", "term") & F.regexp_like("name", bounded))
     return first_per_key(matches.drop("token"), ["name"], [F.length("term").desc(), "term"])
 
 
@@ -80,7 +79,7 @@ def terms_within_distance(names: DataFrame, terms: DataFrame, max_distance: int)
         .withColumn("segment", _segment("name", F.col("shift"), segments))
     )
     return (
-        probes.join(filed, ["segment", "term_length", "part"])
+        join_on(probes, Lookup(filed), ["segment", "term_length", "part"])
         .select(*names.columns, "term", F.levenshtein("name", "term", max_distance).alias("distance"))
         .where(F.col("distance") >= 0)
         .distinct()

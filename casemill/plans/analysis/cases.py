@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from casemill.functions.dates import full_date, month_start
 from casemill.operators import contingency, vocabulary
 from casemill.operators.dedup import unique_cases
-from casemill.operators.keyed import join_on, top_per_key
+from casemill.operators.joins import Lookup, join_on
+from casemill.operators.keyed import top_per_key
 from casemill.sources.scratch import materialize, materialize_all
 from casemill.sources.tables import InputTables
 
@@ -19,7 +20,7 @@ def top_reactions_per_drug(spark: SparkSession, data_dir: str, *, top: int = 10)
     cases = materialize(cases.select(F.col("primary_suspects").alias("drugs"), "reactions"))
     leading = top_per_key(contingency.pair_counts(cases), ["drug"], [F.desc("cases"), "reaction"], top, "place")
     share = F.col("cases") / F.col("drug_cases")
-    with_totals = leading.join(contingency.drug_counts(cases), "drug")
+    with_totals = join_on(leading, contingency.drug_counts(cases), ["drug"])
     return with_totals.select("drug", "place", "reaction", "cases", share.alias("share"))
 
 
@@ -35,7 +36,7 @@ def outcomes_by_ingredient(spark: SparkSession, data_dir: str) -> DataFrame:
     suspects, terms = materialize_all(suspects, vocabulary.product_terms(tables))
     ingredients = vocabulary.longest_term_inside(suspects.select("name").distinct(), terms).dropna(subset="ingredient")
     return (
-        join_on(suspects, ingredients, ["name"])
+        join_on(suspects, Lookup.store(ingredients), ["name"])
         .select("caseid", "ingredient", *counted)
         .distinct()
         .groupBy("ingredient")
@@ -46,8 +47,9 @@ def outcomes_by_ingredient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reporting_spikes(spark: SparkSession, data_dir: str, *, min_cases: int = 5, factor: int = 3) -> DataFrame:
     """Each drug's unique cases by month of receipt, flagged above ``factor`` times its previous year's mean."""
-    cases = unique_cases(InputTables(spark, data_dir), "drugs").withColumn("month_start", month_start(full_date("fda_dt")))
-    monthly = contingency.drug_counts(cases.where(F.isnotnull("month_start")), "month_start")
+    cases = unique_cases(InputTables(spark, data_dir), "drugs")
+    dated = cases.withColumn("month_start", month_start(full_date("fda_dt"))).where(F.isnotnull("month_start"))
+    monthly = contingency.drug_counts(dated, "month_start")
     month_number = F.year("month_start") * 12 + F.month("month_start")
     baseline = Window.partitionBy("drug").orderBy(month_number).rangeBetween(-BASELINE_MONTHS, -1)
     now, prior = F.col("cases"), F.col("prior_cases")

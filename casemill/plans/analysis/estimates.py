@@ -8,7 +8,7 @@ from casemill.functions.text import clean_name
 from casemill.operators.contingency import pair_counts
 from casemill.operators.dedup import report_names
 from casemill.operators.harmonize import both_eras
-from casemill.operators.keyed import join_on
+from casemill.operators.joins import join_on
 from casemill.schemas import RELEASE, REPORT_KEY
 from casemill.sources.scratch import materialize
 from casemill.sources.tables import InputTables
@@ -47,11 +47,9 @@ def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     ages = both_eras(tables, "demo", "age", "age_cod").groupBy(*REPORT_KEY).agg(F.max(age_in_years()).alias("years"))
     reactions = both_eras(tables, "reac", "pt").select(*REPORT_KEY, clean_name("pt").alias("reaction"))
     estimates = F.percentile_approx("years", list(AGE_PERCENTILES.values()), QUANTILE_ACCURACY)
-    return (
-        join_on(reactions.dropna().distinct(), ages.dropna(), REPORT_KEY)
-        .groupBy("reaction")
-        .agg(F.count("*").alias("reports"), *(estimates[index].alias(name) for index, name in enumerate(AGE_PERCENTILES)))
-    )
+    percentiles = [estimates[index].alias(name) for index, name in enumerate(AGE_PERCENTILES)]
+    aged = join_on(reactions.dropna().distinct(), ages.dropna(), REPORT_KEY)
+    return aged.groupBy("reaction").agg(F.count("*").alias("reports"), *percentiles)
 
 
 def approx_frequent_pairs(spark: SparkSession, data_dir: str, *, one_in: int = 10_000) -> DataFrame:

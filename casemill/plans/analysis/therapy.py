@@ -7,7 +7,7 @@ from casemill.functions.dates import full_date
 from casemill.functions.text import clean_name
 from casemill.operators import dedup
 from casemill.operators.harmonize import both_eras
-from casemill.operators.keyed import join_on
+from casemill.operators.joins import join_on
 from casemill.operators.periods import common_periods, merge_periods
 from casemill.plans.ingestion.end_to_end import raw_report_tables
 from casemill.schemas import REPORT_KEY
@@ -32,7 +32,8 @@ def _therapy_periods(tables: Tables) -> DataFrame:
 def drug_indications(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each drug was taken for: cases per indication, and their share of the cases that state any."""
     tables = raw_report_tables(InputTables(spark, data_dir), "indi")
-    reasons = both_eras(tables, "indi", "drug_seq", "indi_pt").select(*DRUG_KEY, clean_name("indi_pt").alias("indication"))
+    reasons = both_eras(tables, "indi", "drug_seq", "indi_pt")
+    reasons = reasons.select(*DRUG_KEY, clean_name("indi_pt").alias("indication"))
     links = dedup.case_details(dedup.unique_cases(tables), _with_drug(tables, reasons), "caseid")
     links = materialize(links.select("caseid", "drug", "indication").distinct())
     stating_any = links.drop("indication").distinct().groupBy("drug").count()
@@ -44,9 +45,9 @@ def cases_by_report_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unique cases by report source and country, and how many of them have no other source."""
     cases = dedup.unique_cases(raw_report_tables(InputTables(spark, data_dir), "rpsr"), "sources")
     return (
-        cases.select(F.explode_outer("sources").alias("source"), "reporter_country", (F.size("sources") <= 1).alias("sole"))
+        cases.withColumn("source", F.explode_outer("sources"))
         .groupBy("source", "reporter_country")
-        .agg(F.count("*").alias("cases"), F.count_if("sole").alias("sole_source_cases"))
+        .agg(F.count("*").alias("cases"), F.count_if(F.size("sources") <= 1).alias("sole_source_cases"))
     )
 
 

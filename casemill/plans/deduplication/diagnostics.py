@@ -7,7 +7,7 @@ from casemill.functions.text import clean_name, names_where
 from casemill.operators import dedup
 from casemill.operators.harmonize import harmonized_reports
 from casemill.operators.impute import filter_incomplete, impute_single_missing, offered_values
-from casemill.operators.keyed import join_on
+from casemill.operators.joins import join_on
 from casemill.operators.precedence import precedence_order
 from casemill.schemas import DEMOGRAPHICS, FINGERPRINT
 from casemill.session import run_together

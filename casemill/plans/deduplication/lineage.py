@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from casemill.operators import dedup
 from casemill.operators.harmonize import both_eras, harmonized_reports, stack
 from casemill.operators.impute import impute_single_missing
-from casemill.operators.keyed import join_on, top_per_key
+from casemill.operators.joins import join_on, join_unique
+from casemill.operators.keyed import top_per_key
 from casemill.schemas import ERAS, NAME_LISTS, REPORT_KEY, table_name
 from casemill.session import run_together
 from casemill.sources.scratch import materialize
@@ -94,7 +95,7 @@ def duplicate_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*totals)
     )
     return (
-        per_report.join(names, list(REPORT_KEY))
+        join_unique(per_report, names, REPORT_KEY)
         .withColumn("drug", F.explode("drugs"))
         .groupBy("drug")
         .agg(F.count("*").alias("reports"), *totals)
@@ -115,4 +116,4 @@ def duplicate_review_sample(
     lottery = [F.xxhash64(F.lit(seed), "caseid"), "caseid"]
     drawn = top_per_key(merged, ["reporter_country"], lottery, per_country, "draw")
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(per_country))
-    return drawn.join(sizes, "reporter_country").select(*merged.columns, "stratum_size", weight.alias("weight"))
+    return join_on(drawn.drop("draw"), sizes, ["reporter_country"]).withColumn("weight", weight)

@@ -8,7 +8,8 @@ from casemill.functions.text import clean_name
 from casemill.operators import vocabulary
 from casemill.operators.components import label_groups, star_edges
 from casemill.operators.harmonize import both_eras, era_rows, stack
-from casemill.operators.keyed import first_per_key, join_on
+from casemill.operators.joins import Lookup, join_on, join_unique
+from casemill.operators.keyed import first_per_key
 from casemill.operators.lookups import read_products
 from casemill.schemas import CURRENT, LEGACY
 from casemill.sources.scratch import materialize_all
@@ -25,7 +26,7 @@ def link_drugs_to_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
     drugs = both_eras(tables, "drug", "drug_seq", "nda_num").where(F.isnotnull("nda_num"))
     numbered = drugs.withColumn("number", application_number("nda_num"))
-    linked = join_on(numbered, first.select("number", *described), ["number"], "left")
+    linked = join_on(numbered, Lookup.store(first.select("number", *described)), ["number"], "left")
     return linked.select("era", "report_id", "drug_seq", "nda_num", *described)
 
 
@@ -34,7 +35,7 @@ def map_drug_names(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     tables = InputTables(spark, data_dir)
     names, terms = materialize_all(vocabulary.drug_mentions(tables), vocabulary.product_terms(tables))
     match_type = F.when(F.isnull("term"), "none").when(F.col("term") == F.col("name"), "whole").otherwise("inside")
-    mapped = names.join(vocabulary.longest_term_inside(names, terms), "name", "left")
+    mapped = join_unique(names, vocabulary.longest_term_inside(names, terms), ["name"], "left")
     mapping = mapped.select("name", "mentions", match_type.alias("match_type"), "term", "ingredient")
     return Warehouse(spark, out_dir).replace_table("drug_name_map", mapping)
 
@@ -66,11 +67,12 @@ def backfill_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
     legacy = era_rows(tables, "drug", LEGACY, "drug_seq", "drugname").withColumn("name", name)
 
     stated = current.where(F.isnotnull("prod_ai") & F.isnotnull("name")).groupBy("name", "prod_ai").count()
-    usual = first_per_key(stated, ["name"], [F.desc("count"), "prod_ai"]).select("name", F.col("prod_ai").alias("usual"))
+    commonest = first_per_key(stated, ["name"], [F.desc("count"), "prod_ai"])
+    usual = Lookup.store(commonest.select("name", F.col("prod_ai").alias("usual")))
     origin = F.when(F.isnotnull("prod_ai"), "reported").when(F.isnotnull("usual"), "inferred").otherwise("none")
-    return join_on(stack([current, legacy]), usual, ["name"], "left").select(
-        "era", "report_id", "drug_seq", "drugname", F.coalesce("prod_ai", "usual").alias("prod_ai"), origin.alias("origin")
-    )
+    drugs = join_on(stack([current, legacy]), usual, ["name"], "left")
+    filled = drugs.withColumns({"prod_ai": F.coalesce("prod_ai", "usual"), "origin": origin})
+    return filled.select("era", "report_id", "drug_seq", "drugname", "prod_ai", "origin")
 
 
 def drug_synonym_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from casemill.functions.paths import base_name, file_prefix
 from casemill.operators import conform
 from casemill.operators.conform import FILE_KEY
+from casemill.operators.joins import join_unique
 from casemill.schemas import CURRENT, SUBJECTS
 from casemill.sources.tables import InputTables
 from casemill.sources.warehouse import Warehouse
@@ -40,7 +41,7 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current-era header against its table's schema: present, missing, renamed and unknown columns."""
     lines = conform.filter_files(InputTables(spark, data_dir)["release_lines"], SUBJECTS, CURRENT)
     files = lines.select(*FILE_KEY).distinct().withColumn("table_name", conform.routed_table())
-    files = files.join(conform.file_headers(lines), [*FILE_KEY, "table_name"], "left").select(
+    files = join_unique(files, conform.file_headers(lines), [*FILE_KEY, "table_name"], "left").select(
         "file_name", F.coalesce("header", F.array()).alias("header"), conform.table_layout().alias("layout")
     )
     name, header, schema = F.col("column_name"), F.col("header"), F.col("layout.name")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from casemill.operators import conform, dedup
 from casemill.operators.harmonize import combine_eras, stack
-from casemill.operators.keyed import join_on
+from casemill.operators.joins import join_on
 from casemill.plans.acquisition.archives import store_extracted_lines
 from casemill.plans.deduplication.stages import store_unique_cases
 from casemill.plans.ingestion.normalize import COMBINED_CSV, store_normalized, store_report_tables
@@ -39,7 +39,7 @@ def _store_combined_details(warehouse: Warehouse) -> None:
 
 def _cases_with_detail_counts(warehouse: Warehouse) -> DataFrame:
     counters = {"drug_rows": "all_drug", "outcome_rows": "all_outc"}
-    details = stack(warehouse[table].select("primaryid", "isr", F.lit(1).alias(name)) for name, table in counters.items())
+    details = stack(warehouse[table].withColumn(name, F.lit(1)) for name, table in counters.items())
     counts = (
         details.withColumns(dedup.detail_key())
         .where(F.isnotnull("report_id"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casemill.functions.paths import release_of
 from casemill.operators import conform, lookups, releases
 from casemill.operators.harmonize import stack
+from casemill.operators.joins import Lookup, join_on
 from casemill.schemas import CURRENT, ERAS, LEGACY, PRODUCT_FEED, RELEASE, REPORT_COLUMNS, SUBJECTS, table_name
 from casemill.sources.filesystem import Folder, escape_glob
 from casemill.sources.raw_files import read_archive_files, read_lines, read_release_files
@@ -63,7 +64,10 @@ def import_files(spark: SparkSession, raw_dir: str, data_dir: str) -> None:
         downloads = stack(read_archive_files(spark, paths, feed) for feed, paths in archives.items())
         blocks = releases.report_blocks(releases.saved_archives(warehouse.replace_table("downloads", downloads), *ERAS))
         members = releases.extracted_lines(releases.latest_issue_only(blocks)).drop("download_id", "member")
-        lines.append(members.join(stack(lines), list(conform.FILE_KEY), "anti") if lines else members)
+        if lines:
+            loose_files = Lookup.store(stack(lines).select(*conform.FILE_KEY).distinct())
+            members = join_on(members, loose_files, conform.FILE_KEY, "anti")
+        lines.append(members)
     if lines:
         parsed = conform.ParsedRelease(warehouse.replace_table("release_lines", stack(lines))).parsed
         parsed = parsed.withColumn(RELEASE, release_of("file_name"))

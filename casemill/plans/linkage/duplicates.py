@@ -46,8 +46,8 @@ def linked_case_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the cases that a sender's or an authority's case numbers tie together, directly or not."""
     tables = InputTables(spark, data_dir)
     numbers = ("caseid", "mfr_sndr", "mfr_num")
-    reports = stack([era_rows(tables, "demo", CURRENT, *numbers, "auth_num"), era_rows(tables, "demo", LEGACY, *numbers)])
-    reports = reports.where(F.isnotnull("caseid"))
+    eras = (era_rows(tables, "demo", CURRENT, *numbers, "auth_num"), era_rows(tables, "demo", LEGACY, *numbers))
+    reports = stack(eras).where(F.isnotnull("caseid"))
 
     # The sender's length keeps its name apart from its number, and both apart from an authority's number.
     sender = clean_name("mfr_sndr")
@@ -63,9 +63,10 @@ def similar_cases(
 ) -> DataFrame:
     """Every pair of well-described unique cases that share most of their features, whichever these are."""
     features = tokens("drugs", "reactions", **{field: field for field in DEMOGRAPHICS})
-    cases = unique_cases(InputTables(spark, data_dir), "drugs", "reactions").select("caseid", features.alias("features"))
-    cases = materialize(cases.where(F.isnotnull("caseid") & (F.size("features") >= min_features)))
-    keys = similarity.prefix_keys(similarity.rarest_first(cases, "features"), "features.member", threshold, min_features)
+    cases = unique_cases(InputTables(spark, data_dir), "drugs", "reactions").where(F.isnotnull("caseid"))
+    cases = materialize(cases.select("caseid", features.alias("features")).where(F.size("features") >= min_features))
+    ordered = similarity.rarest_first(cases, "features")
+    keys = similarity.prefix_keys(ordered, "features.member", threshold, min_features)
     pairs = similarity.with_both_cases(similarity.pairs_sharing_key(keys), cases, ["features"])
     measured = pairs.select("caseid_a", "caseid_b", similarity.jaccard("features_a", "features_b").alias("similarity"))
     return measured.where(F.col("similarity") >= float(threshold))

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemill.functions.text import nested_literal
 from casemill.operators import similarity
 from casemill.operators.components import star_edges
 from casemill.operators.dedup import unique_cases
@@ -12,7 +11,7 @@ from casemill.operators.match_model import STARTING_RATES, fit_match_model
 from casemill.operators.near_duplicates import Tolerance, blocking_keys, with_profile
 from casemill.schemas import DEMOGRAPHICS
 from casemill.sources.scratch import materialize
-from casemill.sources.tables import InputTables, Tables
+from casemill.sources.tables import InputTables, Tables, small_table
 from casemill.sources.warehouse import Warehouse
 
 NAME_SETS = ("drugs", "reactions")
@@ -39,7 +38,8 @@ def _counted_profiles(tables: Tables) -> DataFrame:
 def _candidates(profiles: DataFrame, tolerance: Tolerance) -> DataFrame:
     distinct = first_per_key(profiles, ["profile"], ["caseid"])
     agreements = [
-        F.xxhash64(F.lit(rule), *(field for field in FIELDS if field not in free)) for rule, free in enumerate(_MAY_DIFFER)
+        F.xxhash64(F.lit(rule), *(field for field in FIELDS if field not in free))
+        for rule, free in enumerate(_MAY_DIFFER)
     ]
     keys = blocking_keys(distinct, tolerance).union(distinct.select("caseid", F.explode(F.array(*agreements))))
     copies = star_edges(profiles, "caseid", "profile").where(F.col("a") != F.col("b"))
@@ -89,15 +89,17 @@ def probabilistic_case_linkage(
     cases = profiles.count()
     near = {"event_dt": ("day", tolerance.days), "age": ("years", tolerance.years)}
     evidence = {}
-    for field in FIELDS:
-        evidence |= _compare_names(field, cases) if field in NAME_SETS else _compare_value(field, cases, near.get(field))
+    for field in DEMOGRAPHICS:
+        evidence |= _compare_value(field, cases, near.get(field))
+    for field in NAME_SETS:
+        evidence |= _compare_names(field, cases)
     pairs = similarity.with_both_cases(_candidates(profiles, tolerance), profiles, profiles.columns[1:])
     pairs = materialize(pairs.withColumns(evidence).select("caseid_a", "caseid_b", *evidence))
 
     model = fit_match_model(pairs, cases)
-    rates = [{"field": field, "outcome": outcome, "rate": rate} for (field, outcome), rate in model.rates.items()]
-    learned = F.inline(nested_literal(rates, "array<struct<field: string, outcome: string, rate: double>>"))
-    Warehouse(spark, out_dir).replace_table("linkage_model", spark.range(0, 1, 1, 1).select(learned))
+    rates = [(*outcome, rate) for outcome, rate in model.rates.items()]
+    learned = small_table(spark, rates, "field string, outcome string, rate double")
+    Warehouse(spark, out_dir).replace_table("linkage_model", learned)
 
     weights = {f"{field}_weight": model.field_weight(field) for field in FIELDS}
     return (

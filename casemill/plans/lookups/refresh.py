@@ -5,15 +5,15 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
+from casemill.operators.joins import join_on, join_unique
 from casemill.operators.lookups import PRODUCT_COLUMNS, PRODUCT_FILE
 from casemill.operators.releases import saved_archives, saved_pages
 from casemill.plans.lookups.loading import store_products
 from casemill.schemas import PRODUCT_FEED, text_schema
 from casemill.sources.archives import block_lines, list_zip_members, read_zip_members
 from casemill.sources.pages import first_link, page_links
-from casemill.sources.tables import InputTables, empty_table
+from casemill.sources.tables import InputTables, small_table
 from casemill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -52,7 +52,7 @@ def product_release_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     downloads = InputTables(spark, data_dir)["downloads"]
     fetched = saved_archives(downloads, PRODUCT_FEED).groupBy("url").agg(F.count("*").alias("downloads"))
-    return _offered_editions(downloads).join(fetched, "url", "left").fillna({"downloads": 0})
+    return join_unique(_offered_editions(downloads), fetched, ["url"], "left").fillna({"downloads": 0})
 
 
 def refresh_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -68,14 +68,14 @@ def refresh_products(spark: SparkSession, data_dir: str, out_dir: str | None = N
         .when(F.isnull("pages"), "not_offered")
         .otherwise("verified")
     )
-    checked = _checked_archives(downloads).join(_offered_editions(downloads), "url", "left")
+    checked = join_on(_checked_archives(downloads), _offered_editions(downloads), ["url"], "left")
     checked = warehouse.replace_table("product_archives", checked.withColumn("status", status).drop("readable"))
 
     verified = checked.where(F.col("status") == "verified")
     newest = verified.orderBy(F.desc("fetched_at"), F.desc("download_id")).select("download_id").first()
     if newest is None:
         log.warning("no verified product archive; the product list stays as it is")
-        return empty_table(spark, StructType([StructField("download_id", LongType()), *text_schema(PRODUCT_COLUMNS)]))
+        return small_table(spark, [], f"download_id bigint, {text_schema(PRODUCT_COLUMNS).toDDL()}")
     archive = downloads.where(F.col("download_id") == newest.download_id).select("download_id", "zip_bytes")
     blocks = read_zip_members(archive, re.escape(PRODUCT_FILE)).withColumnRenamed("member", "file_name")
     return store_products(block_lines(blocks, "download_id", "file_name"), warehouse, "download_id")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from casemill.operators import dedup
 from casemill.operators.harmonize import REPORT_FIELDS, harmonized_reports, stack
-from casemill.operators.keyed import first_per_key, join_on
+from casemill.operators.joins import Lookup, join_on
+from casemill.operators.keyed import first_per_key
 from casemill.operators.precedence import CASE_KEYS, precedence_order
 from casemill.schemas import REPORT_KEY
 from casemill.sources.logs import BATCH, DELETED, BatchLog, KeyedLog, Rows
@@ -26,10 +27,9 @@ def received_rows(tables: Tables) -> DataFrame:
     return stack([reports, names])
 
 
-def _heads(received: DataFrame) -> DataFrame:
+def _heads(reports: DataFrame, names: DataFrame) -> DataFrame:
     """Each case's top report, reduced to what ranks it against other cases and the key that matches them."""
-    reports, names = received.where("is_report").select(*REPORT_FIELDS), received.where(~F.col("is_report"))
-    cases = dedup.described_cases(reports, names)
+    cases = dedup.described_cases(reports.select(*REPORT_FIELDS), names)
     return cases.select(*CASE_KEYS, dedup.match_key().alias("match"), F.lit(1).alias("sign"))
 
 
@@ -38,16 +38,19 @@ def _changed_cases(heads: DataFrame, batch: int) -> DataFrame:
     signs = {"old": F.when(F.col(BATCH) < batch, F.col("sign")), "new": F.col("sign")}
     standing = heads.groupBy("match", *CASE_KEYS).agg(*((F.sum(sign) > 0).alias(side) for side, sign in signs.items()))
     contenders = standing.unpivot(["match", *CASE_KEYS], list(signs), "side", "stands").where("stands")
-    winners = dedup.project_report_key(first_per_key(contenders, ["match", "side"], precedence_order(CASE_KEYS)), "side")
+    winners = first_per_key(contenders, ["match", "side"], precedence_order(CASE_KEYS))
     known = heads.where(F.col(BATCH) < batch).select("caseid", F.lit(True).alias("known"))
 
     sides = [F.max(F.when(F.col("side") == side, F.struct("primaryid", "isr"))).alias(side) for side in signs]
     old, new = F.col("old"), F.col("new")
     change_type = (
-        F.when(new.isNull(), "merged").when(old.isNotNull(), "replaced").when(F.col("known"), "revived").otherwise("added")
+        F.when(new.isNull(), "merged")
+        .when(old.isNotNull(), "replaced")
+        .when(F.col("known"), "revived")
+        .otherwise("added")
     )
     return (
-        stack([winners, known])
+        stack([dedup.project_report_key(winners, "side"), known])
         .groupBy("caseid")
         .agg(*sides, F.bool_or("known").alias("known"))
         .where(~old.eqNullSafe(new))
@@ -80,25 +83,29 @@ class UniqueCaseStore:
         """Take in :func:`received_rows` and return the changes they cause. Applying a batch again is safe."""
         arrived = self._received.append(batch, rows)
         moved = self._heads.append(batch, lambda: self._moved_heads(batch, arrived))
-        touched = self._heads.read(before=batch + 1).join(moved.select("match"), "match", "semi")
-        changes = self.change_log.append(batch, _changed_cases(touched, batch))
+        changes = self.change_log.append(batch, lambda: self._changes(batch, moved))
         ids = [F.col(f"new_{column}").alias(column) for column in ("primaryid", "isr")]
         self.cases.append(batch, changes.select("caseid", *ids, (F.col("change_type") == "merged").alias(DELETED)))
         return changes
 
     def _moved_heads(self, batch: int, arrived: DataFrame) -> DataFrame:
-        earlier = self._heads.read(before=batch)
+        earlier, is_report = self._heads.read(before=batch), F.col("is_report")
         if earlier is None:
-            return _heads(arrived)
-        received, is_report = self._received.read(before=batch + 1), F.col("is_report")
+            return _heads(arrived.where(is_report), arrived.where(~is_report))
+        received = self._received.read(before=batch + 1)
 
-        with_new_names = earlier.withColumn("report_id", dedup.own_report_id()).join(
-            arrived.where(~is_report).select(*REPORT_KEY), list(REPORT_KEY), "semi"
-        )
-        affected = with_new_names.select("caseid").union(arrived.where(is_report).select("caseid")).distinct()
+        renamed = arrived.where(~is_report).select(*REPORT_KEY).distinct()
+        with_new_names = join_on(earlier.withColumn("report_id", dedup.own_report_id()), renamed, REPORT_KEY, "semi")
+        affected = Lookup.store(stack([with_new_names, arrived.where(is_report)]).select("caseid").distinct())
         reports = materialize(join_on(received.where(is_report), affected, ["caseid"], "semi"))
-        names = received.where(~is_report).join(reports.select(*REPORT_KEY), list(REPORT_KEY), "semi")
+        names = join_on(received.where(~is_report), Lookup(reports.select(*REPORT_KEY).distinct()), REPORT_KEY, "semi")
 
-        replaced = join_on(earlier.where(F.col("sign") > 0), reports.select("caseid").distinct(), ["caseid"], "semi")
+        replaced = join_on(earlier.where(F.col("sign") > 0), affected, ["caseid"], "semi")
         withdrawn = first_per_key(replaced, ["caseid"], [F.desc(BATCH)]).drop(BATCH).withColumn("sign", F.lit(-1))
-        return _heads(stack([reports, names])).unionByName(withdrawn)
+        return _heads(reports, names).unionByName(withdrawn)
+
+    def _changes(self, batch: int, moved: DataFrame) -> DataFrame:
+        heads = [moved.withColumn(BATCH, F.lit(batch))]
+        if (earlier := self._heads.read(before=batch)) is not None:
+            heads.append(join_on(earlier, Lookup(moved.select("match").distinct()), ["match"], "semi"))
+        return _changed_cases(stack(heads), batch)

@@ -7,7 +7,8 @@ from casemill.functions.numbers import whole_number
 from casemill.functions.text import clean_name, text_literal
 from casemill.operators import dedup, timeline
 from casemill.operators.harmonize import harmonized_reports, stack
-from casemill.operators.keyed import first_per_key, join_on, number_rows
+from casemill.operators.joins import join_on
+from casemill.operators.keyed import first_per_key, number_rows
 from casemill.operators.names import gather_names
 from casemill.operators.precedence import CASE_KEYS, precedence_order
 from casemill.schemas import NAME_LISTS, RELEASE, REPORT_KEY
@@ -34,7 +35,8 @@ def _snapshots(tables: Tables, since: str) -> DataFrame:
     cases = dedup.attach_names(heads, lists, also_on=["valid_from"])
     cases = materialize(cases.select(*CASE_KEYS, *timeline.VALIDITY, dedup.match_key().alias("match")))
 
-    kept = first_per_key(timeline.cut_at_changes(cases, ["match"]), ["match", "valid_from"], precedence_order(CASE_KEYS))
+    contenders = timeline.cut_at_changes(cases, ["match"])
+    kept = first_per_key(contenders, ["match", "valid_from"], precedence_order(CASE_KEYS))
     return dedup.project_report_key(kept, *timeline.VALIDITY).select("caseid", *timeline.VALIDITY, "primaryid", "isr")
 
 
@@ -85,7 +87,7 @@ def follow_up_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         for kind, table, column in (("drug", "drug", "drugname"), ("reaction", "reac", "pt"))
     )
     sides = _successive_versions(reports).withColumn("side", F.explode(F.array("version", "previous_version")))
-    sides = sides.join(reports.withColumnRenamed("version", "side"), ["caseid", "side"])
+    sides = join_on(reports.withColumnRenamed("version", "side"), sides, ["caseid", "side"])
     change_type = F.when(F.min("side") == F.col("version"), "added").when(F.max("side") < F.col("version"), "removed")
     return (
         join_on(names.dropna().distinct(), sides, ["primaryid"])

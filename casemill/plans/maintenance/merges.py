@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from casemill.functions.text import fold_case
 from casemill.operators import conform, dedup
 from casemill.operators.harmonize import stack
-from casemill.operators.keyed import first_per_key, join_on
+from casemill.operators.joins import Lookup, join_on, join_unique
+from casemill.operators.keyed import first_per_key
 from casemill.plans.maintenance.case_store import UniqueCaseStore, received_rows
 from casemill.schemas import CURRENT, REPORT_COLUMNS
 from casemill.session import run_together
@@ -29,7 +30,9 @@ def _merge_files(
     columns = REPORT_COLUMNS[table]
 
     def stored_target() -> DataFrame:
-        return warehouse[table] if table in warehouse else warehouse.replace_table(table, inputs[table].select(*columns))
+        if table in warehouse:
+            return warehouse[table]
+        return warehouse.replace_table(table, inputs[table].select(*columns))
 
     lines = conform.filter_files(inputs["release_lines"], [table], CURRENT)
     target, parsed = run_together(warehouse.spark, stored_target, lambda: materialize(conform.parse_lines(lines)))
@@ -50,10 +53,10 @@ def upsert_reports(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     def merge(target: DataFrame, incoming: DataFrame) -> DataFrame:
         winners = first_per_key(incoming, ["primaryid"], [*_latest_file_first(), F.desc("line_no")])
-        ids = incoming.select("primaryid").distinct()
+        ids = Lookup.store(incoming.select("primaryid").distinct())
         replaced = join_on(target, ids, ["primaryid"], "semi").select("primaryid", F.lit("updated").alias("action"))
         kept = join_on(target, ids, ["primaryid"], "anti").withColumn("action", F.lit("kept"))
-        merged = winners.join(replaced.distinct(), "primaryid", "left").fillna({"action": "inserted"})
+        merged = join_unique(winners, replaced.distinct(), ["primaryid"], "left").fillna({"action": "inserted"})
         return kept.unionByName(merged.select(*kept.columns))
 
     return _merge_files(InputTables(spark, data_dir), Warehouse(spark, out_dir), "demo", merge)
@@ -66,7 +69,8 @@ def replace_report_drugs(spark: SparkSession, data_dir: str, out_dir: str | None
     """
 
     def merge(target: DataFrame, incoming: DataFrame) -> DataFrame:
-        chosen = first_per_key(incoming.select("primaryid", "file_name"), ["primaryid"], _latest_file_first())
+        offers = incoming.select("primaryid", "file_name")
+        chosen = Lookup.store(first_per_key(offers, ["primaryid"], _latest_file_first()))
         delivered = join_on(incoming, chosen, ["primaryid", "file_name"], "semi").drop("line_no")
         kept = join_on(target, chosen, ["primaryid"], "anti")
         return stack([kept, delivered.withColumnRenamed("file_name", "source_file")])
@@ -87,7 +91,7 @@ def update_unique_cases(spark: SparkSession, data_dir: str, out_dir: str | None
     def read_new_files() -> DataFrame:
         lines = conform.filter_files(inputs["release_lines"], dedup.SUBJECTS_READ)
         files = BatchLog(warehouse, "applied_files").append_unseen(batch, lines.select(*conform.FILE_KEY))
-        unseen = lines.join(files, list(conform.FILE_KEY), "semi")
+        unseen = join_on(lines, Lookup(files), conform.FILE_KEY, "semi")
         release = conform.ParsedRelease(unseen, country_code=inputs["country_code"])
         BatchLog(warehouse, "update_quarantine").append(batch, conform.malformed(release.parsed))
         return received_rows(release)

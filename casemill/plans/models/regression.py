@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.functions.numbers import age_in_years, whole_number
-from casemill.functions.text import nested_literal, tokens
+from casemill.functions.text import tokens
 from casemill.operators import dedup
 from casemill.operators.harmonize import both_eras
-from casemill.operators.keyed import join_on
+from casemill.operators.joins import join_on, join_unique
 from casemill.schemas import REPORT_KEY
 from casemill.sources.scratch import materialize
-from casemill.sources.tables import InputTables
+from casemill.sources.tables import InputTables, small_table
 from casemill.sources.warehouse import Warehouse
 
 # Death, danger to life, hospital stay.
@@ -27,9 +27,15 @@ HASHED_FEATURES = 1 << 16
 
 # Ridge penalties on the summed loss. They pull a rare drug's effect to zero and matter less as data grows.
 SEVERITY_PENALTY = 10.0
-AGE_PENALTY = 15.0
+AGE_PENALTY = 100.0
 DEATH_ODDS_PENALTY = 1.0
 
+# Predictions stop improving after this many passes over the training cases.
+PREDICTION_PASSES = 12
+
+# Every task returns a whole gradient in every pass, which only pays if it has about this many cases.
+MIN_CASES_PER_TASK = 10_000
+
 
 def _held_out() -> Column:
     """A fifth of the cases is kept from training, to measure the models on."""
@@ -40,6 +46,11 @@ def _hashed() -> HashingTF:
     return HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
 
 
+def _ridge(training: DataFrame, size: int, penalty: float) -> tuple[DataFrame, dict]:
+    """The ``size`` training cases in tasks of a useful size, and the settings for a penalty on raw coefficients."""
+    return training.coalesce(size // MIN_CASES_PER_TASK + 1), {"regParam": penalty / size, "standardization": False}
+
+
 def predict_severe_outcome(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each unique case's probability of death, danger to life or a hospital stay, for triage.
 
@@ -68,7 +79,8 @@ def predict_severe_outcome(spark: SparkSession, data_dir: str, out_dir: str | No
     if not size:
         return cases.select("caseid", "held_out", "severe", F.lit(0.5).alias("probability"))
 
-    learner = LogisticRegression(family="binomial", regParam=SEVERITY_PENALTY / size, standardization=False, tol=1e-4)
+    training, ridge = _ridge(training, size, SEVERITY_PENALTY)
+    learner = LogisticRegression(family="binomial", maxIter=PREDICTION_PASSES, **ridge)
     model = Pipeline(stages=[_hashed(), learner]).fit(training)
     saved = PipelineModel.load(Warehouse(spark, out_dir).replace_with("severity_model", model.save))
     probability = vector_to_array(F.col("probability"))[1]
@@ -91,7 +103,8 @@ def estimate_missing_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     size = training.count()
     if not size:
         return cases.drop("tokens").withColumn("estimated_age", F.lit(MAX_AGE / 2))
-    learner = LinearRegression(labelCol="known_age", regParam=AGE_PENALTY / size, standardization=False, tol=1e-4)
+    training, ridge = _ridge(training, size, AGE_PENALTY)
+    learner = LinearRegression(labelCol="known_age", maxIter=PREDICTION_PASSES, **ridge)
     estimated = Pipeline(stages=[_hashed(), learner]).fit(training).transform(cases)
     in_range = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(float(MAX_AGE)))
     return estimated.select("caseid", "held_out", "known_age", in_range.alias("estimated_age"))
@@ -110,8 +123,8 @@ def adjusted_death_odds(spark: SparkSession, data_dir: str, *, min_cases: int =
     encoder = CountVectorizer(inputCol="drugs", outputCol="features", minDF=min_cases, vocabSize=1 << 30).fit(cases)
     if not encoder.vocabulary:
         return drugs.withColumns({"coefficient": F.lit(0.0), "intercept": F.lit(0.0)})
-    learner = LogisticRegression(family="binomial", regParam=DEATH_ODDS_PENALTY / cases.count(), standardization=False)
-    model = learner.fit(encoder.transform(cases))
-    coefficients = nested_literal(dict(zip(encoder.vocabulary, model.coefficients.toArray().tolist())), "map<string, double>")
-    fitted = spark.range(0, 1, 1, 1).select(F.explode(coefficients).alias("drug", "coefficient"))
-    return drugs.join(fitted, "drug").withColumn("intercept", F.lit(model.intercept))
+    training, ridge = _ridge(encoder.transform(cases), cases.count(), DEATH_ODDS_PENALTY)
+    model = LogisticRegression(family="binomial", **ridge).fit(training)
+    coefficients = zip(encoder.vocabulary, model.coefficients.toArray().tolist())
+    fitted = small_table(spark, coefficients, "drug string, coefficient double")
+    return join_unique(drugs, fitted, ["drug"]).withColumn("intercept", F.lit(model.intercept))

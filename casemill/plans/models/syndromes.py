@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from casemill.operators import contingency
 from casemill.operators.components import label_groups
 from casemill.operators.dedup import unique_cases
-from casemill.operators.keyed import first_per_key, join_on
+from casemill.operators.joins import Lookup, join_on
+from casemill.operators.keyed import first_per_key
 from casemill.operators.skew import co_occurrences
 from casemill.sources.scratch import materialize
 from casemill.sources.tables import InputTables
@@ -18,7 +19,7 @@ def _strongest_partners(cases: DataFrame, reactions: DataFrame, min_evidence: fl
     together = co_occurrences(cases, a="reactions", b="reactions").where(F.col("a") < F.col("b"))
     pairs = together.groupBy("a", "b").count().where(F.col("count") >= contingency.MIN_CASES)
     for side in "ab":
-        pairs = pairs.join(reactions.toDF(side, f"cases_{side}"), side)
+        pairs = join_on(pairs, reactions.toDF(side, f"cases_{side}"), [side])
 
     observed = F.col("count")
     with_reaction = cases.agg(F.count_if(F.size("reactions") > 0)).scalar()
@@ -52,12 +53,13 @@ def reaction_syndromes(
     reactions = materialize(contingency.reaction_counts(cases))
     commonest = F.min(F.struct(-F.col("reaction_cases"), "reaction"))["reaction"]
     ties = _strongest_partners(cases, reactions, min_evidence, min_ratio)
-    grouped = label_groups(reactions, "reaction", ties, commonest, "syndrome").where(F.col("group_size") > 1)
-    syndromes = Warehouse(spark, out_dir).replace_table("syndromes", grouped.withColumnRenamed("group_size", "syndrome_size"))
+    grouped = label_groups(reactions, "reaction", ties, commonest, "syndrome")
+    members = grouped.where(F.col("group_size") > 1).withColumnRenamed("group_size", "syndrome_size")
+    syndromes = Warehouse(spark, out_dir).replace_table("syndromes", members)
 
+    reported = cases.select("caseid", F.size("reactions").alias("of"), F.explode_outer("reactions").alias("reaction"))
     return (
-        cases.select("caseid", F.size("reactions").alias("of"), F.explode_outer("reactions").alias("reaction"))
-        .transform(join_on, syndromes, ["reaction"], "left")
+        join_on(reported, Lookup(syndromes), ["reaction"], "left")
         .groupBy("caseid", "syndrome", "syndrome_size")
         .agg(
             F.sort_array(F.collect_list("reaction")).alias("reactions"),

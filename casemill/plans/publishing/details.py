@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.operators import dedup
-from casemill.operators.harmonize import both_eras, combine_eras
+from casemill.operators.harmonize import both_eras, combine_eras, stack_eras
+from casemill.operators.joins import Lookup, join_on
 from casemill.schemas import DEMOGRAPHICS, OUTCOMES, REPORT_KEY
 from casemill.sources.tables import InputTables
 from casemill.sources.warehouse import Warehouse
@@ -25,9 +26,9 @@ def all_outc(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 def surviving_drugs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The rows of ``all_drug`` that belong to a unique case: no superseded or duplicate report is left."""
     tables = InputTables(spark, data_dir)
-    drugs = combine_eras(tables, "drug").withColumns(dedup.detail_key())
-    kept = dedup.unique_cases(tables).withColumns(dedup.detail_key())
-    surviving = drugs.join(kept.select(*REPORT_KEY), list(REPORT_KEY), "semi").drop(*REPORT_KEY)
+    drugs = stack_eras(tables, "drug").withColumns(dedup.detail_key()).where(F.isnotnull("report_id"))
+    kept = dedup.unique_cases(tables).withColumns(dedup.detail_key()).select(*REPORT_KEY).distinct()
+    surviving = join_on(drugs, Lookup.store(kept), REPORT_KEY, "semi").drop(*REPORT_KEY).distinct()
     return Warehouse(spark, out_dir).replace_table("unique_drug", surviving)
 
 

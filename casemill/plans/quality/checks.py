@@ -1,6 +1,8 @@
 """Finding values, links and repeats in the loaded tables that would mislead deduplication."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.functions.dates import date_precision, full_date, partial_date
@@ -8,9 +10,10 @@ from casemill.functions.numbers import age_in_years, is_amount, weight_in_kilogr
 from casemill.functions.text import fold_case, names_where
 from casemill.operators.dedup import own_report_id
 from casemill.operators.harmonize import both_eras, era_rows, harmonized_reports, stack
-from casemill.operators.keyed import join_on
+from casemill.operators.joins import Lookup, join_on, join_unique
 from casemill.operators.profile import column_labels, value_counts
 from casemill.schemas import CURRENT, DEMOGRAPHICS, ERAS, LEGACY, RELEASE, REPORT_COLUMNS, REPORT_KEY, table_name
+from casemill.session import run_together
 from casemill.sources.tables import InputTables
 from casemill.sources.warehouse import Warehouse
 
@@ -66,7 +69,7 @@ def validate_reports(spark: SparkSession, data_dir: str, out_dir: str | None = N
     }
     broken = F.explode(F.array(*(F.when(breaks, rule) for rule, breaks in rules.items())))
     failures = (
-        join_on(reports, known.distinct(), ["country", "era"], "left")
+        join_on(reports, Lookup(known.distinct()), ["country", "era"], "left")
         .select("era", "report_id", "caseid", RELEASE, broken.alias("rule"))
         .where(F.isnotnull("rule"))
     )
@@ -97,7 +100,7 @@ def _conflicts(demo: DataFrame, era: str) -> DataFrame:
     # Few ids repeat. Finding them from the id column alone keeps the wide rows of the rest out of the grouping.
     repeated = demo.groupBy("report_id").count().where(F.col("count") > 1)
     variants = (
-        join_on(demo, repeated, ["report_id"], "semi")
+        join_on(demo, Lookup.store(repeated), ["report_id"], "semi")
         .groupBy("report_id", *columns)
         .agg(F.count("*").alias("copies"), F.min(RELEASE).alias("first"), F.max(RELEASE).alias("last"))
     )
@@ -116,14 +119,15 @@ def _conflicts(demo: DataFrame, era: str) -> DataFrame:
 def conflicting_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report ids that were loaded more than once, with the columns on which their copies disagree."""
     tables = InputTables(spark, data_dir)
-    return stack(_conflicts(tables[table_name("demo", era)], era) for era in ERAS)
+    return stack(run_together(spark, *(partial(_conflicts, tables[table_name("demo", era)], era) for era in ERAS)))
 
 
 def cross_era_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases reported in both eras, and for each demographic field whether the eras share a value."""
     tables = InputTables(spark, data_dir)
-    current, legacy = (era_rows(tables, "demo", era, "caseid").select("caseid").dropna() for era in ERAS)
-    reports = join_on(harmonized_reports(tables), current.intersect(legacy), ["caseid"], "semi")
+    current, legacy = (era_rows(tables, "demo", era, "caseid").select("caseid").distinct() for era in ERAS)
+    shared = Lookup.store(join_unique(current, legacy, ["caseid"]))
+    reports = join_on(harmonized_reports(tables), shared, ["caseid"], "semi")
     values = (
         reports.withColumn("report_id", own_report_id())
         .unpivot(["caseid", "era"], ["report_id", *DEMOGRAPHICS], "field", "value")
@@ -131,10 +135,10 @@ def cross_era_cases(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*(F.bool_or((F.col("era") == era) & F.isnotnull("value")).alias(era) for era in ERAS))
     )
 
-    def count(field: str, *eras: str):
+    def count(field: str, *eras: str) -> Column:
         return F.count_if((F.col("field") == field) & F.col(eras[0]) & F.col(eras[-1]))
 
-    def agrees(field: str):
+    def agrees(field: str) -> Column:
         return F.when((count(field, CURRENT) > 0) & (count(field, LEGACY) > 0), count(field, *ERAS) > 0)
 
     return values.groupBy("caseid").agg(

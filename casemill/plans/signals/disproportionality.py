@@ -9,7 +9,8 @@ from casemill.functions.dates import full_date, quarter_label
 from casemill.functions.text import nested_literal
 from casemill.operators import contingency
 from casemill.operators.contingency import MIN_CASES
-from casemill.operators.keyed import first_per_key, join_on
+from casemill.operators.joins import join_on
+from casemill.operators.keyed import first_per_key
 from casemill.operators.shrinkage import fit_gamma_prior
 from casemill.sources.scratch import materialize
 from casemill.sources.tables import InputTables
@@ -83,8 +84,7 @@ def first_signal_quarter(spark: SparkSession, data_dir: str, *, min_cases: int =
     drugs = so_far(contingency.drug_counts(cases, "quarter"), "drug_cases", "drug")
     reactions = so_far(contingency.reaction_counts(cases, "quarter"), "reaction_cases", "reaction")
     cells = (
-        pairs.join(drugs, ["drug", "quarter"])
-        .join(reactions, ["reaction", "quarter"])
+        join_on(join_on(pairs, drugs, ["drug", "quarter"]), reactions, ["reaction", "quarter"])
         .withColumn("all_cases", all_cases[F.col("quarter")])
         .withColumns(contingency.four_cells())
     )

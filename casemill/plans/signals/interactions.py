@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from casemill.operators.contingency import MIN_CASES, screened_cases
 from casemill.operators.dedup import unique_cases
-from casemill.operators.keyed import join_on
+from casemill.operators.joins import Lookup, join_on
 from casemill.operators.skew import co_occurrences
 from casemill.sources.scratch import materialize, materialize_all
 from casemill.sources.tables import InputTables
@@ -43,9 +43,9 @@ def drug_interaction_signals(spark: SparkSession, data_dir: str, *, min_cases: i
         support(cases.withColumn("drug", F.explode("drugs")), "drug"),
         support(co_occurrences(cases, "bit", drug="drugs", reaction="reactions"), "drug", "reaction"),
     )
+    occurrences = co_occurrences(expanded, "case", drug="drugs", reaction="reactions")
     eligible = materialize(
-        co_occurrences(expanded, "case", drug="drugs", reaction="reactions")
-        .join(with_reaction, ["drug", "reaction"])
+        join_on(occurrences, Lookup(with_reaction), ["drug", "reaction"])
         .groupBy("case", "reaction")
         .agg(F.collect_list(F.struct("drug", "cases", "mask")).alias("drugs"))
         .where(F.size("drugs") > 1)
@@ -65,17 +65,13 @@ def drug_interaction_signals(spark: SparkSession, data_dir: str, *, min_cases: i
     drug_pairs = co_occurrences(expanded, drug_a="drugs", drug_b="drugs").where(F.col("drug_a") < F.col("drug_b"))
     counted = join_on(triples, drug_pairs.groupBy("drug_a", "drug_b").count(), ["drug_a", "drug_b"])
     for side in "ab":
-        counted = counted.join(drugs.toDF(f"drug_{side}", f"cases_{side}", f"mask_{side}"), f"drug_{side}")
+        counted = join_on(counted, drugs.toDF(f"drug_{side}", f"cases_{side}", f"mask_{side}"), [f"drug_{side}"])
 
-    both = F.col("count") + F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
-    alone = [
-        F.try_divide(F.col(f"reacting_{side}") - F.col("cases"), F.col(f"cases_{side}") - both).alias(f"rate_{side}_only")
-        for side in "ab"
-    ]
-    rate_both = F.col("cases") / both
-    return counted.select(
-        "drug_a", "drug_b", "reaction", "cases", both.alias("pair_cases"), rate_both.alias("rate_both"), *alone
-    )
+    reacting, both = F.col("cases"), F.col("count") + F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
+    rates = {"pair_cases": both, "rate_both": reacting / both}
+    for side in "ab":
+        rates[f"rate_{side}_only"] = F.try_divide(F.col(f"reacting_{side}") - reacting, F.col(f"cases_{side}") - both)
+    return counted.withColumns(rates).select("drug_a", "drug_b", "reaction", "cases", *rates)
 
 
 def frequent_drug_sets(

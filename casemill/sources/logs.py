@@ -10,7 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemill.operators.keyed import first_per_key, join_on
+from casemill.operators.joins import join_on
+from casemill.operators.keyed import first_per_key
 from casemill.sources.filesystem import escape_glob
 from casemill.sources.warehouse import COMMIT_FILE, Warehouse
 

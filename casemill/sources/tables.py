@@ -1,10 +1,12 @@
 """The tables that jobs read."""
 
+import json
+from collections.abc import Iterable, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from casemill.schemas import INPUT_SCHEMAS
 from casemill.sources.filesystem import escape_glob
@@ -35,8 +37,11 @@ class InputTables:
         return reader.parquet(f"{escape_glob(folder.path)}/{name}.parquet")
 
 
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A few rows, or none, as a DataFrame that lives in the plan and needs no Python worker to be read."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = json.dumps([dict(zip(schema.names, row)) for row in rows])
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(records), ArrayType(schema))))
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

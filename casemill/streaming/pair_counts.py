@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.operators.harmonize import era_rows, stack
-from casemill.operators.keyed import join_on
+from casemill.operators.joins import join_on
 from casemill.operators.names import gather_names, name_rows
 from casemill.operators.skew import co_occurrences
 from casemill.schemas import CURRENT

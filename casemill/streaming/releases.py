@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from casemill.functions.delimited import csv_record
 from casemill.operators import conform, releases
 from casemill.operators.harmonize import stack
+from casemill.operators.joins import Lookup, join_on
 from casemill.operators.keyed import first_per_key
 from casemill.schemas import ERAS, REPORT_COLUMNS
 from casemill.session import run_together
@@ -34,7 +35,7 @@ class LiveReportTables:
         """Append the records of whole files, leaving out any file whose era and name have landed before."""
         arrived = lines.select(*conform.FILE_KEY, conform.routing_status().alias("status"))
         unseen = self.files.append_unseen(batch, arrived, conform.FILE_KEY)
-        parsed = conform.ParsedRelease(lines.join(unseen, list(conform.FILE_KEY), "semi")).parsed
+        parsed = conform.ParsedRelease(join_on(lines, Lookup(unseen), conform.FILE_KEY, "semi")).parsed
         appends = [
             partial(log.append, batch, partial(conform.table_rows, parsed, table, "file_name", "line_no"))
             for table, log in self._tables.items()
@@ -84,7 +85,7 @@ def stream_new_archives(spark: SparkSession, data_dir: str, out_dir: str | None
         if (earlier := landed.current(before=batch)) is not None:
             contenders = stack([contenders, earlier])
         unseen = landed.append(batch, first_per_key(contenders, name, age).where("is_new").drop("is_new"))
-        blocks = releases.report_blocks(archives.join(unseen, "download_id", "semi"))
+        blocks = releases.report_blocks(join_on(archives, Lookup(unseen), ["download_id"], "semi"))
         run_together(
             spark,
             lambda: lines.append(batch, releases.extracted_lines(blocks, "archive_name")),
@@ -92,10 +93,11 @@ def stream_new_archives(spark: SparkSession, data_dir: str, out_dir: str | None
         )
 
     fetched = releases.saved_archives(LandedTables(spark, data_dir)["downloads"], *ERAS)
-    drain(fetched.where(F.isnotnull("file_name")).select(*name, *age, "zip_bytes"), warehouse, "new_archives", unpack_unseen)
+    named = fetched.where(F.isnotnull("file_name")).select(*name, *age, "zip_bytes")
+    drain(named, warehouse, "new_archives", unpack_unseen)
     members = (
         stored(lines.read())
         .groupBy("download_id", "member", "era", "archive_name")
         .agg(F.count("*").alias("line_count"), F.sum(F.length("line")).alias("total_length"))
     )
-    return members.join(landed.current(), "download_id", "semi")
+    return join_on(members, landed.current().select("download_id"), ["download_id"], "semi")

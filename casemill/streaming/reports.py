@@ -7,6 +7,7 @@ from casemill.functions.dates import full_date, month_start
 from casemill.functions.text import clean_name, row_digest
 from casemill.operators import dedup
 from casemill.operators.harmonize import both_eras, current_as_shared, legacy_as_shared, stack, stack_eras
+from casemill.operators.joins import join_on
 from casemill.operators.precedence import MAIN_KEYS, precedence_value
 from casemill.plans.maintenance.case_store import UniqueCaseStore, received_rows
 from casemill.schemas import SUSPECT_ROLES
@@ -93,7 +94,8 @@ def stream_severe_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
     evidence, alerts = BatchLog(warehouse, "alert_evidence"), BatchLog(warehouse, "severe_alerts")
 
     def matches(drugs: DataFrame, severe: DataFrame) -> DataFrame:
-        return drugs.select("primaryid", "drug").dropna().join(severe.select("primaryid", "outcome").dropna(), "primaryid")
+        drugs, severe = drugs.select("primaryid", "drug").dropna(), severe.select("primaryid", "outcome").dropna()
+        return join_on(drugs, severe, ["primaryid"])
 
     def raise_alerts(rows: DataFrame, batch: int) -> None:
         # Evidence is stored once, and an alert is raised in the batch that brings its second half.
