@@ -45,7 +45,7 @@ def split_fields(content: ColumnOrName, separator: str, quoting: bool = True) ->
     return F.when(content.contains('"'), F.transform(raw, _unquoted)).otherwise(plain)
 
 
-def field_at(fields: ColumnOrName, position: Column | int) -> Column:
+def field_at(fields: ColumnOrName, position: int) -> Column:
     """The field at a position counted from 1; null if it is empty or the line is too short."""
     return empty_as_null(F.get(fields, position - 1))
 
@@ -53,9 +53,13 @@ def field_at(fields: ColumnOrName, position: Column | int) -> Column:
 def csv_record(values: ColumnOrName) -> Column:
     """An array of values as one line of standard CSV, quoted only where a value needs it."""
 
+    def needs_quotes(text: Column) -> Column:
+        return text.rlike('[,"\\r\\n]')
+
     def written(value: Column) -> Column:
         enclosed = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-        special = value.contains(",") | value.contains('"') | value.contains("\r") | value.contains("\n")
-        return F.when(special, enclosed).otherwise(value)
+        return F.when(needs_quotes(value), enclosed).otherwise(value)
 
-    return F.array_join(F.transform(values, written), ",", "")
+    # One look at the whole record spares most records a look at each value.
+    quoted = F.when(needs_quotes(F.array_join(values, "")), F.transform(values, written)).otherwise(as_column(values))
+    return F.array_join(quoted, ",", "")

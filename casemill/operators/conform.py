@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.functions.delimited import field_at, line_content, split_fields
+from casemill.functions.delimited import line_content, split_fields
 from casemill.functions.paths import file_prefix
 from casemill.functions.text import nested_literal, text_literal
 from casemill.operators.joins import Lookup, join_on
@@ -72,14 +72,28 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 
 def _header_bindings(lines: DataFrame) -> DataFrame:
-    """For each file its width, and where it keeps each column of its table under either name."""
-    header = F.col("header")
+    """For each file its width and, unless its header is the schema, where it has each column under either name."""
+    header, layout = F.col("header"), table_layout()
 
-    def positions(column: Column) -> Column:
-        return F.struct(*(last_position(header, column[name]).alias(name) for name in ("name", "alias")))
+    def indexes(column: Column) -> Column:
+        return F.struct(*((last_position(header, column[name]) - 1).alias(name) for name in ("name", "alias")))
 
-    return file_headers(lines).select(
-        *FILE_KEY, F.size(header).alias("_width"), F.transform(table_layout(), positions).alias("_binding")
+    binding = F.when(header != layout["name"], F.transform(layout, indexes))
+    return file_headers(lines).select(*FILE_KEY, F.size(header).alias("_width"), binding.alias("_binding"))
+
+
+def _values_in_schema_order() -> Column:
+    fields, width = F.col("_fields"), F.col("expected_fields")
+
+    def bound(at: Column) -> Column:
+        value = F.get(fields, at["name"])
+        return F.when(at["alias"].isNull() | (value != ""), value).otherwise(F.get(fields, at["alias"]))
+
+    padded = F.slice(F.concat(fields, F.array_repeat(F.lit(""), width)), 1, width)
+    return (
+        F.when(F.isnotnull("_binding"), F.transform("_binding", bound))
+        .when(F.size(fields) != width, padded)
+        .otherwise(fields)
     )
 
 
@@ -94,10 +108,6 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     routed = lines.select(*FILE_KEY, "line_no", routed_table().alias("table_name"), line_content().alias("line"))
     is_legacy, kind = F.col("era") == LEGACY, F.col("kind")
     expected = F.when(is_legacy, F.size(table_layout())).otherwise(F.coalesce("_width", F.lit(0)))
-    by_position = F.transform(table_layout(), lambda _, index: field_at("_fields", index + 1))
-    by_header = F.transform(
-        "_binding", lambda at: F.coalesce(field_at("_fields", at["name"]), field_at("_fields", at["alias"]))
-    )
     classified = (
         F.when(F.isnull("table_name"), IGNORED)
         .when(F.col("line_no") <= 1, HEADER)
@@ -116,7 +126,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             "kind",
             "expected_fields",
             F.when(kind.isin(RECORD, MALFORMED), F.size("_fields")).alias("found_fields"),
-            F.when(kind == RECORD, F.when(is_legacy, by_position).otherwise(by_header)).alias("values"),
+            F.when(kind == RECORD, _values_in_schema_order()).alias("values"),
             F.when(kind == MALFORMED, F.col("line")).alias("line"),
         )
     )
@@ -145,8 +155,8 @@ def line_counts(parsed: DataFrame) -> DataFrame:
 
 def table_rows(parsed: DataFrame, table: str, *extra: str) -> DataFrame:
     """The records of one table, from all its files, under the table's columns and then ``extra``."""
-    columns = [F.col("values")[index].alias(column) for index, column in enumerate(REPORT_COLUMNS[table])]
-    return records(parsed).where(F.col("table_name") == table).select(*columns, *extra)
+    columns = [f"nullif(`values`[{index}], '') AS {name}" for index, name in enumerate(REPORT_COLUMNS[table])]
+    return records(parsed).where(F.col("table_name") == table).selectExpr(*columns, *extra)
 
 
 def conform_schema(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -40,11 +40,14 @@ def join_on(left: DataFrame, right: DataFrame | Lookup, keys: Sequence[str], how
     equi-join to an aggregate inherits its partitioning and leaves the whole key to one task, whereas null-safe
     keys are always shuffled afresh.
     """
-    strategy = "broadcast" if isinstance(right, Lookup) and right.is_small else "merge"
+    other, is_small = (right.rows, right.is_small) if isinstance(right, Lookup) else (right, False)
+    if how in ("semi", "anti") and not is_small:
+        # Only the left side of these joins can be split, so repeats on the right are removed beforehand.
+        other = other.select(*keys).distinct()
     renamed = {key: f"_right_{key}" for key in keys}
-    other = (right.rows if isinstance(right, Lookup) else right).withColumnsRenamed(renamed)
-    equal = [F.col(key).eqNullSafe(F.col(right_key)) for key, right_key in renamed.items()]
-    return left.join(other.hint(strategy), equal, how).drop(*renamed.values())
+    other = other.withColumnsRenamed(renamed).hint("broadcast" if is_small else "merge")
+    equal = [F.equal_null(key, right_key) for key, right_key in renamed.items()]
+    return left.join(other, equal, how).drop(*renamed.values())
 
 
 def join_unique(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

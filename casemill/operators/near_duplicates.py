@@ -2,13 +2,17 @@
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.dates import full_date
 from casemill.functions.numbers import whole_number
-from casemill.operators import similarity
+from casemill.operators import blocking, similarity
+from casemill.operators.components import star_edges
+from casemill.operators.keyed import first_per_key
+from casemill.sources.scratch import materialize
 
 PROFILE = ("sex", "reporter_country", "years", "day", "drugs", "reactions")
 
@@ -60,10 +64,12 @@ def blocking_keys(ordered: DataFrame, tolerance: Tolerance) -> DataFrame:
     return keys.select("caseid", F.xxhash64("sex", "reporter_country", *parts).alias("key"))
 
 
-def near_pairs(profiles: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Every pair of near duplicates among stored :func:`comparable` cases, with how near they are."""
-    keys = blocking_keys(similarity.rarest_first(profiles.select("caseid", *PROFILE), "drugs", "reactions"), tolerance)
-    pairs = similarity.with_both_cases(similarity.pairs_sharing_key(keys), profiles, PROFILE)
+def _keys_of(profiles: DataFrame, tolerance: Tolerance) -> DataFrame:
+    return blocking_keys(similarity.rarest_first(profiles.select("caseid", *PROFILE), "drugs", "reactions"), tolerance)
+
+
+def _near_only(candidates: DataFrame, profiles: DataFrame, tolerance: Tolerance) -> DataFrame:
+    pairs = blocking.with_both_cases(candidates, profiles, PROFILE)
     same_people = (
         (F.col("sex_a") == F.col("sex_b"))
         & (F.col("reporter_country_a") == F.col("reporter_country_b"))
@@ -78,3 +84,20 @@ def near_pairs(profiles: DataFrame, tolerance: Tolerance) -> DataFrame:
     )
     alike = F.least("drug_similarity", "reaction_similarity") >= float(tolerance.similarity)
     return measured.where((F.col("days_apart") <= tolerance.days) & alike)
+
+
+def near_pairs(profiles: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Every pair of near duplicates among stored :func:`comparable` cases, with how near they are."""
+    return _near_only(blocking.pairs_sharing_key(_keys_of(profiles, tolerance)), profiles, tolerance)
+
+
+def near_edges(profiles: DataFrame, tolerance: Tolerance, scouts: int = blocking.SCOUTS_PER_BLOCK) -> DataFrame:
+    """Edges ``a``, ``b`` that form the same groups as the :func:`near_pairs`, without listing them all.
+
+    Cases with the very same profile are tied to one of them, and only that one looks for partners.
+    """
+    profiles = profiles.withColumn("profile", F.sha2(F.to_json(F.struct(*PROFILE)), 256))
+    distinct = materialize(first_per_key(profiles, ["profile"], ["caseid"]).select("caseid", *PROFILE))
+    is_near = partial(_near_only, profiles=distinct, tolerance=tolerance)
+    between_profiles = blocking.connecting_pairs(_keys_of(distinct, tolerance), is_near, scouts)
+    return star_edges(profiles, "caseid", "profile").union(between_profiles)

@@ -1,4 +1,4 @@
-"""Finding the pairs of cases whose sets are alike, without comparing every pair.
+"""Keys that cases with similar sets are sure to share, and others hardly ever do.
 
 The method is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006; Wang, Li and Feng, 2012). Order all sets
 the same way, rarest member first. Two sets that overlap enough must then share some of their first few
@@ -6,7 +6,6 @@ members, so cases are compared only if they do. No qualifying pair is lost, and
 ever brings two cases together.
 """
 
-from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -14,9 +13,6 @@ from pyspark.sql import functions as F
 
 from casemill.functions.text import ColumnOrName
 from casemill.operators.joins import Lookup, join_on
-from casemill.sources.scratch import materialize
-
-TILE_ROWS = 128
 
 # How many members a key combines, by the least size of the smaller set. More members make a key more
 # selective, but a large set has too many ways of choosing them.
@@ -85,32 +81,3 @@ def nearby_cells(value: Column, reach: int) -> Column:
     """One or two cells for a whole number, such that numbers at most ``reach`` apart have one in common."""
     width = max(2 * reach, 1)
     return F.array_distinct(F.array(F.floor(value / width), F.floor((value + reach) / width)))
-
-
-def pairs_sharing_key(keys: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """The distinct ``caseid_a`` before ``caseid_b`` that have a ``key`` in common.
-
-    Keys with a single case, which are most, are dropped first. The cases of a crowded key are dealt into
-    tiles of about ``tile_rows``, and each pair of tiles is joined under a key of its own.
-    """
-    keys = materialize(keys.select("caseid", "key"))
-    shared = keys.groupBy("key").count().where(F.col("count") > 1)
-    tiles, tile = F.ceil(F.col("count") / tile_rows), F.col("tile")
-    dealt = join_on(keys, Lookup.store(shared), ["key"]).withColumn("tile", F.pmod(F.xxhash64("caseid"), tiles))
-    left = dealt.select("key", tile, F.explode(F.sequence(tile, tiles - 1)), "caseid")
-    right = dealt.select("key", F.explode(F.sequence(F.lit(0), tile)), tile, "caseid")
-    cell, a, b = ["key", "row", "column"], F.col("a"), F.col("b")
-    return (
-        join_on(left.toDF(*cell, "a"), right.toDF(*cell, "b"), cell)
-        .where((F.col("row") != F.col("column")) | (a < b))
-        .select(F.least(a, b).alias("caseid_a"), F.greatest(a, b).alias("caseid_b"))
-        .distinct()
-    )
-
-
-def with_both_cases(pairs: DataFrame, cases: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add each of the ``columns`` of a pair's cases as ``<column>_a`` and ``<column>_b``."""
-    for side in "ab":
-        renamed = cases.select(*(F.col(column).alias(f"{column}_{side}") for column in ("caseid", *columns)))
-        pairs = join_on(pairs, renamed, [f"caseid_{side}"])
-    return pairs

@@ -25,7 +25,7 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str], limit: int, *, usual: P
     """
     key_hash = F.xxhash64(*keys)
     fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
-    sampled = rows.select(key_hash.alias("_hot")).sample(fraction, seed=0).groupBy("_hot").count()
+    sampled = rows.sample(fraction, seed=0).select(key_hash.alias("_hot")).groupBy("_hot").count()
     hot_keys = sampled.where(F.col("count") > limit * fraction / 2).select("_hot")
 
     listed = [row[0] for row in hot_keys.take(MAX_LISTED_KEYS + 1)]

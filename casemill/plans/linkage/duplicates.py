@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.functions.text import clean_name, tokens
-from casemill.operators import similarity
+from casemill.operators import blocking, similarity
 from casemill.operators.components import label_groups, star_edges
 from casemill.operators.dedup import unique_cases
 from casemill.operators.harmonize import era_rows, stack
-from casemill.operators.keyed import first_per_key
-from casemill.operators.near_duplicates import PROFILE, Tolerance, comparable, near_pairs, with_profile
+from casemill.operators.near_duplicates import PROFILE, Tolerance, comparable, near_edges, near_pairs, with_profile
 from casemill.operators.precedence import CASE_KEYS, precedence_value
 from casemill.schemas import CURRENT, DEMOGRAPHICS, LEGACY
 from casemill.sources.scratch import materialize
@@ -29,15 +28,9 @@ def near_duplicate_pairs(spark: SparkSession, data_dir: str, *, tolerance: Toler
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str, *, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """Chain near duplicates into groups, and give every unique case the top-ranked case of its group.
-
-    Cases with the very same profile are tied to one of them, and only that one looks for partners.
-    """
+    """Chain near duplicates into groups, and give every unique case the top-ranked case of its group."""
     cases = materialize(_profiles(InputTables(spark, data_dir)).select(*CASE_KEYS, *PROFILE))
-    profiles = comparable(cases).select("caseid", *PROFILE, F.sha2(F.to_json(F.struct(*PROFILE)), 256).alias("profile"))
-    distinct = materialize(first_per_key(profiles, ["profile"], ["caseid"]))
-    near = near_pairs(distinct, tolerance).select("caseid_a", "caseid_b")
-    edges = star_edges(profiles, "caseid", "profile").union(near)
+    edges = near_edges(comparable(cases), tolerance)
     groups = label_groups(cases, "caseid", edges, F.max(precedence_value())["caseid"], "kept_caseid")
     return groups.select("caseid", "kept_caseid", "group_size")
 
@@ -67,6 +60,6 @@ def similar_cases(
     cases = materialize(cases.select("caseid", features.alias("features")).where(F.size("features") >= min_features))
     ordered = similarity.rarest_first(cases, "features")
     keys = similarity.prefix_keys(ordered, "features.member", threshold, min_features)
-    pairs = similarity.with_both_cases(similarity.pairs_sharing_key(keys), cases, ["features"])
+    pairs = blocking.with_both_cases(blocking.pairs_sharing_key(keys), cases, ["features"])
     measured = pairs.select("caseid_a", "caseid_b", similarity.jaccard("features_a", "features_b").alias("similarity"))
     return measured.where(F.col("similarity") >= float(threshold))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemill.operators import similarity
+from casemill.operators import blocking, similarity
 from casemill.operators.components import star_edges
 from casemill.operators.dedup import unique_cases
 from casemill.operators.keyed import first_per_key
@@ -43,7 +43,7 @@ def _candidates(profiles: DataFrame, tolerance: Tolerance) -> DataFrame:
     ]
     keys = blocking_keys(distinct, tolerance).union(distinct.select("caseid", F.explode(F.array(*agreements))))
     copies = star_edges(profiles, "caseid", "profile").where(F.col("a") != F.col("b"))
-    return similarity.pairs_sharing_key(keys).union(copies)
+    return blocking.pairs_sharing_key(keys).union(copies)
 
 
 def _compare_value(field: str, cases: int, near: tuple[str, int] | None = None) -> dict[str, Column]:
@@ -93,7 +93,7 @@ def probabilistic_case_linkage(
         evidence |= _compare_value(field, cases, near.get(field))
     for field in NAME_SETS:
         evidence |= _compare_names(field, cases)
-    pairs = similarity.with_both_cases(_candidates(profiles, tolerance), profiles, profiles.columns[1:])
+    pairs = blocking.with_both_cases(_candidates(profiles, tolerance), profiles, profiles.columns[1:])
     pairs = materialize(pairs.withColumns(evidence).select("caseid_a", "caseid_b", *evidence))
 
     model = fit_match_model(pairs, cases)

@@ -72,21 +72,25 @@ class UniqueCaseStore:
     def __init__(self, warehouse: Warehouse, name: str):
         self._received = BatchLog(warehouse, f"{name}/received")
         self._heads = BatchLog(warehouse, f"{name}/heads")
-        self.change_log = BatchLog(warehouse, f"{name}/changes")
-        self.cases = KeyedLog(warehouse, f"{name}/cases", ["caseid"])
+        self.change_log = KeyedLog(warehouse, f"{name}/changes", ["caseid"])
+
+    def cases(self) -> DataFrame | None:
+        """The unique cases as they stand, which is the last change of each; None before the first batch."""
+        latest = self.change_log.current()
+        return None if latest is None else latest.select("caseid", "new_primaryid", "new_isr").toDF(*dedup.CASE_IDS)
 
     def next_batch(self) -> int:
         """The first batch that has not been applied to its end."""
-        return max(self.cases.batches(), default=-1) + 1
+        return max(self.change_log.batches(), default=-1) + 1
 
     def apply(self, batch: int, rows: Rows) -> DataFrame:
-        """Take in :func:`received_rows` and return the changes they cause. Applying a batch again is safe."""
+        """Take in :func:`received_rows` and return the changes they cause. Applying a batch again is safe.
+
+        The batch's inserts, updates and deletes take effect together, when its part of the change log is committed.
+        """
         arrived = self._received.append(batch, rows)
         moved = self._heads.append(batch, lambda: self._moved_heads(batch, arrived))
-        changes = self.change_log.append(batch, lambda: self._changes(batch, moved))
-        ids = [F.col(f"new_{column}").alias(column) for column in ("primaryid", "isr")]
-        self.cases.append(batch, changes.select("caseid", *ids, (F.col("change_type") == "merged").alias(DELETED)))
-        return changes
+        return self.change_log.append(batch, lambda: self._changes(batch, moved)).drop(DELETED)
 
     def _moved_heads(self, batch: int, arrived: DataFrame) -> DataFrame:
         earlier, is_report = self._heads.read(before=batch), F.col("is_report")
@@ -94,11 +98,11 @@ class UniqueCaseStore:
             return _heads(arrived.where(is_report), arrived.where(~is_report))
         received = self._received.read(before=batch + 1)
 
-        renamed = arrived.where(~is_report).select(*REPORT_KEY).distinct()
-        with_new_names = join_on(earlier.withColumn("report_id", dedup.own_report_id()), renamed, REPORT_KEY, "semi")
+        by_report = earlier.withColumn("report_id", dedup.own_report_id())
+        with_new_names = join_on(by_report, arrived.where(~is_report), REPORT_KEY, "semi")
         affected = Lookup.store(stack([with_new_names, arrived.where(is_report)]).select("caseid").distinct())
         reports = materialize(join_on(received.where(is_report), affected, ["caseid"], "semi"))
-        names = join_on(received.where(~is_report), Lookup(reports.select(*REPORT_KEY).distinct()), REPORT_KEY, "semi")
+        names = join_on(received.where(~is_report), Lookup(reports.select(*REPORT_KEY)), REPORT_KEY, "semi")
 
         replaced = join_on(earlier.where(F.col("sign") > 0), affected, ["caseid"], "semi")
         withdrawn = first_per_key(replaced, ["caseid"], [F.desc(BATCH)]).drop(BATCH).withColumn("sign", F.lit(-1))
@@ -107,5 +111,5 @@ class UniqueCaseStore:
     def _changes(self, batch: int, moved: DataFrame) -> DataFrame:
         heads = [moved.withColumn(BATCH, F.lit(batch))]
         if (earlier := self._heads.read(before=batch)) is not None:
-            heads.append(join_on(earlier, Lookup(moved.select("match").distinct()), ["match"], "semi"))
-        return _changed_cases(stack(heads), batch)
+            heads.append(join_on(earlier, Lookup(moved.select("match")), ["match"], "semi"))
+        return _changed_cases(stack(heads), batch).withColumn(DELETED, F.col("change_type") == "merged")

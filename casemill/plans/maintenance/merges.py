@@ -53,7 +53,7 @@ def upsert_reports(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     def merge(target: DataFrame, incoming: DataFrame) -> DataFrame:
         winners = first_per_key(incoming, ["primaryid"], [*_latest_file_first(), F.desc("line_no")])
-        ids = Lookup.store(incoming.select("primaryid").distinct())
+        ids = Lookup(incoming.select("primaryid"))
         replaced = join_on(target, ids, ["primaryid"], "semi").select("primaryid", F.lit("updated").alias("action"))
         kept = join_on(target, ids, ["primaryid"], "anti").withColumn("action", F.lit("kept"))
         merged = join_unique(winners, replaced.distinct(), ["primaryid"], "left").fillna({"action": "inserted"})

@@ -27,7 +27,7 @@ def surviving_drugs(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """The rows of ``all_drug`` that belong to a unique case: no superseded or duplicate report is left."""
     tables = InputTables(spark, data_dir)
     drugs = stack_eras(tables, "drug").withColumns(dedup.detail_key()).where(F.isnotnull("report_id"))
-    kept = dedup.unique_cases(tables).withColumns(dedup.detail_key()).select(*REPORT_KEY).distinct()
+    kept = dedup.unique_cases(tables).withColumns(dedup.detail_key()).select(*REPORT_KEY)
     surviving = join_on(drugs, Lookup.store(kept), REPORT_KEY, "semi").drop(*REPORT_KEY).distinct()
     return Warehouse(spark, out_dir).replace_table("unique_drug", surviving)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.operators.harmonize import era_rows, stack
-from casemill.operators.joins import join_on
+from casemill.operators.joins import Lookup, join_on
 from casemill.operators.names import gather_names, name_rows
 from casemill.operators.skew import co_occurrences
 from casemill.schemas import CURRENT
@@ -39,13 +39,13 @@ class _PairCounter:
         is_report = F.isnotnull("caseid")
         reports = arrived.where(is_report).select("caseid", "report_id")
         if (counted := self._counted.read(before=batch)) is not None:
-            renamed = join_on(counted, arrived.where(~is_report).select("report_id").distinct(), ["report_id"], "semi")
-            affected = reports.select("caseid").union(renamed.select("caseid")).distinct()
+            renamed = join_on(counted, arrived.where(~is_report), ["report_id"], "semi")
+            affected = reports.select("caseid").union(renamed.select("caseid"))
             reports = reports.union(self._counted.current(before=batch, among=affected).select(*reports.columns))
         latest = materialize(reports.groupBy("caseid").agg(F.max("report_id").alias("report_id")))
 
         names = self._received.read(before=batch + 1).where(~is_report)
-        names = join_on(names, latest.select("report_id").distinct(), ["report_id"], "semi")
+        names = join_on(names, Lookup(latest.select("report_id")), ["report_id"], "semi")
         return join_on(latest, gather_names(names, SETS, ["report_id"]), ["report_id"], "left")
 
 

@@ -100,4 +100,4 @@ def stream_new_archives(spark: SparkSession, data_dir: str, out_dir: str | None
         .groupBy("download_id", "member", "era", "archive_name")
         .agg(F.count("*").alias("line_count"), F.sum(F.length("line")).alias("total_length"))
     )
-    return join_on(members, landed.current().select("download_id"), ["download_id"], "semi")
+    return join_on(members, landed.current(), ["download_id"], "semi")

@@ -47,7 +47,7 @@ def stream_unique_cases(spark: SparkSession, data_dir: str, out_dir: str | None
     arriving = received_rows({**tables, "country_code": InputTables(spark, data_dir)["country_code"]})
     store = UniqueCaseStore(warehouse, "live_unique_case")
     drain(arriving, warehouse, "unique_cases", lambda rows, batch: store.apply(batch, rows))
-    return stored(store.cases.current())
+    return stored(store.cases())
 
 
 def stream_all_drug(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

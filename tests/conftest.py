@@ -12,6 +12,7 @@ from tests import made_up
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MaxNewSize=1g",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",

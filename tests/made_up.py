@@ -210,10 +210,11 @@ def _lookup_lines() -> list[dict]:
     ]
     new = [product("BETRAZOLE", ";", "BETRAZOL", "815", "003", kind) for kind in ("RX", "OTC", "OTC")]
     old = [product("BETRAZOLE", "", "BETRAZOL", "815", "003"), product("GONE", "", "GONE", "1", "001")]
+    countries = ["\N{BOM}name,code", '"Namora","NA"\r', '"Isles, ""The""",IT', "a,b,c", ',""', ","]
     return [
         *file_lines("products.txt", [*both, *new, product("ALVORINE", "", "ALVORAN", "2", "001")]),
         *file_lines("products_previous.txt", [*both, *old]),
-        *file_lines("countries.csv", ["\N{BOM}name,code", '"Namora","NA"\r', '"Isles, ""The""",IT', "a,b,c", ',""', ","]),
+        *file_lines("countries.csv", countries),
         *file_lines("country_aliases.csv", ["name,code", "NAMORA,??", "", 'Côte d"Or ,CO']),
     ]
 

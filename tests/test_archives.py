@@ -107,7 +107,8 @@ def test_rebuild_does_not_resume_on_other_input(spark, odd_dir, empty_dir, out_d
 def test_no_damaged_byte_stops_the_job(spark, data_with, compression):
     # Made-up archives, each deliberately corrupted at one position.
     intact = made_up.zipped(("ascii/demo.txt", "primaryid\n" + "12345\n" * 20), compression=compression)
-    damaged = [intact[:at] + bytes([intact[at] ^ flip]) + intact[at + 1 :] for at in range(len(intact)) for flip in (1, 255)]
+    flips = [(at, byte ^ bits) for at, byte in enumerate(intact) for bits in (1, 255)]
+    damaged = [intact[:at] + bytes([byte]) + intact[at + 1 :] for at, byte in flips]
     downloads = [made_up.download(number, "legacy", zip_bytes=content) for number, content in enumerate(damaged)]
     lines = unpack_archives(spark, data_with(downloads=downloads))
     assert {row["count"] for row in lines.groupBy("download_id").count().collect()} == {21}

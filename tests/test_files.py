@@ -39,10 +39,12 @@ def test_normalizing_writes_csv_per_source_file_with_its_reports(spark, odd_dir,
 
 
 def test_awkward_values_survive_the_way_through_csv(spark, data_with, out_dir):
-    values = [" a ", "007", "\\", '\\"', '"', "a,b", "#c", "x\ry", "\r", "\t", "NA", "null", "\0", "\N{BOM}x", "é" * 9000]
+    values = [" a ", "007", "\\", '\\"', '"', "a,b", "#c", "NA", "null", "é" * 9000]
+    values += ["x\ry", "\r", "x\ny", "\r\n", "\t", "\0", "\N{BOM}x"]
     rows = [(value, other, value) for value in values for other in (value, None)] + [(None, None, None)]
     lines = ["$".join('"' + (value or "").replace('"', '""') + '"' for value in row) for row in rows]
-    load_report_tables(spark, data_with(release_lines=file_lines("outc.txt", ["primaryid$caseid$outc_cod", *lines])), out_dir)
+    folder = data_with(release_lines=file_lines("outc.txt", ["primaryid$caseid$outc_cod", *lines]))
+    load_report_tables(spark, folder, out_dir)
     assert_rows(Warehouse(spark, out_dir)["outc"], rows)
 
 
@@ -51,7 +53,8 @@ def test_lines_of_a_split_file_are_numbered_in_order(spark, tmp_path):
     folder = write_files(tmp_path, {"a b+%.txt": "\n".join(lines), "c.txt": b"bad \xff byte\n"})
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         found = read_lines(spark, folder).collect()
-    assert_rows(found, [("c.txt", 1, "bad \N{REPLACEMENT CHARACTER} byte"), *(("a b+%.txt", *n) for n in enumerate(lines, 1))])
+    numbered = [("a b+%.txt", line_no, line) for line_no, line in enumerate(lines, 1)]
+    assert_rows(found, [*numbered, ("c.txt", 1, "bad \N{REPLACEMENT CHARACTER} byte")])
 
 
 def test_each_current_file_is_read_by_its_own_header(spark, tmp_path):
@@ -115,5 +118,9 @@ def test_aliases_are_suggested_for_near_spellings_only(spark, odd_tables, data_w
     reports = [{"reporter_country": spelling} for spelling in spellings]
     assert_rows(
         suggest_country_aliases(spark, data_with(demo_legacy=reports, country_code=odd_tables["country_code"])),
-        [("Arvonia ", 1, "Arvonia", "AV", 0), ("Arvnia", 2, "Arvonia", "AV", 1), ("Cote Bleue", 1, "Côte Bleue", "CB", 1)],
+        [
+            ("Arvonia ", 1, "Arvonia", "AV", 0),
+            ("Arvnia", 2, "Arvonia", "AV", 1),
+            ("Cote Bleue", 1, "Côte Bleue", "CB", 1),
+        ],
     )

@@ -61,7 +61,7 @@ def test_no_file_is_applied_twice_across_stops_and_deliveries(spark, odd_dir, od
     for caseid, change_type, _, _, *ids in query(odd_dir, definition("update_unique_cases")):
         expected[caseid] = None if change_type == "merged" else (caseid, *ids)
     store = UniqueCaseStore(Warehouse(spark, out_dir), "updated_unique_case")
-    assert_rows(store.cases.current(), filter(None, expected.values()))
+    assert_rows(store.cases(), filter(None, expected.values()))
 
 
 def history_by_snapshots(data_dir: str) -> list[tuple]:

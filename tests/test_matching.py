@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from casemill.operators import similarity
+from casemill.operators.blocking import pairs_sharing_key
 from casemill.operators.components import connected_components
-from casemill.operators.near_duplicates import Tolerance, near_pairs
+from casemill.operators.near_duplicates import Tolerance, near_edges, near_pairs
 from casemill.operators.vocabulary import terms_within_distance
 from casemill.sources.scratch import materialize
 from casemill.sources.tables import small_table
@@ -27,6 +28,11 @@ def variation(chance: random.Random, size: int, change: float) -> list[str]:
     return [f"n{n}" for n in {*kept, *chance.sample(range(150), chance.randint(0, int(size * change) + 1))}]
 
 
+def stored_profiles(spark, cases: list[tuple]):
+    people = "caseid string, sex string, reporter_country string, years bigint, day int"
+    return materialize(small_table(spark, cases, f"{people}, drugs array<string>, reactions array<string>"))
+
+
 @pytest.mark.parametrize("edges_per_task", [0, 40, 1000])
 def test_components_of_chains_stars_and_tangles(spark, edges_per_task):
     chance = random.Random(3)
@@ -47,15 +53,16 @@ def test_prefix_keys_lose_no_pair_at_any_set_size(spark, threshold, min_size):
     cases = {f"{n:03d}": members for n, members in enumerate(sets) if len(members) >= min_size}
     ordered = similarity.rarest_first(small_table(spark, cases.items(), "caseid string, names array<string>"), "names")
     keys = similarity.prefix_keys(ordered, "names.member", threshold, min_size)
-    candidates = set(map(tuple, similarity.pairs_sharing_key(keys).collect()))
+    candidates = set(map(tuple, pairs_sharing_key(keys).collect()))
     qualifying = {(a, b) for a, b in combinations(cases, 2) if jaccard(cases[a], cases[b]) >= threshold}
     assert len(qualifying) > 100 and qualifying <= candidates
 
 
 def test_a_crowded_key_gives_each_pair_once(spark):
     crowd = [f"{n:02d}" for n in range(30)]
-    keys = small_table(spark, [(case, 1) for case in crowd] + [("00", 2), ("01", 2), ("99", 3)], "caseid string, key int")
-    assert_rows(similarity.pairs_sharing_key(keys, tile_rows=4), combinations(crowd, 2))
+    rows = [(case, 1) for case in crowd] + [("00", 2), ("01", 2), ("99", 3)]
+    keys = small_table(spark, rows, "caseid string, key int")
+    assert_rows(pairs_sharing_key(keys, tile_rows=4), combinations(crowd, 2))
 
 
 @pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(years=0, days=20, similarity=Fraction(3, 5))])
@@ -67,8 +74,6 @@ def test_near_pairs_with_short_and_very_long_lists(spark, tolerance):
         for size in (1, 3, 14, 18, 30, 36)
         for n in range(40)
     ]
-    schema = "caseid string, sex string, reporter_country string, years long, day int, "
-    profiles = materialize(small_table(spark, cases, schema + "drugs array<string>, reactions array<string>"))
     expected = [
         (a[0], b[0], abs(a[4] - b[4]), float(jaccard(a[5], b[5])), float(jaccard(a[6], b[6])))
         for a, b in combinations(cases, 2)
@@ -76,7 +81,17 @@ def test_near_pairs_with_short_and_very_long_lists(spark, tolerance):
         if min(jaccard(a[5], b[5]), jaccard(a[6], b[6])) >= tolerance.similarity
     ]
     assert len(expected) > 20
+    profiles = stored_profiles(spark, cases)
     assert_rows(near_pairs(profiles, tolerance), expected)
+    edges = near_edges(profiles, tolerance, scouts=1).collect()
+    assert brute_force.groups(edges) == brute_force.groups(pair[:2] for pair in expected)
+
+
+def test_a_crowd_of_near_copies_is_grouped_with_few_of_its_pairs(spark):
+    crowd = [(str(n), "F", "AV", 40 + n % 2, n % 5, ["A", "B", f"own {n}"], ["R"]) for n in range(3000)]
+    edges = materialize(near_edges(stored_profiles(spark, crowd), Tolerance(), scouts=8))
+    assert edges.count() < 30 * len(crowd)
+    assert_rows(connected_components(edges).groupBy("component").count().select("count"), [(len(crowd),)])
 
 
 def edit_distance(a: str, b: str) -> int:

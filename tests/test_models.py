@@ -112,8 +112,8 @@ def test_the_prior_is_as_likely_as_any_on_a_grid(spark, data_dir):
     assert np.allclose(pairs.shrunk_ratio, (alpha + n) / (beta + e))
 
     def likelihood(shape: float, rate: float) -> float:
-        rising, unseen = np.cumsum(np.log(shape + np.arange(n.max()))), (rate / (rate + e)) ** shape
-        return np.mean(rising[n - 1] + shape * np.log(rate / (rate + e)) + n * np.log(e / (rate + e)) - np.log1p(-unseen))
+        rising, log_unseen = np.cumsum(np.log(shape + np.arange(n.max()))), shape * np.log(rate / (rate + e))
+        return np.mean(rising[n - 1] + n * np.log(e / (rate + e)) + log_unseen - np.log1p(-np.exp(log_unseen)))
 
     grid = np.geomspace(0.01, 100, 41)
     assert likelihood(alpha, beta) >= max(likelihood(shape, rate) for shape in grid for rate in grid) - 1e-4
