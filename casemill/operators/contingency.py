@@ -6,19 +6,20 @@ The cases are read once per count, so they should be a stored table.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.operators.dedup import unique_cases
 from casemill.operators.joins import join_on
 from casemill.operators.skew import co_occurrences
 from casemill.sources.scratch import materialize
-from casemill.sources.tables import Tables
 
 # Fewer shared cases than this are not taken as evidence of anything.
 MIN_CASES = 3
 
+# The normal quantile of a two-sided 95% interval.
+Z_95 = 1.96
 
-def screened_cases(tables: Tables, **extra: Column) -> DataFrame:
-    """Store the ``drugs``, ``reactions`` and ``extra`` columns of the unique cases that have both."""
-    cases = unique_cases(tables, "drugs", "reactions").where((F.size("drugs") > 0) & (F.size("reactions") > 0))
+
+def screened_cases(cases: DataFrame, **extra: Column) -> DataFrame:
+    """Store the ``drugs``, ``reactions`` and ``extra`` columns of the cases that have both."""
+    cases = cases.where((F.size("drugs") > 0) & (F.size("reactions") > 0))
     return materialize(cases.withColumns(extra).select("drugs", "reactions", *extra))
 
 
@@ -56,3 +57,20 @@ def four_cells() -> dict[str, Column]:
 def expected_cases() -> Column:
     """The cases that a drug and a reaction would share if they had nothing to do with each other."""
     return F.col("drug_cases").cast("double") * F.col("reaction_cases") / F.col("all_cases")
+
+
+def reporting_ratios(cases: DataFrame, min_cases: int) -> DataFrame:
+    """Each pair's :func:`four_cells`, proportional reporting ratio, and odds ratio with its 95% interval."""
+    cells = pairs_with_margins(cases, min_cases).withColumns(four_cells())
+    a, b, c, d = (F.col(cell).cast("double") for cell in "abcd")
+    no_empty_cell = F.least(b, c, d) > 0
+    odds_ratio, spread = a * d / (b * c), F.exp(Z_95 * F.sqrt(1 / a + 1 / b + 1 / c + 1 / d))
+    return cells.select(
+        "drug",
+        "reaction",
+        *"abcd",
+        F.when(c > 0, (a / (a + b)) / (c / (c + d))).alias("prr"),
+        F.when(no_empty_cell, odds_ratio).alias("ror"),
+        F.when(no_empty_cell, odds_ratio / spread).alias("ror_low"),
+        F.when(no_empty_cell, odds_ratio * spread).alias("ror_high"),
+    )

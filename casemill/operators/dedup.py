@@ -50,9 +50,9 @@ def identified_names(tables: Tables, wanted: Sequence[str] = NAME_LISTS, *extra:
     return name_rows(tables, wanted, *extra).where(F.isnotnull("report_id"))
 
 
-def report_names(tables: Tables, wanted: Sequence[str] = NAME_LISTS, *, shorten: bool = False) -> DataFrame:
-    """The ``wanted`` lists and sets of every report id."""
-    return gather_names(identified_names(tables, wanted), wanted, shorten=shorten)
+def report_names(tables: Tables, wanted: Sequence[str] = NAME_LISTS, **options) -> DataFrame:
+    """The ``wanted`` lists and sets of every report id, with the ``options`` of ``gather_names``."""
+    return gather_names(identified_names(tables, wanted), wanted, **options)
 
 
 def attach_names(reports: DataFrame, names: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.functions.text import DIGEST_LENGTH, fold_case, short_form
+from casemill.functions.text import DIGEST_LENGTH, ColumnOrName, fold_case, short_form
 from casemill.operators.harmonize import era_rows, stack
 from casemill.operators.skew import split_hot_keys
 from casemill.schemas import ERAS, REPORT_KEY, SUSPECT_ROLES
@@ -21,6 +21,7 @@ from casemill.sources.tables import Tables
 ship_with_tasks(__name__)
 
 SEPARATOR = "|"
+BY_CODE_POINT = "UTF8_BINARY"
 ROWS_PER_USUAL_REPORT = 20_000
 
 # What can be gathered, and from which column of :func:`name_rows`.
@@ -34,6 +35,9 @@ SETS = {
     "sources": "rpsr_cod",
 }
 
+# A name with the number of times that a report repeats it.
+_RUN = "struct<name: {}, count: bigint>"
+
 _ROLES = {"suspect_name": SUSPECT_ROLES, "primary_suspect_name": SUSPECT_ROLES[:1]}
 _SUBJECTS = {"pt": "reac", "outc_cod": "outc", "rpsr_cod": "rpsr"}
 
@@ -66,53 +70,61 @@ def gather_names(
     keys: Sequence[str] = REPORT_KEY,
     *,
     shorten: bool = False,
+    collation: str = BY_CODE_POINT,
     limit: int = ROWS_PER_USUAL_REPORT,
 ) -> DataFrame:
     """One row per key of :func:`name_rows`, with the ``wanted`` lists and sets.
 
     With ``shorten`` a list is given in its :func:`~casemill.functions.text.short_form`, which is enough to
-    compare it. A report with more than about ``limit`` rows is first reduced to one count per name, across
-    the cluster, so no task ever receives its rows.
+    compare it. Lists are sorted under Spark's ``collation`` of that name. A report with more than about ``limit``
+    rows is first reduced to one count per name, across the cluster, so no task ever receives its rows.
     """
     sources = _sources(wanted)
+    lists = {name: LISTS[name] for name in wanted if name in LISTS}
+    sets = {name: SETS[name] for name in wanted if name in SETS}
 
-    def finish(gathered: DataFrame, as_list, members) -> DataFrame:
-        columns = [as_list(LISTS[name]) if name in LISTS else _as_set(members(SETS[name])) for name in wanted]
-        return gathered.select(*keys, *(column.alias(name) for column, name in zip(columns, wanted)))
-
+    # Each step is a projection of its own, so that Spark does not repeat it wherever the next one uses it.
     def row_by_row(rows: DataFrame) -> DataFrame:
-        gathered = rows.groupBy(*keys).agg(*(F.collect_list(source).alias(source) for source in sources))
-        return finish(gathered, _short_list if shorten else _full_list, F.col)
+        return (
+            rows.groupBy(*keys)
+            .agg(*(F.collect_list(source).alias(source) for source in sources))
+            .withColumns({name: _sorted(source, "{}", collation) for name, source in lists.items()})
+            .withColumns({name: _joined(name) for name in lists})
+            .withColumns({name: short_form(name) for name in lists if shorten})
+            .select(*keys, *lists, *(_as_set(source).alias(name) for name, source in sets.items()))
+        )
 
     def by_counts(rows: DataFrame) -> DataFrame:
-        counts = rows.groupBy(*keys, *sources).count()
-        gathered = counts.groupBy(*keys).agg(*(_collect_runs(source).alias(source) for source in sources))
-        as_list = _short_list_of_runs if shorten else _full_list_of_runs
-        return finish(gathered, as_list, lambda runs: F.col(runs)["name"])
+        return (
+            rows.groupBy(*keys, *sources)
+            .count()
+            .groupBy(*keys)
+            .agg(*(_collect_runs(source).alias(source) for source in sources))
+            .withColumns({name: _sorted(source, _RUN, collation) for name, source in lists.items()})
+            .withColumns({name: _short_list_of_runs(name) if shorten else _full_list_of_runs(name) for name in lists})
+            .select(*keys, *lists, *(_as_set(f"{source}.name").alias(name) for name, source in sets.items()))
+        )
 
     return split_hot_keys(names, keys, limit, usual=row_by_row, hot=by_counts)
 
 
-def _as_set(values: Column) -> Column:
+def _as_set(values: str) -> Column:
     cleaned = F.transform(values, lambda value: fold_case(F.trim(value)))
     return F.sort_array(F.array_remove(F.array_distinct(cleaned), ""))
 
 
-def _joined(ordered: Column) -> Column:
-    return fold_case(F.array_join(ordered, SEPARATOR))
-
-
-def _full_list(values: str) -> Column:
-    return F.when(F.size(values) > 0, _joined(F.sort_array(values)))
+def _sorted(values: str, element_type: str, collation: str) -> Column:
+    """An array sorted with its text, which ``{}`` marks in ``element_type``, under a collation."""
+    collated, plain = (f"array<{element_type.format(text)}>" for text in (f"string collate {collation}", "string"))
+    return F.sort_array(F.col(values).cast(collated)).cast(plain)
 
 
-def _short_list(values: str) -> Column:
-    return short_form(_full_list(values))
+def _joined(ordered: ColumnOrName) -> Column:
+    return F.when(F.size(ordered) > 0, fold_case(F.array_join(ordered, SEPARATOR)))
 
 
 def _collect_runs(source: str) -> Column:
-    run = F.struct(F.col(source).alias("name"), "count")
-    return F.sort_array(F.collect_list(F.when(F.isnotnull(source), run)))
+    return F.collect_list(F.when(F.isnotnull(source), F.struct(F.col(source).alias("name"), "count")))
 
 
 def _full_list_of_runs(runs: str) -> Column:
@@ -120,7 +132,7 @@ def _full_list_of_runs(runs: str) -> Column:
         repeats = F.repeat(F.concat(run["name"], F.lit(SEPARATOR)), (run["count"] - 1).cast("int"))
         return F.concat(repeats, run["name"])
 
-    return F.when(F.size(runs) > 0, _joined(F.transform(runs, spelled_out)))
+    return _joined(F.transform(runs, spelled_out))
 
 
 def _short_list_of_runs(runs: str) -> Column:

@@ -53,6 +53,12 @@ def longest_term_inside(names: DataFrame, terms: DataFrame) -> DataFrame:
     return first_per_key(matches.drop("token"), ["name"], [F.length("term").desc(), "term"])
 
 
+def with_ingredient(rows: DataFrame, terms: DataFrame) -> DataFrame:
+    """The stored ``rows`` whose ``name`` holds a term, with its ``ingredient``. Each name is searched once."""
+    found = longest_term_inside(rows.select("name").distinct(), terms).dropna(subset="ingredient")
+    return join_on(rows, Lookup.store(found.select("name", "ingredient")), ["name"])
+
+
 def _segment(text: str, shift: Column, segments: int) -> Column:
     """What ``text`` has, ``shift`` characters on, in place of one part of a term of ``term_length``."""
     start, end = (F.floor((F.col("part") + step) * F.col("term_length") / segments).cast("int") for step in (0, 1))

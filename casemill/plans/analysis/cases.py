@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from casemill.functions.dates import full_date, month_start
 from casemill.operators import contingency, vocabulary
-from casemill.operators.dedup import unique_cases
-from casemill.operators.joins import Lookup, join_on
+from casemill.operators.joins import join_on
 from casemill.operators.keyed import top_per_key
+from casemill.plans.deduplication.profiles import load_cases
 from casemill.sources.scratch import materialize, materialize_all
 from casemill.sources.tables import InputTables
 
@@ -16,7 +16,7 @@ BASELINE_MONTHS = 12
 
 def top_reactions_per_drug(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
     """The most reported reactions of each primary suspect drug, with their share of the drug's cases."""
-    cases = unique_cases(InputTables(spark, data_dir), "primary_suspects", "reactions")
+    cases = load_cases(InputTables(spark, data_dir), "primary_suspects", "reactions")
     cases = materialize(cases.select(F.col("primary_suspects").alias("drugs"), "reactions"))
     leading = top_per_key(contingency.pair_counts(cases), ["drug"], [F.desc("cases"), "reaction"], top, "place")
     share = F.col("cases") / F.col("drug_cases")
@@ -28,15 +28,14 @@ def outcomes_by_ingredient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unique cases, deaths, dangers to life and hospital stays for each ingredient of a suspect drug."""
     tables = InputTables(spark, data_dir)
     counted = {"deaths": "DE", "life_threatening": "LT", "hospitalized": "HO"}
-    suspects = unique_cases(tables, "suspect_drugs", "outcomes").select(
+    suspects = load_cases(tables, "suspect_drugs", "outcomes").select(
         "caseid",
         F.explode("suspect_drugs").alias("name"),
         *(F.array_contains("outcomes", code).alias(outcome) for outcome, code in counted.items()),
     )
     suspects, terms = materialize_all(suspects, vocabulary.product_terms(tables))
-    ingredients = vocabulary.longest_term_inside(suspects.select("name").distinct(), terms).dropna(subset="ingredient")
     return (
-        join_on(suspects, Lookup.store(ingredients), ["name"])
+        vocabulary.with_ingredient(suspects, terms)
         .select("caseid", "ingredient", *counted)
         .distinct()
         .groupBy("ingredient")
@@ -47,7 +46,7 @@ def outcomes_by_ingredient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reporting_spikes(spark: SparkSession, data_dir: str, *, min_cases: int = 5, factor: int = 3) -> DataFrame:
     """Each drug's unique cases by month of receipt, flagged above ``factor`` times its previous year's mean."""
-    cases = unique_cases(InputTables(spark, data_dir), "drugs")
+    cases = load_cases(InputTables(spark, data_dir), "drugs")
     dated = cases.withColumn("month_start", month_start(full_date("fda_dt"))).where(F.isnotnull("month_start"))
     monthly = contingency.drug_counts(dated, "month_start")
     month_number = F.year("month_start") * 12 + F.month("month_start")
@@ -67,7 +66,7 @@ def case_count_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     dimensions = ("receipt_year", "reporter_country", "sex")
     cells = (
-        unique_cases(InputTables(spark, data_dir), "outcomes")
+        load_cases(InputTables(spark, data_dir), "outcomes")
         .withColumn("receipt_year", F.substring("fda_dt", 1, 4))
         .groupBy(*dimensions)
         .agg(F.count("*").alias("cases"), F.count_if(F.array_contains("outcomes", "DE")).alias("deaths"))

@@ -11,7 +11,7 @@ from casemill.plans.deduplication.stages import store_unique_cases
 from casemill.plans.ingestion.normalize import COMBINED_CSV, store_normalized, store_report_tables
 from casemill.schemas import FINGERPRINT, REPORT_KEY
 from casemill.sources.normalized_csv import PER_TABLE
-from casemill.sources.progress import ResumableRun, input_signature
+from casemill.sources.progress import ResumableRun
 from casemill.sources.tables import InputTables, Tables
 from casemill.sources.warehouse import Warehouse
 
@@ -64,7 +64,7 @@ def rebuild_from_archives(spark: SparkSession, data_dir: str, out_dir: str | Non
         loaded = {table: warehouse[table] for table in dedup.TABLES_READ}
         store_unique_cases({**loaded, "country_code": countries}, warehouse)
 
-    run = ResumableRun(warehouse, "rebuild", input_signature(downloads, countries))
+    run = ResumableRun(warehouse, "rebuild", inputs.signature("downloads", "country_code"))
     run.stage("unpack", lambda: store_extracted_lines(downloads, warehouse, keep_reissued=False))
     run.stage("normalize", lambda: store_normalized(warehouse["extracted_lines"], warehouse, COMBINED_CSV, PER_TABLE))
     run.stage("load", lambda: store_report_tables(warehouse))

@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from casemill.functions.text import clean_name, tokens
 from casemill.operators import blocking, similarity
 from casemill.operators.components import label_groups, star_edges
-from casemill.operators.dedup import unique_cases
 from casemill.operators.harmonize import era_rows, stack
 from casemill.operators.near_duplicates import PROFILE, Tolerance, comparable, near_edges, near_pairs, with_profile
 from casemill.operators.precedence import CASE_KEYS, precedence_value
+from casemill.plans.deduplication.profiles import load_cases
 from casemill.schemas import CURRENT, DEMOGRAPHICS, LEGACY
 from casemill.sources.scratch import materialize
-from casemill.sources.tables import InputTables, Tables
+from casemill.sources.tables import InputTables
 
 
-def _profiles(tables: Tables) -> DataFrame:
-    return with_profile(unique_cases(tables, "drugs", "reactions"))
+def _profiles(tables: InputTables) -> DataFrame:
+    return with_profile(load_cases(tables, "drugs", "reactions"))
 
 
 def near_duplicate_pairs(spark: SparkSession, data_dir: str, *, tolerance: Tolerance = Tolerance()) -> DataFrame:
@@ -56,7 +56,7 @@ def similar_cases(
 ) -> DataFrame:
     """Every pair of well-described unique cases that share most of their features, whichever these are."""
     features = tokens("drugs", "reactions", **{field: field for field in DEMOGRAPHICS})
-    cases = unique_cases(InputTables(spark, data_dir), "drugs", "reactions").where(F.isnotnull("caseid"))
+    cases = load_cases(InputTables(spark, data_dir), "drugs", "reactions").where(F.isnotnull("caseid"))
     cases = materialize(cases.select("caseid", features.alias("features")).where(F.size("features") >= min_features))
     ordered = similarity.rarest_first(cases, "features")
     keys = similarity.prefix_keys(ordered, "features.member", threshold, min_features)

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from casemill.operators import blocking, similarity
 from casemill.operators.components import star_edges
-from casemill.operators.dedup import unique_cases
 from casemill.operators.keyed import first_per_key
 from casemill.operators.match_model import STARTING_RATES, fit_match_model
 from casemill.operators.near_duplicates import Tolerance, blocking_keys, with_profile
+from casemill.plans.deduplication.profiles import load_cases
 from casemill.schemas import DEMOGRAPHICS
 from casemill.sources.scratch import materialize
-from casemill.sources.tables import InputTables, Tables, small_table
+from casemill.sources.tables import InputTables, small_table
 from casemill.sources.warehouse import Warehouse
 
 NAME_SETS = ("drugs", "reactions")
@@ -25,9 +25,9 @@ _MAY_DIFFER = [*((field,) for field in FIELDS), ("age", "sex")]
 _FURTHER_NAME_SHARE = 0.5
 
 
-def _counted_profiles(tables: Tables) -> DataFrame:
+def _counted_profiles(tables: InputTables) -> DataFrame:
     """Each case with a name, its demographics also as ``<field>_values``, and every value's frequency."""
-    cases = with_profile(unique_cases(tables, *NAME_SETS))
+    cases = with_profile(load_cases(tables, *NAME_SETS))
     cases = cases.where(F.isnotnull("caseid") & (F.size("drugs") + F.size("reactions") > 0))
     values = {f"{field}_values": F.array_compact(F.array(field)) for field in DEMOGRAPHICS}
     cases = materialize(cases.select("caseid", "day", "years", *FIELDS)).withColumns(values)
@@ -64,9 +64,10 @@ def _compare_names(field: str, cases: int) -> dict[str, Column]:
     surprises = F.transform(shared, lambda name: -F.log(name["cases"] / cases))
     rarest = F.coalesce(F.array_max(surprises), F.lit(0.0))
     further = F.aggregate(surprises, -rarest, lambda total, surprise: total + surprise)
+    size_a, size_b = F.size(f"{field}_a"), F.size(f"{field}_b")
     return {
         f"{field}_same": F.size(shared),
-        f"{field}_different": F.size(f"{field}_a") + F.size(f"{field}_b") - 2 * F.size(shared),
+        f"{field}_different": F.when(F.least(size_a, size_b) > 0, size_a + size_b - 2 * F.size(shared)).otherwise(0),
         f"{field}_surprise": rarest + _FURTHER_NAME_SHARE * further,
     }
 

@@ -13,6 +13,7 @@ from casemill.functions.text import tokens
 from casemill.operators import dedup
 from casemill.operators.harmonize import both_eras
 from casemill.operators.joins import join_on, join_unique
+from casemill.plans.deduplication.profiles import load_cases
 from casemill.schemas import REPORT_KEY
 from casemill.sources.scratch import materialize
 from casemill.sources.tables import InputTables, small_table
@@ -65,7 +66,7 @@ def predict_severe_outcome(spark: SparkSession, data_dir: str, out_dir: str | No
         drug_count=F.ceil(F.log2(F.size("drugs") + 1)),
     )
     cases = materialize(
-        dedup.unique_cases(InputTables(spark, data_dir), "drugs", "reactions", "outcomes")
+        load_cases(InputTables(spark, data_dir), "drugs", "reactions", "outcomes")
         .where(F.isnotnull("caseid"))
         .select(
             "caseid",
@@ -94,7 +95,7 @@ def estimate_missing_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     ages = ages.where(F.isnotnull("report_id") & (F.col("years") <= MAX_AGE))
     known = ages.groupBy(*REPORT_KEY).agg(F.max("years").alias("known_age"))
 
-    cases = dedup.unique_cases(tables, "drugs", "reactions").where(F.isnotnull("caseid"))
+    cases = load_cases(tables, "drugs", "reactions").where(F.isnotnull("caseid"))
     cases = join_on(cases.withColumn("report_id", dedup.own_report_id()), known, REPORT_KEY, "left")
     described = tokens("drugs", "reactions", sex="sex", country="reporter_country")
     cases = materialize(cases.select("caseid", _held_out().alias("held_out"), "known_age", described.alias("tokens")))
@@ -112,7 +113,7 @@ def estimate_missing_ages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adjusted_death_odds(spark: SparkSession, data_dir: str, *, min_cases: int = 10) -> DataFrame:
     """Each drug's effect on the log-odds of death in one ridge model, so adjusted for the case's other drugs."""
-    cases = dedup.unique_cases(InputTables(spark, data_dir), "drugs", "outcomes")
+    cases = load_cases(InputTables(spark, data_dir), "drugs", "outcomes")
     cases = materialize(cases.select("drugs", F.array_contains("outcomes", "DE").cast("double").alias("label")))
     drugs = (
         cases.withColumn("drug", F.explode("drugs"))

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from casemill.operators import contingency
 from casemill.operators.components import label_groups
-from casemill.operators.dedup import unique_cases
 from casemill.operators.joins import Lookup, join_on
 from casemill.operators.keyed import first_per_key
 from casemill.operators.skew import co_occurrences
+from casemill.plans.deduplication.profiles import load_cases
 from casemill.sources.scratch import materialize
 from casemill.sources.tables import InputTables
 from casemill.sources.warehouse import Warehouse
@@ -49,7 +49,7 @@ def reaction_syndromes(
     Returns a row per case and ``syndrome`` with the case's ``reactions`` in it and their ``share`` of all its
     reactions. Reactions that belong to no syndrome, and cases without any, come under a null syndrome.
     """
-    cases = materialize(unique_cases(InputTables(spark, data_dir), "reactions").select("caseid", "reactions"))
+    cases = materialize(load_cases(InputTables(spark, data_dir), "reactions").select("caseid", "reactions"))
     reactions = materialize(contingency.reaction_counts(cases))
     commonest = F.min(F.struct(-F.col("reaction_cases"), "reaction"))["reaction"]
     ties = _strongest_partners(cases, reactions, min_evidence, min_ratio)

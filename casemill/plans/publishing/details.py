@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from casemill.operators import dedup
 from casemill.operators.harmonize import both_eras, combine_eras, stack_eras
 from casemill.operators.joins import Lookup, join_on
+from casemill.plans.deduplication.profiles import load_cases
 from casemill.schemas import DEMOGRAPHICS, OUTCOMES, REPORT_KEY
 from casemill.sources.tables import InputTables
 from casemill.sources.warehouse import Warehouse
@@ -27,7 +28,7 @@ def surviving_drugs(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """The rows of ``all_drug`` that belong to a unique case: no superseded or duplicate report is left."""
     tables = InputTables(spark, data_dir)
     drugs = stack_eras(tables, "drug").withColumns(dedup.detail_key()).where(F.isnotnull("report_id"))
-    kept = dedup.unique_cases(tables).withColumns(dedup.detail_key()).select(*REPORT_KEY)
+    kept = load_cases(tables).withColumns(dedup.detail_key()).select(*REPORT_KEY)
     surviving = join_on(drugs, Lookup.store(kept), REPORT_KEY, "semi").drop(*REPORT_KEY).distinct()
     return Warehouse(spark, out_dir).replace_table("unique_drug", surviving)
 
@@ -37,7 +38,7 @@ def surviving_reactions(spark: SparkSession, data_dir: str, out_dir: str | None
     tables = InputTables(spark, data_dir)
     reactions = both_eras(tables, "reac", "pt").dropna()
     mentions = reactions.groupBy(*REPORT_KEY, "pt").agg(F.count("*").alias("mentions"))
-    matched = dedup.case_details(dedup.unique_cases(tables), mentions, *dedup.CASE_IDS)
+    matched = dedup.case_details(load_cases(tables), mentions, *dedup.CASE_IDS)
     surviving = dedup.project_report_key(matched, "pt", "mentions")
     return Warehouse(spark, out_dir).replace_table("unique_reac", surviving)
 
@@ -45,7 +46,7 @@ def surviving_reactions(spark: SparkSession, data_dir: str, out_dir: str | None
 def case_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One flag per outcome for each unique case, and the code of its worst outcome."""
     occurs = {code: F.array_contains("outcomes", code) for code in OUTCOMES}
-    return dedup.unique_cases(InputTables(spark, data_dir), "outcomes").select(
+    return load_cases(InputTables(spark, data_dir), "outcomes").select(
         "caseid",
         *(occurs[code].alias(meaning) for code, meaning in OUTCOMES.items()),
         F.coalesce(*(F.when(occurs[code], code) for code in OUTCOMES)).alias("worst_outcome"),
@@ -57,6 +58,6 @@ def export_case_documents(spark: SparkSession, data_dir: str, out_dir: str | Non
     sets = ("drugs", "suspect_drugs", "reactions", "outcomes")
     received = F.col("fda_dt")
     year = F.when(received.rlike(r"\A[0-9]{4}"), received.substr(1, 4)).otherwise("unknown")
-    cases = dedup.unique_cases(InputTables(spark, data_dir), *sets)
+    cases = load_cases(InputTables(spark, data_dir), *sets)
     documents = cases.select("caseid", "era", year.alias("receipt_year"), *DEMOGRAPHICS, *sets)
     return Warehouse(spark, out_dir).replace_table("case_documents", documents, ["receipt_year"], "json")

@@ -2,53 +2,57 @@
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casemill.functions.dates import full_date, quarter_label
 from casemill.functions.text import nested_literal
-from casemill.operators import contingency
+from casemill.operators import contingency, vocabulary
 from casemill.operators.contingency import MIN_CASES
 from casemill.operators.joins import join_on
 from casemill.operators.keyed import first_per_key
 from casemill.operators.shrinkage import fit_gamma_prior
-from casemill.sources.scratch import materialize
+from casemill.plans.deduplication.profiles import load_cases
+from casemill.sources.scratch import materialize, materialize_all
 from casemill.sources.tables import InputTables
 from casemill.sources.warehouse import Warehouse
 
 PAIR = ["drug", "reaction"]
 
-# The normal quantile of a two-sided 95% interval.
-Z_95 = 1.96
-
 # A pair stands out once its proportional reporting ratio reaches this.
 SIGNAL_RATIO = 2
 
 
+def _screened(spark: SparkSession, data_dir: str, **extra: Column) -> DataFrame:
+    return contingency.screened_cases(load_cases(InputTables(spark, data_dir), "drugs", "reactions"), **extra)
+
+
 def drug_reaction_signals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_cases: int = MIN_CASES
 ) -> DataFrame:
     """Store each pair's two-by-two table, proportional reporting ratio, and odds ratio with its interval."""
-    cases = contingency.screened_cases(InputTables(spark, data_dir))
-    cells = contingency.pairs_with_margins(cases, min_cases).withColumns(contingency.four_cells())
-    a, b, c, d = (F.col(cell).cast("double") for cell in "abcd")
-    no_empty_cell = F.least(b, c, d) > 0
-    odds_ratio, spread = a * d / (b * c), F.exp(Z_95 * F.sqrt(1 / a + 1 / b + 1 / c + 1 / d))
-    signals = cells.select(
-        *PAIR,
-        *"abcd",
-        F.when(c > 0, (a / (a + b)) / (c / (c + d))).alias("prr"),
-        F.when(no_empty_cell, odds_ratio).alias("ror"),
-        F.when(no_empty_cell, odds_ratio / spread).alias("ror_low"),
-        F.when(no_empty_cell, odds_ratio * spread).alias("ror_high"),
-    )
+    signals = contingency.reporting_ratios(_screened(spark, data_dir), min_cases)
     return Warehouse(spark, out_dir).replace_table("drug_reaction_signals", signals)
 
 
+def ingredient_reaction_signals(spark: SparkSession, data_dir: str, *, min_cases: int = MIN_CASES) -> DataFrame:
+    """Reporting ratios per active ingredient, so that a drug's brands and spellings add up to one signal.
+
+    Only cases count that have a reaction and a drug name in which the product list finds an ingredient.
+    """
+    inputs = InputTables(spark, data_dir)
+    cases = load_cases(inputs, "drugs", "reactions").select("caseid", "drugs", "reactions")
+    cases, terms = materialize_all(cases, vocabulary.product_terms(inputs))
+    named = vocabulary.with_ingredient(cases.select("caseid", F.explode("drugs").alias("name")), terms)
+    ingredients = named.groupBy("caseid").agg(F.collect_set("ingredient").alias("drugs"))
+    screened = contingency.screened_cases(join_on(cases.drop("drugs"), ingredients, ["caseid"]))
+    return contingency.reporting_ratios(screened, min_cases).withColumnRenamed("drug", "ingredient")
+
+
 def stratified_signals(spark: SparkSession, data_dir: str, *, min_cases: int = MIN_CASES) -> DataFrame:
     """Each pair's expected count and Mantel-Haenszel odds ratio over strata of sex and year of receipt."""
     strata = {"sex": F.col("sex"), "year": F.substring("fda_dt", 1, 4)}
-    cases = contingency.screened_cases(InputTables(spark, data_dir), **strata)
+    cases = _screened(spark, data_dir, **strata)
     together = materialize(contingency.pair_counts(cases, *strata))
     pairs = together.groupBy(*PAIR).agg(F.sum("cases").alias("total")).where(F.col("total") >= min_cases)
 
@@ -70,7 +74,7 @@ def stratified_signals(spark: SparkSession, data_dir: str, *, min_cases: int = M
 
 def first_signal_quarter(spark: SparkSession, data_dir: str, *, min_cases: int = MIN_CASES) -> DataFrame:
     """The first quarter in which a pair stood out among the cases received so far, with its counts then."""
-    cases = contingency.screened_cases(InputTables(spark, data_dir), quarter=quarter_label(full_date("fda_dt")))
+    cases = _screened(spark, data_dir, quarter=quarter_label(full_date("fda_dt")))
     cases = cases.where(F.isnotnull("quarter"))
 
     def so_far(counts: DataFrame, count: str, *keys: str) -> DataFrame:
@@ -96,7 +100,7 @@ def first_signal_quarter(spark: SparkSession, data_dir: str, *, min_cases: int =
 
 def shrunk_signal_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed-to-expected ratios pulled towards a prior fitted to all pairs, so rare pairs cannot dominate."""
-    margins = contingency.pairs_with_margins(contingency.screened_cases(InputTables(spark, data_dir)), min_cases=1)
+    margins = contingency.pairs_with_margins(_screened(spark, data_dir), min_cases=1)
     pairs = materialize(
         margins.select(*PAIR, F.col("cases").alias("observed"), contingency.expected_cases().alias("expected"))
     )

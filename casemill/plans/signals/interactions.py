@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.operators.contingency import MIN_CASES, screened_cases
-from casemill.operators.dedup import unique_cases
 from casemill.operators.joins import Lookup, join_on
 from casemill.operators.skew import co_occurrences
+from casemill.plans.deduplication.profiles import load_cases
 from casemill.sources.scratch import materialize, materialize_all
 from casemill.sources.tables import InputTables
 
@@ -31,8 +31,8 @@ def drug_interaction_signals(spark: SparkSession, data_dir: str, *, min_cases: i
     cases include one outside the ``min_cases - 1`` longest, so these are never expanded: a bit mask on each
     drug tells which of them to add to a combination that the other cases have found.
     """
-    cases = screened_cases(InputTables(spark, data_dir), case=F.monotonically_increasing_id())
-    cases = _mark_longest(cases, min_cases - 1)
+    cases = load_cases(InputTables(spark, data_dir), "drugs", "reactions")
+    cases = _mark_longest(screened_cases(cases, case=F.monotonically_increasing_id()), min_cases - 1)
     expanded = cases.where((F.col("bit") == 0) & (F.size("drugs") > 1))
 
     def support(rows: DataFrame, *keys: str) -> DataFrame:
@@ -78,7 +78,7 @@ def frequent_drug_sets(
     spark: SparkSession, data_dir: str, *, min_cases: int = 10, one_case_in: int = 1000
 ) -> DataFrame:
     """Every set of two or more drugs found in ``min_cases`` cases and in one of ``one_case_in`` with a drug."""
-    cases = unique_cases(InputTables(spark, data_dir), "drugs")
+    cases = load_cases(InputTables(spark, data_dir), "drugs")
     baskets = materialize(cases.select("drugs").where(F.size("drugs") > 0))
     total = baskets.count()
     needed = max(min_cases, -(-total // one_case_in))

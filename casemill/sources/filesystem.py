@@ -30,6 +30,12 @@ class Folder:
         matches = self._files.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}")) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def summary(self) -> str:
+        """Number of files, total size and time of last change, which tell whether the content is as it was."""
+        path = self._hadoop_path(self.path)
+        content, status = self._files.getContentSummary(path), self._files.getFileStatus(path)
+        return f"{content.getFileCount()} {content.getLength()} {status.getModificationTime()}"
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._locate(name))
         try:

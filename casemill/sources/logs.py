@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casemill.operators.joins import join_on
 from casemill.operators.keyed import first_per_key
@@ -62,7 +63,7 @@ class BatchLog:
         parts = {batch: path for batch, path in self._locations().items() if before is None or batch < before}
         if not parts:
             return None
-        schema = self._warehouse.schema(self._part(max(parts)))
+        schema = StructType.fromJson(self._warehouse.description(self._part(max(parts)))["schema"])
         return self._warehouse.spark.read.schema(schema).parquet(*map(escape_glob, parts.values()))
 
 

@@ -3,10 +3,6 @@
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from casemill.operators.harmonize import stack
 from casemill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -14,13 +10,6 @@ log = logging.getLogger(__name__)
 _FINISHED = "finished"
 
 
-def input_signature(*scans: DataFrame) -> str:
-    """A short text that changes when a file behind one of the scans is added, removed or rewritten."""
-    identity = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-    files = stack(scan.select(identity.alias("file")) for scan in scans).distinct()
-    return files.agg(F.hex(F.coalesce(F.bit_xor("file"), F.lit(0)))).first()[0]
-
-
 class ResumableRun:
     """One run of a job. It continues the last run if that did not finish and had the same input."""
 

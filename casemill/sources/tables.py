@@ -1,15 +1,16 @@
 """The tables that jobs read."""
 
-import json
+import hashlib
 from collections.abc import Iterable, Sequence
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from casemill.schemas import INPUT_SCHEMAS
-from casemill.sources.filesystem import escape_glob
+from casemill.sources.filesystem import Folder, escape_glob
 from casemill.sources.warehouse import Warehouse
 
 
@@ -27,21 +28,30 @@ class InputTables:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self._stored = Warehouse(spark, data_dir)
+        self._spark = spark
+        self.stored = Warehouse(spark, data_dir)
+
+    def _plain_path(self, name: str) -> str | None:
+        folder = self.stored.folder
+        return f"{folder.path}/{name}.parquet" if folder.exists(f"{name}.parquet") else None
 
     def __getitem__(self, name: str) -> DataFrame:
-        folder = self._stored.folder
-        if not folder.exists(f"{name}.parquet"):
-            return self._stored[name]
-        reader = self._stored.spark.read.schema(INPUT_SCHEMAS[name])
-        return reader.parquet(f"{escape_glob(folder.path)}/{name}.parquet")
+        if path := self._plain_path(name):
+            return self._spark.read.schema(INPUT_SCHEMAS[name]).parquet(escape_glob(path))
+        return self.stored[name]
+
+    def signature(self, *names: str) -> str:
+        """A short text that changes when the files of one of the tables do. No data is read."""
+        paths = (self._plain_path(name) or self.stored.location(name) for name in names)
+        summaries = [f"{path.rpartition('/')[2]} {Folder(self._spark, path).summary()}" for path in paths]
+        return hashlib.sha256("\n".join(summaries).encode()).hexdigest()[:16]
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """A few rows, or none, as a DataFrame that lives in the plan and needs no Python worker to be read."""
+    """A few rows, or none, as a DataFrame. Passed as Arrow, they need no Python worker to be read."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = json.dumps([dict(zip(schema.names, row)) for row in rows])
-    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(records), ArrayType(schema))))
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

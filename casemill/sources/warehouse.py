@@ -41,14 +41,15 @@ class Warehouse:
 
     def __getitem__(self, name: str) -> DataFrame:
         location = self.location(name)
-        return self._read(location, *self._description(location))
+        description = self._description_at(location)
+        return self._read(location, StructType.fromJson(description["schema"]), description["format"])
 
-    def _description(self, location: str) -> tuple[StructType, str]:
-        commit = json.loads(Folder(self.spark, location).read_text(COMMIT_FILE))
-        return StructType.fromJson(commit["schema"]), commit["format"]
+    def _description_at(self, location: str) -> dict:
+        return json.loads(Folder(self.spark, location).read_text(COMMIT_FILE))
 
-    def schema(self, name: str) -> StructType:
-        return self._description(self.location(name))[0]
+    def description(self, name: str) -> dict:
+        """What was recorded with a table: its ``schema`` and ``format``, and any notes of the job."""
+        return self._description_at(self.location(name))
 
     def _read(self, location: str, schema: StructType, file_format: str) -> DataFrame:
         stored = self.spark.read.schema(schema).format(file_format).load(escape_glob(location))
@@ -67,16 +68,12 @@ class Warehouse:
         return [f"{self.folder.path}/{old}" for old in self.folder.glob(f"{name}/v*") if old < current]
 
     def replace_table(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet", **notes
     ) -> DataFrame:
         """Store ``rows`` as the whole content of a table, and return them as stored."""
-        location = self.write_files(name, rows, partition_by, file_format)
-        return self._read(location, rows.schema, file_format)
-
-    def write_files(self, name: str, rows: DataFrame, partition_by: Sequence[str], file_format: str) -> str:
-        """Replace a table without reading it back, and return its new location."""
         writer = rows.write.partitionBy(*partition_by).format(file_format)
-        return self.replace_with(name, writer.save, format=file_format, schema=rows.schema.jsonValue())
+        location = self.replace_with(name, writer.save, format=file_format, schema=rows.schema.jsonValue(), **notes)
+        return self._read(location, rows.schema, file_format)
 
     def replace_with(self, name: str, write: Callable[[str], object], **description) -> str:
         """Have ``write`` fill the folder of a new version, commit that, and return its location."""

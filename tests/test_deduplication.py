@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from casemill.definitions import definition
 from casemill.operators.harmonize import harmonized_reports
 from casemill.operators.impute import filter_complete, filter_incomplete, impute_single_missing
-from casemill.plans.deduplication import lineage, stages, variants
+from casemill.operators.names import gather_names, name_rows
+from casemill.plans.deduplication import lineage, profiles, stages, variants
+from casemill.plans.publishing.details import case_outcomes
 from casemill.schemas import DEMOGRAPHICS, table_name
 from casemill.sources.tables import InputTables
 from casemill.sources.warehouse import Warehouse
+from tests import made_up
 from tests.compare import assert_matches_sql, assert_rows, query
 
 # Made-up reports. "-" is a null, and "none" means that there is no detail row at all.
@@ -101,6 +104,26 @@ def test_lists_are_sorted_as_written_and_upper_cased_by_unicode_rules(spark, dat
     )
 
 
+@pytest.mark.parametrize("limit", [1, 1000])
+def test_lists_can_be_sorted_as_in_a_dictionary(spark, data_with, limit):
+    drugs = [{"primaryid": "1", "drugname": name} for name in ("b", "C", "b", "Ä")]
+    names = name_rows(InputTables(spark, data_with(drug=drugs)), ["drugname_list"])
+    lists = gather_names(names, ["drugname_list"], collation="en_USA", limit=limit).select("drugname_list")
+    assert lists.dtypes == [("drugname_list", "string")]
+    assert_rows(lists, [("Ä|B|B|C",)])
+
+
+def test_analyses_use_stored_profiles_only_while_they_are_up_to_date(spark, odd_tables, tmp_path):
+    folder = made_up.land(tmp_path, odd_tables)
+    profiles.case_profiles(spark, folder, out_dir=folder)
+    from_profiles = case_outcomes(spark, folder)
+    assert all("/case_profiles/" in path for path in from_profiles.inputFiles())
+    assert_matches_sql(from_profiles, folder, definition("case_outcomes"))
+
+    made_up.land(tmp_path, {"demo": [{"caseid": "new", "release_qtr": "2015Q1"}]})
+    assert_matches_sql(case_outcomes(spark, folder), folder, definition("case_outcomes"))
+
+
 def test_imputing_field_by_field_equals_one_pass_and_a_second_pass_fills_nothing(spark, odd_dir):
     reports = harmonized_reports(InputTables(spark, odd_dir))
     at_once = impute_single_missing(reports).drop("imputed_field_name")
