@@ -21,8 +21,7 @@ def partial_date(text: ColumnOrName) -> Column:
 def date_precision(text: ColumnOrName) -> Column:
     """``year``, ``month`` or ``day``: how much of a valid partial date was written."""
     length = F.length(text)
-    precision = F.when(length == 4, "year").when(length == 6, "month").otherwise("day")
-    return F.when(partial_date(text).isNotNull(), precision)
+    return F.when(length == 4, "year").when(length == 6, "month").otherwise("day")
 
 
 def quarter_label(day: ColumnOrName) -> Column:

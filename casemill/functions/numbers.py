@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from casemill.functions.text import ColumnOrName, as_column, clean_name, empty_as_null
+from casemill.functions.text import ColumnOrName, as_column, clean_name, empty_as_null, nested_literal
 
 # Units of age and weight, each as a fraction (numerator, denominator) of a year or a kilogram.
 YEARS_PER_UNIT = {
@@ -31,10 +31,8 @@ def is_amount(text: ColumnOrName) -> Column:
 
 
 def _measurement(amount: ColumnOrName, unit: ColumnOrName, units: Mapping[str, tuple]) -> Column:
-    amount, unit = F.trim(amount), clean_name(unit)
-    value = amount.try_cast("double")
-    converted = [F.when(unit == name, value * times / per) for name, (times, per) in units.items()]
-    return F.when(is_amount(amount), F.coalesce(*converted))
+    amount, fraction = F.trim(amount), nested_literal(units, "map<string, array<double>>")[clean_name(unit)]
+    return F.when(is_amount(amount), amount.try_cast("double") * fraction[0] / fraction[1])
 
 
 def age_in_years(age: ColumnOrName = "age", unit: ColumnOrName = "age_cod") -> Column:

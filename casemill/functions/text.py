@@ -13,6 +13,8 @@ ColumnOrName = Column | str
 # Length of a SHA-256 digest in hex digits.
 DIGEST_LENGTH = 64
 
+_NEVER_IN_UTF8 = (b"\xff", b"\xfe")
+
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -50,8 +52,8 @@ def short_form(text: ColumnOrName) -> Column:
 
 def row_digest(*texts: ColumnOrName) -> Column:
     """32 bytes that are equal exactly if all the texts are, null being a value like any other."""
-    marked = [F.coalesce(F.concat(F.octet_length(text), F.lit(":"), text), F.lit("-")) for text in texts]
-    return F.unhex(F.sha2(F.concat(*marked), 256))
+    separator, null_mark = (F.lit(byte).cast("string") for byte in _NEVER_IN_UTF8)
+    return F.unhex(F.sha2(F.call_function("array_join", F.array(*texts), separator, null_mark), 256))
 
 
 def reversed_order(text: ColumnOrName) -> Column:

@@ -150,11 +150,11 @@ def cross_era_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report's dates as dates, age in years and weight in kilograms. Dirty values become null."""
     reports = both_eras(InputTables(spark, data_dir), "demo", "event_dt", "fda_dt", "age", "age_cod", "wt", "wt_cod")
-    return reports.select(
+    return reports.withColumn("event_date", partial_date(F.trim("event_dt"))).select(
         "era",
         "report_id",
-        partial_date(F.trim("event_dt")).alias("event_date"),
-        date_precision(F.trim("event_dt")).alias("event_precision"),
+        "event_date",
+        F.when(F.isnotnull("event_date"), date_precision(F.trim("event_dt"))).alias("event_precision"),
         full_date(F.trim("fda_dt")).alias("receipt_date"),
         age_in_years().alias("age_years"),
         weight_in_kilograms().alias("weight_kg"),
