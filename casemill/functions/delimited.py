@@ -1,7 +1,7 @@
 """Reading and writing delimited lines.
 
 Spark's CSV reader binds a whole scan to one layout and cannot tell how many fields a line had, while
-release files each bring their own header and are judged by field counts. So lines are split here.
+release files each bring their own header and are checked by field counts. So lines are split here.
 """
 
 import re

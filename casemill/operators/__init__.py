@@ -1 +1 @@
-"""DataFrame-to-DataFrame building blocks. They know nothing about where data is stored."""
+"""DataFrame-to-DataFrame building blocks. Apart from scratch tables they read and store nothing themselves."""

@@ -122,12 +122,12 @@ def dedup_by_fingerprint(latest: DataFrame, order: Sequence[Column] | None = Non
     return first_per_key(keyed, ["_match"], order or precedence_order()).drop("_match")
 
 
-def with_kept_case(latest: DataFrame, group: Column | None = None) -> DataFrame:
-    """Add to each case its ``group_size``, ``is_kept``, and the ids of the case that stands for its group.
+def with_kept_case(latest: DataFrame) -> DataFrame:
+    """Add to each case its ``group_size``, ``is_kept``, and the ids of the case that stands for its duplicates.
 
-    Groups are the exact duplicates unless ``group`` says otherwise. ``latest`` is read twice.
+    ``latest`` is read twice and should be stored.
     """
-    cases = latest.withColumn("_group", match_key() if group is None else group)
+    cases = latest.withColumn("_group", match_key())
     groups = cases.groupBy("_group").agg(F.max(precedence_value()).alias("top"), F.count("*").alias("group_size"))
     kept = project_report_key(groups.select("_group", "group_size", "top.*"), "_group", "group_size")
     kept = kept.withColumnsRenamed({column: f"kept_{column}" for column in CASE_IDS})

@@ -31,7 +31,10 @@ def filter_incomplete(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def offered_values(
-    reports: DataFrame, keys: Sequence[str] = ("caseid",), fields: Sequence[str] = DEMOGRAPHICS
+    reports: DataFrame,
+    keys: Sequence[str] = ("caseid",),
+    fields: Sequence[str] = DEMOGRAPHICS,
+    only: Sequence[str] | None = None,
 ) -> DataFrame:
     """For each donor and ``field_name``, the case, the other fields, and the field's ``default_value``.
 
@@ -42,15 +45,14 @@ def offered_values(
         others = [text_literal().alias(field) if field == offered else F.col(field) for field in fields]
         return F.struct(F.lit(offered).alias("field_name"), *others, F.col(offered).alias("default_value"))
 
-    return filter_complete(reports, [*keys, *fields]).select(*keys, F.inline(F.array(*map(offer, fields))))
+    donors = filter_complete(reports, [*keys, *fields])
+    return donors.select(*keys, F.inline(F.array(*map(offer, only or fields))))
 
 
-def donor_offers(
-    reports: DataFrame, keys: Sequence[str] = ("caseid",), fields: Sequence[str] = DEMOGRAPHICS
-) -> DataFrame:
+def best_offers(offers: DataFrame) -> DataFrame:
     """The greatest of the :func:`offered_values` for each gap."""
-    gaps = offered_values(reports, keys, fields).groupBy(*keys, "field_name", *fields)
-    return gaps.agg(F.max("default_value").alias("default_value"))
+    gap = offers.drop("default_value").columns
+    return offers.groupBy(*gap).agg(F.max("default_value").alias("default_value"))
 
 
 def impute_single_missing(
@@ -86,7 +88,7 @@ def impute_single_missing(
         return fill(rows, F.isnotnull("_donor"), F.col("_donor").getField)
 
     def by_join(rows: DataFrame) -> DataFrame:
-        rows = join_on(rows, donor_offers(rows, keys, fields), [*keys, *fields], "left")
+        rows = join_on(rows, best_offers(offered_values(rows, keys, fields, only)), [*keys, *fields], "left")
         return fill(rows, F.isnotnull("default_value"), lambda _: F.col("default_value"))
 
     return split_hot_keys(reports, keys, limit, usual=within_window, hot=by_join)

@@ -18,7 +18,7 @@ _BYTES_PER_VALUE = 16
 class Lookup:
     """A join side of measured size. It is broadcast if it fits Spark's broadcast threshold.
 
-    Measuring reads ``rows``, which should be stored. It pays where it may save shuffling a large table.
+    Measuring reads ``rows``, which should be stored or cheap. It pays where it may save shuffling a large table.
     """
 
     def __init__(self, rows: DataFrame):

@@ -1,6 +1,7 @@
 -- uses: report_drugs, drug_mentions
 WITH RECURSIVE numbered AS (
-    SELECT DISTINCT d.drug AS name, nullif(ltrim(regexp_extract(nda_num, '[0-9]+'), '0'), '') AS number FROM report_drugs d
+    SELECT DISTINCT d.drug AS name, nullif(ltrim(regexp_extract(nda_num, '[0-9]+'), '0'), '') AS number
+    FROM report_drugs d
 ), links AS (
     SELECT DISTINCT a.name, b.name AS other FROM numbered a JOIN numbered b USING (number)
 ), reached(name, origin) AS (

@@ -9,7 +9,8 @@ WITH profiles AS MATERIALIZED (
 SELECT * FROM (
     SELECT a.caseid AS caseid_a, b.caseid AS caseid_b, abs(a.event_date - b.event_date)::INTEGER AS days_apart,
            len(list_intersect(a.drugs, b.drugs)) / list_unique(a.drugs || b.drugs) AS drug_similarity,
-           len(list_intersect(a.reactions, b.reactions)) / list_unique(a.reactions || b.reactions) AS reaction_similarity
+           len(list_intersect(a.reactions, b.reactions)) / list_unique(a.reactions || b.reactions)
+               AS reaction_similarity
     FROM profiles a JOIN profiles b USING (sex, reporter_country)
     WHERE a.caseid < b.caseid AND abs(a.years - b.years) <= 1 AND days_apart <= 7
 )

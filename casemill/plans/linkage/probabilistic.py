@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemill.functions.text import all_present
 from casemill.operators import blocking, similarity
 from casemill.operators.components import star_edges
 from casemill.operators.keyed import first_per_key
@@ -17,8 +18,8 @@ from casemill.sources.warehouse import Warehouse
 NAME_SETS = ("drugs", "reactions")
 FIELDS = (*DEMOGRAPHICS, *NAME_SETS)
 
-# Besides near duplicates, cases are compared if they agree on everything but the fields in one of these.
-_MAY_DIFFER = [*((field,) for field in FIELDS), ("age", "sex")]
+# Cases are compared if they agree on everything but the fields in one of these.
+_MAY_DIFFER = [*((field,) for field in DEMOGRAPHICS), ("age", "sex")]
 
 # Drugs come in regimens and reactions in syndromes, so after the rarest shared name each further one is
 # partly expected. It counts with this share of its surprise.
@@ -35,13 +36,31 @@ def _counted_profiles(tables: InputTables) -> DataFrame:
     return materialize(counted.withColumn("profile", F.sha2(F.to_json(F.struct(*FIELDS)), 256)))
 
 
+def _agreement_keys(tolerance: Tolerance) -> Column:
+    """The keys of a case, each standing for all its fields but one or two.
+
+    What is left free has only so many values, which bounds a block of distinct profiles. A list of names could
+    be anything, so it is left wholly free only if date and age pin the case down, and otherwise has to share one
+    of its rarest names.
+    """
+
+    def all_but(*free: str) -> Column:
+        return F.xxhash64(F.lit(" ".join(free)), *(field for field in FIELDS if field not in free))
+
+    def sharing_a_name(field: str) -> Column:
+        rarest = similarity.prefix(f"{field}.member", tolerance.similarity)
+        return F.zip_with(rarest, F.array_repeat(all_but(field), F.size(rarest)), lambda a, b: F.xxhash64(a, b))
+
+    any_names = [F.when(all_present(["day", "years"]), all_but(field)) for field in NAME_SETS]
+    single_keys = F.array_compact(F.array(*(all_but(*free) for free in _MAY_DIFFER), *any_names))
+    return F.concat(single_keys, *map(sharing_a_name, NAME_SETS))
+
+
 def _candidates(profiles: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Dated cases that might be near duplicates, cases that share an agreement key, and exact copies."""
     distinct = first_per_key(profiles, ["profile"], ["caseid"])
-    agreements = [
-        F.xxhash64(F.lit(rule), *(field for field in FIELDS if field not in free))
-        for rule, free in enumerate(_MAY_DIFFER)
-    ]
-    keys = blocking_keys(distinct, tolerance).union(distinct.select("caseid", F.explode(F.array(*agreements))))
+    keys = blocking_keys(distinct.where(F.isnotnull("day")), tolerance)
+    keys = keys.union(distinct.select("caseid", F.explode(_agreement_keys(tolerance))))
     copies = star_edges(profiles, "caseid", "profile").where(F.col("a") != F.col("b"))
     return blocking.pairs_sharing_key(keys).union(copies)
 

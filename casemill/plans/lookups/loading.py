@@ -30,10 +30,12 @@ def load_products(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def load_countries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the standard country names and their aliases into ``country_code``, flagging names that clash."""
+    """Load the standard country names and their aliases into ``country_code``, reporting names that clash."""
     lines = InputTables(spark, data_dir)["lookup_lines"]
+    countries = lookups.read_country_codes(lines)
     stored = Warehouse(spark, out_dir).replace_tables(
-        country_code=lookups.read_country_codes(lines),
+        country_code=countries,
+        country_name_clashes=countries.where("name_clash"),
         rejected_country_lines=lookups.rejected_country_lines(lines),
     )
     return stored["country_code"]

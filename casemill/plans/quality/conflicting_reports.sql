@@ -12,7 +12,8 @@ WITH cells AS (
 SELECT era, report_id, count(*) AS copies, count(DISTINCT content) AS variants, differing_columns,
        min(release_qtr) AS first_release, max(release_qtr) AS last_release
 FROM (
-    SELECT 'current' AS era, primaryid AS report_id, release_qtr, [*COLUMNS(* EXCLUDE (release_qtr))] AS content FROM demo
+    SELECT 'current' AS era, primaryid AS report_id, release_qtr, [*COLUMNS(* EXCLUDE (release_qtr))] AS content
+    FROM demo
     UNION ALL SELECT 'legacy', isr, release_qtr, [*COLUMNS(* EXCLUDE (release_qtr))] FROM demo_legacy
 )
 LEFT JOIN disagreements USING (era, report_id)

@@ -6,7 +6,8 @@ WITH pairs AS (
     SELECT drug, qtr, sum(count(DISTINCT standing)) OVER (PARTITION BY drug ORDER BY qtr)::BIGINT AS with_drug
     FROM case_pairs WHERE qtr IS NOT NULL GROUP BY drug, qtr
 ), reactions AS (
-    SELECT reaction, qtr, sum(count(DISTINCT standing)) OVER (PARTITION BY reaction ORDER BY qtr)::BIGINT AS with_reaction
+    SELECT reaction, qtr,
+           sum(count(DISTINCT standing)) OVER (PARTITION BY reaction ORDER BY qtr)::BIGINT AS with_reaction
     FROM case_pairs WHERE qtr IS NOT NULL GROUP BY reaction, qtr
 ), totals AS (
     SELECT qtr, sum(count(DISTINCT standing)) OVER (ORDER BY qtr)::BIGINT AS n
