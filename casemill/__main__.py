@@ -30,8 +30,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, job in catalog.jobs().items():
-            print(f"{name:30}{catalog.purpose(job)}")
+        print("\n".join(f"{name:30}{catalog.purpose(job)}" for name, job in catalog.jobs().items()))
         return
 
     logging.basicConfig(format="%(asctime)s %(message)s")

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from casemill.functions.text import ColumnOrName
 from casemill.operators.joins import join_on
+from casemill.operators.skew import split_hot_keys
 from casemill.sources.scratch import materialize
 
+ROWS_PER_WINDOW = 10_000
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName], count: int, place: str
@@ -27,13 +30,23 @@ def first_per_key(rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence
     return top_per_key(rows, keys, order, 1, "_place").drop("_place")
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], number: str) -> DataFrame:
-    """Number all rows of each key from 1, without bringing a key's rows to one task.
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], number: str, limit: int = ROWS_PER_WINDOW
+) -> DataFrame:
+    """Number all rows of each key from 1.
 
-    The rows are sorted into ranges, so a hot key spans many tasks, and each task numbers its own stretch.
+    Keys with more than about ``limit`` rows are sorted into ranges instead of going through a window. They then
+    span many tasks, each of which numbers its own stretch.
     """
-    ranges = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    return number_stretches(ranges, keys, F.spark_partition_id(), number)
+
+    def in_window(usual: DataFrame) -> DataFrame:
+        return usual.withColumn(number, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
+
+    def in_ranges(hot: DataFrame) -> DataFrame:
+        ranges = hot.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+        return number_stretches(ranges, keys, F.spark_partition_id(), number)
+
+    return split_hot_keys(rows, keys, limit, usual=in_window, hot=in_ranges)
 
 
 def number_stretches(rows: DataFrame, keys: Sequence[str], stretch: Column, number: str) -> DataFrame:

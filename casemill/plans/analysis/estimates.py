@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from casemill.functions.numbers import age_in_years
 from casemill.functions.text import clean_name
-from casemill.operators.contingency import pair_counts
+from casemill.operators import contingency
 from casemill.operators.dedup import report_names
 from casemill.operators.harmonize import both_eras
-from casemill.operators.joins import join_on
+from casemill.operators.joins import Lookup, join_on
+from casemill.operators.skew import co_occurrences
 from casemill.schemas import RELEASE, REPORT_KEY
-from casemill.sources.scratch import materialize
+from casemill.session import run_together
 from casemill.sources.tables import InputTables
 from casemill.sources.warehouse import Warehouse
 
@@ -55,9 +56,17 @@ def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_pairs(spark: SparkSession, data_dir: str, *, one_in: int = 10_000) -> DataFrame:
     """The drug and reaction pairs that make up at least one in ``one_in`` of all pairs on the raw reports.
 
-    Pairs are counted where their report lies, and only each task's totals are shuffled. That is as cheap as
-    merging frequency sketches, so the counts come without any error.
+    A pair is no more frequent than its drug or its reaction, and at most ``one_in`` of either can reach the mark.
+    Only their pairs are counted, so the counters are bounded whatever the data, and the counts have no error.
     """
-    reports = materialize(report_names(InputTables(spark, data_dir), ["drugs", "reactions"]).drop(*REPORT_KEY))
-    occurrences = reports.agg(F.sum(F.size("drugs").cast("bigint") * F.size("reactions"))).scalar()
-    return pair_counts(reports).withColumnRenamed("cases", "reports").where(F.col("reports") * one_in >= occurrences)
+    reports = contingency.screened_cases(report_names(InputTables(spark, data_dir), ["drugs", "reactions"]))
+    occurrences = reports.agg(F.sum(F.size("drugs").cast("bigint") * F.size("reactions"))).first()[0] or 0
+    needed = -(-occurrences // one_in)
+    drugs, reactions = run_together(
+        spark,
+        lambda: Lookup.store(contingency.drug_counts(reports).where(F.col("drug_cases") >= needed)),
+        lambda: Lookup.store(contingency.reaction_counts(reports).where(F.col("reaction_cases") >= needed)),
+    )
+    pairs = co_occurrences(reports, drug="drugs", reaction="reactions")
+    candidates = join_on(join_on(pairs, drugs, ["drug"], "semi"), reactions, ["reaction"], "semi")
+    return candidates.groupBy("drug", "reaction").agg(F.count("*").alias("reports")).where(F.col("reports") >= needed)

@@ -13,6 +13,14 @@ from casemill.sources.filesystem import Folder, escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Small row groups let the next step spread what a single task wrote, such as the text of one huge archive.
+# Rows can be megabytes long, so their size is looked at often.
+_WRITE_OPTIONS = {
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 64,
+}
+
 _scratch_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 
 
@@ -45,7 +53,7 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 

@@ -22,6 +22,9 @@ from casemill.sources.scratch import shared_folder
 
 COMMIT_FILE = "_table.json"
 
+# Parquet would otherwise buffer a hundred rows before it looks at their size, and a row can be a whole archive.
+_WRITE_OPTIONS = {"parquet.page.size.row.check.min": "1"}
+
 log = logging.getLogger(__name__)
 
 
@@ -71,7 +74,7 @@ class Warehouse:
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet", **notes
     ) -> DataFrame:
         """Store ``rows`` as the whole content of a table, and return them as stored."""
-        writer = rows.write.partitionBy(*partition_by).format(file_format)
+        writer = rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).format(file_format)
         location = self.replace_with(name, writer.save, format=file_format, schema=rows.schema.jsonValue(), **notes)
         return self._read(location, rows.schema, file_format)
 

@@ -1,6 +1,9 @@
 """The paths that only large or skewed data takes, forced on small data, and the shape of the plans."""
 
+import base64
+import random
 import re
+import zipfile
 
 import pytest
 from pyspark.sql import DataFrame, Window
@@ -13,10 +16,12 @@ from casemill.operators.impute import impute_single_missing
 from casemill.operators.joins import Lookup, join_on
 from casemill.operators.keyed import number_rows
 from casemill.operators.names import LISTS, gather_names, name_rows
+from casemill.operators.releases import extracted_lines, report_blocks
 from casemill.plans.deduplication import lineage, stages
 from casemill.plans.ingestion.audit import ingest_audit
 from casemill.session import session_settings
 from casemill.sources.tables import InputTables
+from tests import made_up
 from tests.compare import assert_matches_sql, assert_rows
 
 
@@ -65,13 +70,14 @@ def test_tiles_of_long_lists_give_every_combination_once(spark):
     assert_rows(skew.co_occurrences(rows, "id", side=2, a="left", b="right"), expected)
 
 
-def test_rows_are_numbered_across_tasks(spark):
+@pytest.mark.parametrize("limit", [1, 1000])
+def test_rows_are_numbered_across_tasks(spark, limit):
     key = F.when(F.col("id") % 3 > 0, F.col("id") % 50)
     rows = spark.range(5000).select(key.alias("key"), F.xxhash64("id").alias("value"))
     expected = rows.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy(F.desc("value"))))
     many_tasks = {"spark.sql.shuffle.partitions": "17", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with session_settings(spark, many_tasks):
-        assert_rows(number_rows(rows, ["key"], [F.desc("value")], "n"), expected)
+        assert_rows(number_rows(rows, ["key"], [F.desc("value")], "n", limit), expected)
 
 
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
@@ -107,3 +113,13 @@ def test_deduplication_plan_is_narrow_pre_aggregated_and_free_of_python(spark, s
 def test_lines_are_parsed_without_being_shuffled(spark, sample_dir):
     plan = final_plan(ingest_audit(spark, sample_dir))
     assert plan.count("Exchange hashpartitioning") == 1 and "partial_count" in plan
+
+
+def test_the_text_of_one_huge_archive_is_spread_over_tasks(spark, data_with):
+    text = base64.encodebytes(random.Random(0).randbytes(30 << 20))
+    archive = made_up.zipped(("ascii/drug.txt", text), compression=zipfile.ZIP_STORED)
+    downloads = InputTables(spark, data_with(downloads=[made_up.download(1, "legacy", zip_bytes=archive)]))["downloads"]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8m"}):
+        per_task = extracted_lines(report_blocks(downloads)).groupBy(F.spark_partition_id()).count().collect()
+    lines = [count for _, count in per_task]
+    assert sum(lines) == text.count(b"\n") and max(lines) < sum(lines) / 2
