@@ -11,7 +11,10 @@ from casemill.operators.skew import Plan
 from casemill.sources.scratch import materialize
 
 TILE_ROWS = 128
-SCOUTS_PER_BLOCK = 32
+SCOUTS_PER_BLOCK = 16
+
+# A block is crowded if it has more members than this per scout.
+_MEMBERS_PER_SCOUT = 4
 
 
 def _blocks(keys: DataFrame) -> DataFrame:
@@ -62,9 +65,11 @@ def connecting_pairs(keys: DataFrame, qualifying: Plan, scouts: int = SCOUTS_PER
         return qualifying(_tiled_pairs(blocks, TILE_ROWS)).select("caseid_a", "caseid_b").toDF("a", "b")
 
     blocks, members = materialize(_blocks(keys)), F.col("members")
-    is_scout = F.pmod(F.xxhash64("key", "caseid"), F.ceil(members / scouts)) == 0
+    is_crowded = members > scouts * _MEMBERS_PER_SCOUT
+    # The draw ignores the key, so that blocks with much the same members pick the same scouts.
+    is_scout = ~is_crowded | (F.pmod(F.hash("caseid"), 1 << 30) < scouts / members * (1 << 30))
     edges = materialize(edges_among(blocks.withColumns({"is_probe": is_scout, "probes": F.lit(scouts)})))
-    crowded = blocks.where(members > scouts)
+    crowded = blocks.where(is_crowded)
     if crowded.isEmpty():
         return edges
 

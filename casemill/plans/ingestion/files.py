@@ -18,21 +18,28 @@ _TEXT_FILES = "*.[tT][xX][tT]"
 
 
 def ingest(
-    spark: SparkSession, paths: str | list[str], era: str, cleaners: Mapping[str, conform.Cleaner] | None = None
+    spark: SparkSession,
+    paths: str | list[str],
+    era: str,
+    cleaners: Mapping[str, conform.Cleaner] | None = None,
+    **options,
 ) -> dict[str, DataFrame]:
-    """An era's seven tables by name, from all quarters of its text files, after a site's own ``cleaners``."""
-    release = conform.ParsedRelease(read_release_files(spark, paths, era), cleaners)
+    """An era's seven tables by name, from all quarters of its text files, after a site's own ``cleaners``.
+
+    ``options`` go to :func:`~casemill.sources.raw_files.read_release_files`.
+    """
+    release = conform.ParsedRelease(read_release_files(spark, paths, era, **options), cleaners)
     return {table: release[table] for table in (table_name(subject, era) for subject in SUBJECTS)}
 
 
-def read_by_header(spark: SparkSession, paths: str | list[str], subject: str) -> DataFrame:
+def read_by_header(spark: SparkSession, paths: str | list[str], subject: str, **options) -> DataFrame:
     """One subject, such as ``drug``, from current-era files, each read by its own header."""
-    return ingest(spark, paths, CURRENT)[table_name(subject, CURRENT)]
+    return ingest(spark, paths, CURRENT, **options)[table_name(subject, CURRENT)]
 
 
-def read_by_position(spark: SparkSession, paths: str | list[str], subject: str) -> DataFrame:
+def read_by_position(spark: SparkSession, paths: str | list[str], subject: str, **options) -> DataFrame:
     """One subject from legacy files, whose lines are padded or cut to the table's columns."""
-    return ingest(spark, paths, LEGACY)[table_name(subject, LEGACY)]
+    return ingest(spark, paths, LEGACY, **options)[table_name(subject, LEGACY)]
 
 
 def load_lookups(lookup_lines: DataFrame) -> dict[str, DataFrame]:

@@ -27,6 +27,7 @@ MAX_AGE = 120
 HASHED_FEATURES = 1 << 16
 
 # Ridge penalties on the summed loss. They pull a rare drug's effect to zero and matter less as data grows.
+# Spark divides the one for age by the standard deviation of the ages.
 SEVERITY_PENALTY = 10.0
 AGE_PENALTY = 100.0
 DEATH_ODDS_PENALTY = 1.0

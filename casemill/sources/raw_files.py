@@ -7,14 +7,20 @@ from casemill.functions.paths import last_segment
 from casemill.functions.text import text_literal
 from casemill.operators.keyed import number_stretches
 
+UTF8 = "UTF-8"
+
 
 def _file_name(uri: str) -> Column:
     return F.url_decode(F.replace(last_segment(uri), F.lit("+"), F.lit("%2B")))
 
 
-def located_lines(text: DataFrame) -> DataFrame:
-    """The rows of Spark's text source, batch or streaming, with the file and split that they come from."""
-    return text.select(F.make_valid_utf8("value").alias("line"), "_metadata.file_path", "_metadata.file_block_start")
+def located_lines(text: DataFrame, encoding: str = UTF8) -> DataFrame:
+    """The rows of Spark's text source, batch or streaming, with the file and split that they come from.
+
+    Bytes that are not UTF-8 become U+FFFD. For older files ``encoding`` can be ``ISO-8859-1``.
+    """
+    line = F.make_valid_utf8("value") if encoding == UTF8 else F.decode(F.col("value").cast("binary"), encoding)
+    return text.select(line.alias("line"), "_metadata.file_path", "_metadata.file_block_start")
 
 
 def number_lines(located: DataFrame) -> DataFrame:
@@ -23,18 +29,25 @@ def number_lines(located: DataFrame) -> DataFrame:
     return numbered.withColumn("file_name", _file_name("file_path")).drop("file_path", "file_block_start")
 
 
-def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_lines(spark: SparkSession, paths: str | list[str], encoding: str = UTF8) -> DataFrame:
     """Text files as ``file_name``, ``line_no`` and ``line``: the layout of ``lookup_lines``.
 
     Names identify files from here on, so they must not repeat among the paths.
     """
-    text = located_lines(spark.read.text(paths, lineSep="\n"))
+    text = located_lines(spark.read.text(paths, lineSep="\n"), encoding)
     return number_lines(text).select("file_name", "line_no", "line")
 
 
-def read_release_files(spark: SparkSession, paths: str | list[str], era: str) -> DataFrame:
-    """The extracted report files of one era in the layout of ``release_lines``."""
-    return read_lines(spark, paths).select("file_name", F.lit(era).alias("era"), "line_no", "line")
+def read_release_files(
+    spark: SparkSession, paths: str | list[str], era: str, *, encoding: str = UTF8, header: bool = True
+) -> DataFrame:
+    """The extracted report files of one era in the layout of ``release_lines``.
+
+    Line 1 is always taken for the header, so legacy files that have no ``header`` are numbered from 2.
+    """
+    line_no = F.col("line_no") + (0 if header else 1)
+    lines = read_lines(spark, paths, encoding)
+    return lines.select("file_name", F.lit(era).alias("era"), line_no.alias("line_no"), "line")
 
 
 def read_archive_files(spark: SparkSession, paths: str | list[str], feed: str) -> DataFrame:

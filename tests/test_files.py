@@ -74,6 +74,12 @@ def test_legacy_files_are_padded_and_cut(spark, tmp_path):
     assert_rows(files.read_by_position(spark, folder, "indi"), [("7", "x", None), ("8", "x", "y")])
 
 
+def test_legacy_files_may_lack_the_header_and_be_latin_1(spark, tmp_path):
+    folder = write_files(tmp_path, {"REAC12Q1.TXT": "7$Érythème\n8$Rash\n".encode("latin-1")})
+    reactions = files.read_by_position(spark, folder, "reac", header=False, encoding="ISO-8859-1")
+    assert_rows(reactions, [("7", "Érythème"), ("8", "Rash")])
+
+
 def test_a_cleaner_corrects_values_but_cannot_change_the_schema(spark, tmp_path):
     folder = write_files(tmp_path, {"OUTC14Q1.txt": "primaryid$caseid$outc_cod\n11$1$de\n"})
     cleaners = {"outc": lambda rows: rows.select(F.upper("outc_cod").alias("outc_cod"), "primaryid", F.lit(0))}
