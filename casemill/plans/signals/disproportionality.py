@@ -9,10 +9,11 @@ from casemill.functions.dates import full_date, quarter_label
 from casemill.functions.text import nested_literal
 from casemill.operators import contingency, vocabulary
 from casemill.operators.contingency import MIN_CASES
-from casemill.operators.joins import join_on
+from casemill.operators.joins import Lookup, join_on
 from casemill.operators.keyed import first_per_key
 from casemill.operators.shrinkage import fit_gamma_prior
 from casemill.plans.deduplication.profiles import load_cases
+from casemill.session import run_together
 from casemill.sources.scratch import materialize, materialize_all
 from casemill.sources.tables import InputTables
 from casemill.sources.warehouse import Warehouse
@@ -53,14 +54,17 @@ def stratified_signals(spark: SparkSession, data_dir: str, *, min_cases: int = M
     """Each pair's expected count and Mantel-Haenszel odds ratio over strata of sex and year of receipt."""
     strata = {"sex": F.col("sex"), "year": F.substring("fda_dt", 1, 4)}
     cases = _screened(spark, data_dir, **strata)
-    together = materialize(contingency.pair_counts(cases, *strata))
+    sizes = cases.groupBy(*strata).agg(F.count("*").alias("all_cases"))
+    together, drugs, reactions = run_together(
+        spark,
+        lambda: materialize(contingency.pair_counts(cases, *strata)),
+        lambda: Lookup.store(contingency.drug_counts(cases, *strata)),
+        lambda: Lookup.store(join_on(contingency.reaction_counts(cases, *strata), sizes, list(strata))),
+    )
     pairs = together.groupBy(*PAIR).agg(F.sum("cases").alias("total")).where(F.col("total") >= min_cases)
 
     # A stratum without the drug or without the reaction adds nothing to any sum, so inner joins lose nothing.
-    sizes = cases.groupBy(*strata).agg(F.count("*").alias("all_cases"))
-    reactions = join_on(contingency.reaction_counts(cases, *strata), sizes, list(strata))
-    margins = join_on(pairs, contingency.drug_counts(cases, *strata), ["drug"])
-    margins = join_on(margins, reactions, ["reaction", *strata])
+    margins = join_on(join_on(pairs, drugs, ["drug"]), reactions, ["reaction", *strata])
     tables = join_on(margins, together, [*PAIR, *strata], "left").fillna({"cases": 0})
 
     a, b, c, d = (cell.cast("double") for cell in contingency.four_cells().values())
