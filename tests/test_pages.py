@@ -12,6 +12,7 @@ from tests.compare import assert_rows
 from tests.made_up import download, zipped
 
 SITE = "https://site.example"
+REQUIRED = ("products.txt", "patent.txt", "exclusivity.txt")
 
 AWKWARD_PAGE = """
 <!-- <a href="UCM0.zip">ASCII</a> --><script>show('<a href="UCM0.zip">ASCII</a>')</script><![odd]>
@@ -35,17 +36,42 @@ def test_links_are_read_as_html(spark, data_with):
     )
 
 
-def test_links_of_realistic_pages_match_a_regular_expression(spark, sample_dir):
-    expected = []
-    for page in brute_force.table(sample_dir, "downloads"):
-        visible = re.sub(r"(?is)<!--.*?-->|<script.*?</script>", "", page["html"] or "")
+def links_by_regular_expression(data_dir: str, *feeds: str) -> list[tuple]:
+    found = []
+    for page in (row for row in brute_force.table(data_dir, "downloads") if row["feed"] in feeds and row["html"]):
+        visible = re.sub(r"(?is)<!--.*?-->|<script.*?</script>", "", page["html"])
         anchors = re.findall(r"""(?is)<a\s[^>]*?href=["'](.*?)["'][^>]*>(.*?)</a>""", visible)
         links = [(html.unescape(href), text) for href, text in anchors if "UCM" in href and "zip" in href]
         for number, (href, text) in enumerate(links, 1):
             url = urljoin(page["url"], href)
             name, is_ascii = brute_force.flattened(urlsplit(url).path), "ASCII" in re.sub("<[^>]*>", "", text)
-            expected.append((page["download_id"], number, href, url, name, is_ascii))
-    assert_rows(extract_links(spark, sample_dir), expected)
+            found.append((page["download_id"], number, href, url, name, is_ascii))
+    return found
+
+
+def test_links_and_manifest_of_realistic_pages(spark, sample_dir):
+    assert_rows(extract_links(spark, sample_dir), links_by_regular_expression(sample_dir, "current", "products"))
+
+    landed, offers = {archive["file_name"] for archive in brute_force.archives(sample_dir, "current")}, {}
+    for page, _, _, url, name, is_ascii in links_by_regular_expression(sample_dir, "current"):
+        if is_ascii and name not in landed:
+            offers.setdefault(name, []).append((url, page))
+    manifest = [(name, min(links)[0], len({page for _, page in links})) for name, links in offers.items()]
+    assert_rows(plan_downloads(spark, sample_dir), manifest)
+
+
+def test_check_and_refresh_of_realistic_product_archives(spark, sample_dir):
+    archives = brute_force.archives(sample_dir, "products")
+    members = {archive["download_id"]: brute_force.contents(archive) or {} for archive in archives}
+    lacking = [(number, name) for number, held in members.items() for name in REQUIRED if name not in held]
+    assert_rows(missing_members(spark, sample_dir).select("download_id", "member"), lacking)
+
+    offered = {link[3] for link in links_by_regular_expression(sample_dir, "products") if link[1] == 1}
+    verified = [a for a in archives if a["url"] in offered and a["download_id"] not in dict(lacking)]
+    _, newest = max((archive["fetched_at"], archive["download_id"]) for archive in verified)
+    lines = [line.removesuffix("\r").split("~") for line in members[newest]["products.txt"].decode().split("\n")[1:]]
+    products = [(newest, *(field or None for field in fields)) for fields in lines if len(fields) == 14]
+    assert_rows(refresh_products(spark, sample_dir).drop("drug_form", "route"), products)
 
 
 def test_manifest_lists_what_has_not_landed(spark, data_with, out_dir):
@@ -94,7 +120,7 @@ def test_refresh_loads_the_newest_verified_edition_and_otherwise_keeps_the_table
 
 
 def test_missing_members(spark, data_with):
-    unreadable = [(4, "UCM4.zip", name, False) for name in ("products.txt", "patent.txt", "exclusivity.txt")]
+    unreadable = [(4, "UCM4.zip", name, False) for name in REQUIRED]
     expected = [(3, "UCM3.zip", "products.txt", True), *unreadable]
     assert_rows(missing_members(spark, data_with(downloads=REJECTED)), expected)
 
