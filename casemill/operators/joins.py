@@ -19,18 +19,21 @@ class Lookup:
     """A join side of measured size. It is broadcast if it fits Spark's broadcast threshold.
 
     Measuring reads ``rows``, which should be stored or cheap. It pays where it may save shuffling a large table.
+    ``worth_bytes`` raises the threshold for a join that saves very much, unless broadcasts are turned off.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, worth_bytes: int = 0):
         text = F.concat_ws("", *(F.col(column).cast("string") for column in rows.columns))
         size = rows.agg(F.sum(F.octet_length(text) + _BYTES_PER_VALUE * len(rows.columns))).first()[0] or 0
+        threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
         self.rows = rows
-        self.is_small = size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+        self.is_empty = size == 0
+        self.is_small = threshold >= 0 and size <= max(threshold, worth_bytes)
 
     @classmethod
-    def store(cls, rows: DataFrame) -> "Lookup":
+    def store(cls, rows: DataFrame, worth_bytes: int = 0) -> "Lookup":
         """Compute ``rows`` once, into scratch, and measure them there."""
-        return cls(materialize(rows))
+        return cls(materialize(rows), worth_bytes)
 
 
 def join_on(left: DataFrame, right: DataFrame | Lookup, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -21,6 +21,10 @@ class Folder:
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def uri(self, name: str) -> str:
+        """The full address of a name, for code that does not know Spark's default file system."""
+        return self._files.makeQualified(self._locate(name)).toString()
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._locate(name))
 
