@@ -66,7 +66,8 @@ def _entries(rules: DataFrame) -> DataFrame:
     verdict = F.when(F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict")).otherwise(complaint)
     rule = F.concat(host, path)
     entry = F.struct(F.length(rule), F.length(host), verdict, rule).cast(f"struct<{_ENTRY_DDL}>")
-    return rules.groupBy(host.alias("host"), path.alias("path")).agg(F.max(entry).alias("entry"))
+    deciding = rules.where(F.col("verdict").isNotNull())
+    return deciding.groupBy(host.alias("host"), path.alias("path")).agg(F.max(entry).alias("entry"))
 
 
 def _match_by_trie(addresses: DataFrame, entries: DataFrame) -> DataFrame:
@@ -101,9 +102,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     or ``#``. Both are empty for a null address or one without ``://``.
 
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains if the path starts with
-    the rule's; a null or empty host or path fits any. The longest rule wins, then the longer host, then ``block``.
-    Where none fits, ``rule`` is null and the verdict is ``default``. Every row is returned, with all its columns
-    except those that the four new ones replace.
+    the rule's; a null or empty host or path fits any, and a rule with a null verdict is ignored. The longest rule wins,
+    then the longer host, then ``block``. Where none fits, ``rule`` is null and the verdict is ``default``. Every row is
+    returned, with all its columns except those that the four new ones replace.
 
     Rules of measured, small size are broadcast as a trie and nothing is shuffled. A larger list is joined instead.
     """

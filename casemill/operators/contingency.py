@@ -6,8 +6,9 @@ The cases are read once per count, so they should be a stored table.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.operators.joins import join_on
+from casemill.operators.joins import Lookup, join_on
 from casemill.operators.skew import co_occurrences
+from casemill.sources.scratch import materialize_all
 from casemill.sources.scratch import materialize
 
 # Fewer shared cases than this are not taken as evidence of anything.
@@ -44,7 +45,8 @@ def pair_counts(cases: DataFrame, *by: str) -> DataFrame:
 def pairs_with_margins(cases: DataFrame, min_cases: int) -> DataFrame:
     """Pairs in at least ``min_cases`` ``cases``, with ``drug_cases``, ``reaction_cases`` and ``all_cases``."""
     pairs = pair_counts(cases).where(F.col("cases") >= min_cases)
-    pairs = join_on(join_on(pairs, drug_counts(cases), ["drug"]), reaction_counts(cases), ["reaction"])
+    drugs, reactions = map(Lookup, materialize_all(drug_counts(cases), reaction_counts(cases)))
+    pairs = join_on(join_on(pairs, drugs, ["drug"]), reactions, ["reaction"])
     return pairs.withColumn("all_cases", cases.agg(F.count("*")).scalar())
 
 

@@ -62,20 +62,21 @@ def impute_single_missing(
     *,
     only: Sequence[str] | None = None,
     then: Plan = lambda filled: filled,
+    then_if_hot: Plan | None = None,
     limit: int = REPORTS_PER_USUAL_CASE,
 ) -> DataFrame:
     """Fill what can be filled, or just the fields in ``only``, and name the field in ``imputed_field_name``.
 
     An ordinary case is handled in one window, and a case with more than about ``limit`` reports is joined to
     its pre-aggregated offers instead. Work on whole cases that is to follow can be passed as ``then``, which
-    lets it reuse the window's shuffle.
+    lets it reuse the window's shuffle, and as ``then_if_hot`` if hot cases need it done in another way.
     """
     name_of_gap = F.coalesce(*(F.when(F.isnull(field), field) for field in only or fields))
 
     def fill(rows: DataFrame, offered: Column, value_for) -> DataFrame:
         filled = {field: F.coalesce(field, value_for(field)) for field in only or fields}
         named = rows.withColumns({**filled, "imputed_field_name": F.when(offered, name_of_gap)})
-        return then(named.select(*reports.columns, "imputed_field_name"))
+        return named.select(*reports.columns, "imputed_field_name")
 
     def agrees(donor: Column) -> Column:
         return reduce(operator.and_, (F.isnull(field) | (donor[field] == F.col(field)) for field in fields))
@@ -85,10 +86,10 @@ def impute_single_missing(
         has_one_gap = sum(F.isnull(field).cast("int") for field in fields) == 1
         rows = rows.withColumn("_donors", F.collect_set(as_donor).over(Window.partitionBy(*keys)))
         rows = rows.withColumn("_donor", F.when(has_one_gap, F.array_max(F.filter("_donors", agrees))))
-        return fill(rows, F.isnotnull("_donor"), F.col("_donor").getField)
+        return then(fill(rows, F.isnotnull("_donor"), F.col("_donor").getField))
 
     def by_join(rows: DataFrame) -> DataFrame:
         rows = join_on(rows, best_offers(offered_values(rows, keys, fields, only)), [*keys, *fields], "left")
-        return fill(rows, F.isnotnull("default_value"), lambda _: F.col("default_value"))
+        return (then_if_hot or then)(fill(rows, F.isnotnull("default_value"), lambda _: F.col("default_value")))
 
     return split_hot_keys(reports, keys, limit, usual=within_window, hot=by_join)

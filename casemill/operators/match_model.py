@@ -27,8 +27,10 @@ OUTCOMES = [(field, outcome) for field, rates in STARTING_RATES.items() for outc
 
 # The starting rates count as this many pairs, which keeps every rate above zero.
 _PRIOR_PAIRS = 5
-_MAX_ITERATIONS = 25
-_TOLERANCE = 0.005
+_TOLERANCE = 0.001
+
+# Only a guard against a fit that never settles, which is an error.
+ITERATION_LIMIT = 1000
 
 
 @dataclass(frozen=True)
@@ -73,7 +75,7 @@ def fit_match_model(pairs: DataFrame, cases: int) -> MatchModel:
     model = MatchModel({key: STARTING_RATES[key[0]][key[1]] for key in OUTCOMES}, prior_log_odds(cases / 100))
     share = F.col("probability")
     sums = [F.sum(share), *(F.sum(share * F.col(f"{field}_{outcome}")) for field, outcome in OUTCOMES)]
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(ITERATION_LIMIT):
         scored = pairs.withColumn("probability", model.probability(model.weight()))
         duplicates, *found = (total or 0.0 for total in scored.agg(*sums).first())
         counts = {key: count + _PRIOR_PAIRS * STARTING_RATES[key[0]][key[1]] for key, count in zip(OUTCOMES, found)}
@@ -82,5 +84,5 @@ def fit_match_model(pairs: DataFrame, cases: int) -> MatchModel:
         settled = max(abs(rates[key] - model.rates[key]) for key in OUTCOMES) < _TOLERANCE
         model = MatchModel(rates, prior_log_odds(duplicates))
         if settled:
-            break
-    return model
+            return model
+    raise RuntimeError(f"the match rates did not converge in {ITERATION_LIMIT} iterations")

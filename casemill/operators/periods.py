@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemill.operators.joins import join_on
+from casemill.operators.joins import Lookup, join_on
+from casemill.operators.skew import TILE_SIDE
 
 CELL_DAYS = 128
 
@@ -27,11 +28,12 @@ def _cell(day: str) -> Column:
     return F.floor(F.unix_date(day) / CELL_DAYS)
 
 
-def common_periods(periods: DataFrame, keys: Sequence[str], item: str) -> DataFrame:
+def common_periods(periods: DataFrame, keys: Sequence[str], item: str, side: int = TILE_SIDE) -> DataFrame:
     """Where periods of two different items of a key overlap: ``<item>_a``, ``<item>_b``, ``start``, ``end``.
 
     Of two overlapping periods one starts inside the other. So each start is joined to the periods that run
-    through its cell of the calendar: an overlap is found once, and periods far apart never meet.
+    through its cell of the calendar: an overlap is found once, and periods far apart never meet. The starts of a
+    crowded cell are dealt into tiles of about ``side``, each a join key of its own. ``periods`` should be stored.
     """
     running = periods.select(
         *keys,
@@ -39,9 +41,13 @@ def common_periods(periods: DataFrame, keys: Sequence[str], item: str) -> DataFr
         F.explode(F.sequence(_cell("start"), _cell("end"))).alias("cell"),
     )
     starting = periods.select(*keys, F.struct("start", item, "end").alias("later"), _cell("start").alias("cell"))
-    earlier, later = F.col("earlier"), F.col("later")
+    cell, earlier, later = [*keys, "cell"], F.col("earlier"), F.col("later")
+    crowded = Lookup.store(starting.groupBy(*cell).agg(F.ceil(F.count("*") / side).alias("tiles")).where("tiles > 1"))
+    tiles = F.coalesce("tiles", F.lit(1))
+    starting = join_on(starting, crowded, cell, "left").withColumn("tiles", F.pmod(F.xxhash64(later), tiles))
+    running = join_on(running, crowded, cell, "left").withColumn("tiles", F.explode(F.sequence(F.lit(0), tiles - 1)))
     return (
-        join_on(starting, running, [*keys, "cell"])
+        join_on(starting, running, [*cell, "tiles"])
         .where((earlier < later) & (later["start"] <= earlier["end"]) & (earlier[item] != later[item]))
         .select(
             *keys,

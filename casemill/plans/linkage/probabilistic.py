@@ -1,11 +1,17 @@
 """Scoring pairs of unique cases with a learned model, incomplete cases included."""
 
+import math
+import operator
+from fractions import Fraction
+from functools import reduce
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemill.functions.text import all_present
 from casemill.operators import blocking, similarity
 from casemill.operators.components import star_edges
+from casemill.operators.harmonize import stack
 from casemill.operators.keyed import first_per_key
 from casemill.operators.match_model import STARTING_RATES, fit_match_model
 from casemill.operators.near_duplicates import Tolerance, blocking_keys, with_profile
@@ -18,8 +24,12 @@ from casemill.sources.warehouse import Warehouse
 NAME_SETS = ("drugs", "reactions")
 FIELDS = (*DEMOGRAPHICS, *NAME_SETS)
 
-# Cases are compared if they agree on everything but the fields in one of these.
-_MAY_DIFFER = [*((field,) for field in DEMOGRAPHICS), ("age", "sex")]
+# Agreement is worth following up if it would make a match were this share of all cases duplicates.
+_GREATEST_DUPLICATE_SHARE = 0.1
+
+# Cases with at least so many telling names are compared if they share this much of them, whatever else they say.
+_LEAST_NAMES = 5
+_NAME_SIMILARITY = Fraction(3, 4)
 
 # Drugs come in regimens and reactions in syndromes, so after the rarest shared name each further one is
 # partly expected. It counts with this share of its surprise.
@@ -36,33 +46,90 @@ def _counted_profiles(tables: InputTables) -> DataFrame:
     return materialize(counted.withColumn("profile", F.sha2(F.to_json(F.struct(*FIELDS)), 256)))
 
 
-def _agreement_keys(tolerance: Tolerance) -> Column:
-    """The keys of a case, each standing for all its fields but one or two.
+def _names_surprise(names: Column, cases: int) -> Column:
+    surprises = F.transform(names, lambda name: -F.log(name["cases"] / cases))
+    rarest = F.coalesce(F.array_max(surprises), F.lit(0.0))
+    return rarest + _FURTHER_NAME_SHARE * F.aggregate(surprises, -rarest, lambda total, surprise: total + surprise)
+
+
+def _with_worth(profiles: DataFrame, cases: int) -> DataFrame:
+    """Add ``<field>_worth``: the weight, under the starting rates, of another case's repeating the whole field."""
+
+    def worth(field: str) -> Column:
+        values = F.col(field if field in NAME_SETS else f"{field}_values")
+        return _names_surprise(values, cases) + F.size(values) * math.log(STARTING_RATES[field]["same"])
+
+    return materialize(profiles.withColumns({f"{field}_worth": worth(field) for field in FIELDS}))
+
+
+def _could_match(free: set[str], needed: float, side: str = "") -> Column:
+    """Whether agreeing with a case on all but the ``free`` fields is worth the ``needed`` weight."""
+    return sum(F.col(f"{field}_worth{side}") for field in FIELDS if field not in free) >= needed
+
+
+def _agreement_keys(needed: float, tolerance: Tolerance) -> Column:
+    """The keys of a case, each standing for a choice of its fields that alone could make a match.
 
-    What is left free has only so many values, which bounds a block of distinct profiles. A list of names could
-    be anything, so it is left wholly free only if date and age pin the case down, and otherwise has to share one
-    of its rarest names.
+    Any demographics may be left free, or one set of names. A key is left out if a wider one covers it. Where the other
+    fields do not suffice without a set of names, one of its rarest names stands in for it.
     """
 
-    def all_but(*free: str) -> Column:
-        return F.xxhash64(F.lit(" ".join(free)), *(field for field in FIELDS if field not in free))
+    def all_but(free: set[str]) -> Column:
+        return F.xxhash64(F.lit(" ".join(sorted(free))), *(field for field in FIELDS if field not in free))
 
-    def sharing_a_name(field: str) -> Column:
-        rarest = similarity.prefix(f"{field}.member", tolerance.similarity)
-        return F.zip_with(rarest, F.array_repeat(all_but(field), F.size(rarest)), lambda a, b: F.xxhash64(a, b))
+    def widest(free: set[str]) -> Column:
+        none_wider = (~_could_match(free | {field}, needed) for field in DEMOGRAPHICS if field not in free)
+        return F.when(reduce(operator.and_, none_wider, _could_match(free, needed)), all_but(free))
 
-    any_names = [F.when(all_present(["day", "years"]), all_but(field)) for field in NAME_SETS]
-    single_keys = F.array_compact(F.array(*(all_but(*free) for free in _MAY_DIFFER), *any_names))
-    return F.concat(single_keys, *map(sharing_a_name, NAME_SETS))
+    def without_names(field: str) -> Column:
+        rarest, rest = similarity.prefix(f"{field}.member", tolerance.similarity), all_but({field})
+        sharing_a_name = F.zip_with(rarest, F.array_repeat(rest, F.size(rarest)), lambda a, b: F.xxhash64(a, b))
+        keys = F.when(_could_match({field}, needed), F.array(rest)).when(_could_match(set(), needed), sharing_a_name)
+        return keys.otherwise(F.array())
 
+    choices = (set(free) for count in range(len(DEMOGRAPHICS)) for free in combinations(DEMOGRAPHICS, count + 1))
+    return F.concat(F.array_compact(F.array(*map(widest, choices))), *map(without_names, NAME_SETS))
 
-def _candidates(profiles: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Dated cases that might be near duplicates, cases that share an agreement key, and exact copies."""
-    distinct = first_per_key(profiles, ["profile"], ["caseid"])
-    keys = blocking_keys(distinct.where(F.isnotnull("day")), tolerance)
-    keys = keys.union(distinct.select("caseid", F.explode(_agreement_keys(tolerance))))
+
+def _all_names(side: str = "") -> Column:
+    """A case's drugs and reactions as one set, the rarest first."""
+
+    def marked(field: str) -> Column:
+        return F.transform(f"{field}{side}", lambda name: name.withField("field", F.lit(field)))
+
+    return F.sort_array(F.concat(*map(marked, NAME_SETS)))
+
+
+def _candidates(profiles: DataFrame, needed: float, tolerance: Tolerance) -> DataFrame:
+    """The pairs to score, with both their profiles. One rule holds for cases and blocks of every size.
+
+    These are exact copies, cases that share an agreement key, cases whose names could make a match and are much alike,
+    and near duplicates by the ``tolerance``, for which a field that both lack counts as equal.
+    """
+
+    def has_telling_names(side: str = "") -> Column:
+        count = F.size(f"drugs{side}") + F.size(f"reactions{side}")
+        return (count >= _LEAST_NAMES) & _could_match(set(DEMOGRAPHICS), needed, side)
+
+    distinct = materialize(first_per_key(profiles, ["profile"], ["caseid"]))
+    named = distinct.where(has_telling_names()).select("caseid", _all_names().alias("names"))
+    resembling = blocking_keys(distinct.where(F.isnotnull("day")), tolerance)
+    resembling = resembling.union(similarity.prefix_keys(named, "names", _NAME_SIMILARITY, _LEAST_NAMES))
+    agreeing = blocking.pairs_sharing_key(distinct.withColumn("key", F.explode(_agreement_keys(needed, tolerance))))
     copies = star_edges(profiles, "caseid", "profile").where(F.col("a") != F.col("b"))
-    return blocking.pairs_sharing_key(keys).union(copies)
+    pairs = stack([agreeing.union(copies).withColumn("agree", F.lit(True)), blocking.pairs_sharing_key(resembling)])
+    pairs = pairs.groupBy("caseid_a", "caseid_b").agg(F.bool_or("agree").alias("agree"))
+
+    shared_names = similarity.jaccard(_all_names("_a"), _all_names("_b"))
+    are_alike = has_telling_names("_a") & has_telling_names("_b") & (shared_names >= float(_NAME_SIMILARITY))
+    nearness = [
+        *(F.equal_null(f"{field}_a", f"{field}_b") for field in ("sex", "reporter_country")),
+        *(similarity.jaccard(f"{field}_a", f"{field}_b") >= float(tolerance.similarity) for field in NAME_SETS),
+        F.equal_null("years_a", "years_b") | (F.abs(F.col("years_a") - F.col("years_b")) <= tolerance.years),
+        F.abs(F.col("day_a") - F.col("day_b")) <= tolerance.days,
+    ]
+    described = blocking.with_both_cases(pairs, profiles, profiles.columns[1:])
+    return described.where(F.col("agree") | are_alike | reduce(operator.and_, nearness))
 
 
 def _compare_value(field: str, cases: int, near: tuple[str, int] | None = None) -> dict[str, Column]:
@@ -80,14 +147,11 @@ def _compare_value(field: str, cases: int, near: tuple[str, int] | None = None)
 
 def _compare_names(field: str, cases: int) -> dict[str, Column]:
     shared = F.array_intersect(f"{field}_a", f"{field}_b")
-    surprises = F.transform(shared, lambda name: -F.log(name["cases"] / cases))
-    rarest = F.coalesce(F.array_max(surprises), F.lit(0.0))
-    further = F.aggregate(surprises, -rarest, lambda total, surprise: total + surprise)
     size_a, size_b = F.size(f"{field}_a"), F.size(f"{field}_b")
     return {
         f"{field}_same": F.size(shared),
         f"{field}_different": F.when(F.least(size_a, size_b) > 0, size_a + size_b - 2 * F.size(shared)).otherwise(0),
-        f"{field}_surprise": rarest + _FURTHER_NAME_SHARE * further,
+        f"{field}_surprise": _names_surprise(shared, cases),
     }
 
 
@@ -105,6 +169,8 @@ def probabilistic_case_linkage(
     Cases that are alike in every field, which exact matching leaves apart when one is missing, are paired with
     the first of them, and that one is compared with the rest. The learned rates are stored as ``linkage_model``.
     """
+    if not 0 < min_probability <= 1:
+        raise ValueError("min_probability must be above 0 and at most 1")
     profiles = _counted_profiles(InputTables(spark, data_dir))
     cases = profiles.count()
     near = {"event_dt": ("day", tolerance.days), "age": ("years", tolerance.years)}
@@ -113,7 +179,8 @@ def probabilistic_case_linkage(
         evidence |= _compare_value(field, cases, near.get(field))
     for field in NAME_SETS:
         evidence |= _compare_names(field, cases)
-    pairs = blocking.with_both_cases(_candidates(profiles, tolerance), profiles, profiles.columns[1:])
+    needed = math.log(max(cases, 1) / 2 / _GREATEST_DUPLICATE_SHARE * min(min_probability / 0.5, 1))
+    pairs = _candidates(_with_worth(profiles, cases), needed, tolerance)
     pairs = materialize(pairs.withColumns(evidence).select("caseid_a", "caseid_b", *evidence))
 
     model = fit_match_model(pairs, cases)

@@ -1,8 +1,8 @@
-"""Unique cases that are kept up to date as report rows arrive, at the cost of what arrived.
+"""Unique cases that are kept up to date as report rows arrive.
 
 A new row can change the top report of only one case, or of the few that share its report id, and a changed
 top report can affect only the cases that share its old or its new fingerprint. A batch scans the stored rows
-for these cases and recomputes nothing else.
+for these cases, and shuffles, recomputes and writes nothing else.
 """
 
 from pyspark.sql import DataFrame
@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from casemill.operators import dedup
 from casemill.operators.harmonize import REPORT_FIELDS, harmonized_reports, stack
-from casemill.operators.joins import Lookup, join_on
 from casemill.operators.keyed import first_per_key
 from casemill.operators.precedence import CASE_KEYS, precedence_order
 from casemill.schemas import REPORT_KEY
-from casemill.sources.logs import BATCH, DELETED, BatchLog, KeyedLog, Rows
+from casemill.sources.logs import BATCH, DELETED, BatchLog, KeyedLog, Rows, touched
 from casemill.sources.scratch import materialize
 from casemill.sources.tables import Tables
 from casemill.sources.warehouse import Warehouse
@@ -34,7 +33,7 @@ def _heads(reports: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def _changed_cases(heads: DataFrame, batch: int) -> DataFrame:
-    """Compare the winners among signed ``heads`` without and with one batch."""
+    """Compare the winners among signed ``heads`` without and with the batches from ``batch`` on."""
     signs = {"old": F.when(F.col(BATCH) < batch, F.col("sign")), "new": F.col("sign")}
     standing = heads.groupBy("match", *CASE_KEYS).agg(*((F.sum(sign) > 0).alias(side) for side, sign in signs.items()))
     contenders = standing.unpivot(["match", *CASE_KEYS], list(signs), "side", "stands").where("stands")
@@ -89,8 +88,16 @@ class UniqueCaseStore:
         The batch's inserts, updates and deletes take effect together, when its part of the change log is committed.
         """
         arrived = self._received.append(batch, rows)
-        moved = self._heads.append(batch, lambda: self._moved_heads(batch, arrived))
-        return self.change_log.append(batch, lambda: self._changes(batch, moved)).drop(DELETED)
+        self._heads.append(batch, lambda: self._moved_heads(batch, arrived))
+        is_gone = F.col("change_type") == "merged"
+        return self.change_log.append(batch, lambda: self.changes_since(batch).withColumn(DELETED, is_gone)).drop(DELETED)
+
+    def changes_since(self, batch: int) -> DataFrame:
+        """The net changes that this batch and all later ones make together."""
+        heads = [self._heads.read().where(F.col(BATCH) >= batch)]
+        if (earlier := self._heads.read(before=batch)) is not None:
+            heads.append(touched(earlier, heads[0], ["match"]))
+        return _changed_cases(stack(heads), batch)
 
     def _moved_heads(self, batch: int, arrived: DataFrame) -> DataFrame:
         earlier, is_report = self._heads.read(before=batch), F.col("is_report")
@@ -99,17 +106,11 @@ class UniqueCaseStore:
         received = self._received.read(before=batch + 1)
 
         by_report = earlier.withColumn("report_id", dedup.own_report_id())
-        with_new_names = join_on(by_report, arrived.where(~is_report), REPORT_KEY, "semi")
-        affected = Lookup.store(stack([with_new_names, arrived.where(is_report)]).select("caseid").distinct())
-        reports = materialize(join_on(received.where(is_report), affected, ["caseid"], "semi"))
-        names = join_on(received.where(~is_report), Lookup(reports.select(*REPORT_KEY)), REPORT_KEY, "semi")
+        with_new_names = touched(by_report, arrived.where(~is_report), REPORT_KEY)
+        affected = materialize(stack([with_new_names, arrived.where(is_report)]).select("caseid").distinct())
+        reports = materialize(touched(received.where(is_report), affected, ["caseid"]))
+        names = touched(received.where(~is_report), reports, REPORT_KEY)
 
-        replaced = join_on(earlier.where(F.col("sign") > 0), affected, ["caseid"], "semi")
+        replaced = touched(earlier.where(F.col("sign") > 0), affected, ["caseid"])
         withdrawn = first_per_key(replaced, ["caseid"], [F.desc(BATCH)]).drop(BATCH).withColumn("sign", F.lit(-1))
         return _heads(reports, names).unionByName(withdrawn)
-
-    def _changes(self, batch: int, moved: DataFrame) -> DataFrame:
-        heads = [moved.withColumn(BATCH, F.lit(batch))]
-        if (earlier := self._heads.read(before=batch)) is not None:
-            heads.append(join_on(earlier, Lookup(moved.select("match")), ["match"], "semi"))
-        return _changed_cases(stack(heads), batch).withColumn(DELETED, F.col("change_type") == "merged")

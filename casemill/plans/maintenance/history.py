@@ -40,11 +40,11 @@ def _snapshots(tables: Tables, since: str) -> DataFrame:
     return dedup.project_report_key(kept, *timeline.VALIDITY).select("caseid", *timeline.VALIDITY, "primaryid", "isr")
 
 
-def _first_release_after(tables: Tables, history: DataFrame) -> str | None:
-    last_change = history.agg(F.max(F.greatest(*timeline.VALIDITY))).first()[0]
+def _releases_after(tables: Tables, done: str | None) -> tuple[str | None, str | None]:
+    """The first and the last release that come after the one that is ``done``."""
     releases = stack(tables[name].select(RELEASE) for name in dedup.TABLES_READ)
-    later = releases if last_change is None else releases.where(F.col(RELEASE) > last_change)
-    return later.agg(F.min(RELEASE)).first()[0]
+    later = releases if done is None else releases.where(F.col(RELEASE) > done)
+    return later.agg(F.min(RELEASE), F.max(RELEASE)).first()
 
 
 def unique_cases_by_release(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -54,14 +54,15 @@ def unique_cases_by_release(spark: SparkSession, data_dir: str, out_dir: str | N
     ones stays even if the input has been corrected since.
     """
     tables, warehouse = InputTables(spark, data_dir), Warehouse(spark, out_dir)
-    if HISTORY not in warehouse:
-        return warehouse.replace_table(HISTORY, timeline.merge_runs(_snapshots(tables, since="")))
-    history = warehouse[HISTORY]
-    since = _first_release_after(tables, history)
-    if since is None:
-        return history
-    pieces = history.fillna({"valid_to": since}).unionByName(_snapshots(tables, since))
-    return warehouse.replace_table(HISTORY, timeline.merge_runs(pieces))
+    done = warehouse.description(HISTORY)["last_release"] if HISTORY in warehouse else None
+    since, last = _releases_after(tables, done)
+    if done is None:
+        pieces = _snapshots(tables, since="")
+    elif since is None:
+        return warehouse[HISTORY]
+    else:
+        pieces = warehouse[HISTORY].fillna({"valid_to": since}).unionByName(_snapshots(tables, since))
+    return warehouse.replace_table(HISTORY, timeline.merge_runs(pieces), last_release=last)
 
 
 def _successive_versions(reports: DataFrame) -> DataFrame:

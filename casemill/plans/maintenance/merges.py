@@ -13,7 +13,7 @@ from casemill.operators.keyed import first_per_key
 from casemill.plans.maintenance.case_store import UniqueCaseStore, received_rows
 from casemill.schemas import CURRENT, REPORT_COLUMNS
 from casemill.session import run_together
-from casemill.sources.logs import BatchLog
+from casemill.sources.logs import BATCH_KEY_BYTES, BatchLog
 from casemill.sources.scratch import materialize
 from casemill.sources.tables import InputTables, Tables
 from casemill.sources.warehouse import Warehouse
@@ -83,18 +83,32 @@ def update_unique_cases(spark: SparkSession, data_dir: str, out_dir: str | None
 
     The first run stores the unique cases of the loaded tables. A case is ``added`` if it is new, ``replaced``
     if another report now stands for it, ``merged`` if it became a duplicate and ``revived`` if it no longer is.
+
+    A file counts as applied only once its lines are stored. A run after a stop first finishes the stopped one from
+    those lines, then takes the files that are still unseen, and returns what both changed together.
     """
     inputs, warehouse = InputTables(spark, data_dir), Warehouse(spark, out_dir)
     store = UniqueCaseStore(warehouse, "updated_unique_case")
-    batch = max(store.next_batch(), 1)
+    applied_lines, applied_files = BatchLog(warehouse, "applied_lines"), BatchLog(warehouse, "applied_files")
 
-    def read_new_files() -> DataFrame:
+    def parse_unseen_files(batch: int) -> DataFrame:
         lines = conform.filter_files(inputs["release_lines"], dedup.SUBJECTS_READ)
-        files = BatchLog(warehouse, "applied_files").append_unseen(batch, lines.select(*conform.FILE_KEY))
-        unseen = join_on(lines, Lookup(files), conform.FILE_KEY, "semi")
-        release = conform.ParsedRelease(unseen, country_code=inputs["country_code"])
-        BatchLog(warehouse, "update_quarantine").append(batch, conform.malformed(release.parsed))
-        return received_rows(release)
-
-    _, delivered = run_together(spark, lambda: store.apply(0, lambda: received_rows(inputs)), read_new_files)
-    return store.apply(batch, delivered)
+        if (applied := applied_files.read(before=batch)) is not None:
+            lines = join_on(lines, Lookup(applied, BATCH_KEY_BYTES), conform.FILE_KEY, "anti")
+        return conform.parse_lines(lines)
+
+    def deliver(batch: int) -> DataFrame:
+        parsed = applied_lines.append(batch, lambda: parse_unseen_files(batch))
+        applied_files.append(batch, parsed.select(*conform.FILE_KEY).distinct())
+        BatchLog(warehouse, "update_quarantine").append(batch, conform.malformed(parsed))
+        tables = {table: conform.table_rows(parsed, table) for table in dedup.TABLES_READ}
+        return received_rows({**tables, "country_code": inputs["country_code"]})
+
+    first = max(store.next_batch(), 1)
+    was_stopped = first in applied_lines.batches()
+    _, delivered = run_together(spark, lambda: store.apply(0, lambda: received_rows(inputs)), lambda: deliver(first))
+    changes = store.apply(first, delivered)
+    if not was_stopped:
+        return changes
+    store.apply(first + 1, deliver(first + 1))
+    return store.changes_since(first)

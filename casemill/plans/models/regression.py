@@ -1,8 +1,13 @@
 """Linear models of outcome and age over a case's drugs, reactions and demographics."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, HashingTF
+from pyspark.ml.evaluation import Evaluator, MulticlassClassificationEvaluator, RegressionEvaluator
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,11 +17,13 @@ from casemill.functions.numbers import age_in_years, whole_number
 from casemill.functions.text import tokens
 from casemill.operators import dedup
 from casemill.operators.harmonize import both_eras
-from casemill.operators.joins import join_on, join_unique
+from casemill.operators.joins import Lookup, join_on, join_unique
+from casemill.operators.keyed import number_stretches
+from casemill.operators.ridge import Learner, choose_penalty, fit_ridge, indicator_vector
 from casemill.plans.deduplication.profiles import load_cases
 from casemill.schemas import REPORT_KEY
 from casemill.sources.scratch import materialize
-from casemill.sources.tables import InputTables, small_table
+from casemill.sources.tables import InputTables
 from casemill.sources.warehouse import Warehouse
 
 # Death, danger to life, hospital stay.
@@ -26,17 +33,13 @@ MAX_AGE = 120
 # Tokens are hashed, so a model's size does not depend on how many spellings the data has.
 HASHED_FEATURES = 1 << 16
 
-# Ridge penalties on the summed loss. They pull a rare drug's effect to zero and matter less as data grows.
-# Spark divides the one for age by the standard deviation of the ages.
-SEVERITY_PENALTY = 10.0
-AGE_PENALTY = 100.0
+# Ridge penalties pull a rare drug's effect to zero. The prediction jobs choose among these; Spark divides those for
+# age by the standard deviation of the ages.
+SEVERITY_PENALTIES = (1.0, 10.0, 100.0)
+AGE_PENALTIES = (10.0, 100.0, 1000.0)
 DEATH_ODDS_PENALTY = 1.0
 
-# Predictions stop improving after this many passes over the training cases.
-PREDICTION_PASSES = 12
-
-# Every task returns a whole gradient in every pass, which only pays if it has about this many cases.
-MIN_CASES_PER_TASK = 10_000
+_logistic = partial(LogisticRegression, family="binomial")
 
 
 def _held_out() -> Column:
@@ -44,13 +47,12 @@ def _held_out() -> Column:
     return F.substring("caseid", -1, 1).isin("0", "5")
 
 
-def _hashed() -> HashingTF:
-    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
-
-
-def _ridge(training: DataFrame, size: int, penalty: float) -> tuple[DataFrame, dict]:
-    """The ``size`` training cases in tasks of a useful size, and the settings for a penalty on raw coefficients."""
-    return training.coalesce(size // MIN_CASES_PER_TASK + 1), {"regParam": penalty / size, "standardization": False}
+def _fit_to_tokens(learner: Learner, training: DataFrame, loss: Evaluator, penalties: tuple) -> PipelineModel:
+    """Learn ``label`` from ``tokens``, with the penalty that does best on a quarter of the training cases."""
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
+    hashed = hashing.transform(training)
+    penalty = choose_penalty(learner, hashed, F.pmod(F.xxhash64("caseid"), 4) == 0, loss, penalties)
+    return PipelineModel([hashing, fit_ridge(learner, hashed, penalty)])
 
 
 def predict_severe_outcome(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -76,14 +78,12 @@ def predict_severe_outcome(spark: SparkSession, data_dir: str, out_dir: str | No
             described.alias("tokens"),
         )
     )
-    training = cases.where(~F.col("held_out")).select("tokens", F.col("severe").cast("double").alias("label"))
-    size = training.count()
-    if not size:
+    training = cases.where(~F.col("held_out")).withColumn("label", F.col("severe").cast("double"))
+    if training.isEmpty():
         return cases.select("caseid", "held_out", "severe", F.lit(0.5).alias("probability"))
 
-    training, ridge = _ridge(training, size, SEVERITY_PENALTY)
-    learner = LogisticRegression(family="binomial", maxIter=PREDICTION_PASSES, **ridge)
-    model = Pipeline(stages=[_hashed(), learner]).fit(training)
+    log_loss = MulticlassClassificationEvaluator(metricName="logLoss")
+    model = _fit_to_tokens(_logistic, training, log_loss, SEVERITY_PENALTIES)
     saved = PipelineModel.load(Warehouse(spark, out_dir).replace_with("severity_model", model.save))
     probability = vector_to_array(F.col("probability"))[1]
     return saved.transform(cases).select("caseid", "held_out", "severe", probability.alias("probability"))
@@ -101,32 +101,37 @@ def estimate_missing_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     described = tokens("drugs", "reactions", sex="sex", country="reporter_country")
     cases = materialize(cases.select("caseid", _held_out().alias("held_out"), "known_age", described.alias("tokens")))
 
-    training = cases.where(~F.col("held_out") & F.isnotnull("known_age"))
-    size = training.count()
-    if not size:
+    training = cases.where(~F.col("held_out") & F.isnotnull("known_age")).withColumn("label", F.col("known_age"))
+    if training.isEmpty():
         return cases.drop("tokens").withColumn("estimated_age", F.lit(MAX_AGE / 2))
-    training, ridge = _ridge(training, size, AGE_PENALTY)
-    learner = LinearRegression(labelCol="known_age", maxIter=PREDICTION_PASSES, **ridge)
-    estimated = Pipeline(stages=[_hashed(), learner]).fit(training).transform(cases)
+    model = _fit_to_tokens(LinearRegression, training, RegressionEvaluator(metricName="mae"), AGE_PENALTIES)
+    estimated = model.transform(cases)
     in_range = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(float(MAX_AGE)))
     return estimated.select("caseid", "held_out", "known_age", in_range.alias("estimated_age"))
 
 
 def adjusted_death_odds(spark: SparkSession, data_dir: str, *, min_cases: int = 10) -> DataFrame:
-    """Each drug's effect on the log-odds of death in one ridge model, so adjusted for the case's other drugs."""
-    cases = load_cases(InputTables(spark, data_dir), "drugs", "outcomes")
-    cases = materialize(cases.select("drugs", F.array_contains("outcomes", "DE").cast("double").alias("label")))
-    drugs = (
-        cases.withColumn("drug", F.explode("drugs"))
+    """Each drug's effect on the log-odds of death in one ridge model, so adjusted for the case's other drugs.
+
+    Drugs are numbered in a table and their names stay there. The optimizer sees only one number per drug.
+    """
+    is_fatal = F.array_contains("outcomes", "DE").cast("double").alias("label")
+    cases = materialize(load_cases(InputTables(spark, data_dir), "drugs", "outcomes").select("caseid", "drugs", is_fatal))
+    takers = cases.select("caseid", "label", F.explode_outer("drugs").alias("drug"))
+    frequent = (
+        takers.dropna(subset="drug")
         .groupBy("drug")
         .agg(F.count("*").alias("cases"), F.count_if(F.col("label") > 0).alias("deaths"))
         .where(F.col("cases") >= min_cases)
     )
-    encoder = CountVectorizer(inputCol="drugs", outputCol="features", minDF=min_cases, vocabSize=1 << 30).fit(cases)
-    if not encoder.vocabulary:
-        return drugs.withColumns({"coefficient": F.lit(0.0), "intercept": F.lit(0.0)})
-    training, ridge = _ridge(encoder.transform(cases), cases.count(), DEATH_ODDS_PENALTY)
-    model = LogisticRegression(family="binomial", **ridge).fit(training)
-    coefficients = zip(encoder.vocabulary, model.coefficients.toArray().tolist())
-    fitted = small_table(spark, coefficients, "drug string, coefficient double")
-    return join_unique(drugs, fitted, ["drug"]).withColumn("intercept", F.lit(model.intercept))
+    drugs = materialize(number_stretches(frequent, [], F.spark_partition_id(), "number"))
+    if not (width := drugs.count()):
+        return drugs.drop("number").withColumns({"coefficient": F.lit(0.0), "intercept": F.lit(0.0)})
+
+    numbered = join_on(takers, Lookup(drugs.select("drug", "number")), ["drug"], "left")
+    indexed = materialize(numbered.groupBy("caseid", "label").agg(F.collect_list(F.col("number") - 1).alias("indexes")))
+    vectors = indexed.withColumn("features", indicator_vector(F.col("indexes"), width))
+    model = fit_ridge(_logistic, vectors, DEATH_ODDS_PENALTY)
+    fitted = pa.table({"number": np.arange(1, width + 1), "coefficient": model.coefficients.toArray()})
+    adjusted = join_unique(drugs, spark.createDataFrame(fitted), ["number"]).drop("number")
+    return adjusted.withColumn("intercept", F.lit(model.intercept))

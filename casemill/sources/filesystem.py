@@ -1,5 +1,9 @@
 """The few file operations that jobs need, on whichever file system Spark resolves a path to."""
 
+import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 _GLOB_CHARACTERS = "\\*?[]{}"
@@ -35,10 +39,12 @@ class Folder:
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
     def summary(self) -> str:
-        """Number of files, total size and time of last change, which tell whether the content is as it was."""
-        path = self._hadoop_path(self.path)
-        content, status = self._files.getContentSummary(path), self._files.getFileStatus(path)
-        return f"{content.getFileCount()} {content.getLength()} {status.getModificationTime()}"
+        """A digest of every file's name, length and time of change, which tells whether the content is as it was."""
+        root, files, entries = self.uri(""), self._files.listFiles(self._hadoop_path(self.path), True), []
+        while files.hasNext():
+            file = files.next()
+            entries.append((file.getPath().toString().removeprefix(root), file.getLen(), file.getModificationTime()))
+        return hashlib.sha256(repr(sorted(entries)).encode()).hexdigest()
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._locate(name))
@@ -65,3 +71,13 @@ class Folder:
         self._files.mkdirs(self._locate(name))
         self._files.deleteOnExit(self._locate(name))
         return f"{self.path}/{name}"
+
+    @contextmanager
+    def temporary(self, name: str) -> Iterator[str]:
+        """As :meth:`make_temporary`, but the new subfolder is removed as soon as the block ends."""
+        path = self.make_temporary(name)
+        try:
+            yield path
+        finally:
+            self._files.delete(self._locate(name), True)
+            self._files.cancelDeleteOnExit(self._locate(name))

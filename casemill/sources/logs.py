@@ -3,29 +3,48 @@
 Each batch adds one part, which never changes once it is committed. A job that works out each part from the
 parts of earlier batches can therefore be stopped anywhere and given the same batch again: finished parts
 are reused, missing ones are written, and nothing counts twice.
+
+Every eight parts are folded into one, every eight such folds into one, and so on, so that the number of parts to
+read grows only with the logarithm of the number of batches. Batch 0, the initial load, is never rewritten.
 """
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casemill.operators.joins import join_on
+from casemill.operators.joins import Lookup, join_on
 from casemill.operators.keyed import first_per_key
 from casemill.sources.filesystem import escape_glob
+from casemill.sources.scratch import materialize
 from casemill.sources.warehouse import COMMIT_FILE, Warehouse
 
 BATCH = "batch"
 DELETED = "deleted"
+PARTS_PER_FOLD = 8
+
+# Up to this size a batch's keys are broadcast, which saves shuffling all that is stored.
+BATCH_KEY_BYTES = 64 << 20
 
 # Rows, or a function that makes them and is called only if they are not stored yet.
 Rows = DataFrame | Callable[[], DataFrame]
 
 
+def touched(stored: DataFrame, batch_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``stored`` rows with the ``keys`` of one of ``batch_rows``, which should be stored too, to be measured.
+
+    ``stored`` is filtered as it is scanned, unless the batch is too large for that.
+    """
+    return join_on(stored, Lookup(batch_rows.select(*keys), BATCH_KEY_BYTES), keys, "semi")
+
+
 class BatchLog:
     """A table that is only appended to. Stored rows carry the number of their ``batch``."""
 
+    _FOLD = "fold"
+
     def __init__(self, warehouse: Warehouse, name: str):
         self._warehouse = warehouse
         self._name = name
@@ -33,60 +52,107 @@ class BatchLog:
     def _part(self, batch: int) -> str:
         return f"{self._name}/batch-{batch:08d}"
 
-    def _locations(self) -> dict[int, str]:
-        folder = self._warehouse.folder
-        commits = (commit.split("/") for commit in folder.glob(f"{self._name}/batch-*/v*/{COMMIT_FILE}"))
-        return {
-            int(part.removeprefix("batch-")): f"{folder.path}/{self._name}/{part}/{version}"
-            for *_, part, version, _ in commits
-        }
+    def _versions(self) -> dict[range, str]:
+        """The current folder of each part and fold, relative to the warehouse, by the batches that it holds."""
+        versions = {}
+        for commit in self._warehouse.folder.glob(f"{self._name}/*/v*/{COMMIT_FILE}"):
+            if found := re.fullmatch(rf"batch-(\d+)|{self._FOLD}-(\d+)-(\d+)", commit.split("/")[-3]):
+                ends = [int(number) for number in found.groups() if number]
+                versions[range(ends[0], ends[-1] + 1)] = commit.removesuffix(f"/{COMMIT_FILE}")
+        return versions
+
+    def _fewest_parts(self, first: int = 0, before: int | None = None) -> list[str]:
+        chosen, versions = [], self._versions()
+        for batches in sorted(versions, key=lambda batches: (batches.start, -batches.stop)):
+            if batches.start >= first and (before is None or batches.stop <= before):
+                chosen.append(versions[batches])
+                first = batches.stop
+        return chosen
+
+    def _read(self, versions: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self._warehouse.description(versions[-1].rpartition("/")[0])["schema"])
+        paths = (escape_glob(f"{self._warehouse.folder.path}/{version}") for version in versions)
+        return self._warehouse.spark.read.schema(schema).parquet(*paths)
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _fold_up_to(self, last: int) -> None:
+        span = 1
+        while last and last % (span * PARTS_PER_FOLD) == 0:
+            span *= PARTS_PER_FOLD
+        fold = f"{self._name}/{self._FOLD}-{last - span + 1:08d}-{last:08d}"
+        if span > 1 and fold not in self._warehouse:
+            self._warehouse.replace_table(fold, self._folded(self._read(self._fewest_parts(last - span + 1, last + 1))))
 
     def batches(self) -> list[int]:
-        return list(self._locations())
+        return sorted(set().union(*self._versions()))
+
+    def superseded(self) -> list[str]:
+        """The folders that folds have made needless, even for repeating the last batch."""
+        last = max(self.batches(), default=0)
+        needed = {*self._fewest_parts(), *self._fewest_parts(before=last), *self._fewest_parts(first=last)}
+        return [f"{self._warehouse.folder.path}/{path}" for path in self._versions().values() if path not in needed]
 
     def append(self, batch: int, rows: Rows) -> DataFrame:
         """Store a batch's rows unless that has been done, and return them as stored."""
         if self._part(batch) in self._warehouse:
-            return self._warehouse[self._part(batch)].drop(BATCH)
-        rows = rows if isinstance(rows, DataFrame) else rows()
-        numbered = rows.withColumn(BATCH, F.lit(batch).cast("bigint"))
-        return self._warehouse.replace_table(self._part(batch), numbered).drop(BATCH)
+            stored = self._warehouse[self._part(batch)]
+        else:
+            numbered = _made(rows).withColumn(BATCH, F.lit(batch).cast("bigint"))
+            stored = self._warehouse.replace_table(self._part(batch), numbered)
+        self._fold_up_to(batch)
+        return stored.drop(BATCH)
+
+    def unseen(self, batch: int, rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+        """The distinct rows that no batch before this one has, going by ``keys`` that determine a row."""
+        keys, earlier = keys or rows.columns, self.read(before=batch)
+        if earlier is None:
+            return rows.distinct()
+        distinct = materialize(rows.distinct())
+        return join_on(distinct, touched(earlier, distinct, keys), keys, "anti")
 
     def append_unseen(self, batch: int, rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-        """Append the distinct rows that no earlier batch has, going by ``keys`` that determine a row."""
-        keys, earlier = keys or rows.columns, self.read(before=batch)
-        distinct = rows.distinct()
-        return self.append(batch, distinct if earlier is None else join_on(distinct, earlier, keys, "anti"))
+        """Append the :meth:`unseen` rows."""
+        return self.append(batch, lambda: self.unseen(batch, rows, keys))
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The rows of all batches, or of those ``before`` one; None if there is no such batch."""
-        parts = {batch: path for batch, path in self._locations().items() if before is None or batch < before}
-        if not parts:
-            return None
-        schema = StructType.fromJson(self._warehouse.description(self._part(max(parts)))["schema"])
-        return self._warehouse.spark.read.schema(schema).parquet(*map(escape_glob, parts.values()))
+        versions = self._fewest_parts(before=before)
+        return self._read(versions) if versions else None
+
+
+def _made(rows: Rows) -> DataFrame:
+    return rows if isinstance(rows, DataFrame) else rows()
 
 
 class KeyedLog(BatchLog):
-    """A table with one row per key. A batch's rows replace earlier ones, or remove them if ``deleted``."""
+    """A table with one row per key. A batch's rows replace earlier ones, or remove them if ``deleted``.
+
+    Its folds keep only the last row of each key. Opened as a :class:`BatchLog` it shows every change.
+    """
+
+    _FOLD = "latest"
 
     def __init__(self, warehouse: Warehouse, name: str, keys: Sequence[str]):
         super().__init__(warehouse, name)
         self._keys = list(keys)
 
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self._keys, [F.desc(BATCH)])
+
     def current(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame | None:
-        """The table as it stands, or stood ``before`` a batch; optionally only for the keys in ``among``."""
+        """The table as it stands, or stood ``before`` a batch; optionally only for the keys in the stored ``among``."""
         rows = self.read(before)
         if rows is None:
             return None
-        if among is not None:
-            rows = join_on(rows, among, self._keys, "semi")
-        latest = first_per_key(rows, self._keys, [F.desc(BATCH)]).drop(BATCH)
+        latest = self._folded(rows if among is None else touched(rows, among, self._keys)).drop(BATCH)
         return latest.where(~F.col(DELETED)).drop(DELETED) if DELETED in latest.columns else latest
 
     def add_counts(self, batch: int, changes: DataFrame) -> None:
         """Add ``changes`` to the counts in the other columns. A key whose counts are all 0 is deleted."""
         counts = [column for column in changes.columns if column not in self._keys]
+        changes = materialize(changes)
         earlier = self.current(before=batch, among=changes)
         parts = changes if earlier is None else changes.unionByName(earlier)
         totals = parts.groupBy(*self._keys).agg(*(F.sum(count).alias(count) for count in counts))

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from weakref import WeakKeyDictionary
 
@@ -21,6 +23,9 @@ _WRITE_OPTIONS = {
     "parquet.page.size.row.check.max": 64,
 }
 
+# A local property of the context, which the threads of ``run_together`` inherit.
+_SCOPE_PROPERTY = "casemill.scratch.scope"
+
 _scratch_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 
 
@@ -42,7 +47,20 @@ def scratch_path(spark: SparkSession) -> str:
     if application not in _scratch_folders:
         shared = Folder(spark, shared_folder(spark))
         _scratch_folders[application] = shared.make_temporary(f"casemill-scratch-{uuid.uuid4().hex}")
-    return f"{_scratch_folders[application]}/{uuid.uuid4().hex}"
+    return f"{application.getLocalProperty(_SCOPE_PROPERTY) or _scratch_folders[application]}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put a block's scratch tables in a new folder that is removed when it ends. Results must be stored elsewhere."""
+    application, (parent, _, name) = spark.sparkContext, scratch_path(spark).rpartition("/")
+    outer = application.getLocalProperty(_SCOPE_PROPERTY)
+    with Folder(spark, parent).temporary(name) as scope:
+        application.setLocalProperty(_SCOPE_PROPERTY, scope)
+        try:
+            yield
+        finally:
+            application.setLocalProperty(_SCOPE_PROPERTY, outer)
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:

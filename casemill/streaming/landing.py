@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from casemill.schemas import INPUT_SCHEMAS
 from casemill.session import session_settings
 from casemill.sources.filesystem import escape_glob
+from casemill.sources.scratch import scratch_scope
 from casemill.sources.warehouse import Warehouse
 
 # Session setting that limits how many files of a table one batch takes. By default it takes all there are.
 FILES_PER_BATCH_SETTING = "spark.casemill.stream.filesPerBatch"
 
+# The lines of one release file may lie in any number of this table's files, so a batch always takes all of them.
+_TAKEN_WHOLE = "release_lines"
+
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -30,7 +34,8 @@ class LandedTables:
 
     def __getitem__(self, name: str) -> DataFrame:
         # Written as a pattern, the path may name a single file, or a folder that does not exist yet.
-        return stream_reader(self._spark).schema(INPUT_SCHEMAS[name]).parquet(f"{self._data_dir}/{{{name}.parquet}}")
+        reader = self._spark.readStream if name == _TAKEN_WHOLE else stream_reader(self._spark)
+        return reader.schema(INPUT_SCHEMAS[name]).parquet(f"{self._data_dir}/{{{name}.parquet}}")
 
 
 def drain(
@@ -42,12 +47,14 @@ def drain(
 ) -> None:
     """Give ``apply_batch`` every batch that is available now, and return when the last is done.
 
-    After a stop Spark hands out the unfinished batch again under the same number.
+    After a stop Spark hands out the unfinished batch again under the same number. A batch's scratch tables go
+    when it is done.
     """
     spark = stream.sparkSession
 
     def apply(rows: DataFrame, batch: int) -> None:
-        apply_batch(rows, batch)
+        with scratch_scope(spark):
+            apply_batch(rows, batch)
 
     writer = stream.writeStream.outputMode(output_mode).trigger(availableNow=True).foreachBatch(apply)
     with session_settings(spark, {_STATE_STORE_SETTING: spark.conf.get(_STATE_STORE_SETTING, None) or _ROCKSDB}):

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.operators.harmonize import era_rows, stack
-from casemill.operators.joins import Lookup, join_on
+from casemill.operators.joins import join_on
 from casemill.operators.names import gather_names, name_rows
 from casemill.operators.skew import co_occurrences
 from casemill.schemas import CURRENT
-from casemill.sources.logs import BatchLog, KeyedLog
+from casemill.sources.logs import BatchLog, KeyedLog, touched
 from casemill.sources.scratch import materialize
 from casemill.sources.warehouse import Warehouse
 from casemill.streaming.landing import LandedTables, drain, stored
@@ -29,7 +29,7 @@ class _PairCounter:
         cases = self._counted.append(batch, lambda: self._affected_cases(batch, arrived))
         signed = [cases.withColumn("sign", F.lit(1))]
         if (withdrawn := self._counted.current(before=batch, among=cases)) is not None:
-            signed.append(withdrawn.withColumn("sign", F.lit(-1)))
+            signed.append(materialize(withdrawn).withColumn("sign", F.lit(-1)))
         pairs = co_occurrences(stack(signed), "sign", drug="drugs", reaction="reactions")
         changes = pairs.groupBy("drug", "reaction").agg(F.sum("sign").alias("cases"))
         self.counts.add_counts(batch, changes.where(F.col("cases") != 0))
@@ -39,13 +39,12 @@ class _PairCounter:
         is_report = F.isnotnull("caseid")
         reports = arrived.where(is_report).select("caseid", "report_id")
         if (counted := self._counted.read(before=batch)) is not None:
-            renamed = join_on(counted, arrived.where(~is_report), ["report_id"], "semi")
-            affected = reports.select("caseid").union(renamed.select("caseid"))
+            renamed = touched(counted, arrived.where(~is_report), ["report_id"])
+            affected = materialize(reports.select("caseid").union(renamed.select("caseid")))
             reports = reports.union(self._counted.current(before=batch, among=affected).select(*reports.columns))
         latest = materialize(reports.groupBy("caseid").agg(F.max("report_id").alias("report_id")))
 
-        names = self._received.read(before=batch + 1).where(~is_report)
-        names = join_on(names, Lookup(latest.select("report_id")), ["report_id"], "semi")
+        names = touched(self._received.read(before=batch + 1).where(~is_report), latest, ["report_id"])
         return join_on(latest, gather_names(names, SETS, ["report_id"]), ["report_id"], "left")
 
 

@@ -11,7 +11,7 @@ from casemill.operators.joins import join_on
 from casemill.operators.precedence import MAIN_KEYS, precedence_value
 from casemill.plans.maintenance.case_store import UniqueCaseStore, received_rows
 from casemill.schemas import SUSPECT_ROLES
-from casemill.sources.logs import BATCH, BatchLog, KeyedLog
+from casemill.sources.logs import BATCH, BatchLog, KeyedLog, touched
 from casemill.sources.tables import InputTables
 from casemill.sources.warehouse import Warehouse
 from casemill.streaming.landing import LandedTables, drain, stored
@@ -100,7 +100,10 @@ def stream_severe_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
     def raise_alerts(rows: DataFrame, batch: int) -> None:
         # Evidence is stored once, and an alert is raised in the batch that brings its second half.
         new, earlier = evidence.append_unseen(batch, rows), evidence.read(before=batch)
-        sides = [(new, new)] if earlier is None else [(new, new), (new, earlier), (earlier, new)]
+        sides = [(new, new)]
+        if earlier is not None:
+            earlier = materialize(touched(earlier, new, ["primaryid"]))
+            sides += [(new, earlier), (earlier, new)]
         alerts.append(batch, stack(matches(*pair) for pair in sides))
 
     drain(arriving, warehouse, "severe_alerts", raise_alerts)

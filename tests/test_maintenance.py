@@ -64,6 +64,17 @@ def test_no_file_is_applied_twice_across_stops_and_deliveries(spark, odd_dir, od
     assert_rows(store.cases(), filter(None, expected.values()))
 
 
+@pytest.mark.parametrize("stop_at", ["applied_files", "changes/batch-00000001"])
+def test_files_may_come_and_go_between_a_stop_and_the_restart(spark, data_with, out_dir, stop_at):
+    def landed(name: str, *reports: str) -> str:
+        return data_with(release_lines=file_lines(name, ["primaryid$caseid", *reports]))
+
+    with stopped_before_commit(stop_at):
+        update_unique_cases(spark, landed("demo1.txt", "11$1", "21$2"), out_dir)
+    changes = update_unique_cases(spark, landed("demo2.txt", "22$2", "31$3"), out_dir)
+    assert_rows(changes, [(report[0], "added", None, None, report, None) for report in ("11", "22", "31")])
+
+
 def history_by_snapshots(data_dir: str) -> list[tuple]:
     """Deduplicate from scratch at every release, and read off each row's runs."""
     every_release = " UNION ".join(f"SELECT release_qtr FROM {table}" for table in TABLES_READ)
@@ -102,3 +113,14 @@ def test_new_releases_continue_the_history_without_altering_it(spark, odd_dir, o
     assert_rows(earlier, history)
     still_open = continued.where("valid_to IS NULL").drop("valid_from", "valid_to")
     assert_matches_sql(still_open, corrected, definition("deduplicate_cases"))
+
+
+def test_a_quiet_last_release_is_not_processed_again(spark, data_with, out_dir):
+    reports = [{"caseid": "1", "primaryid": "11", "release_qtr": release} for release in ("2013Q1", "2013Q2")]
+    unique_cases_by_release(spark, data_with(demo=reports), out_dir)
+    late = {"caseid": "1", "primaryid": "12", "release_qtr": "2013Q2"}
+    new = {"caseid": "2", "primaryid": "21", "release_qtr": "2013Q3"}
+    assert_rows(
+        unique_cases_by_release(spark, data_with(demo=[*reports, late, new]), out_dir).drop("isr"),
+        [("1", "2013Q1", "2013Q3", "11"), ("1", "2013Q3", None, "12"), ("2", "2013Q3", None, "21")],
+    )

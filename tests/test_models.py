@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from casemill.definitions import definition
+from casemill.operators import match_model, ridge
 from casemill.plans.linkage.probabilistic import probabilistic_case_linkage
 from casemill.plans.models.regression import adjusted_death_odds, estimate_missing_ages, predict_severe_outcome
 from casemill.plans.models.syndromes import reaction_syndromes
@@ -82,6 +83,23 @@ def test_models_answer_when_there_is_nothing_to_learn(spark, data_with, job, ste
     assert rows and all(row[-1] is not None and not math.isnan(row[-1]) for row in rows)
 
 
+@pytest.mark.parametrize(("job", "precision"), [(predict_severe_outcome, 0.002), (estimate_missing_ages, 0.1)])
+def test_more_passes_do_not_move_the_predictions(spark, sample_dir, monkeypatch, job, precision):
+    def predictions() -> np.ndarray:
+        return np.array([row[-1] for row in job(spark, sample_dir).sort("caseid").collect()])
+
+    usual = predictions()
+    monkeypatch.setattr(ridge, "TOLERANCE", ridge.TOLERANCE / 1000)
+    assert np.abs(predictions() - usual).max() < precision
+
+
+@pytest.mark.parametrize(("job", "module"), [(adjusted_death_odds, ridge), (probabilistic_case_linkage, match_model)])
+def test_a_fit_that_does_not_converge_is_an_error(spark, odd_dir, monkeypatch, job, module):
+    monkeypatch.setattr(module, "ITERATION_LIMIT", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        job(spark, odd_dir)
+
+
 def test_death_odds_reach_the_optimum_of_newtons_method(spark, data_dir):
     fitted = adjusted_death_odds(spark, data_dir).toPandas()
     fatal = dict(query(data_dir, f"SELECT standing, 'DE' IN codes FROM ({definition('case_outcome_codes')})"))
@@ -148,6 +166,21 @@ def test_linkage_finds_planted_duplicates_even_with_missing_fields(spark, data_w
     assert rates["age", "same"] > 0.97
 
 
+def test_linkage_reaches_twins_with_two_faults_but_not_all_pairs_of_a_crowd(spark, data_with):
+    usual = {"event_dt": "20120105", "age": "50", "sex": "F", "reporter_country": "A"}
+    days = (f"{date(2010, 1, 1) + timedelta(n):%Y%m%d}" for n in range(1000))
+    cases = {f"C{day}": usual | {"event_dt": day, "drugs": ["D", "E"], "reactions": ["R", "S"]} for day in days}
+    for n in range(100):
+        original = usual | {kind: [f"{kind}{n}-{k}" for k in range(4)] for kind in ("drugs", "reactions")}
+        faults = [{}, {"event_dt": None}, {"reporter_country": None}, {"drugs": [*original["drugs"], "D"]}]
+        faults = [*({"age": None} | fault for fault in faults), {"sex": None, "event_dt": "20120106"}]
+        cases |= {f"A{n}": original, f"B{n}": original | faults[n % 5]}
+
+    pairs = probabilistic_case_linkage(spark, data_with(**as_tables(cases))).collect()
+    assert {pair[:2] for pair in pairs if pair.is_match} == {(f"A{n}", f"B{n}") for n in range(100)}
+    assert len(pairs) <= 100 + 7 * 1000
+
+
 def test_linkage_scores_each_pair_once_on_odd_rows(spark, odd_dir):
     pairs = probabilistic_case_linkage(spark, odd_dir).collect()
     scored = {(pair.caseid_a, pair.caseid_b) for pair in pairs}

@@ -4,6 +4,8 @@ import random
 from datetime import date, timedelta
 from itertools import combinations
 
+import pytest
+
 from casemill.operators.periods import CELL_DAYS, common_periods, merge_periods
 from casemill.sources.tables import small_table
 from tests.compare import assert_rows
@@ -13,7 +15,8 @@ def days(start: date, end: date) -> list[date]:
     return [start + timedelta(offset) for offset in range((end - start).days + 1)]
 
 
-def test_each_common_day_is_found_once_when_periods_touch_nest_and_cross_cells(spark):
+@pytest.mark.parametrize("tile_side", [1, 256])
+def test_each_common_day_is_found_once_when_periods_touch_nest_and_cross_cells(spark, tile_side):
     chance = random.Random(9)
     ends = [date(1970, 1, 1) + timedelta(cell * CELL_DAYS + step) for cell in (-2, 0, 1) for step in (-1, 0, 1)]
     periods = [(key, chance.choice("ABC"), *sorted(chance.choices(ends, k=2))) for key in [None, *range(60)] * 7]
@@ -22,7 +25,7 @@ def test_each_common_day_is_found_once_when_periods_touch_nest_and_cross_cells(s
         covered[key, item].update(days(start, end))
 
     merged = merge_periods(small_table(spark, periods, "key int, item string, start date, end date"), ["key", "item"])
-    found = common_periods(merged, ["key"], "item").collect()
+    found = common_periods(merged, ["key"], "item", tile_side).collect()
     assert_rows(
         [(key, a, b, day) for key, a, b, start, end in found for day in days(start, end)],
         [

@@ -1,14 +1,16 @@
 """The warehouse, the batch logs and the scratch folder."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from casemill.sources import logs
 from casemill.sources.logs import BatchLog, KeyedLog
-from casemill.sources.scratch import materialize, shared_folder
-from casemill.sources.tables import small_table
+from casemill.sources.scratch import materialize, materialize_all, scratch_scope, shared_folder
+from casemill.sources.tables import InputTables, small_table
 from casemill.sources.warehouse import Warehouse
 from tests.compare import assert_rows
 from tests.faults import stopped_before_commit
@@ -54,6 +56,38 @@ def test_counts_are_updated_deleted_and_restored(spark, out_dir):
     assert_rows(counts.current(), [("a", 1), (None, 5)])
 
 
+def test_old_parts_are_folded_without_changing_what_is_read(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(logs, "PARTS_PER_FOLD", 2)
+    table = KeyedLog(Warehouse(spark, out_dir), "last", ["key"])
+    for batch in range(8):
+        table.append(batch, small_table(spark, [(batch % 3, batch)], "key int, value int"))
+    parts = {Path(file).parents[1].name for file in table.read().inputFiles()}
+    assert parts == {"batch-00000000", "latest-00000001-00000004", "latest-00000005-00000006", "batch-00000007"}
+    assert len(table.superseded()) == 7 and table.read().count() == 7
+    assert_rows(table.current(), [(0, 6), (1, 7), (2, 5)])
+    assert_rows(table.current(before=4), [(0, 3), (1, 1), (2, 2)])
+    assert BatchLog(Warehouse(spark, out_dir), "last").read().count() == 8
+
+
+def test_a_part_overwritten_at_equal_size_changes_the_signature(spark, tmp_path):
+    part = tmp_path / "demo.parquet" / "release=1" / "part"
+    part.parent.mkdir(parents=True)
+    part.write_text("old")
+    os.utime(part, (0, 0))
+    before = InputTables(spark, str(tmp_path)).signature("demo")
+    assert InputTables(spark, str(tmp_path)).signature("demo") == before
+    part.write_text("new")
+    assert InputTables(spark, str(tmp_path)).signature("demo") != before
+
+
+def test_a_scope_removes_its_own_scratch_tables_only(spark):
+    before = materialize(spark.range(1))
+    with scratch_scope(spark):
+        inside = materialize_all(spark.range(2), spark.range(3))
+    assert not any(Path(file.removeprefix("file://")).exists() for rows in inside for file in rows.inputFiles())
+    assert before.count() == materialize(spark.range(1)).count() == 1
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 

@@ -60,6 +60,16 @@ def test_a_backlog_can_be_taken_in_bounded_batches(spark, odd_tables, tmp_path,
     assert BatchLog(Warehouse(spark, out_dir), "live_all_drug").batches() == [0, 1, 2]
 
 
+def test_a_release_file_may_span_more_parts_than_a_batch_takes(spark, odd_tables, tmp_path, out_dir):
+    for part in range(3):
+        landing = made_up.land(tmp_path / "landing", {"release_lines": odd_tables["release_lines"][part::3]})
+    with session_settings(spark, {FILES_PER_BATCH_SETTING: "1"}):
+        with stopped_before_commit("live_reac"):
+            releases.ingest_new_releases(spark, landing, out_dir)
+        records = releases.ingest_new_releases(spark, landing, out_dir)
+    assert_matches_sql(records, landing, definition("ingest_new_releases"))
+
+
 def test_landed_text_files_are_loaded_once(spark, tmp_path, out_dir):
     def land(name: str, text: str) -> None:
         path = Path(tmp_path, "landing", name)
