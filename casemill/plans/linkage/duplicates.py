@@ -17,24 +17,25 @@ from casemill.sources.scratch import materialize
 from casemill.sources.tables import InputTables
 
 
-def _profiles(tables: InputTables) -> DataFrame:
-    return with_profile(load_cases(tables, "drugs", "reactions"))
-
-
 def near_duplicate_pairs(spark: SparkSession, data_dir: str, *, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """Every pair of unique cases that differ only slightly in age, event date, drugs and reactions."""
-    profiles = comparable(_profiles(InputTables(spark, data_dir)))
+    profiles = comparable(with_profile(load_cases(InputTables(spark, data_dir), "drugs", "reactions")))
     return near_pairs(materialize(profiles.select("caseid", *PROFILE)), tolerance)
 
 
-def near_duplicate_groups(spark: SparkSession, data_dir: str, *, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """Chain near duplicates into groups, and give every unique case the top-ranked case of its group."""
-    cases = materialize(_profiles(InputTables(spark, data_dir)).select(*CASE_KEYS, *PROFILE))
+def near_groups(unique_cases: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """The :func:`near_duplicate_groups` of unique cases that have their ``drugs`` and ``reactions``."""
+    cases = materialize(with_profile(unique_cases).select(*CASE_KEYS, *PROFILE))
     edges = near_edges(comparable(cases), tolerance)
     groups = label_groups(cases, "caseid", edges, F.max(precedence_value())["caseid"], "kept_caseid")
     return groups.select("caseid", "kept_caseid", "group_size")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str, *, tolerance: Tolerance = Tolerance()) -> DataFrame:
+    """Chain near duplicates into groups, and give every unique case the top-ranked case of its group."""
+    return near_groups(load_cases(InputTables(spark, data_dir), "drugs", "reactions"), tolerance)
+
+
 def linked_case_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the cases that a sender's or an authority's case numbers tie together, directly or not."""
     tables = InputTables(spark, data_dir)
