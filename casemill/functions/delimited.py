@@ -45,7 +45,13 @@ def split_fields(content: ColumnOrName, separator: str, quoting: bool = True) ->
     return F.when(content.contains('"'), F.transform(raw, _unquoted)).otherwise(plain)
 
 
-def field_at(fields: ColumnOrName, position: int) -> Column:
+def last_position(names: ColumnOrName, name: Column) -> Column:
+    """Where ``name`` last occurs among a header's ``names``, counted from 1; null if it does not."""
+    from_end = F.nullif(F.array_position(F.reverse(names), name), F.lit(0))
+    return (F.size(names) - from_end + 1).cast("int")
+
+
+def field_at(fields: ColumnOrName, position: Column | int) -> Column:
     """The field at a position counted from 1; null if it is empty or the line is too short."""
     return empty_as_null(F.get(fields, position - 1))
 

@@ -26,7 +26,7 @@ def base_name(file_name: ColumnOrName) -> Column:
 
 def release_of(file_name: ColumnOrName) -> Column:
     """The release in a file's name: ``2014Q3`` for ``DEMO14Q3.txt``, and ``unknown`` if there is none."""
-    quarter = empty_as_null(F.regexp_extract(fold_case(file_name), r"\A.{4}([0-9]{2}Q[1-4])", 1))
+    quarter = empty_as_null(F.regexp_extract(fold_case(file_name), "[0-9]{2}Q[1-4]", 0))
     return F.coalesce(F.concat(F.lit("20"), quarter), F.lit("unknown"))
 
 

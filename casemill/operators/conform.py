@@ -1,17 +1,19 @@
 """From the lines of release files to rows of the fourteen report tables.
 
-The input has one row per line: ``era``, ``file_name``, ``line_no`` and ``line``. Lines are parsed where they
-lie, so a huge file is spread over as many tasks as it has splits. Only the headers travel.
+The input has one row per line: ``era``, ``file_name``, ``line_no`` and ``line``, and a ``path`` where names may
+repeat. Lines are parsed where they lie, so a huge file is spread over as many tasks as it has splits. Only the headers
+travel.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.functions.delimited import line_content, split_fields
+from casemill.functions.delimited import last_position, line_content, split_fields
 from casemill.functions.paths import file_prefix
-from casemill.functions.text import nested_literal, text_literal
+from casemill.functions.text import nested_literal
+from casemill.operators.cleaners import Cleaners, cleaned_values, table_columns
 from casemill.operators.joins import Lookup, join_on
 from casemill.schemas import CURRENT, HEADER_ALIASES, LEGACY, REPORT_COLUMNS, SUBJECTS
 from casemill.sources.scratch import materialize
@@ -25,9 +27,14 @@ SKIPPED_LEGACY_PREFIX = "stat"
 # What a line turns out to be.
 HEADER, BLANK, RECORD, MALFORMED, IGNORED = "header", "blank", "record", "malformed", "ignored"
 
-QUARANTINE_COLUMNS = ("table_name", "file_name", "line_no", "expected_fields", "found_fields", "line")
 
-Cleaner = Callable[[DataFrame], DataFrame]
+def _path_if_known(lines: DataFrame) -> list[str]:
+    return ["path"] if "path" in lines.columns else []
+
+
+def file_key(lines: DataFrame) -> list[str]:
+    """The columns that tell the files of ``lines`` apart."""
+    return [*FILE_KEY, *_path_if_known(lines)]
 
 
 def routed_table() -> Column:
@@ -58,32 +65,26 @@ def table_layout() -> Column:
     return nested_literal(layouts, "map<string, array<struct<name: string, alias: string>>>")[F.col("table_name")]
 
 
-def last_position(names: Column, name: Column) -> Column:
-    """Where ``name`` last occurs among ``names``, counted from 1; null if it does not."""
-    from_end = F.nullif(F.array_position(F.reverse(names), name), F.lit(0))
-    return (F.size(names) - from_end + 1).cast("int")
-
-
 def file_headers(lines: DataFrame) -> DataFrame:
     """The ``header`` names of each current-era file that has a table and a first line."""
     first_lines = filter_files(lines, SUBJECTS, CURRENT).where(F.col("line_no") == 1)
     header = split_fields(line_content(), SEPARATOR)
-    return first_lines.select(*FILE_KEY, routed_table().alias("table_name"), header.alias("header"))
+    return first_lines.select(*file_key(lines), routed_table().alias("table_name"), header.alias("header"))
 
 
 def _header_bindings(lines: DataFrame) -> DataFrame:
-    """For each file its width and, unless its header is the schema, where it has each column under either name."""
+    """For each file its ``header``, its width and, unless that is the schema, where it has each column."""
     header, layout = F.col("header"), table_layout()
 
     def indexes(column: Column) -> Column:
         return F.struct(*((last_position(header, column[name]) - 1).alias(name) for name in ("name", "alias")))
 
     binding = F.when(header != layout["name"], F.transform(layout, indexes))
-    return file_headers(lines).select(*FILE_KEY, F.size(header).alias("_width"), binding.alias("_binding"))
+    return file_headers(lines).withColumns({"_width": F.size(header), "_binding": binding}).drop("table_name")
 
 
 def _values_in_schema_order() -> Column:
-    fields, width = F.col("_fields"), F.col("expected_fields")
+    fields, width = F.col("fields"), F.col("expected_fields")
 
     def bound(at: Column) -> Column:
         value = F.get(fields, at["name"])
@@ -97,36 +98,38 @@ def _values_in_schema_order() -> Column:
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, cleaners: Cleaners = None) -> DataFrame:
     """Classify every line, and bind the fields of each record to the columns of its table.
 
     Current files are bound by their own header, a missing value falling back on the column's older name;
     a line of another width is malformed. Legacy files are bound by position, padded or cut as needed.
-    Returns ``era``, ``file_name``, ``line_no``, ``table_name``, ``kind``, ``expected_fields`` and
-    ``found_fields``, with ``values`` in schema order for records and ``line`` for malformed lines.
+    Returns the :func:`file_key`, ``line_no``, ``table_name``, ``kind``, ``expected_fields`` and ``found_fields``,
+    with the cleaned ``values`` in column order for records and ``line`` for malformed lines.
     """
-    routed = lines.select(*FILE_KEY, "line_no", routed_table().alias("table_name"), line_content().alias("line"))
+    key = file_key(lines)
+    routed = lines.select(*key, "line_no", routed_table().alias("table_name"), line_content().alias("line"))
+    bindings = _header_bindings(lines) if cleaners else _header_bindings(lines).drop("header")
     is_legacy, kind = F.col("era") == LEGACY, F.col("kind")
     expected = F.when(is_legacy, F.size(table_layout())).otherwise(F.coalesce("_width", F.lit(0)))
     classified = (
         F.when(F.isnull("table_name"), IGNORED)
         .when(F.col("line_no") <= 1, HEADER)
         .when(F.col("line") == "", BLANK)
-        .when(is_legacy | (F.size("_fields") == F.col("expected_fields")), RECORD)
+        .when(is_legacy | (F.size("fields") == F.col("expected_fields")), RECORD)
         .otherwise(MALFORMED)
     )
     return (
-        join_on(routed, Lookup.store(_header_bindings(lines)), FILE_KEY, "left")
-        .withColumns({"_fields": split_fields("line", SEPARATOR), "expected_fields": expected})
-        .withColumn("kind", classified)
+        join_on(routed, Lookup.store(bindings), key, "left")
+        .withColumns({"fields": split_fields("line", SEPARATOR), "expected_fields": expected})
+        .withColumns({"kind": classified, "values": _values_in_schema_order()})
         .select(
-            *FILE_KEY,
+            *key,
             "line_no",
             "table_name",
             "kind",
             "expected_fields",
-            F.when(kind.isin(RECORD, MALFORMED), F.size("_fields")).alias("found_fields"),
-            F.when(kind == RECORD, _values_in_schema_order()).alias("values"),
+            F.when(kind.isin(RECORD, MALFORMED), F.size("fields")).alias("found_fields"),
+            F.when(kind == RECORD, cleaned_values(cleaners)).alias("values"),
             F.when(kind == MALFORMED, F.col("line")).alias("line"),
         )
     )
@@ -138,50 +141,43 @@ def records(parsed: DataFrame) -> DataFrame:
 
 def malformed(parsed: DataFrame) -> DataFrame:
     """The lines to quarantine, with what is needed to repair them."""
-    return parsed.where(F.col("kind") == MALFORMED).select(*QUARANTINE_COLUMNS)
+    origin = ["table_name", "file_name", *_path_if_known(parsed), "line_no"]
+    return parsed.where(F.col("kind") == MALFORMED).select(*origin, "expected_fields", "found_fields", "line")
 
 
-def line_counts(parsed: DataFrame) -> DataFrame:
-    """Per file: lines with and without content, lines of the wrong width, and rows written."""
+def line_counts(parsed: DataFrame, *more: Column) -> DataFrame:
+    """Per file: lines with and without content, lines of the wrong width, rows written, and ``more`` aggregates."""
     found, expected = F.col("found_fields"), F.col("expected_fields")
-    return parsed.groupBy(*FILE_KEY, "table_name").agg(
+    return parsed.groupBy(*file_key(parsed), "table_name").agg(
         F.count(found).alias("data_lines"),
         F.count_if(F.col("kind") == BLANK).alias("blank_lines"),
         F.count_if(found < expected).alias("short_lines"),
         F.count_if(found > expected).alias("long_lines"),
         F.count_if(F.col("kind") == RECORD).alias("rows_written"),
+        *more,
     )
 
 
-def table_rows(parsed: DataFrame, table: str, *extra: str) -> DataFrame:
-    """The records of one table, from all its files, under the table's columns and then ``extra``."""
-    columns = [f"nullif(`values`[{index}], '') AS {name}" for index, name in enumerate(REPORT_COLUMNS[table])]
-    return records(parsed).where(F.col("table_name") == table).selectExpr(*columns, *extra)
+def file_report(parsed: DataFrame, *more: Column) -> DataFrame:
+    """The :func:`line_counts` and routing ``status`` of every file, so that nothing is left out silently."""
+    return line_counts(parsed, *more).withColumn("status", routing_status())
 
 
-def conform_schema(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Exactly ``columns``, as text: absent ones are null and unknown ones are dropped."""
-    present = set(rows.columns)
-    return rows.select(*((F.col(c).cast("string") if c in present else text_literal()).alias(c) for c in columns))
-
-
-def apply_cleaner(rows: DataFrame, table: str, cleaners: Mapping[str, Cleaner]) -> DataFrame:
-    """Pass a table's rows through its cleaner, if it has one, and back onto the table's schema."""
-    return conform_schema(rows.transform(cleaners[table]), REPORT_COLUMNS[table]) if table in cleaners else rows
+def table_rows(parsed: DataFrame, table: str, *extra: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The records of one table, from all its files, under its standard or cleaned ``columns`` and then ``extra``."""
+    values = [f"nullif(`values`[{at}], '') AS `{name}`" for at, name in enumerate(columns or REPORT_COLUMNS[table])]
+    return records(parsed).where(F.col("table_name") == table).selectExpr(*values, *extra)
 
 
 class ParsedRelease:
-    """The report tables that a set of release files holds. The files are parsed once, into scratch.
-
-    ``cleaners`` are a site's own corrections: DataFrame functions by table name.
-    """
+    """The report tables that a set of release files holds. The files are parsed and cleaned once, into scratch."""
 
-    def __init__(self, lines: DataFrame, cleaners: Mapping[str, Cleaner] | None = None, **lookups: DataFrame):
-        self.parsed = materialize(parse_lines(lines), "table_name")
-        self._cleaners = cleaners or {}
+    def __init__(self, lines: DataFrame, cleaners: Cleaners = None, **lookups: DataFrame):
+        self.parsed = materialize(parse_lines(lines, cleaners), "table_name")
+        self.columns = table_columns(cleaners)
         self._lookups = lookups
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._lookups:
             return self._lookups[name]
-        return apply_cleaner(table_rows(self.parsed, name), name, self._cleaners)
+        return table_rows(self.parsed, name, columns=self.columns[name])

@@ -1,10 +1,11 @@
-"""The archives that the release pages offer."""
+"""The archives that the release pages and the legacy manifest offer."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemill.functions.paths import last_segment, resolve_url
 from casemill.operators.releases import pending_archives, saved_archives, saved_pages
-from casemill.schemas import CURRENT
+from casemill.schemas import CURRENT, LEGACY
 from casemill.sources.pages import page_links
 from casemill.sources.tables import InputTables, use_all_cores
 from casemill.sources.warehouse import Warehouse
@@ -12,6 +13,9 @@ from casemill.sources.warehouse import Warehouse
 # Each release is offered as delimited text and as XML. The link to the text edition says so.
 TEXT_EDITION_LABEL = "ASCII"
 
+# The folder that the relative addresses of the legacy manifest start from.
+LEGACY_BASE_URL = "https://reports.agency.example/files/"
+
 
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive links of every saved page in document order, with absolute addresses and file names."""
@@ -31,3 +35,19 @@ def plan_downloads(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
     manifest = pending_archives(offered, saved_archives(downloads, CURRENT))
     return Warehouse(spark, out_dir).replace_table("download_manifest", manifest)
+
+
+def plan_legacy_downloads(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, base_url: str = LEGACY_BASE_URL
+) -> DataFrame:
+    """Write the list of legacy archives that the hand-kept manifest names and that have not landed yet.
+
+    Archives go by file name alone, since the manifest's folders are inconsistent. A name that is listed several times
+    is fetched from its first entry.
+    """
+    tables = InputTables(spark, data_dir)
+    entries = tables["legacy_manifest"].withColumn("file_name", last_segment("url")).where(F.col("file_name") != "")
+    listed = entries.groupBy("file_name").agg(F.min_by("url", "entry_id").alias("url"), F.count("*").alias("entries"))
+    pending = pending_archives(listed, saved_archives(tables["downloads"], LEGACY))
+    manifest = pending.withColumn("url", resolve_url(F.lit(base_url), "url"))
+    return Warehouse(spark, out_dir).replace_table("legacy_download_manifest", manifest)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemill.functions.delimited import last_position
 from casemill.functions.paths import base_name, file_prefix
 from casemill.operators import conform
-from casemill.operators.conform import FILE_KEY
 from casemill.operators.joins import join_unique
 from casemill.schemas import CURRENT, SUBJECTS
 from casemill.sources.tables import InputTables
@@ -14,9 +14,10 @@ from casemill.sources.warehouse import Warehouse
 
 def route_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each extracted file with the table that its name selects, or why it has none."""
-    files = InputTables(spark, data_dir)["release_lines"].groupBy(*FILE_KEY).count()
-    return files.select(
-        *FILE_KEY,
+    lines = InputTables(spark, data_dir)["release_lines"]
+    key = conform.file_key(lines)
+    return lines.groupBy(*key).count().select(
+        *key,
         file_prefix("file_name").alias("prefix"),
         base_name("file_name").alias("base_name"),
         conform.routing_status().alias("status"),
@@ -40,8 +41,8 @@ def malformed_lines(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current-era header against its table's schema: present, missing, renamed and unknown columns."""
     lines = conform.filter_files(InputTables(spark, data_dir)["release_lines"], SUBJECTS, CURRENT)
-    files = lines.select(*FILE_KEY).distinct().withColumn("table_name", conform.routed_table())
-    files = join_unique(files, conform.file_headers(lines), [*FILE_KEY, "table_name"], "left").select(
+    files = lines.select(*conform.file_key(lines)).distinct().withColumn("table_name", conform.routed_table())
+    files = join_unique(files, conform.file_headers(lines), files.columns, "left").select(
         "file_name", F.coalesce("header", F.array()).alias("header"), conform.table_layout().alias("layout")
     )
     name, header, schema = F.col("column_name"), F.col("header"), F.col("layout.name")
@@ -55,6 +56,6 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         "file_name",
         name,
         status.alias("status"),
-        conform.last_position(header, name).alias("header_position"),
-        conform.last_position(schema, name).alias("schema_position"),
+        last_position(header, name).alias("header_position"),
+        last_position(schema, name).alias("schema_position"),
     )

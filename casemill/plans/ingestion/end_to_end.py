@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemill.operators import conform, dedup
+from casemill.operators import conform, dedup, releases
+from casemill.operators.cleaners import Cleaners, cleaning_signature
 from casemill.operators.harmonize import combine_eras, stack
 from casemill.operators.joins import join_on
-from casemill.plans.acquisition.archives import store_extracted_lines
 from casemill.plans.deduplication.stages import store_unique_cases
-from casemill.plans.ingestion.normalize import COMBINED_CSV, store_normalized, store_report_tables
-from casemill.schemas import FINGERPRINT, REPORT_KEY
-from casemill.sources.normalized_csv import PER_TABLE
+from casemill.plans.ingestion.normalize import COMBINED_CSV, load_csv, store_combined_csv
+from casemill.schemas import ERAS, FINGERPRINT, REPORT_KEY
 from casemill.sources.progress import ResumableRun
 from casemill.sources.tables import InputTables, Tables
 from casemill.sources.warehouse import Warehouse
@@ -50,24 +49,35 @@ def _cases_with_detail_counts(warehouse: Warehouse) -> DataFrame:
     return join_on(cases, counts, REPORT_KEY, "left").drop(*REPORT_KEY).fillna(0)
 
 
-def rebuild_from_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rebuild_from_archives(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, cleaners: Cleaners = None
+) -> DataFrame:
     """Build everything from the saved archives: unpack, normalize, load, deduplicate and combine.
 
-    Returns the unique cases with their numbers of drug and outcome rows. Started again with the same
-    ``out_dir`` and input after a stop, the job goes on from the first unfinished stage. After a finished
-    run, or with changed input, it replaces every table.
+    Returns the unique cases with their numbers of drug and outcome rows. Started again with the same ``out_dir``,
+    input and ``cleaners`` after a stop, the job goes on from the first unfinished stage. After a finished run, or with
+    any of these changed, it replaces every table.
     """
     inputs, warehouse = InputTables(spark, data_dir), Warehouse(spark, out_dir)
-    downloads, countries = inputs["downloads"], inputs["country_code"]
+    archives, countries = releases.saved_archives(inputs["downloads"], *ERAS), inputs["country_code"]
+
+    def unpack() -> None:
+        blocks = warehouse.replace_table("extracted_text", releases.inflate_reports(archives))
+        warehouse.write_table("unreadable_archives", releases.unreadable_archives(blocks))
+
+    def normalize() -> None:
+        blocks = releases.latest_issue_only(releases.without_damaged_text(warehouse["extracted_text"]))
+        store_combined_csv(releases.extracted_lines(blocks), warehouse, cleaners)
 
     def deduplicate() -> None:
         loaded = {table: warehouse[table] for table in dedup.TABLES_READ}
         store_unique_cases({**loaded, "country_code": countries}, warehouse)
 
-    run = ResumableRun(warehouse, "rebuild", inputs.signature("downloads", "country_code"))
-    run.stage("unpack", lambda: store_extracted_lines(downloads, warehouse, keep_reissued=False))
-    run.stage("normalize", lambda: store_normalized(warehouse["extracted_lines"], warehouse, COMBINED_CSV, PER_TABLE))
-    run.stage("load", lambda: store_report_tables(warehouse))
+    signature = inputs.signature("downloads", "country_code") + cleaning_signature(cleaners)
+    run = ResumableRun(warehouse, "rebuild", signature)
+    run.stage("unpack", unpack)
+    run.stage("normalize", normalize)
+    run.stage("load", lambda: load_csv(warehouse, COMBINED_CSV, ERAS, warehouse))
     run.stage("deduplicate", deduplicate)
     run.stage("combine", lambda: _store_combined_details(warehouse))
     run.finish()

@@ -1,35 +1,48 @@
 """Starting from files as the agency publishes them, instead of from tables."""
 
-from collections.abc import Mapping
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from casemill.functions.delimited import csv_record
 from casemill.functions.paths import release_of
 from casemill.operators import conform, lookups, releases
+from casemill.operators.cleaners import Cleaners
+from casemill.operators.countries import append_country_aliases, standard_countries
 from casemill.operators.harmonize import stack
 from casemill.operators.joins import Lookup, join_on
-from casemill.schemas import CURRENT, ERAS, LEGACY, PRODUCT_FEED, RELEASE, REPORT_COLUMNS, SUBJECTS, table_name
+from casemill.schemas import CURRENT, ERAS, LEGACY, PRODUCT_FEED, RELEASE, SUBJECTS, table_name
 from casemill.sources.filesystem import Folder, escape_glob
 from casemill.sources.raw_files import read_archive_files, read_lines, read_release_files
 from casemill.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 _ZIP_FILES = "*.[zZ][iI][pP]"
 _TEXT_FILES = "*.[tT][xX][tT]"
 
 
+def _warn_of_losses(files: DataFrame) -> None:
+    is_unrouted = F.col("status") == "unrouted"
+    lines, unrouted = files.agg(F.sum(F.col("data_lines") - F.col("rows_written")), F.count_if(is_unrouted)).first()
+    if lines or unrouted:
+        log.warning("%d malformed lines were quarantined, and %d files have no table", lines, unrouted)
+
+
 def ingest(
-    spark: SparkSession,
-    paths: str | list[str],
-    era: str,
-    cleaners: Mapping[str, conform.Cleaner] | None = None,
-    **options,
+    spark: SparkSession, paths: str | list[str], era: str, cleaners: Cleaners = None, **options
 ) -> dict[str, DataFrame]:
     """An era's seven tables by name, from all quarters of its text files, after a site's own ``cleaners``.
 
+    Beside them, ``quarantine`` has the malformed lines, and ``files`` every file's routing status and line counts.
     ``options`` go to :func:`~casemill.sources.raw_files.read_release_files`.
     """
     release = conform.ParsedRelease(read_release_files(spark, paths, era, **options), cleaners)
-    return {table: release[table] for table in (table_name(subject, era) for subject in SUBJECTS)}
+    tables = {table: release[table] for table in (table_name(subject, era) for subject in SUBJECTS)}
+    tables |= {"quarantine": conform.malformed(release.parsed), "files": conform.file_report(release.parsed)}
+    _warn_of_losses(tables["files"])
+    return tables
 
 
 def read_by_header(spark: SparkSession, paths: str | list[str], subject: str, **options) -> DataFrame:
@@ -42,40 +55,69 @@ def read_by_position(spark: SparkSession, paths: str | list[str], subject: str,
     return ingest(spark, paths, LEGACY, **options)[table_name(subject, LEGACY)]
 
 
-def load_lookups(lookup_lines: DataFrame) -> dict[str, DataFrame]:
-    """``nda`` and ``country_code``, the latter with the built-in aliases added."""
-    return {
-        "nda": lookups.read_products(lookup_lines).select(*lookups.PRODUCT_COLUMNS),
-        "country_code": lookups.append_country_aliases(lookups.read_country_codes(lookup_lines)),
-    }
-
+def load_lookups(spark: SparkSession, lookup_lines: DataFrame | None) -> dict[str, DataFrame]:
+    """``country_code`` with the built-in aliases added, and ``nda`` if there are lookup files.
 
-def import_files(spark: SparkSession, raw_dir: str, data_dir: str) -> None:
+    The standard list of countries stands in for a country file that is absent.
+    """
+    if lookup_lines is None:
+        return {"country_code": append_country_aliases(standard_countries(spark))}
+    countries = lookups.read_country_codes(lookup_lines)
+    if countries.where("NOT is_alias").isEmpty():
+        countries = append_country_aliases(countries, standard_countries(spark))
+    products = lookups.read_products(lookup_lines).select(*lookups.PRODUCT_COLUMNS)
+    return {"country_code": append_country_aliases(countries), "nda": products}
+
+
+def _raw_lines(folders: dict[str, str], warehouse: Warehouse, **options) -> DataFrame:
+    """The lines of the loose files, and of the archives' members that no loose file replaces."""
+    spark, eras = warehouse.spark, [era for era in ERAS if era in folders]
+    loose = stack(read_release_files(spark, folders[era], era, names=_TEXT_FILES, **options) for era in eras)
+    downloads = stack(read_archive_files(spark, path, feed, _ZIP_FILES) for feed, path in folders.items())
+    archives = releases.saved_archives(warehouse.replace_table("downloads", downloads), *ERAS)
+    if archives.isEmpty():
+        return loose
+    blocks = releases.report_blocks(archives)
+    warehouse.write_table("unreadable_archives", releases.unreadable_archives(blocks))
+    members = releases.extracted_lines(releases.latest_issue_only(blocks), "archive_name")
+    members = members.withColumn("path", F.concat_ws("/", "archive_name", "member")).select(*loose.columns)
+    replaced = Lookup.store(loose.select(*conform.FILE_KEY).distinct())
+    return loose.union(join_on(members, replaced, conform.FILE_KEY, "anti"))
+
+
+def import_files(
+    spark: SparkSession, raw_dir: str, data_dir: str | None, cleaners: Cleaners = None, **options
+) -> DataFrame:
     """Build the tables that the jobs read, in ``data_dir``, from the files under ``raw_dir``.
 
-    ``current`` and ``legacy`` hold report archives or the text files from them; a loose file takes the place of
-    a member with its name. ``products`` holds product archives and ``lookups`` the product and country files.
-    Any of the folders may be absent. A row's release is the quarter in its file's name.
+    ``current`` and ``legacy``, of which one must be there, hold report archives or the text files from them, at any
+    depth. Every loose file is read by its own header, even where names repeat, and takes the place of any member with
+    its name. ``products`` holds product archives and ``lookups`` the product and country files. ``options`` go to
+    :func:`~casemill.sources.raw_files.read_release_files`.
+
+    The fourteen tables get the columns that their ``cleaners`` declare, and the release in their file's name.
+    ``import_quarantine`` gets the malformed lines, and ``import_files`` every file's routing status and line counts.
+    Returns each data line's ``path``, ``line_no``, ``table_name``, ``status`` and stored ``record``.
     """
     raw, warehouse = Folder(spark, raw_dir), Warehouse(spark, data_dir)
-
-    def found(pattern: str, *folders: str) -> dict[str, str]:
-        present = [folder for folder in folders if raw.glob(f"{folder}/{pattern}")]
-        return {folder: f"{escape_glob(raw.path)}/{folder}/{pattern}" for folder in present}
-
-    for paths in found("*", "lookups").values():
-        warehouse.replace_tables(**load_lookups(warehouse.replace_table("lookup_lines", read_lines(spark, paths))))
-
-    lines = [read_release_files(spark, paths, era) for era, paths in found(_TEXT_FILES, *ERAS).items()]
-    if archives := found(_ZIP_FILES, *ERAS, PRODUCT_FEED):
-        downloads = stack(read_archive_files(spark, paths, feed) for feed, paths in archives.items())
-        blocks = releases.report_blocks(releases.saved_archives(warehouse.replace_table("downloads", downloads), *ERAS))
-        members = releases.extracted_lines(releases.latest_issue_only(blocks)).drop("download_id", "member")
-        if lines:
-            loose_files = Lookup.store(stack(lines).select(*conform.FILE_KEY).distinct())
-            members = join_on(members, loose_files, conform.FILE_KEY, "anti")
-        lines.append(members)
-    if lines:
-        parsed = conform.ParsedRelease(warehouse.replace_table("release_lines", stack(lines))).parsed
-        parsed = parsed.withColumn(RELEASE, release_of("file_name"))
-        warehouse.replace_tables(**{table: conform.table_rows(parsed, table, RELEASE) for table in REPORT_COLUMNS})
+    folders = {feed: escape_glob(f"{raw.path}/{feed}") for feed in (*ERAS, PRODUCT_FEED) if raw.exists(feed)}
+    if not folders.keys() & set(ERAS):
+        raise FileNotFoundError(f"{raw.path} has no folder {CURRENT} or {LEGACY}")
+    lookup_lines = None
+    if raw.exists("lookups"):
+        lookup_lines = warehouse.replace_table("lookup_lines", read_lines(spark, escape_glob(f"{raw.path}/lookups")))
+
+    lines = warehouse.replace_table("release_lines", _raw_lines(folders, warehouse, **options))
+    release = conform.ParsedRelease(lines, cleaners)
+    parsed = release.parsed.withColumn(RELEASE, release_of("file_name"))
+    stored = warehouse.replace_tables(
+        **{name: conform.table_rows(parsed, name, RELEASE, columns=names) for name, names in release.columns.items()},
+        **load_lookups(spark, lookup_lines),
+        import_quarantine=conform.malformed(parsed),
+        import_files=conform.file_report(parsed),
+    )
+    _warn_of_losses(stored["import_files"])
+
+    status = F.when(F.col("kind") == conform.RECORD, "stored").otherwise("quarantined")
+    data_lines = parsed.where(F.col("kind").isin(conform.RECORD, conform.MALFORMED)).withColumn("status", status)
+    return data_lines.select("path", "line_no", "table_name", "status", csv_record("values").alias("record"))

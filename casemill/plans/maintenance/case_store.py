@@ -90,7 +90,8 @@ class UniqueCaseStore:
         arrived = self._received.append(batch, rows)
         self._heads.append(batch, lambda: self._moved_heads(batch, arrived))
         is_gone = F.col("change_type") == "merged"
-        return self.change_log.append(batch, lambda: self.changes_since(batch).withColumn(DELETED, is_gone)).drop(DELETED)
+        changes = self.change_log.append(batch, lambda: self.changes_since(batch).withColumn(DELETED, is_gone))
+        return changes.drop(DELETED)
 
     def changes_since(self, batch: int) -> DataFrame:
         """The net changes that this batch and all later ones make together."""

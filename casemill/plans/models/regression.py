@@ -116,7 +116,8 @@ def adjusted_death_odds(spark: SparkSession, data_dir: str, *, min_cases: int =
     Drugs are numbered in a table and their names stay there. The optimizer sees only one number per drug.
     """
     is_fatal = F.array_contains("outcomes", "DE").cast("double").alias("label")
-    cases = materialize(load_cases(InputTables(spark, data_dir), "drugs", "outcomes").select("caseid", "drugs", is_fatal))
+    cases = load_cases(InputTables(spark, data_dir), "drugs", "outcomes")
+    cases = materialize(cases.select("caseid", "drugs", is_fatal))
     takers = cases.select("caseid", "label", F.explode_outer("drugs").alias("drug"))
     frequent = (
         takers.dropna(subset="drug")

@@ -11,7 +11,7 @@ from casemill.functions.text import fold_case, names_where
 from casemill.operators.dedup import own_report_id
 from casemill.operators.harmonize import both_eras, era_rows, harmonized_reports, stack
 from casemill.operators.joins import Lookup, join_on, join_unique
-from casemill.operators.profile import column_labels, value_counts
+from casemill.operators.profile import ColumnIndex
 from casemill.schemas import CURRENT, DEMOGRAPHICS, ERAS, LEGACY, RELEASE, REPORT_COLUMNS, REPORT_KEY, table_name
 from casemill.session import run_together
 from casemill.sources.tables import InputTables
@@ -27,10 +27,11 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, greatest length and commonest value of every column in every release."""
     tables = InputTables(spark, data_dir)
     names = [table_name(subject, era) for era in ERAS for subject in ("demo", *DETAIL_SUBJECTS)]
+    index = ColumnIndex({name: REPORT_COLUMNS[name] for name in names})
     rows, has_value = F.col("rows"), F.isnotnull("value")
     top = F.min(F.when(has_value, F.struct((-rows).alias("negated_rows"), "value")))
     profile = (
-        value_counts({name: tables[name] for name in names}, RELEASE)
+        index.value_counts(tables, RELEASE)
         .groupBy("column_id", RELEASE)
         .agg(
             F.sum(rows).alias("row_count"),
@@ -41,7 +42,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             F.coalesce(-top["negated_rows"], F.lit(0)).alias("top_count"),
         )
     )
-    table, column = column_labels()
+    table, column = index.labels()
     return profile.select(table, RELEASE, column, *profile.columns[2:])
 
 

@@ -92,6 +92,7 @@ INPUT_SCHEMAS: dict[str, StructType | str] = {
     "country_code": text_schema(COUNTRY_FIELDS),
     "release_lines": "file_name string, era string, line_no bigint, line string",
     "lookup_lines": "file_name string, line_no bigint, line string",
+    "legacy_manifest": "entry_id bigint, url string",
     "downloads": (
         "download_id bigint, feed string, kind string, url string, file_name string, "
         "fetched_at timestamp, html string, zip_bytes binary"

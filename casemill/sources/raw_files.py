@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemill.functions.delimited import line_content
 from casemill.functions.paths import last_segment
 from casemill.functions.text import text_literal
 from casemill.operators.keyed import number_stretches
@@ -10,8 +11,8 @@ from casemill.operators.keyed import number_stretches
 UTF8 = "UTF-8"
 
 
-def _file_name(uri: str) -> Column:
-    return F.url_decode(F.replace(last_segment(uri), F.lit("+"), F.lit("%2B")))
+def _decoded(uri: str) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
 def located_lines(text: DataFrame, encoding: str = UTF8) -> DataFrame:
@@ -24,35 +25,45 @@ def located_lines(text: DataFrame, encoding: str = UTF8) -> DataFrame:
 
 
 def number_lines(located: DataFrame) -> DataFrame:
-    """Add ``file_name`` and ``line_no`` to :func:`located_lines`. A large file stays split over many tasks."""
+    """Add ``path``, ``file_name`` and ``line_no`` to :func:`located_lines`. A large file stays split over tasks."""
     numbered = number_stretches(located, ["file_path"], F.col("file_block_start"), "line_no")
-    return numbered.withColumn("file_name", _file_name("file_path")).drop("file_path", "file_block_start")
+    named = numbered.withColumn("path", _decoded("file_path")).withColumn("file_name", last_segment("path"))
+    return named.drop("file_path", "file_block_start")
 
 
 def read_lines(spark: SparkSession, paths: str | list[str], encoding: str = UTF8) -> DataFrame:
-    """Text files as ``file_name``, ``line_no`` and ``line``: the layout of ``lookup_lines``.
-
-    Names identify files from here on, so they must not repeat among the paths.
-    """
+    """The text files of one folder as ``file_name``, ``line_no`` and ``line``: the layout of ``lookup_lines``."""
     text = located_lines(spark.read.text(paths, lineSep="\n"), encoding)
     return number_lines(text).select("file_name", "line_no", "line")
 
 
 def read_release_files(
-    spark: SparkSession, paths: str | list[str], era: str, *, encoding: str = UTF8, header: bool = True
+    spark: SparkSession,
+    paths: str | list[str],
+    era: str,
+    *,
+    names: str = "*",
+    encoding: str = UTF8,
+    header: bool = True,
 ) -> DataFrame:
-    """The extracted report files of one era in the layout of ``release_lines``.
+    """An era's report files in the layout of ``release_lines``, with the ``path`` that tells equal names apart.
 
-    Line 1 is always taken for the header, so legacy files that have no ``header`` are numbered from 2.
+    Folders are searched to any depth for the files whose ``names`` match a pattern. Lines are cut as those of an
+    archive's members are. Line 1 is taken for the header, so legacy files that have no ``header`` are numbered from 2.
     """
-    line_no = F.col("line_no") + (0 if header else 1)
-    lines = read_lines(spark, paths, encoding)
-    return lines.select("file_name", F.lit(era).alias("era"), line_no.alias("line_no"), "line")
+    text = spark.read.text(paths, lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True)
+    return number_lines(located_lines(text, encoding)).select(
+        "file_name",
+        F.lit(era).alias("era"),
+        (F.col("line_no") + (0 if header else 1)).alias("line_no"),
+        line_content().alias("line"),
+        "path",
+    )
 
 
-def read_archive_files(spark: SparkSession, paths: str | list[str], feed: str) -> DataFrame:
+def read_archive_files(spark: SparkSession, paths: str | list[str], feed: str, names: str = "*") -> DataFrame:
     """Zip files of one feed, ``current``, ``legacy`` or ``products``, in the layout of ``downloads``."""
-    return spark.read.load(paths, format="binaryFile").select(
+    return spark.read.load(paths, "binaryFile", pathGlobFilter=names, recursiveFileLookup=True).select(
         F.xxhash64("path").alias("download_id"),
         F.lit(feed).alias("feed"),
         F.lit("archive").alias("kind"),

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -13,6 +13,8 @@ from casemill.schemas import INPUT_SCHEMAS
 from casemill.sources.filesystem import Folder, escape_glob
 from casemill.sources.warehouse import Warehouse
 
+EXTRACTED_LINES = "extracted_lines"
+
 
 class Tables(Protocol):
     """Anything that hands out DataFrames by table name: input tables, a warehouse or a plain dict."""
@@ -24,7 +26,8 @@ class InputTables:
     """The tables of one data folder.
 
     A table is ``<table>.parquet``, read against its declared schema, or else what an earlier job stored
-    there. So one job's ``out_dir`` can be the next one's ``data_dir``.
+    there. So one job's ``out_dir`` can be the next one's ``data_dir``. Where archives were unpacked, the latest
+    issue of each of their files makes up ``release_lines``.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -38,8 +41,14 @@ class InputTables:
     def __getitem__(self, name: str) -> DataFrame:
         if path := self._plain_path(name):
             return self._spark.read.schema(INPUT_SCHEMAS[name]).parquet(escape_glob(path))
+        if name == "release_lines" and name not in self.stored and EXTRACTED_LINES in self.stored:
+            return self.stored[EXTRACTED_LINES].where("is_latest").select("file_name", "era", "line_no", "line")
         return self.stored[name]
 
+    def is_plain(self, name: str) -> bool:
+        """Whether a table is a ``<table>.parquet``, which hides any that a job stores under its name."""
+        return self._plain_path(name) is not None
+
     def signature(self, *names: str) -> str:
         """A short text that changes when the files of one of the tables do. No data is read."""
         paths = (self._plain_path(name) or self.stored.location(name) for name in names)
@@ -54,10 +63,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
+def use_all_cores(scan: DataFrame, *together: Column | str) -> DataFrame:
     """Spread a scan that has fewer splits than the cluster has cores, ahead of costly per-row work.
 
-    A large table has splits enough and is returned as it is, without a shuffle.
+    Rows that agree in ``together`` stay in one task, so these should be few. A large table has splits enough and is
+    returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    return scan.repartition(cores, *together) if scan.rdd.getNumPartitions() * 2 <= cores else scan

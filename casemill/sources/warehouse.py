@@ -70,13 +70,18 @@ class Warehouse:
         current = self._current_version(name) or ""
         return [f"{self.folder.path}/{old}" for old in self.folder.glob(f"{name}/v*") if old < current]
 
+    def write_table(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet", **notes
+    ) -> str:
+        """Store ``rows`` as the whole content of a table, and return its location."""
+        writer = rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).format(file_format)
+        return self.replace_with(name, writer.save, format=file_format, schema=rows.schema.jsonValue(), **notes)
+
     def replace_table(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet", **notes
     ) -> DataFrame:
-        """Store ``rows`` as the whole content of a table, and return them as stored."""
-        writer = rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).format(file_format)
-        location = self.replace_with(name, writer.save, format=file_format, schema=rows.schema.jsonValue(), **notes)
-        return self._read(location, rows.schema, file_format)
+        """As :meth:`write_table`, but return the rows as stored."""
+        return self._read(self.write_table(name, rows, partition_by, file_format, **notes), rows.schema, file_format)
 
     def replace_with(self, name: str, write: Callable[[str], object], **description) -> str:
         """Have ``write`` fill the folder of a new version, commit that, and return its location."""

@@ -33,6 +33,7 @@ class LiveReportTables:
 
     def take_in(self, lines: DataFrame, batch: int) -> None:
         """Append the records of whole files, leaving out any file whose era and name have landed before."""
+        lines = lines.drop("path")
         arrived = lines.select(*conform.FILE_KEY, conform.routing_status().alias("status"))
         unseen = self.files.append_unseen(batch, arrived, conform.FILE_KEY)
         parsed = conform.ParsedRelease(join_on(lines, Lookup(unseen), conform.FILE_KEY, "semi")).parsed

@@ -22,10 +22,12 @@ _COLUMNS = {
     "country_code": ("country_name", "country_code"),
     "release_lines": ("file_name", "era", "line_no", "line"),
     "lookup_lines": ("file_name", "line_no", "line"),
+    "legacy_manifest": ("entry_id", "url"),
     "downloads": ("download_id", "feed", "kind", "url", "file_name", "fetched_at", "html", "zip_bytes"),
 }
 _TYPES = {
     "line_no": pa.int64(),
+    "entry_id": pa.int64(),
     "download_id": pa.int64(),
     "fetched_at": pa.timestamp("us", "UTC"),
     "zip_bytes": pa.binary(),

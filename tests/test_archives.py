@@ -1,14 +1,20 @@
 """Unpacking, auditing and rebuilding from archives, against plain ``zipfile``."""
 
+import re
+import zipfile
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from casemill.definitions import definition
 from casemill.plans.acquisition.archives import archive_audit, unpack_archives
+from casemill.plans.acquisition.links import plan_legacy_downloads
 from casemill.plans.ingestion.end_to_end import rebuild_from_archives
+from casemill.plans.ingestion.reconciliation import reconcile_releases
+from casemill.plans.quality.checks import column_profile
 from casemill.schemas import ERAS, REPORT_COLUMNS, SUBJECTS
-from casemill.sources.archives import block_lines, read_zip_members
+from casemill.sources.archives import _member_rows, block_lines, read_zip_members
 from casemill.sources.tables import InputTables
 from casemill.sources.warehouse import Warehouse
 from tests import brute_force, made_up
@@ -32,6 +38,37 @@ def test_unpacking_gives_every_line_and_reports_unreadable_archives(spark, data_
     reported = Warehouse(spark, out_dir)["unreadable_archives"].select("download_id")
     assert_rows(reported, [(archive["download_id"],) for archive in unreadable])
 
+    root = Path(Warehouse(spark, out_dir).location("extracted_lines"))
+    assert {str(folder.relative_to(root)) for folder in root.glob("*/*")} == {
+        f"era={archive['feed']}/file_name={flattened(path)}"
+        for archive in archives
+        for path, lines in report_files(archive).items()
+        if lines
+    }
+
+
+def test_each_member_is_inflated_once(monkeypatch):
+    content, opened, open_member = made_up.zipped(("a", "x\ny"), ("b", "z")), [], zipfile.ZipFile.open
+    monkeypatch.setattr(zipfile.ZipFile, "open", lambda zip, entry: opened.append(entry) or open_member(zip, entry))
+    assert list(_member_rows(content, re.compile("a"), 10)) == [(None, "a", 1, "x\ny")]
+    assert [entry.filename for entry in opened] == ["a", "b"]
+
+
+def test_legacy_archives_are_planned_by_name_from_their_first_entry(spark, data_with, out_dir):
+    urls = ["x/UCM1.zip", "../old/UCM2.zip", "UCM2.zip", "ucm1.zip", "//other.example/a%20b.zip", "UCM3.zip"]
+    manifest = [{"entry_id": number, "url": url} for number, url in enumerate([*urls, None, "", "x/"])]
+    landed = [made_up.download(1, "legacy"), made_up.download(3, "current")]
+    site = "https://reports.agency.example"
+    expected = [
+        ("UCM2.zip", f"{site}/old/UCM2.zip", 2),
+        ("ucm1.zip", f"{site}/files/ucm1.zip", 1),
+        ("a%20b.zip", "https://other.example/a%20b.zip", 1),
+        ("UCM3.zip", f"{site}/files/UCM3.zip", 1),
+    ]
+    folder = data_with(legacy_manifest=manifest[::-1], downloads=landed)
+    assert_rows(plan_legacy_downloads(spark, folder, out_dir), expected)
+    assert_rows(Warehouse(spark, out_dir)["legacy_download_manifest"], expected)
+
 
 def test_lines_keep_their_numbers_when_a_member_spans_many_blocks(spark, data_with):
     lines = ["é" * (n % 7) for n in range(500)]
@@ -55,26 +92,53 @@ def test_audit(spark, data_dir):
     assert_rows(archive_audit(spark, data_dir), map(audited, archives))
 
 
-def rebuilt(data_dir: str, data_with) -> list[tuple]:
-    """Unpack in Python, letting later archives overwrite earlier ones, and do the rest in SQL."""
+def unpacked(data_dir: str, data_with) -> str:
+    """Unpack in Python into a new data folder, letting later archives overwrite earlier ones."""
     files = {}
     by_name = sorted(brute_force.archives(data_dir, *ERAS), key=lambda a: (a["file_name"] or "", a["download_id"]))
     for archive in by_name:
         for path, lines in sorted(report_files(archive).items()):
             files[archive["feed"], flattened(path)] = lines
     lines = [row for (era, name), content in files.items() for row in made_up.file_lines(name, content, era)]
+    return data_with(release_lines=lines, country_code=brute_force.table(data_dir, "country_code"))
+
+
+def rebuilt(data_dir: str, data_with) -> list[tuple]:
     counts = ", ".join(
         f"(SELECT count(DISTINCT v) FROM records WHERE table_name LIKE '{subject}%' "
         "AND era = c.detail_era AND v[1] = c.detail_id)"
         for subject in ("drug", "outc")
     )
     return query(
-        data_with(release_lines=lines, country_code=brute_force.table(data_dir, "country_code")),
+        unpacked(data_dir, data_with),
         f"WITH records AS ({definition('normalized_records')}) "
         f"SELECT caseid, primaryid, isr, {counts} FROM ({definition('raw_cases')}) c",
     )
 
 
+def test_the_single_steps_chain_on_one_folder_and_account_for_every_line(spark, data_dir, data_with, out_dir):
+    expected = f"""
+        WITH records AS ({definition("normalized_records")}), fates AS (
+            SELECT era, file_name,
+                   EXISTS (FROM ({definition("raw_cases")}) WHERE detail_era = r.era AND detail_id = r.v[1]) AS kept,
+                   EXISTS (FROM records d WHERE d.table_name ^@ 'demo' AND d.era = r.era AND d.v[1] = r.v[1]) AS known
+            FROM records r
+        )
+        SELECT coalesce('20' || nullif(regexp_extract(upper(file_name), '[0-9][0-9]Q[1-4]'), ''), 'unknown'),
+               table_name, count(*), sum(data_lines), sum(data_lines - rows_written), sum(rows_written),
+               coalesce(sum(COLUMNS('^(kept|removed|unmatched)$')), 0)
+        FROM ({definition("ingest_audit")})
+        LEFT JOIN (
+            SELECT era, file_name, count_if(kept) kept, count_if(known > kept) removed, count_if(NOT known) unmatched
+            FROM (SELECT * REPLACE (known OR kept AS known) FROM fates) GROUP BY ALL
+        ) USING (era, file_name)
+        GROUP BY ALL"""
+    assert_rows(reconcile_releases(spark, data_dir, out_dir), query(unpacked(data_dir, data_with), expected))
+    profiled = column_profile(spark, out_dir).select("release_qtr", "table_name", "row_count").distinct()
+    accounts = Warehouse(spark, out_dir)["release_accounts"].where("table_name RLIKE 'demo|drug|reac|outc'")
+    assert_rows(profiled, accounts.select("release_qtr", "table_name", "loaded").where("loaded > 0"))
+
+
 def test_rebuild(spark, data_dir, data_with, out_dir):
     assert_rows(rebuild_from_archives(spark, data_dir, out_dir), rebuilt(data_dir, data_with))
     stored = Warehouse(spark, out_dir)
@@ -83,7 +147,7 @@ def test_rebuild(spark, data_dir, data_with, out_dir):
 
 def test_rebuild_resumes_after_each_stage_and_starts_afresh_once_finished(spark, odd_dir, data_with, out_dir):
     stored, finished = Warehouse(spark, out_dir), {}
-    stage_tables = ["extracted_lines", "combined_csv", "reac_legacy", "unique_all_case", "all_outc"]
+    stage_tables = ["extracted_text", "combined_csv", "reac_legacy", "unique_all_case", "all_outc"]
     for stage, table in enumerate(stage_tables):
         with stopped_before_commit(table):
             rebuild_from_archives(spark, odd_dir, out_dir)

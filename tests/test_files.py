@@ -3,18 +3,23 @@
 import csv
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from casemill.__main__ import main
 from casemill.definitions import definition
+from casemill.operators.cleaners import Record
+from casemill.plans.deduplication.stages import deduplicate_cases, lookup_country
 from casemill.plans.ingestion import files
+from casemill.plans.ingestion.end_to_end import rebuild_from_archives
 from casemill.plans.ingestion.normalize import load_report_tables, normalize_current
 from casemill.plans.lookups.loading import suggest_country_aliases
 from casemill.session import session_settings
+from casemill.sources.normalized_csv import read_normalized_csv
 from casemill.sources.raw_files import read_lines
 from casemill.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, assert_rows
-from tests.made_up import file_lines, zipped
+from tests.made_up import download, file_lines, zipped
 
 
 def write_files(folder: Path, contents: dict[str, str | bytes]) -> str:
@@ -45,7 +50,7 @@ def test_awkward_values_survive_the_way_through_csv(spark, data_with, out_dir):
     lines = ["$".join('"' + (value or "").replace('"', '""') + '"' for value in row) for row in rows]
     folder = data_with(release_lines=file_lines("outc.txt", ["primaryid$caseid$outc_cod", *lines]))
     load_report_tables(spark, folder, out_dir)
-    assert_rows(Warehouse(spark, out_dir)["outc"], rows)
+    assert_rows(Warehouse(spark, out_dir)["outc"], [(*row, "unknown") for row in rows])
 
 
 def test_lines_of_a_split_file_are_numbered_in_order(spark, tmp_path):
@@ -80,10 +85,71 @@ def test_legacy_files_may_lack_the_header_and_be_latin_1(spark, tmp_path):
     assert_rows(reactions, [("7", "Érythème"), ("8", "Rash")])
 
 
-def test_a_cleaner_corrects_values_but_cannot_change_the_schema(spark, tmp_path):
-    folder = write_files(tmp_path, {"OUTC14Q1.txt": "primaryid$caseid$outc_cod\n11$1$de\n"})
-    cleaners = {"outc": lambda rows: rows.select(F.upper("outc_cod").alias("outc_cod"), "primaryid", F.lit(0))}
-    assert_rows(files.ingest(spark, folder, "current", cleaners)["outc"], [("11", None, "DE")])
+def test_files_of_one_name_keep_their_own_headers_and_bad_lines_are_accounted_for(spark, tmp_path, caplog):
+    contents = {
+        "q1/OUTC.txt": "primaryid$caseid$outc_cod\n11$1$DE\n",
+        "q2/OUTC.txt": "outc_cod$caseid$primaryid\nHO$2$21\ncut$short\n",
+        "q2/SIZE.txt": "prose\n",
+    }
+    tables = files.ingest(spark, write_files(tmp_path, contents), "current")
+    path = F.substring_index("path", "/", -2)
+    assert_rows(tables["outc"], [("11", "1", "DE"), ("21", "2", "HO")])
+    assert_rows(tables["quarantine"].select(path, "line_no", "line"), [("q2/OUTC.txt", 3, "cut$short")])
+    assert_rows(
+        tables["files"].select(path, "status", "data_lines", "rows_written"),
+        [("q1/OUTC.txt", "routed", 1, 1), ("q2/OUTC.txt", "routed", 2, 1), ("q2/SIZE.txt", "unrouted", 0, 0)],
+    )
+    assert "1 malformed lines were quarantined, and 1 files have no table" in caplog.text
+
+
+def clean_outcome(record: Record) -> dict:
+    return {**record, "outc_cod": F.upper(record["outc_code"]), "note": F.concat(record["caseid"], F.lit(",\n"))}
+
+
+@pytest.mark.parametrize(
+    "steps",
+    [[load_report_tables], [normalize_current, load_report_tables], [rebuild_from_archives]],
+    ids=lambda steps: steps[0].__name__,
+)
+def test_a_cleaner_sees_all_columns_of_a_file_and_declares_those_of_its_table(spark, data_with, steps):
+    lines = ["primaryid$caseid$outc_code", "11$1$de"]
+    archive = download(1, "current", zip_bytes=zipped(("ascii/OUTC14Q1.txt", "\n".join(lines))))
+    folder = data_with(release_lines=file_lines("OUTC14Q1.txt", lines), downloads=[archive])
+    steps[0](spark, folder, folder, cleaners={"outc": clean_outcome})
+    for step in steps[1:]:
+        assert step(spark, folder, folder).where("column_name = 'note'").first().total_length == 3
+    expected = {"primaryid": "11", "caseid": "1", "outc_cod": "DE", "note": "1,\n", "release_qtr": "2014Q1"}
+    assert [row.asDict() for row in Warehouse(spark, folder)["outc"].collect()] == [expected]
+
+
+def test_a_cleaner_for_no_table_is_refused(spark, empty_dir):
+    with pytest.raises(ValueError, match="outcomes"):
+        normalize_current(spark, empty_dir, cleaners={"outcomes": clean_outcome})
+
+
+def test_normalized_csv_is_split_among_tasks_and_keeps_carriage_returns(spark, data_with, out_dir):
+    rows = [(f"{number}\r", "\r", "x\ry") for number in range(300)]
+    lines = ["primaryid$caseid$outc_cod", *("$".join(row) for row in rows)]
+    normalize_current(spark, data_with(release_lines=file_lines("outc.txt", lines)), out_dir)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        loaded = read_normalized_csv(Warehouse(spark, out_dir), "normalized_current", "outc").drop("release_qtr")
+        assert len(loaded.inputFiles()) < loaded.select(F.spark_partition_id()).distinct().count()
+        assert_rows(loaded, rows)
+
+
+def test_an_import_without_lookups_gets_the_standard_countries(spark, tmp_path, out_dir):
+    countries = {"GERMANY": "DE", "Saint Kitts and Nevis": "KN", "Viet Nam": "VN", "UNITED STATES": "US", "Oz": None}
+    reports = "".join(f"{number}${number}{'$' * 21}{name}\n" for number, name in enumerate(countries))
+    files.import_files(spark, write_files(tmp_path, {"legacy/2012/DEMO12Q1.TXT": f"ISR\n{reports}"}), out_dir)
+    assert_rows(lookup_country(spark, out_dir).drop("reports"), countries.items())
+    assert deduplicate_cases(spark, out_dir).count() == len(countries)
+    lookup = Warehouse(spark, out_dir)["country_code"]
+    assert lookup.count() == lookup.select(F.upper("country_name")).distinct().count() == 249 + 32
+
+
+def test_an_import_without_report_folders_fails_at_once(spark, tmp_path, out_dir):
+    with pytest.raises(FileNotFoundError, match="no folder current or legacy"):
+        files.import_files(spark, write_files(tmp_path, {"DEMO12Q1.TXT": "ISR"}), out_dir)
 
 
 def test_command_line_goes_from_raw_files_to_unique_cases(spark, tmp_path, capsys):
