@@ -1,6 +1,7 @@
 """DataFrame helpers that the corpus operators share."""
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,9 +15,14 @@ DOC_KEY = ("doc_id", "text_hash")
 BROADCAST_BYTES = 32 << 20
 
 
+def lower_ascii(text: Column) -> Column:
+    """The text with A-Z lower-cased, and no other letter."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
     """``doc_id``, ``text`` and ``more``, without the caller's other columns, whose names could clash with ours."""
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), *more)
+    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), *more)
 
 
 def keyed(docs: DataFrame) -> DataFrame:

@@ -15,7 +15,9 @@ from casemill.operators.joins import join_on
 from casemill.sources.scratch import materialize
 
 _STEP_BYTES = 1 << 20
-_ENTRIES = "signature bigint, is_deletion boolean, is_indexed boolean, segment bigint, node bigint, size bigint, spare bigint"
+_ENTRIES = (
+    "signature bigint, is_deletion boolean, is_indexed boolean, segment bigint, node bigint, size bigint, spare bigint"
+)
 
 
 class Index(NamedTuple):

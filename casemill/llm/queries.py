@@ -23,7 +23,12 @@ from casemill.sources.scratch import scratch_path
 from casemill.sources.tables import small_table
 
 SEQUENCE_TOKENS = 4096
-URL_RULES = [("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW)]
+URL_RULES = [
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -8,13 +8,11 @@ whole documents end to end, cut into sequences of equal length. Its record batch
 - ``documents``: the ``doc_id``, ``offset`` and ``n_tokens`` of each document that begins in this sequence.
 """
 
-import re
 import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +22,7 @@ from casemill.llm.frames import id_and_text, running_totals
 from casemill.llm.tokens import ID_TYPE, Encoder
 from casemill.sources.filesystem import Folder, escape_glob
 from casemill.sources.scratch import materialize
+from casemill.sources.task_files import locate
 
 SHARD_TOKENS = 1 << 24
 SEQUENCES_PER_BATCH = 256
@@ -35,17 +34,11 @@ _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 _Encoded = tuple[pa.Array, np.ndarray, np.ndarray]
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    if uri.startswith("file:") or "://" not in uri:
-        return fs.LocalFileSystem(use_mmap=True), re.sub("^file:(//)?", "", uri)
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-
-
 class TokenShard:
     """Random access to the sequences of one shard. A local file is mapped into memory and never copied."""
 
     def __init__(self, uri: str):
-        files, path = _locate(uri)
+        files, path = locate(uri)
         with files.open_input_file(path) as source:
             self._batches = list(pa.ipc.open_stream(source))
         self.sequence_length = self._batches[0]["input_ids"].type.list_size
@@ -106,7 +99,7 @@ def _sequences(shard: list[_Encoded], sequence_length: int, pad_id: int) -> pa.T
 
 
 def _write_stream(sequences: pa.Table, folder: str, name: str) -> None:
-    files, path = _locate(folder)
+    files, path = locate(folder)
     files.create_dir(path)
     with files.open_output_stream(f"{path}/{name}") as sink, pa.ipc.new_stream(sink, sequences.schema) as stream:
         stream.write_table(sequences, max_chunksize=SEQUENCES_PER_BATCH)
@@ -122,8 +115,8 @@ def write_token_files(
 ) -> DataFrame:
     """Write all documents in ascending ``doc_id`` order as a new data set, and return its manifest.
 
-    Every row is a document of its own. Null ids come last and equal ids go by a hash of the text. A null or empty text is its end
-    id, and no documents give an empty manifest. ``folder`` must be one that executors can reach through pyarrow.
+    Every row is a document of its own. Null ids come last and equal ids go by a hash of the text. A null or empty text
+    is its end id, and no documents give an empty manifest. Executors must be able to reach ``folder`` through pyarrow.
 
     Each task writes its own range of ids, under file names that no other attempt uses. The manifest is committed
     last and lists only the files of attempts that finished, so what a lost executor leaves behind is never read.

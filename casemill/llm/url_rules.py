@@ -3,15 +3,14 @@
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemill.llm.frames import measured
+from casemill.llm.frames import lower_ascii, measured
 from casemill.operators.joins import join_on
 
 ALLOW, BLOCK = "allow", "block"
 
-_UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 # Entries sort by precedence. As text, "block" comes after "allow".
@@ -22,10 +21,6 @@ _ENTRY_DDL = "length int, host_length int, verdict string, rule string"
 _PATHS, _ENDINGS = 0, 1
 
 
-def _lower_ascii(text: Column) -> Column:
-    return F.translate(text, _UPPER_CASE, _UPPER_CASE.lower())
-
-
 def _labels(host: str) -> list[str]:
     return host.split(".")[::-1] if host else []
 
@@ -61,7 +56,7 @@ def fitting_entries(trie: dict, host: str, path: str) -> Iterator[tuple]:
 
 
 def _entries(rules: DataFrame) -> DataFrame:
-    host, path = _lower_ascii(F.coalesce("host", F.lit(""))), F.coalesce("path", F.lit(""))
+    host, path = lower_ascii(F.coalesce("host", F.lit(""))), F.coalesce("path", F.lit(""))
     complaint = F.raise_error(f"a rule's verdict must be {ALLOW} or {BLOCK}")
     verdict = F.when(F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict")).otherwise(complaint)
     rule = F.concat(host, path)
@@ -113,7 +108,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     addresses = pages.select(
         F.struct("*").dropFields("host", "path", "rule", "verdict").alias("row"),
-        _lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
+        lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
     )
     entries = measured(_entries(rules))

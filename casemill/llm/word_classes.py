@@ -101,7 +101,7 @@ def exchange(bigrams: np.ndarray, classes: int) -> np.ndarray:
         moved = False
         for word in movable:
             home, doubled = assignment[word], bigrams[word, word]
-            left, right = np.bincount(assignment, bigrams[:, word], width), np.bincount(assignment, bigrams[word], width)
+            left, right = (np.bincount(assignment, counts, width) for counts in (bigrams[:, word], bigrams[word]))
             left[home] -= doubled
             right[home] -= doubled
             add_word(home, -1)
@@ -184,7 +184,7 @@ def learn_vocabulary(texts: DataFrame, classes: int = CLASSES, frequent_words: i
         raise ValueError(f"there can be from 1 to {256 - FIXED_CLASSES} classes")
     texts, width = texts.select("text"), FIXED_CLASSES + classes
     counts = texts.mapInArrow(_count_tokens, "word string, count bigint").where(F.col("word") != END)
-    top = counts.groupBy("word").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "word").take(frequent_words)
+    top = counts.groupBy("word").agg(F.sum("count").alias("sum")).orderBy(F.desc("sum"), "word").take(frequent_words)
     frequent = pa.array([END, None, *(word for word, _ in top)], pa.string())
 
     bigrams = count_cells(texts, partial(_bigram_cells, frequent), (len(frequent), len(frequent)))

@@ -48,7 +48,8 @@ def brute_force(docs: list, training: list, class_of: dict[str, int]) -> list[tu
     def probability(token: str, *history: int) -> float:
         if token not in counts:
             return 0.1 / whole
-        return (1 - 0.1 / whole) * transition(history, class_of[token]) * (counts[token] + 0.1) / weights[class_of[token]]
+        emission = (counts[token] + 0.1) / weights[class_of[token]]
+        return (1 - 0.1 / whole) * transition(history, class_of[token]) * emission
 
     def result(doc_id: int | None, tokens: list[str]) -> tuple:
         base = sum(math.log10((counts[token] + 0.1) / whole) for token in tokens)
@@ -89,7 +90,7 @@ def test_scores_are_transition_times_emission(spark, broadcast_words):
     docs, held_out = [*ODD_DOCS, *((100 + number, sentences(number)) for number in range(60))], F.col("doc_id") % 4 == 0
     training = [doc for doc in docs if doc[0] is not None and doc[0] % 4]
     class_of = dict(learn_vocabulary(frame(spark, training), 5, 50).select("word", "word_class").collect())
-    scored = score_documents(frame(spark, docs), held_out, classes=5, frequent_words=50, broadcast_words=broadcast_words)
+    scored = score_documents(frame(spark, docs), held_out, 5, frequent_words=50, broadcast_words=broadcast_words)
     assert_rows(scored.drop("held_out", "perplexity"), brute_force(docs, training, class_of))
 
 

@@ -38,7 +38,8 @@ def test_chunks_cover_a_text_and_survive_a_shift(spark):
 @pytest.mark.parametrize("settings", [nullcontext, without_broadcasts])
 def test_removal_equals_a_sequential_pass_over_the_chunks(spark, settings):
     draw = random.Random(1)
-    blocks = [*(lines(number, draw.randint(1, 12)) for number in range(25)), ["", " ", ""], ["again"] * 9, ["a\r", "b\r"]]
+    blocks = [lines(number, draw.randint(1, 12)) for number in range(25)]
+    blocks += [["", " ", ""], ["again"] * 9, ["a\r", "b\r"]]
     texts = [(100 + number, "\n".join(sum(draw.choices(blocks, k=draw.randint(1, 5)), []))) for number in range(120)]
     docs = frame(spark, [*ODD_DOCS, *texts, texts[0], texts[50], (None, texts[3][1]), (9, "\n".join(blocks[0] * 3000))])
 

@@ -43,18 +43,18 @@ def test_the_plan_does_not_grow_with_the_counts():
 
 
 def test_every_id_lies_in_one_place(spark, encoder):
-    docs = [*ODD_DOCS, *((100 + n, prose(n, n % 90)) for n in range(200)), *((1000 + n, "same length") for n in range(300))]
+    docs = [*ODD_DOCS, *((100 + n, prose(n, n % 90)) for n in range(200))]
+    docs += [(1000 + n, "same length") for n in range(300)]
     placed = pack_documents(frame(spark, docs), encoder, 128)
     pieces = placed.collect()
     filled = assert_gapless(pieces, 128)
     encoded = [(doc_id, token_ids(text)) for doc_id, text in docs]
-    expected = [(i, start, len(ids), ids[start : start + 128]) for i, ids in encoded for start in range(0, len(ids), 128)]
+    expected = [(i, at, len(ids), ids[at : at + 128]) for i, ids in encoded for at in range(0, len(ids), 128)]
 
-    sequences = {row.sequence_id: np.frombuffer(row.ids, ID_TYPE) for row in assemble_sequences(placed, 128, 9).collect()}
-    found = [
-        (piece.doc_id, piece.start, piece.doc_tokens, sequences[piece.sequence_id][piece.offset :][: piece.length].tolist())
-        for piece in pieces
-    ]
+    assembled = assemble_sequences(placed, 128, 9).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, ID_TYPE) for row in assembled}
+    read_back = (sequences[piece.sequence_id][piece.offset :][: piece.length].tolist() for piece in pieces)
+    found = [(piece.doc_id, piece.start, piece.doc_tokens, ids) for piece, ids in zip(pieces, read_back)]
     assert_rows(found, expected)
     assert all(ids[filled[number] :].tolist() == [9] * (128 - filled[number]) for number, ids in sequences.items())
 

@@ -52,8 +52,8 @@ hosts, paths = st.text("ab.", max_size=5), st.text("ab/", max_size=5)
 def test_the_trie_finds_exactly_the_rules_that_fit(rules, some_hosts, some_paths):
     trie = build_trie((*rule, rule) for rule in rules)
     for host, path in itertools.product(some_hosts, some_paths):
-        fitting = {rule for rule in rules if (not rule[0] or f".{host}".endswith(f".{rule[0]}")) and path.startswith(rule[1])}
-        assert set(fitting_entries(trie, host, path)) == fitting
+        for_host = [rule for rule in rules if not rule[0] or f".{host}".endswith(f".{rule[0]}")]
+        assert set(fitting_entries(trie, host, path)) == {rule for rule in for_host if path.startswith(rule[1])}
 
 
 @pytest.mark.parametrize("settings", [nullcontext, without_broadcasts])
