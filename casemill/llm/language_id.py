@@ -142,21 +142,31 @@ def _floors(texts: Sequence[_Sparse], centroids: np.ndarray, idf: np.ndarray, ra
 
 
 def _sample(docs: DataFrame, texts_per_language: int) -> DataFrame:
-    """At most so many distinct texts of each language, by their hash. Others are dropped before the shuffle."""
+    """At most so many distinct texts of each language, by their hash, stored. Others are dropped before the shuffle.
+
+    A language whose rows are mostly copies comes out short, and is drawn again from a wider range of hashes.
+    """
     labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).where(F.col("lang").isNotNull())
     counts = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
-    sizes = F.broadcast(small_table(docs.sparkSession, counts, "lang string, n_docs bigint"))
-    drawn = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11) / (1 << 53)).join(sizes, "lang")
-    likely = drawn.where(F.col("draw") * F.col("n_docs") < 2 * texts_per_language).distinct()
-    return top_per_key(likely, ["lang"], ["draw"], texts_per_language, "place").select("lang", "place", "text")
+    drawn = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11) / (1 << 53))
+    shares = {language: 2 * texts_per_language / count for language, count in counts}
+    while True:
+        limits = F.broadcast(small_table(docs.sparkSession, shares.items(), "lang string, share double"))
+        likely = drawn.join(limits, "lang").where("draw < share").distinct()
+        sample = materialize(top_per_key(likely, ["lang"], ["draw"], texts_per_language, "place").drop("draw", "share"))
+        found = dict(sample.groupBy("lang").count().collect())
+        short = [name for name, share in shares.items() if share < 1 and 2 * found.get(name, 0) < texts_per_language]
+        if not short:
+            return sample
+        shares |= {name: shares[name] * 2 * texts_per_language / found.get(name, 1) for name in short}
 
 
 def fit_centroids(
     docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE, centroids_per_language: int = CENTROIDS_PER_LANGUAGE
 ) -> Centroids:
-    """Learn from ``text`` and ``lang``. Rows with a null label or without a letter teach nothing, and copies count once.
+    """Learn from ``text`` and ``lang``. Rows with a null label or no letter teach nothing, and copies count once.
 
     The model is fitted on a sample of at most ``texts_per_language`` whole texts of each language, one task per
     language. It has 128 KB per centroid, for at most ``MAX_LANGUAGES`` languages.

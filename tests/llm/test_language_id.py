@@ -50,6 +50,11 @@ def test_the_model_does_not_depend_on_partitioning(spark, model):
     assert np.array_equal(fitted(spark, LABELLED[::-1], partitions=1).vectors, model.vectors)
 
 
+def test_a_language_that_is_nearly_all_copies_is_still_learned(spark):
+    copies = [("copied", prose(number, 30, "unseen")) for number in range(3)] * 20_000
+    assert set(fitted(spark, [*LABELLED, *copies]).languages) == {"one", "two", "copied"}
+
+
 def test_long_texts_are_counted_whole_in_steps(monkeypatch):
     grams_of, text = language_id._GramCounter(), f"  {prose(1, 60)} ... 12 {prose(2, 60, 'cc')}"
     at_once = grams_of(text)
