@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
 from weakref import WeakKeyDictionary
@@ -63,16 +63,25 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             application.setLocalProperty(_SCOPE_PROPERTY, outer)
 
 
+def _store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+
+
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once and return them as a scratch table.
 
     This cuts the lineage and survives the loss of executors. Unlike a checkpoint it also gives later
     steps column pruning, and the true size of the data for Spark's choice between broadcast and shuffle.
     """
-    spark = rows.sparkSession
+    return _store(rows, scratch_path(rows.sparkSession), *partition_by)
+
+
+def materialize_outcome(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``work`` returns, and remove the scratch tables that it made on the way."""
     path = scratch_path(spark)
-    rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+    with scratch_scope(spark):
+        return _store(work(), path)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:

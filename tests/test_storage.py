@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from casemill.sources import logs
 from casemill.sources.logs import BatchLog, KeyedLog
-from casemill.sources.scratch import materialize, materialize_all, scratch_scope, shared_folder
+from casemill.sources.scratch import materialize, materialize_all, materialize_outcome, scratch_scope, shared_folder
 from casemill.sources.tables import InputTables, small_table
 from casemill.sources.warehouse import Warehouse
 from tests.compare import assert_rows
@@ -88,6 +88,17 @@ def test_a_scope_removes_its_own_scratch_tables_only(spark):
     assert before.count() == materialize(spark.range(1)).count() == 1
 
 
+def test_an_outcome_outlives_the_tables_that_led_to_it(spark):
+    steps = []
+
+    def work():
+        steps.append(materialize(spark.range(5)))
+        return steps[0].where("id > 2")
+
+    assert_rows(materialize_outcome(spark, work), [(3,), (4,)])
+    assert not any(Path(file.removeprefix("file://")).exists() for file in steps[0].inputFiles())
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
