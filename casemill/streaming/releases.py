@@ -83,7 +83,7 @@ def stream_new_archives(spark: SparkSession, data_dir: str, out_dir: str | None
 
     def unpack_unseen(archives: DataFrame, batch: int) -> None:
         contenders = archives.select(*name, *age, F.lit(True).alias("is_new"))
-        if (earlier := landed.current(before=batch)) is not None:
+        if (earlier := landed.current(before=batch, among=contenders)) is not None:
             contenders = stack([contenders, earlier])
         unseen = landed.append(batch, first_per_key(contenders, name, age).where("is_new").drop("is_new"))
         blocks = releases.report_blocks(join_on(archives, Lookup(unseen), ["download_id"], "semi"))
