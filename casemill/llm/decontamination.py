@@ -3,27 +3,34 @@
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) keeps the least hash among every ``w`` consecutive ``k``-grams. Two
 texts that share ``k + w - 1`` words therefore keep the same k-gram there. Each benchmark window is anchored at that
 k-gram; where a document kept it too, the hit is extended to the window's extent and the words are compared.
+
+The corpus is read once and never shuffled. Its fingerprints first pass a sieve of bounded size, which lets all of the
+benchmark's through and few others, so the joins that follow are small even if the benchmark is too large to broadcast.
 """
 
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemill.llm.frames import DOC_KEY, keyed, measured, without_documents
+from casemill.llm.frames import DOC_KEY, keyed, lower_ascii, measured, without_documents
+from casemill.operators.harmonize import stack
 from casemill.operators.joins import Lookup, join_on
 from casemill.sources.scratch import materialize
 
 WINDOW_WORDS = 10
 
-# A word is a run of ASCII letters, digits and any characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# The ASCII characters other than letters and digits separate words. Listed singly, they are matched by table lookup.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 
-# Documents are winnowed in overlapping stretches, so that no row grows with a document's length.
+# Texts are winnowed in overlapping stretches, so that no array grows with a document's length.
 _STRETCH_WORDS = 512
 
+# The sieve is a Bloom filter with at most this many rows of 64 bits. It passes 2% at five million fingerprints.
+_SIEVE_ROWS = 1 << 20
+
+_KEPT = "struct<fingerprint: bigint, at: int>"
+
 
 class _Winnow(NamedTuple):
     """The winnowing that finds every shared run of ``span`` words. It serves windows of up to ``longest`` words."""
@@ -31,99 +38,171 @@ class _Winnow(NamedTuple):
     span: int
     longest: int
 
+    @property
+    def grams(self) -> str:
+        return f"grams_{self.span}"
+
     @property
     def gram_words(self) -> int:
         return self.span // 2 + 1
 
-    def gram_hashes(self) -> Column:
-        starts = F.sequence(F.lit(0), F.size("words") - self.gram_words)
-        return F.transform(starts, lambda i: F.xxhash64(*(F.get("words", i + j) for j in range(self.gram_words))))
-
-    def pick(self, start: Column) -> Column:
-        """The index of the leftmost least hash in ``grams`` within the span that begins at word ``start``."""
-        indexes = [start + j for j in range(self.span - self.gram_words + 1)]
-        least = reduce(F.least, (F.get("grams", index) for index in indexes))
-        return F.coalesce(*(F.when(F.get("grams", index) == least, index) for index in indexes))
-
+    @property
+    def grams_per_span(self) -> int:
+        return self.span - self.gram_words + 1
 
-def _winnows(window_words: int) -> list[_Winnow]:
-    """One winnowing for full windows, and one for each halving of the length for the items that are shorter."""
+    def gram_hashes(self) -> Column:
+        following = range(1, self.gram_words)
+        return F.transform("hashes", lambda first, at: F.xxhash64(first, *(F.get("hashes", at + n) for n in following)))
+
+    def new_fingerprint(self, start: Column) -> Column:
+        """The least hash in the span from word ``start``; null if the span before it kept that same k-gram."""
+        left, *middle, right = (F.get(self.grams, start + n) for n in range(-1, self.grams_per_span))
+        fits = start + self.span <= F.size("words")
+        if not middle:
+            return F.when(fits, right)
+        shared = F.least(*middle) if len(middle) > 1 else middle[0]
+        return F.when(fits & ((start == 0) | (left <= shared) | (right < shared)), F.least(shared, right))
+
+    def lead(self, start: Column) -> Column:
+        """How many words of the span from ``start`` come before its leftmost least k-gram."""
+        in_span = F.slice(self.grams, start + 1, self.grams_per_span)
+        return (F.array_position(in_span, F.array_min(in_span)) - 1).cast("int")
+
+
+def _winnows(window_words: int, lengths: set[int]) -> list[_Winnow]:
+    """One winnowing for full windows, and one for each halving of the span that the shorter ``lengths`` need."""
     spans = [window_words >> halvings for halvings in range(window_words.bit_length())]
-    return [_Winnow(span, longer - 1) for span, longer in zip(spans, [window_words + 1, *spans])]
+    full, *shorter = (_Winnow(span, longer - 1) for span, longer in zip(spans, [window_words + 1, *spans]))
+    return [full, *(winnow for winnow in shorter if any(winnow.span <= n <= winnow.longest for n in lengths))]
 
 
 def _stretches(texts: DataFrame, keys: tuple[str, ...], overlap: int) -> DataFrame:
-    """The lower-cased ``words`` of each text from word ``base`` on, each stretch running on into the next."""
-    words = F.regexp_extract_all(F.translate("text", _UPPER_CASE, _UPPER_CASE.lower()), F.lit(_WORD), 0)
-    bases = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(_STRETCH_WORDS))
+    """The ``words`` of each text from word ``base`` on, each stretch running on into the next. Every text has one."""
+    word = f"[^{_SEPARATORS}]++"
+    run = f"(?:{word}[{_SEPARATORS}]*+)"
+    stretch = f"(?=({run}{{1,{_STRETCH_WORDS + overlap}}}+)){run}{{1,{_STRETCH_WORDS}}}+"
+    cut = texts.select(*keys, F.posexplode_outer(F.regexp_extract_all("text", F.lit(stretch))).alias("number", "part"))
+    words = F.regexp_extract_all(F.coalesce("part", F.lit("")), F.lit(word), 0)
+    return cut.select(*keys, (F.coalesce("number", F.lit(0)) * _STRETCH_WORDS).alias("base"), words.alias("words"))
+
 
-    def stretch(base: Column) -> Column:
-        return F.struct(base.alias("base"), F.slice("words", base + 1, _STRETCH_WORDS + overlap).alias("words"))
+def _with_grams(stretches: DataFrame, winnows: list[_Winnow]) -> DataFrame:
+    # Hashing ignores all case, which is far cheaper than lower-casing just A-Z. Hits are compared exactly later.
+    hashed = stretches.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(F.upper(word))))
+    return hashed.withColumns({winnow.grams: winnow.gram_hashes() for winnow in winnows})
 
-    return texts.select(*keys, words.alias("words")).select(*keys, F.inline(F.transform(bases, stretch)))
+
+def _phrase(words: Column | str) -> Column:
+    return lower_ascii(F.array_join(words, " ")).alias("phrase")
 
 
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
+    """The ``item_id`` and ``phrase`` of every window."""
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
     size = F.size("words")
-    starts = F.sequence(F.lit(1), F.greatest(size - window_words + 1, F.lit(1)))
-    windows = F.explode(F.transform(starts, lambda start: F.slice("words", start, window_words)))
-    stretches = _stretches(items, ("item_id",), window_words - 1)
-    has_window = size >= F.when(F.col("base") == 0, 1).otherwise(window_words)
-    return stretches.where(has_window).select("item_id", windows.alias("words")).distinct()
+    return (
+        _stretches(items, ("item_id",), window_words - 1)
+        .where(size >= F.when(F.col("base") == 0, 1).otherwise(window_words))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), F.greatest(size - window_words + 1, F.lit(1)))))
+        .select("item_id", _phrase(F.slice("words", F.col("first"), window_words)))
+        .distinct()
+    )
 
 
 def _anchors(windows: DataFrame, winnow: _Winnow) -> DataFrame:
-    """The ``fingerprint`` that any occurrence of a window keeps, the ``lead`` of words before it, and the ``length``."""
-    served = windows.where(F.size("words").between(winnow.span, winnow.longest))
-    picked = served.withColumn("grams", winnow.gram_hashes()).withColumn("lead", winnow.pick(F.lit(0)))
-    return picked.select(F.get("grams", "lead").alias("fingerprint"), "lead", F.size("words").alias("length")).distinct()
+    """The ``fingerprint`` that any occurrence of a window keeps, the ``lead`` of words before it, and ``length``."""
+    words = windows.select(F.split("phrase", " ").alias("words")).withColumn("length", F.size("words"))
+    served = _with_grams(words.where(F.col("length").between(winnow.span, winnow.longest)), [winnow])
+    anchors = {"fingerprint": winnow.new_fingerprint(F.lit(0)), "lead": winnow.lead(F.lit(0))}
+    return served.withColumns(anchors).select(*anchors, "length").distinct()
 
 
-def _fingerprints(texts: DataFrame, winnow: _Winnow) -> DataFrame:
-    """Each kept ``fingerprint``, its word ``position``, and the ``context`` of words in which it has index ``at``."""
-    start, pick = F.col("start"), F.col("pick")
-    at = F.least(pick, F.lit(winnow.span - winnow.gram_words))
-    return (
-        _stretches(texts, DOC_KEY, winnow.longest - 1)
-        .where(F.size("words") >= winnow.span)
-        .withColumn("grams", winnow.gram_hashes())
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words") - winnow.span)))
-        .withColumn("pick", winnow.pick(start))
-        .where((start == 0) | (pick != winnow.pick(start - 1)))
-        .select(
-            *DOC_KEY,
-            F.get("grams", pick).alias("fingerprint"),
-            (F.col("base") + pick).alias("position"),
-            at.alias("at"),
-            F.slice("words", pick - at + 1, at + winnow.longest).alias("context"),
-        )
+def _sieve_row(fingerprint: Column) -> Column:
+    return fingerprint.bitwiseAND(_SIEVE_ROWS - 1)
+
+
+def _sieve_bits(fingerprint: Column) -> Column:
+    first, second = (F.call_function("shiftleft", F.expr("1L"), F.hash(fingerprint, F.lit(n))) for n in range(2))
+    return first.bitwiseOR(second)
+
+
+def _sifted(docs: DataFrame, anchors: DataFrame, winnows: list[_Winnow]) -> DataFrame:
+    """The fingerprints ``kept`` at word ``start`` that pass the sieve, with the ``context`` of words from there on.
+
+    Each row of ``docs`` also gives exactly one row with its ``n_words``, which is null in all others.
+    """
+    fingerprint, start, longest = F.col("fingerprint"), F.col("start"), winnows[0].longest
+    sieve = anchors.groupBy(_sieve_row(fingerprint).alias("row")).agg(F.bit_or(_sieve_bits(fingerprint)).alias("bits"))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - winnows[-1].span, F.lit(0)))
+    spans = _with_grams(_stretches(keyed(docs), DOC_KEY, longest - 1), winnows).withColumn("start", F.explode(starts))
+    passed = {winnow: f"passed_{winnow.span}" for winnow in winnows}
+    for winnow, name in passed.items():
+        passes = F.bitwise_not("bits").bitwiseAND(_sieve_bits(fingerprint)) == 0
+        spans = spans.withColumn("fingerprint", winnow.new_fingerprint(start))
+        spans = spans.join(F.broadcast(sieve), _sieve_row(fingerprint) == F.col("row"), "left")
+        spans = spans.withColumn(name, F.when(passes, fingerprint)).drop("row", "bits")
+
+    ends_text = (start == 0) & (F.size("words") <= _STRETCH_WORDS)
+    is_hit = F.coalesce(*passed.values()).isNotNull()
+    kept = F.array(*(F.struct(name, winnow.lead(start)).cast(_KEPT) for winnow, name in passed.items()))
+    return spans.where(is_hit | ends_text).select(
+        *DOC_KEY,
+        F.when(ends_text, F.col("base") + F.size("words")).cast("bigint").alias("n_words"),
+        (F.col("base") + start).alias("start"),
+        kept.alias("kept"),
+        F.when(is_hit, F.slice("words", start + 1, longest * 3 // 2)).alias("context"),
     )
 
 
-def _extended_hits(texts: DataFrame, anchors: Lookup, winnow: _Winnow) -> DataFrame:
-    """The ``phrase`` of ``length`` words from ``start`` that a window would occupy around each shared fingerprint."""
-    if not anchors.is_small:
-        # Bare fingerprints are shuffled first, so that contexts travel only for the documents with a hit.
-        bare = _fingerprints(texts, winnow).select(*DOC_KEY, "fingerprint")
-        suspects = join_on(bare, anchors, ["fingerprint"], "semi").select(*DOC_KEY).distinct()
-        texts = join_on(texts, measured(suspects), DOC_KEY, "semi")
-    words = F.slice("context", F.col("at") - F.col("lead") + 1, F.col("length"))
-    hits = join_on(_fingerprints(texts, winnow), anchors, ["fingerprint"])
-    phrase = F.when(F.col("at") >= F.col("lead"), F.array_join(words, " "))
-    return hits.select(*DOC_KEY, (F.col("position") - F.col("lead")).alias("start"), "length", phrase.alias("phrase"))
+class _Search(NamedTuple):
+    """The benchmark's ``windows``, each row's ``n_words`` in ``sizes``, and the ``matches`` of windows in texts."""
+
+    windows: Lookup
+    sizes: DataFrame
+    matches: DataFrame
+
+
+def _search(docs: DataFrame, benchmark: DataFrame, window_words: int) -> _Search:
+    if window_words < 1:
+        raise ValueError("a window needs a word or more")
+    windows = measured(_item_windows(benchmark, window_words))
+    lengths = windows.rows.select(F.size(F.split("phrase", " "))).distinct().take(window_words)
+    winnows = _winnows(window_words, {length for (length,) in lengths})
+    anchors = measured(stack(_anchors(windows.rows, winnow) for winnow in winnows))
+    sifted = materialize(_sifted(docs, anchors.rows, winnows))
+
+    fingerprints = sifted.select(*DOC_KEY, "start", "context", F.inline("kept")).dropna(subset="fingerprint")
+    hits = join_on(fingerprints, anchors, ["fingerprint"]).withColumn("skipped", F.col("at") - F.col("lead"))
+    extended = hits.where("skipped BETWEEN 0 AND size(context) - length").select(
+        *DOC_KEY,
+        (F.col("start") + F.col("skipped")).alias("start"),
+        "length",
+        _phrase(F.slice("context", F.col("skipped") + 1, F.col("length"))),
+    )
+    sizes = sifted.where(F.isnotnull("n_words")).select(*DOC_KEY, "n_words")
+    return _Search(windows, sizes, join_on(extended, windows, ["phrase"], "semi"))
 
 
 def window_occurrences(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Every occurrence of a benchmark window: the document, word ``start`` from 0, ``length`` and ``item_id``."""
-    texts = keyed(docs).select(*DOC_KEY, "text")
-    windows = materialize(_item_windows(benchmark, window_words))
-    lengths = {window_words, *(row[0] for row in windows.select(F.size("words")).distinct().collect())}
-    needed = [winnow for winnow in _winnows(window_words) if any(winnow.span <= n <= winnow.longest for n in lengths)]
-    hits = (_extended_hits(texts, measured(_anchors(windows, winnow)), winnow) for winnow in needed)
-    phrases = windows.select(F.array_join("words", " ").alias("phrase"), F.size("words").alias("length"), "item_id")
-    confirmed = join_on(reduce(DataFrame.unionByName, hits), measured(phrases), ["phrase", "length"])
-    return confirmed.select(*DOC_KEY, "start", "length", "item_id").repartition(*DOC_KEY).distinct()
+    search = _search(docs, benchmark, window_words)
+    return join_on(search.matches.distinct(), search.windows, ["phrase"]).drop("phrase")
+
+
+def _spans(matches: DataFrame) -> DataFrame:
+    """Per document, the maximal ``spans`` of matched words and their total length ``n_hit``."""
+    in_order = Window.partitionBy(*DOC_KEY).orderBy("start")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    spans = (
+        matches.groupBy(*DOC_KEY, "start")
+        .agg((F.col("start") + F.max("length")).alias("end"))
+        .withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
+        .withColumn("span", F.count_if("opens").over(in_order))
+        .groupBy(*DOC_KEY, "span")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    )
+    listed = F.sort_array(F.collect_list(F.struct("start", "end")))
+    return spans.groupBy(*DOC_KEY).agg(F.sum(F.col("end") - F.col("start")).alias("n_hit"), listed.alias("spans"))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -135,24 +214,14 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WIN
 
     A null text has no words, and an item without words no window. Items that share an id count once; one with a null
     id hits words but is not listed. Rows that agree in id and text get the same result, and other rows their own.
+    Without items nothing is hit, and no documents give no rows. Other columns are ignored.
     """
-    in_order = Window.partitionBy(*DOC_KEY).orderBy("start", "length", "item_id")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    spans = (
-        window_occurrences(docs, benchmark, window_words)
-        .withColumn("end", F.col("start") + F.col("length"))
-        .withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
-        .withColumn("span", F.count_if("opens").over(in_order))
-        .groupBy(*DOC_KEY, "span")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.collect_set("item_id").alias("item_ids"))
-    )
-    found = spans.groupBy(*DOC_KEY).agg(
-        F.sum(F.col("end") - F.col("start")).alias("n_hit"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
-        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
-    )
-    n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_WORD)).cast("bigint")
-    return join_on(keyed(docs).select(*DOC_KEY, n_words.alias("n_words")), measured(found), DOC_KEY, "left").select(
+    search = _search(docs, benchmark, window_words)
+    matches = materialize(search.matches)
+    holders = join_on(matches.select(*DOC_KEY, "phrase").distinct(), search.windows, ["phrase"])
+    items = holders.groupBy(*DOC_KEY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    found = measured(join_on(_spans(matches), items, DOC_KEY))
+    return join_on(search.sizes, found, DOC_KEY, "left").select(
         "doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
@@ -162,4 +231,4 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WIN
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The rows of ``docs``, unchanged, in which :func:`contamination` finds no word hit."""
-    return without_documents(docs, window_occurrences(docs, benchmark, window_words))
+    return without_documents(docs, _search(docs, benchmark, window_words).matches)

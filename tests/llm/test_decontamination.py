@@ -7,6 +7,7 @@ from contextlib import nullcontext
 
 import pytest
 
+from casemill.llm import decontamination
 from casemill.llm.decontamination import contamination, drop_contaminated, window_occurrences
 from casemill.sources.tables import small_table
 from tests.compare import assert_rows
@@ -72,6 +73,19 @@ def test_a_window_is_found_at_every_position_and_nine_words_are_not(spark):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
 
 
+def test_only_the_case_of_ascii_letters_is_ignored(spark):
+    items = [(1, "Straße ΟΔΟΣ.ένα"), (2, "école")]
+    texts = ["STRAßE ΟΔΟΣ ένα", "STRASSE ΟΔΟΣ ένα", "straße οδος ένα", "éCOLE", "École", " " * 100_000]
+    assert_equals_brute_force(spark, list(enumerate(texts)), items)
+
+
+def test_a_full_sieve_and_texts_that_end_with_a_stretch_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_SIEVE_ROWS", 1)
+    monkeypatch.setattr(decontamination, "_STRETCH_WORDS", 16)
+    docs = [(words, prose(words % 2, words)) for words in range(60)]
+    assert_equals_brute_force(spark, docs, [(1, prose(1, 900))])
+
+
 def test_empty_tables(spark):
     assert_equals_brute_force(spark, ODD_DOCS, [])
     assert_equals_brute_force(spark, [], [(1, "one")])
