@@ -1,23 +1,28 @@
 """Turning texts into token ids with a ready-made tokenizer of the ``tokenizers`` library."""
 
 import os
+import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import partial
 from pathlib import Path
+from string import digits, punctuation
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from casemill.llm.arrays import in_steps, offsets, ranges, run_sums, split_words
+from casemill.llm.arrays import from_binary, in_steps, offsets, run_sums, split_words
 
 # Ids travel between operators as the bytes of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_WORDS_PER_CALL = 128
-_CACHED_WORD_BYTES = 16 << 20
-_SPACING_PROBE = " It's  a\tword,\r\nand 12 more. "
+_CACHED_WORD_BYTES = 192 << 20
+_BYTES_PER_ENTRY = 130
+_SPACING_PROBE = " It's  a\tword,\r\nand 12 moreÉtés3. "
+
+# The code points of the Latin, Greek and Cyrillic alphabets.
+_ALPHABETS = range(0x530)
 
 
 class Encoder:
@@ -55,31 +60,54 @@ def _by_text(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndar
     return np.concatenate(ids), np.array([len(of_text) for of_text in ids])
 
 
-class _ByWord:
-    """Encodes texts word by word, remembering the words' ids. A full memory forgets its newer, rarer half."""
+class _ByWord(dict[str, bytes]):
+    """Encodes texts word by word, remembering the ids of the words until its memory is full.
+
+    A tokenizer spends most of its time normalizing and splitting. So it is asked once what it makes of each character,
+    and a run of letters then goes straight to its model. Anything else takes the whole way.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-        self._words, self._ids, self._lengths = pa.array([], pa.string()), np.zeros(0, ID_TYPE), np.zeros(0, np.int64)
-
-    def _learn(self, words: pa.Array) -> None:
-        ids, lengths = [self._ids], [self._lengths]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, ID_TYPE))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        self._words = pa.concat_arrays([self._words, words.cast(pa.string())])
-        self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
+        super().__init__()
+        self._tokenizer, self._tokenize, self._bytes = tokenizer, tokenizer.model.tokenize, 0
+        spellings = self._letter_spellings()
+        stops = [stop for stop in punctuation + digits if self._pieces(f"a{stop}") == ["a", *self._pieces(stop)]]
+        letter, stop = (f"[{re.escape(''.join(some))}]" if some else "(?!)" for some in (spellings, stops))
+        self._letters_and_rest = re.compile(f"({letter}++)({stop}.*)?").fullmatch
+        self._translation = str.maketrans(spellings)
+
+    def _pieces(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+    def _letter_spellings(self) -> dict[str, str]:
+        """How the model sees each letter that neither splits a word nor begins one of the tokenizer's added tokens."""
+        initials = {token.content[:1].lower() for token in self._tokenizer.get_added_tokens_decoder().values()}
+        spellings = {}
+        for letter in filter(str.isalpha, map(chr, _ALPHABETS)):
+            pieces = self._pieces(f"a{letter}a")
+            if len(pieces) == 1 and pieces[0][0] == pieces[0][-1] == "a" and letter.lower() not in initials:
+                spellings[letter] = pieces[0][1:-1]
+        return spellings
+
+    def __missing__(self, word: str) -> bytes:
+        parts = self._letters_and_rest(word)
+        if not parts:
+            ids = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        elif parts[2]:
+            ids = self[parts[1]] + self[parts[2]]
+        else:
+            ids = array("I", [token.id for token in self._tokenize(word.translate(self._translation))]).tobytes()
+        self[word] = ids
+        self._bytes += _BYTES_PER_ENTRY + len(word) + len(ids)
+        return ids
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        while self._words.nbytes > _CACHED_WORD_BYTES:
-            self._words, self._lengths = self._words[: len(self._words) // 2], self._lengths[: len(self._words) // 2]
-            self._ids = self._ids[: self._lengths.sum()]
+        if self._bytes > _CACHED_WORD_BYTES:
+            self.clear()
+            self._bytes = 0
         words, occurrences, words_per_text = split_words(texts)
-        entries = pc.index_in(words, self._words).fill_null(-1).to_numpy()
-        is_new = entries < 0
-        entries = np.where(is_new, len(self._words) + np.cumsum(is_new) - 1, entries)[occurrences]
-        self._learn(words.filter(is_new))
-        lengths = self._lengths[entries]
-        return self._ids[ranges(offsets(self._lengths)[entries], lengths)], run_sums(lengths, words_per_text)
+        encoded = pa.array(list(map(self.__getitem__, words.to_numpy(zero_copy_only=False))), pa.binary())
+        ids, lengths = from_binary(encoded.take(occurrences), np.uint32)
+        return ids.astype(ID_TYPE, copy=False), run_sums(lengths, words_per_text)

@@ -1,5 +1,6 @@
 """Encoding, token counts and token files, against the tokenizer called on whole texts."""
 
+import random
 import zlib
 from collections import Counter
 from itertools import accumulate
@@ -30,6 +31,15 @@ def test_encoding_equals_the_tokenizer_even_when_words_are_forgotten(monkeypatch
     assert np.array_equal(np.concatenate(ids), np.concatenate(expected))
 
 
+def test_words_around_every_character_are_encoded_as_in_a_whole_text(encoder):
+    draw = random.Random(3)
+    texts = [f"{c} {c}{c} Wo{c} {c}rd. wo{c}rd's{c}" for c in map(chr, (*range(0x2100), *range(0xFB00, 0xFB10)))]
+    bits = [*"aAsSéßİΣςЖ'.,<=1 \n\u00a0\u0301\u0338\u0345", "'ll", "<|endoftext|>"]
+    texts += ["".join(draw.choices(bits, k=12)) for _ in range(5000)]
+    ((_, ids, _),) = encoder.encode(pa.table({"text": texts}).to_batches())
+    assert np.array_equal(ids, np.concatenate([token_ids(text) for text in texts]))
+
+
 def test_a_tokenizer_that_keeps_white_space_cannot_go_word_by_word():
     with pytest.raises(ValueError, match="white space"):
         Encoder("byte_bpe_50k.json", 2, drops_whitespace=True)
@@ -65,7 +75,8 @@ def test_histogram_of_nothing(spark, encoder):
 @pytest.mark.parametrize("end_id", [2, 70_000])
 def test_token_files_give_back_every_document_in_order(spark, tmp_path, end_id):
     folder, encoder = str(tmp_path / "with space"), Encoder("word_bpe_49k.json", end_id, drops_whitespace=True)
-    manifest = write_token_files(frame(spark, DOCS), encoder, folder, 64, shard_tokens=3000).sort("first_token").collect()
+    written = write_token_files(frame(spark, DOCS), encoder, folder, 64, shard_tokens=3000)
+    manifest = written.sort("first_token").collect()
     Path(folder, "shards", "left-by-a-lost-executor.arrows").write_bytes(b"cut off")
     rows = read_token_files(spark, folder).sort("start").collect()
 
