@@ -20,7 +20,9 @@ from casemill.operators.releases import extracted_lines, report_blocks
 from casemill.plans.deduplication import lineage, stages
 from casemill.plans.ingestion.audit import ingest_audit
 from casemill.session import session_settings
+from casemill.sources.logs import KeyedLog
 from casemill.sources.tables import InputTables
+from casemill.sources.warehouse import Warehouse
 from tests import made_up
 from tests.compare import assert_matches_sql, assert_rows
 
@@ -30,6 +32,14 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    result.collect()
+    plan = result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    counts = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(.*rowCount=([\d.E+]+)", plan)
+    assert counts
+    return round(sum(map(float, counts)))
+
+
 @pytest.mark.parametrize("limit", [1, 6])
 def test_hot_cases_are_imputed_like_the_others(spark, odd_dir, limit):
     reports = harmonized_reports(InputTables(spark, odd_dir))
@@ -110,6 +120,16 @@ def test_deduplication_plan_is_narrow_pre_aggregated_and_free_of_python(spark, s
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("history", [1000, 10_000])
+def test_a_small_batch_shuffles_only_the_stored_rows_that_it_touches(spark, out_dir, history):
+    table = KeyedLog(Warehouse(spark, out_dir), "history", ["id"])
+    table.append(0, spark.range(history))
+    batch = spark.range(history - 2, history + 1)
+    for result, expected in ((table.unseen(1, batch), 1), (table.current(among=batch), 2)):
+        assert result.count() == expected
+        assert shuffled_rows(result) < 10
+
+
 def test_lines_are_parsed_without_being_shuffled(spark, sample_dir):
     plan = final_plan(ingest_audit(spark, sample_dir))
     assert plan.count("Exchange hashpartitioning") == 1 and "partial_count" in plan
