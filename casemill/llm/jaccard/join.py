@@ -13,7 +13,7 @@ from casemill.operators.joins import join_on, join_unique
 from casemill.operators.keyed import first_per_key
 from casemill.sources.scratch import materialize
 
-CROWDED_LIST = 256
+CROWDED_LIST = 32
 
 
 def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, Index]:
@@ -25,16 +25,19 @@ def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFr
 
 def _without_settled_pairs(index: Index, crowded_lists: DataFrame, links: DataFrame) -> Index:
     """Move each crowded list's largest group under ``links`` to a list of its own, which only outsiders probe."""
-    groups = measured(connected_components(links))
-    crowds = join_on(join_on(index.postings, measured(crowded_lists), ["list"], "semi"), groups, ["node"])
-    sizes = crowds.groupBy("list", "component").count()
-    largest = measured(sizes.groupBy("list").agg(F.max_by("component", "count").alias("largest")))
+    groups, component = measured(connected_components(links)), F.col("component")
+    crowds = join_on(join_on(index.postings, measured(crowded_lists), ["list"], "semi"), groups, ["node"], "left")
+    sizes, linked = crowds.groupBy("list", component).count(), F.when(component.isNotNull(), F.col("count"))
+    outsiders = (F.sum("count") - F.max(linked)).alias("outsiders")
+    largest = measured(sizes.groupBy("list").agg(F.max_by(component, linked).alias("largest"), outsiders))
+
     postings, probes = (join_on(join_on(rows, largest, ["list"], "left"), groups, ["node"], "left") for rows in index)
-    is_inside, outer, inner = F.col("component") == F.col("largest"), F.col("list"), F.bitwise_not("list")
+    is_inside, outer, inner = component == F.col("largest"), F.col("list"), F.bitwise_not("list")
     probed = F.when(is_inside | F.col("largest").isNull(), F.array(outer)).otherwise(F.array(outer, inner))
+    probes = probes.withColumn("length", F.when(is_inside, F.col("outsiders")).otherwise(F.col("length")))
     return Index(
         postings.select(F.when(is_inside, inner).otherwise(outer).alias("list"), "node"),
-        probes.withColumn("list", F.explode(probed)),
+        probes.where("length > 0").withColumn("list", F.explode(probed)),
     )
 
 
@@ -48,7 +51,7 @@ def _connecting_links(index: Index, nodes: DataFrame, similarity: Similarity) ->
     if crowded.isEmpty():
         return verified_links(index, nodes, similarity, spanning=True)
     hubs = crowded.select("list", F.col("hub").alias("node")).distinct()
-    early = verified_links(Index(hubs, crowded), nodes, similarity, spanning=True)
+    early = verified_links(Index(hubs, crowded.withColumn("length", F.lit(1))), nodes, similarity, spanning=True)
     rest = _without_settled_pairs(index, hubs.select("list"), early)
     return early.union(verified_links(rest, nodes, similarity, spanning=True))
 

@@ -2,7 +2,10 @@
 
 Probing sets with the same hub have much the same candidates, so they form *blocks* of bounded size. A task holds one
 block and streams past it the members of the lists that the block probes, each member once however many lists and
-probes it meets. A block with very many members is repeated in several *tiles*, which share them out.
+probes it meets. A block with many members is repeated in several *tiles*, which share them out.
+
+Large tiles only save moving texts where both probes and members are many. So neither side of a tile is made much
+longer than the other, and a crowd that meets just a few sets is spread over many small tiles.
 """
 
 from collections import defaultdict
@@ -21,11 +24,11 @@ from casemill.llm.arrays import Batches, in_steps, offsets
 from casemill.llm.frames import measured
 from casemill.llm.jaccard.index import Index
 from casemill.llm.jaccard.segments import Similarity
-from casemill.operators.joins import Lookup, join_on
+from casemill.operators.joins import join_on
 from casemill.sources.scratch import materialize
 
 SHINGLES_PER_BLOCK = 250_000
-MEMBERS_PER_TILE = 1000
+LEAST_TILE_SIDE = 64
 
 _LINKS_PER_BATCH = 10_000
 
@@ -47,8 +50,8 @@ class _Block:
         return node
 
     def add(self, node: int, lists: list[int], text: bytes) -> None:
-        numbers = self._numbers
-        self._sets[node] = np.array([numbers.setdefault(each, len(numbers)) for each in self._similarity.shingles(text)])
+        numbers, shingles = self._numbers, self._similarity.shingles(text)
+        self._sets[node] = np.array([numbers.setdefault(each, len(numbers)) for each in shingles])
         for key in lists:
             self._probing[key].append(node)
 
@@ -89,31 +92,29 @@ def _compare_tiles(similarity: Similarity, spanning: bool, batches: Batches) ->
         yield pa.record_batch(list(zip(*some)), ["a", "b"])
 
 
-def _parts(rows: DataFrame, group: str, weight: Column, limit: int) -> Lookup:
-    """Into how many ``parts`` each group that weighs more than ``limit`` must be split."""
-    return measured(rows.groupBy(group).agg(F.ceil(F.sum(weight) / limit).alias("parts")).where("parts > 1"))
+def _with_parts(rows: DataFrame, group: str, parts: Column) -> DataFrame:
+    """Add to stored rows the number of ``parts`` into which an aggregate says that their group must be split."""
+    split = measured(rows.groupBy(group).agg(F.ceil(parts).alias("parts")).where("parts > 1"))
+    return join_on(rows, split, [group], "left").fillna({"parts": 1})
 
 
 def verified_links(index: Index, nodes: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
     """Links ``a``, ``b`` between probes and the members of their lists: all, or enough to form the same groups."""
-    parts = F.coalesce("parts", F.lit(1))
-    own_part = F.pmod(F.xxhash64("node"), parts)
+    own_part, is_member = F.pmod(F.xxhash64("node"), F.col("parts")), F.col("is_member")
+    lists = F.collect_list("list").alias("lists")
 
-    probes = index.probes.groupBy("node", "size").agg(F.collect_list("list").alias("lists"), F.min("hub").alias("hub"))
-    probes = materialize(probes)
-    probes = join_on(probes, _parts(probes, "hub", F.col("size"), SHINGLES_PER_BLOCK), ["hub"], "left")
-    probes = probes.select(F.xxhash64("hub", own_part).alias("block"), "node", "lists")
+    side = F.greatest(F.max("length"), F.lit(LEAST_TILE_SIDE))
+    share_of_block = F.greatest(F.max("size") / SHINGLES_PER_BLOCK, 1 / side).alias("share")
+    probes = materialize(index.probes.groupBy("node").agg(lists, F.min("hub").alias("hub"), share_of_block))
+    probes = _with_parts(probes, "hub", F.sum("share")).withColumn("block", F.xxhash64("hub", own_part))
     wanted = probes.select("block", F.explode("lists").alias("list")).distinct()
-    members = join_on(index.postings, wanted, ["list"]).groupBy("block", "node")
-    members = materialize(members.agg(F.collect_list("list").alias("lists")))
-
-    tiles = _parts(members, "block", F.lit(1), MEMBERS_PER_TILE)
-    every_part = F.explode(F.sequence(F.lit(0), parts - 1))
-    probes, members = (
-        join_on(rows, tiles, ["block"], "left").withColumn("part", part).withColumn("is_member", F.lit(is_member))
-        for rows, part, is_member in ((probes, every_part, False), (members, own_part, True))
-    )
-    tiled = probes.unionByName(members).select(F.xxhash64("block", "part").alias("tile"), "is_member", "node", "lists")
+    members = materialize(join_on(index.postings, wanted, ["list"]).groupBy("block", "node").agg(lists))
+
+    sides = members.withColumn("is_member", F.lit(True)).union(probes.select(*members.columns, F.lit(False)))
+    tiles = F.count_if(is_member) / F.greatest(2 * F.count_if(~is_member), F.lit(LEAST_TILE_SIDE))
+    part = F.explode(F.when(is_member, F.array(own_part)).otherwise(F.sequence(F.lit(0), F.col("parts") - 1)))
+    tiled = _with_parts(sides, "block", tiles).withColumn("part", part)
+    tiled = tiled.select(F.xxhash64("block", "part").alias("tile"), "is_member", "node", "lists")
     return materialize(
         join_on(tiled, nodes.select("node", F.col("text").cast("binary")), ["node"])
         .repartition("tile")

@@ -24,8 +24,8 @@ def shingle_set(text: str | None, size: int) -> set:
 
 def all_links(docs: list, similarity: Similarity) -> list[tuple[int, int]]:
     sets = enumerate(shingle_set(text, similarity.shingle_words) for _, text in docs)
-    overlapping = ((i, j, len(a & b), len(a) + len(b)) for (i, a), (j, b) in combinations(sets, 2))
-    return [(i, j) for i, j, shared, both in overlapping if shared and 100 * shared >= similarity.percent * (both - shared)]
+    overlapping = ((i, j, len(a & b), len(a | b)) for (i, a), (j, b) in combinations(sets, 2) if a & b)
+    return [(i, j) for i, j, shared, union in overlapping if 100 * shared >= similarity.percent * union]
 
 
 def brute_force(docs: list, similarity: Similarity) -> list[tuple]:
@@ -80,7 +80,7 @@ def test_no_link_is_lost_or_invented(spark, shingle_words, percent):
 def test_groups_with_crowds_split_into_blocks_and_tiles(spark, monkeypatch, plans):
     monkeypatch.setattr(join, "CROWDED_LIST", 8)
     monkeypatch.setattr(verify, "SHINGLES_PER_BLOCK", 1500)
-    monkeypatch.setattr(verify, "MEMBERS_PER_TILE", 10)
+    monkeypatch.setattr(verify, "LEAST_TILE_SIDE", 5)
     base = prose("crowd", 120)
     crowds = [(1000 + n, edited(edited(base, n % 2, 5), n, n % 6)) for n in range(200)]
     docs, similarity = [*ODD_DOCS, *families(1), *crowds], Similarity(4, 85)
