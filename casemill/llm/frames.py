@@ -1,12 +1,13 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casemill.operators.joins import Lookup, join_on
+from casemill.sources.scratch import materialize_outcome
 
 # Tells documents apart even where ids are null or repeat. Rows that agree in id and text have the same key.
 DOC_KEY = ("doc_id", "text_hash")
@@ -35,6 +36,11 @@ def measured(rows: DataFrame) -> Lookup:
     return Lookup.store(rows, BROADCAST_BYTES)
 
 
+def measured_outcome(spark: SparkSession, work: Callable[[], DataFrame]) -> Lookup:
+    """As :func:`measured`, for what ``work`` returns. The scratch tables that it made on the way are removed."""
+    return Lookup(materialize_outcome(spark, work), BROADCAST_BYTES)
+
+
 def without_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, whose ``DOC_KEY`` is not among ``keys``."""
     return join_on(keyed(docs), measured(keys.select(*DOC_KEY).distinct()), DOC_KEY, "anti").select("row.*")

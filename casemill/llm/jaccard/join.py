@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemill.llm.frames import DOC_KEY, keyed, measured, without_documents
+from casemill.llm.frames import DOC_KEY, keyed, measured, measured_outcome, without_documents
 from casemill.llm.jaccard.index import Index, build_index
 from casemill.llm.jaccard.screen import describe_sets, possible_partners
 from casemill.llm.jaccard.segments import Similarity
@@ -16,13 +16,6 @@ from casemill.sources.scratch import materialize
 CROWDED_LIST = 32
 
 
-def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, Index]:
-    texts = keyed(docs).drop("row")
-    sets = describe_sets(texts, similarity)
-    nodes = possible_partners(texts, sets, similarity)
-    return sets, nodes, build_index(nodes, similarity)
-
-
 def _without_settled_pairs(index: Index, crowded_lists: DataFrame, links: DataFrame) -> Index:
     """Move each crowded list's largest group under ``links`` to a list of its own, which only outsiders probe."""
     groups, component = measured(connected_components(links)), F.col("component")
@@ -62,9 +55,11 @@ def similar_pairs(docs: DataFrame, similarity: Similarity) -> DataFrame:
     A text stands under the least id of its copies. The result is quadratic in a crowd of near copies; use
     :func:`similar_groups` where the groups suffice.
     """
-    sets, nodes, index = _prepare(docs, similarity)
+    texts = keyed(docs).drop("row")
+    sets = describe_sets(texts, similarity)
+    nodes = possible_partners(texts, sets, similarity)
     ids = join_unique(nodes, sets.groupBy("digest").agg(F.min("doc_id").alias("doc_id")), ["digest"])
-    links = verified_links(index, nodes, similarity, spanning=False)
+    links = verified_links(build_index(nodes, similarity), nodes, similarity, spanning=False)
     pairs = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     for end in "ab":
         pairs = join_on(pairs, ids.select(F.col("node").alias(end), F.col("doc_id").alias(f"id_{end}")), [end])
@@ -74,9 +69,15 @@ def similar_pairs(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """For each row its key, ``n_shingles``, and the key of its group's ``leader``, which is null without shingles."""
-    sets, nodes, index = _prepare(docs, similarity)
-    components = connected_components(_connecting_links(index, nodes, similarity))
-    labels = measured(join_unique(nodes, components, ["node"]).select("digest", "component"))
+    texts = keyed(docs).drop("row")
+    sets = describe_sets(texts, similarity)
+
+    def linked_texts() -> DataFrame:
+        nodes = possible_partners(texts, sets, similarity)
+        links = _connecting_links(build_index(nodes, similarity), nodes, similarity)
+        return join_unique(nodes, connected_components(links), ["node"]).select("digest", "component")
+
+    labels = measured_outcome(docs.sparkSession, linked_texts)
     group = ["component", "unlinked_text"]
     labelled = join_on(sets.where("n_shingles > 0"), labels, ["digest"], "left")
     labelled = labelled.withColumn("unlinked_text", F.when(F.col("component").isNull(), F.col("digest")))

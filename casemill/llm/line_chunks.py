@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.llm.frames import DOC_KEY, keyed, measured
+from casemill.llm.frames import DOC_KEY, keyed, measured, measured_outcome
 from casemill.operators.joins import join_on
 from casemill.sources.scratch import materialize
 
@@ -96,11 +96,13 @@ def remove_repeated_chunks(
     becomes empty; ``drop_emptied`` leaves out the rows that lost lines and kept only white space. Rows that agree in
     id and text are one document and get the same result. Different texts under one id go by their hash.
     """
-    line_numbers = F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1)
-    repeats = repeated_chunks(docs, rolling_lines, min_lines)
-    losses = repeats.groupBy(*DOC_KEY).agg(
-        F.count("*").alias("n_chunks"), F.flatten(F.collect_list(line_numbers)).alias("lost")
-    )
+
+    def lost_lines() -> DataFrame:
+        numbers = F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1)
+        repeats = repeated_chunks(docs, rolling_lines, min_lines).groupBy(*DOC_KEY)
+        return repeats.agg(F.count("*").alias("n_chunks"), F.flatten(F.collect_list(numbers)).alias("lost"))
+
+    losses = measured_outcome(docs.sparkSession, lost_lines)
     is_cut = F.col("lost").isNotNull()
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "lost")
     rest = F.array_join(F.transform(kept, lambda line: F.get("lines", line)), "\n")
