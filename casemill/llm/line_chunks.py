@@ -107,7 +107,7 @@ def remove_repeated_chunks(
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "lost")
     rest = F.array_join(F.transform(kept, lambda line: F.get("lines", line)), "\n")
     cleaned = (
-        join_on(keyed(docs).drop("text"), measured(losses), DOC_KEY, "left")
+        join_on(keyed(docs).drop("text"), losses, DOC_KEY, "left")
         .withColumn("text", F.col("row.text"))
         .withColumn("lines", F.when(is_cut, _lines()))
         .withColumn("text", F.when(is_cut, rest).otherwise(F.col("text")))
