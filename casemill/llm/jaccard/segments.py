@@ -11,6 +11,9 @@ from casemill.llm.arrays import offsets, ranges, run_sums, scramble, split_words
 
 STEP_BYTES = 4 << 20
 
+# Segments grow with the inverse square of the similarity. Below this there would be over a hundred per shingle.
+LEAST_PERCENT = 10
+
 
 class Segments(NamedTuple):
     """Some sets, each cut into ``per_set`` segments. A signature sums its shingles' hashes and its place's."""
@@ -36,8 +39,8 @@ class Similarity:
     """
 
     def __init__(self, shingle_words: int = 5, percent: int = 80):
-        if shingle_words < 1 or not 0 < percent <= 100:
-            raise ValueError("shingles need a word or more, and the similarity must be above 0 and up to 100 percent")
+        if shingle_words < 1 or not LEAST_PERCENT <= percent <= 100:
+            raise ValueError(f"shingles need a word or more, and the similarity from {LEAST_PERCENT} to 100 percent")
         self.shingle_words, self.percent = shingle_words, percent
         starts = [1]
         while starts[-1] < 1 << 32:

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from casemill.llm.jaccard import join, verify
 from casemill.llm.jaccard.join import keep_one_per_group, similar_groups, similar_pairs
-from casemill.llm.jaccard.segments import Similarity
+from casemill.llm.jaccard.segments import LEAST_PERCENT, Similarity
 from tests.compare import assert_rows
 from tests.llm.corpora import ODD_DOCS, edited, frame, prose, without_broadcasts
 
@@ -51,7 +51,7 @@ def families(seed: int) -> list:
 
 
 @settings(deadline=None)
-@given(st.integers(1, 100), st.integers(1, 400), st.floats(0, 1), st.integers())
+@given(st.integers(LEAST_PERCENT, 100), st.integers(1, 400), st.floats(0, 1), st.integers())
 def test_the_most_distant_partners_meet_the_pigeonhole_bounds(percent, shared, split, seed):
     similarity, apart = Similarity(1, percent), shared * (100 - percent) // percent
     words = [f"{seed}.{number}" for number in range(shared + apart)]
@@ -107,6 +107,11 @@ def test_one_row_of_each_group_stays(spark):
     assert_rows(keep_one_per_group(frame(spark, docs), Similarity()), frame(spark, set(docs) - gone))
 
 
+def test_a_similarity_too_low_for_segments_is_refused():
+    with pytest.raises(ValueError, match="percent"):
+        Similarity(5, LEAST_PERCENT - 1)
+
+
 def test_no_documents_and_no_words(spark):
     assert similar_groups(frame(spark, []), Similarity()).collect() == []
     assert_rows(similar_groups(frame(spark, [(1, None), (2, " ")]), Similarity()), [(1, 0, 1), (2, 0, 2)])
