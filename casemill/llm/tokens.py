@@ -1,24 +1,22 @@
 """Turning texts into token ids with a ready-made tokenizer of the ``tokenizers`` library."""
 
 import os
-import re
-from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from pathlib import Path
-from string import digits, punctuation
+from string import ascii_uppercase, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from casemill.llm.arrays import from_binary, in_steps, offsets, run_sums, split_words
+from casemill.llm.arrays import as_binary, from_binary, in_steps, offsets, run_sums, split_words
 
 # Ids travel between operators as the bytes of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORD_BYTES = 192 << 20
-_BYTES_PER_ENTRY = 130
+_CACHED_WORD_BYTES = 8 << 20
 _SPACING_PROBE = " It's  a\tword,\r\nand 12 moreÉtés3. "
 
 # The code points of the Latin, Greek and Cyrillic alphabets.
@@ -60,21 +58,43 @@ def _by_text(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndar
     return np.concatenate(ids), np.array([len(of_text) for of_text in ids])
 
 
-class _ByWord(dict[str, bytes]):
-    """Encodes texts word by word, remembering the ids of the words until its memory is full.
+class _Memory:
+    """Gives the ids of strings as bytes, working out each string once. When full it forgets its newer, rarer half."""
+
+    def __init__(self, work_out: Callable[[list[str]], Iterable[Iterable[int]]]):
+        self._work_out, self._strings, self._ids = work_out, pa.array([""]), pa.array([b""])
+
+    def __call__(self, strings: pa.Array) -> pa.BinaryArray:
+        while len(self._strings) > 1 and self._strings.nbytes > _CACHED_WORD_BYTES:
+            self._strings, self._ids = self._strings[: len(self._ids) // 2], self._ids[: len(self._ids) // 2]
+        known = len(self._strings)
+        numbered = pa.concat_arrays([self._strings, strings]).dictionary_encode()
+        ids, ends = [], [0]
+        if new := numbered.dictionary[known:].to_numpy(zero_copy_only=False).tolist():
+            for of_string in self._work_out(new):
+                ids += of_string
+                ends.append(len(ids))
+        self._strings = numbered.dictionary
+        self._ids = pa.concat_arrays([self._ids, as_binary(np.fromiter(ids, ID_TYPE, len(ids)), np.diff(ends))])
+        return self._ids.take(numbered.indices[known:])
+
+
+class _ByWord:
+    """Encodes texts word by word.
 
     A tokenizer spends most of its time normalizing and splitting. So it is asked once what it makes of each character,
-    and a run of letters then goes straight to its model. Anything else takes the whole way.
+    and the run of letters that begins a word then goes straight to its model. Anything else takes the whole way.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self._tokenizer, self._tokenize, self._bytes = tokenizer, tokenizer.model.tokenize, 0
+        self._tokenizer = tokenizer
         spellings = self._letter_spellings()
+        self._letters, self._translation = "".join(spellings), str.maketrans(spellings)
+        self._ignores_case = all(spellings.get(letter) == spellings.get(letter.lower()) for letter in ascii_uppercase)
         stops = [stop for stop in punctuation + digits if self._pieces(f"a{stop}") == ["a", *self._pieces(stop)]]
-        letter, stop = (f"[{re.escape(''.join(some))}]" if some else "(?!)" for some in (spellings, stops))
-        self._letters_and_rest = re.compile(f"({letter}++)({stop}.*)?").fullmatch
-        self._translation = str.maketrans(spellings)
+        self._stops = pa.array(["", *stops])
+        self._runs = _Memory(self._through_model)
+        self._rests = _Memory(lambda rests: (tokenizer.encode(rest, add_special_tokens=False).ids for rest in rests))
 
     def _pieces(self, text: str) -> list[str]:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
@@ -91,23 +111,19 @@ class _ByWord(dict[str, bytes]):
                 spellings[letter] = pieces[0][1:-1]
         return spellings
 
-    def __missing__(self, word: str) -> bytes:
-        parts = self._letters_and_rest(word)
-        if not parts:
-            ids = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        elif parts[2]:
-            ids = self[parts[1]] + self[parts[2]]
-        else:
-            ids = array("I", [token.id for token in self._tokenize(word.translate(self._translation))]).tobytes()
-        self[word] = ids
-        self._bytes += _BYTES_PER_ENTRY + len(word) + len(ids)
-        return ids
+    def _through_model(self, runs: list[str]) -> Iterator[list[int]]:
+        pieces = " ".join(runs).translate(self._translation).split(" ")
+        return ([token.id for token in tokens] for tokens in map(self._tokenizer.model.tokenize, pieces))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._bytes > _CACHED_WORD_BYTES:
-            self.clear()
-            self._bytes = 0
         words, occurrences, words_per_text = split_words(texts)
-        encoded = pa.array(list(map(self.__getitem__, words.to_numpy(zero_copy_only=False))), pa.binary())
-        ids, lengths = from_binary(encoded.take(occurrences), np.uint32)
-        return ids.astype(ID_TYPE, copy=False), run_sums(lengths, words_per_text)
+        content, sizes = from_binary(words.cast(pa.binary()), np.uint8)
+        rests = pc.utf8_ltrim(words, self._letters)
+        stops_there = pc.is_in(pc.utf8_slice_codeunits(rests, 0, 1), self._stops)
+        rest_sizes = np.where(stops_there, pc.binary_length(rests), sizes)
+        halves = as_binary(content, np.column_stack((sizes - rest_sizes, rest_sizes)).ravel()).view(pa.string())
+        runs, rests = (halves.take(np.arange(half, len(halves), 2)) for half in range(2))
+        runs = pc.ascii_lower(runs) if self._ignores_case else runs
+        encoded = pc.binary_join_element_wise(self._runs(runs), self._rests(rests), b"")
+        ids, lengths = from_binary(encoded.take(occurrences), ID_TYPE)
+        return ids, run_sums(lengths, words_per_text)
