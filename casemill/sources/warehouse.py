@@ -73,9 +73,13 @@ class Warehouse:
     def write_table(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet", **notes
     ) -> str:
-        """Store ``rows`` as the whole content of a table, and return its location."""
+        """Store ``rows`` as the whole content of a table, and return its location.
+
+        Columns whose name starts with an underscore serve the job that writes them. Later readers do not see them.
+        """
         writer = rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).format(file_format)
-        return self.replace_with(name, writer.save, format=file_format, schema=rows.schema.jsonValue(), **notes)
+        schema = StructType([field for field in rows.schema if not field.name.startswith("_")])
+        return self.replace_with(name, writer.save, format=file_format, schema=schema.jsonValue(), **notes)
 
     def replace_table(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet", **notes
