@@ -6,6 +6,7 @@ two dictionaries can be estimated. It needs no tokenizer and no notion of words.
 """
 
 from base64 import b64decode, b64encode
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,9 @@ SIGNATURE_SIZE = 128
 
 _HASH_TYPE = np.dtype("<u4")
 
+# A CRC is quick but linear. Multiplying by this odd number, 2^32 over the golden ratio, shuffles its order.
+_MIXER = 0x9E3779B1
+
 
 def phrases(text: str) -> set[str]:
     """Cut a text from the left into the shortest pieces that are new. A last piece that is not new adds nothing."""
@@ -32,9 +36,14 @@ def phrases(text: str) -> set[str]:
 
 
 def _signature(text: str | None, size: int) -> str:
-    hashes = np.sort(np.fromiter(map(xxhash.xxh32_intdigest, map(str.encode, phrases(text or ""))), _HASH_TYPE))
-    is_first = np.diff(hashes.astype(np.int64), prepend=-1) > 0
-    return b64encode(hashes[is_first][:size].tobytes()).decode()
+    if not text:
+        return ""
+    dictionary = phrases(text)
+    hashes = np.fromiter(map(crc32, map(str.encode, dictionary)), _HASH_TYPE, len(dictionary))
+    hashes *= _MIXER
+    hashes.sort()
+    distinct = np.concatenate((hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]))
+    return b64encode(distinct[:size].tobytes()).decode()
 
 
 def _likeness(left: str | None, right: str | None, size: int) -> float | None:
