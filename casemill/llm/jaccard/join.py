@@ -27,10 +27,10 @@ def _without_settled_pairs(index: Index, crowded_lists: DataFrame, links: DataFr
     postings, probes = (join_on(join_on(rows, largest, ["list"], "left"), groups, ["node"], "left") for rows in index)
     is_inside, outer, inner = component == F.col("largest"), F.col("list"), F.bitwise_not("list")
     probed = F.when(is_inside | F.col("largest").isNull(), F.array(outer)).otherwise(F.array(outer, inner))
-    probes = probes.withColumn("length", F.when(is_inside, F.col("outsiders")).otherwise(F.col("length")))
+    has_candidates = F.when(is_inside, F.col("outsiders") > 0).otherwise(True)
     return Index(
         postings.select(F.when(is_inside, inner).otherwise(outer).alias("list"), "node"),
-        probes.where("length > 0").withColumn("list", F.explode(probed)),
+        probes.where(has_candidates).withColumn("list", F.explode(probed)),
     )
 
 
@@ -44,7 +44,7 @@ def _connecting_links(index: Index, nodes: DataFrame, similarity: Similarity) ->
     if crowded.isEmpty():
         return verified_links(index, nodes, similarity, spanning=True)
     hubs = crowded.select("list", F.col("hub").alias("node")).distinct()
-    early = verified_links(Index(hubs, crowded.withColumn("length", F.lit(1))), nodes, similarity, spanning=True)
+    early = verified_links(Index(hubs, crowded), nodes, similarity, spanning=True)
     rest = _without_settled_pairs(index, hubs.select("list"), early)
     return early.union(verified_links(rest, nodes, similarity, spanning=True))
 

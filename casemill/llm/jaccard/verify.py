@@ -4,30 +4,31 @@ Probing sets with the same hub have much the same candidates, so they form *bloc
 block and streams past it the members of the lists that the block probes, each member once however many lists and
 probes it meets. A block with many members is repeated in several *tiles*, which share them out.
 
-Large tiles only save moving texts where both probes and members are many. So neither side of a tile is made much
-longer than the other, and a crowd that meets just a few sets is spread over many small tiles.
+The larger a tile, the fewer texts are moved per comparison. So tiles are cut smaller only to give every task one.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 from itertools import batched, groupby, pairwise
+from math import isqrt
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.llm.arrays import Batches, in_steps, offsets
-from casemill.llm.frames import measured
+from casemill.llm.frames import BROADCAST_BYTES, measured
 from casemill.llm.jaccard.index import Index
 from casemill.llm.jaccard.segments import Similarity
-from casemill.operators.joins import join_on
+from casemill.operators.joins import Lookup, join_on
 from casemill.sources.scratch import materialize
 
 SHINGLES_PER_BLOCK = 250_000
+MEMBERS_PER_TILE = 1000
 LEAST_TILE_SIDE = 64
 
 _LINKS_PER_BATCH = 10_000
@@ -92,31 +93,46 @@ def _compare_tiles(similarity: Similarity, spanning: bool, batches: Batches) ->
         yield pa.record_batch(list(zip(*some)), ["a", "b"])
 
 
-def _with_parts(rows: DataFrame, group: str, parts: Column) -> DataFrame:
-    """Add to stored rows the number of ``parts`` into which an aggregate says that their group must be split."""
-    split = measured(rows.groupBy(group).agg(F.ceil(parts).alias("parts")).where("parts > 1"))
-    return join_on(rows, split, [group], "left").fillna({"parts": 1})
-
-
-def verified_links(index: Index, nodes: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
-    """Links ``a``, ``b`` between probes and the members of their lists: all, or enough to form the same groups."""
-    own_part, is_member = F.pmod(F.xxhash64("node"), F.col("parts")), F.col("is_member")
+def _blocks(index: Index) -> DataFrame:
+    """The probes and members of each ``block``, as ``node``, the ``lists`` that concern it, and ``is_member``."""
     lists = F.collect_list("list").alias("lists")
-
-    side = F.greatest(F.max("length"), F.lit(LEAST_TILE_SIDE))
-    share_of_block = F.greatest(F.max("size") / SHINGLES_PER_BLOCK, 1 / side).alias("share")
-    probes = materialize(index.probes.groupBy("node").agg(lists, F.min("hub").alias("hub"), share_of_block))
-    probes = _with_parts(probes, "hub", F.sum("share")).withColumn("block", F.xxhash64("hub", own_part))
+    probes = materialize(index.probes.groupBy("node", "size").agg(lists, F.min("hub").alias("hub")))
+    parts = probes.groupBy("hub").agg(F.ceil(F.sum("size") / SHINGLES_PER_BLOCK).alias("parts"))
+    probes = join_on(probes, measured(parts.where("parts > 1")), ["hub"], "left")
+    probes = probes.select(F.xxhash64("hub", F.pmod(F.xxhash64("node"), "parts")).alias("block"), "node", "lists")
     wanted = probes.select("block", F.explode("lists").alias("list")).distinct()
     members = materialize(join_on(index.postings, wanted, ["list"]).groupBy("block", "node").agg(lists))
+    return members.withColumn("is_member", F.lit(True)).union(probes.withColumn("is_member", F.lit(False)))
+
+
+def _tiles(blocks: DataFrame) -> DataFrame:
+    """Cut each block into a grid of tiles. A probe goes to all tiles of its row, a member to those of its column."""
+    is_member, rows, columns = F.col("is_member"), F.col("rows"), F.col("columns")
+    counts = F.count_if(~is_member).alias("probes"), F.count_if(is_member).alias("members")
+    sizes = materialize(blocks.groupBy("block").agg(*counts).where(F.greatest("probes", "members") > LEAST_TILE_SIDE))
+    pairs = sizes.agg(F.sum(F.col("probes") * F.col("members"))).first()[0] or 0
+    side = max(isqrt(pairs // int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))), LEAST_TILE_SIDE)
+    grids = sizes.select(
+        "block",
+        F.ceil(F.col("probes") / side).alias("rows"),
+        F.ceil(F.col("members") / min(side, MEMBERS_PER_TILE)).alias("columns"),
+    )
+    row, column = F.pmod(F.hash("node"), rows), F.pmod(F.hash("node"), columns)
+    in_row = F.sequence(row * columns, (row + 1) * columns - 1)
+    in_column = F.sequence(column, rows * columns - 1, columns)
+    return (
+        join_on(blocks, Lookup(grids, BROADCAST_BYTES), ["block"], "left")
+        .fillna({"rows": 1, "columns": 1})
+        .where(columns > 0)
+        .withColumn("cell", F.explode(F.when(is_member, in_column).otherwise(in_row)))
+        .select(F.xxhash64("block", "cell").alias("tile"), "is_member", "node", "lists")
+    )
+
 
-    sides = members.withColumn("is_member", F.lit(True)).union(probes.select(*members.columns, F.lit(False)))
-    tiles = F.count_if(is_member) / F.greatest(2 * F.count_if(~is_member), F.lit(LEAST_TILE_SIDE))
-    part = F.explode(F.when(is_member, F.array(own_part)).otherwise(F.sequence(F.lit(0), F.col("parts") - 1)))
-    tiled = _with_parts(sides, "block", tiles).withColumn("part", part)
-    tiled = tiled.select(F.xxhash64("block", "part").alias("tile"), "is_member", "node", "lists")
+def verified_links(index: Index, nodes: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
+    """Links ``a``, ``b`` between probes and the members of their lists: all, or enough to form the same groups."""
     return materialize(
-        join_on(tiled, nodes.select("node", F.col("text").cast("binary")), ["node"])
+        join_on(_tiles(_blocks(index)), nodes.select("node", F.col("text").cast("binary")), ["node"])
         .repartition("tile")
         .sortWithinPartitions("tile", "is_member")
         .mapInArrow(partial(_compare_tiles, similarity, spanning), "a bigint, b bigint")

@@ -80,6 +80,7 @@ def test_no_link_is_lost_or_invented(spark, shingle_words, percent):
 def test_groups_with_crowds_split_into_blocks_and_tiles(spark, monkeypatch, plans):
     monkeypatch.setattr(join, "CROWDED_LIST", 8)
     monkeypatch.setattr(verify, "SHINGLES_PER_BLOCK", 1500)
+    monkeypatch.setattr(verify, "MEMBERS_PER_TILE", 10)
     monkeypatch.setattr(verify, "LEAST_TILE_SIDE", 5)
     base = prose("crowd", 120)
     crowds = [(1000 + n, edited(edited(base, n % 2, 5), n, n % 6)) for n in range(200)]
@@ -88,6 +89,11 @@ def test_groups_with_crowds_split_into_blocks_and_tiles(spark, monkeypatch, plan
         assert_rows(similar_groups(frame(spark, docs), similarity), brute_force(docs, similarity))
 
 
+def test_a_block_cut_into_a_grid_loses_no_pair(spark):
+    docs = [(number, f"{prose('crowd', 40)} number{number}") for number in range(150)]
+    assert_rows(similar_pairs(frame(spark, docs), Similarity(4, 85)), combinations(range(150), 2))
+
+
 def test_a_tight_crowd_is_not_compared_with_itself(spark, monkeypatch):
     candidates = []
 
