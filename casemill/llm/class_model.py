@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.llm.arrays import Batches, as_binary, as_lists, from_binary, in_steps, offsets, ranges, run_sums
-from casemill.llm.frames import id_and_text
+from casemill.llm.frames import id_and_text, stored
 from casemill.llm.word_classes import (
     CLASSES,
     END_CLASS,
@@ -30,7 +30,6 @@ from casemill.llm.word_classes import (
     tokenize,
 )
 from casemill.operators.joins import join_on, join_unique
-from casemill.sources.scratch import materialize
 
 ORDER = 3
 ADDED_COUNT = 0.1
@@ -82,13 +81,13 @@ def _look_up(docs: DataFrame, vocabulary: DataFrame, broadcast_words: int) -> Da
                 }
             )
 
-    stored = materialize(docs.mapInArrow(look_up_common, _LOOKED_UP).withColumn("row", F.monotonically_increasing_id()))
-    rare = join_on(stored.select("row", F.inline("missing")), vocabulary, ["word"])
+    partly = stored(docs.mapInArrow(look_up_common, _LOOKED_UP).withColumn("row", F.monotonically_increasing_id()))
+    rare = join_on(partly.select("row", F.inline("missing")), vocabulary, ["word"])
     patches = rare.groupBy("row").agg(
         F.collect_list(F.col("position") * 256 + F.col("word_class")).alias("patches"),
         F.sum(F.log10(F.col("count") / ADDED_COUNT + 1)).alias("rare_log_counts"),
     )
-    patched = join_unique(stored.drop("missing"), patches, ["row"], "left")
+    patched = join_unique(partly.drop("missing"), patches, ["row"], "left")
     return patched.withColumn("patches", F.coalesce("patches", F.array())).withColumns(
         {
             "n_known": F.col("n_known") + F.size("patches"),
@@ -145,7 +144,7 @@ def score_documents(
         raise ValueError("the order must be 2 or more, and give at most 2^24 class n-grams")
     docs = id_and_text(docs, held_out.alias("held_out"))
     vocabulary = learn_vocabulary(docs.where("NOT held_out"), classes, frequent_words)
-    coded = materialize(_look_up(docs, vocabulary, broadcast_words))
+    coded = stored(_look_up(docs, vocabulary, broadcast_words))
 
     class_weights, train_tokens = np.zeros(shape[0]), 0
     for word_class, tokens, words in vocabulary.groupBy("word_class").agg(F.sum("count"), F.count("*")).collect():

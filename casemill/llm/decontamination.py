@@ -13,10 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemill.llm.frames import DOC_KEY, keyed, lower_ascii, measured, without_documents
+from casemill.llm.frames import DOC_KEY, keyed, lower_ascii, measured, stored, without_documents
 from casemill.operators.harmonize import stack
 from casemill.operators.joins import Lookup, join_on
-from casemill.sources.scratch import materialize
 
 WINDOW_WORDS = 10
 
@@ -169,7 +168,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, window_words: int) -> _Search
     lengths = windows.rows.select(F.size(F.split("phrase", " "))).distinct().take(window_words)
     winnows = _winnows(window_words, {length for (length,) in lengths})
     anchors = measured(stack(_anchors(windows.rows, winnow) for winnow in winnows))
-    sifted = materialize(_sifted(docs, anchors.rows, winnows))
+    sifted = stored(_sifted(docs, anchors.rows, winnows))
 
     fingerprints = sifted.select(*DOC_KEY, "start", "context", F.inline("kept")).dropna(subset="fingerprint")
     hits = join_on(fingerprints, anchors, ["fingerprint"]).withColumn("skipped", F.col("at") - F.col("lead"))
@@ -217,7 +216,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WIN
     Without items nothing is hit, and no documents give no rows. Other columns are ignored.
     """
     search = _search(docs, benchmark, window_words)
-    matches = materialize(search.matches)
+    matches = stored(search.matches)
     holders = join_on(matches.select(*DOC_KEY, "phrase").distinct(), search.windows, ["phrase"])
     items = holders.groupBy(*DOC_KEY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     found = measured(join_on(_spans(matches), items, DOC_KEY))

@@ -1,13 +1,16 @@
 """DataFrame helpers that the corpus operators share."""
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from casemill.llm.arrays import STEP_BYTES
 from casemill.operators.joins import Lookup, join_on
-from casemill.sources.scratch import materialize_outcome
+from casemill.session import session_settings
+from casemill.sources.scratch import materialize, materialize_outcome
 
 # Tells documents apart even where ids are null or repeat. Rows that agree in id and text have the same key.
 DOC_KEY = ("doc_id", "text_hash")
@@ -15,6 +18,12 @@ DOC_KEY = ("doc_id", "text_hash")
 # A broadcast of this size is far cheaper than shuffling the corpus.
 BROADCAST_BYTES = 32 << 20
 
+# By default Spark reads, and hands to Python, thousands of rows at once. These apply unless the session says otherwise.
+_SHORT_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(STEP_BYTES),
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
+
 
 def lower_ascii(text: Column) -> Column:
     """The text with A-Z lower-cased, and no other letter."""
@@ -31,14 +40,26 @@ def keyed(docs: DataFrame) -> DataFrame:
     return id_and_text(docs, F.struct("*").alias("row")).withColumn("text_hash", F.xxhash64("text"))
 
 
+def _short_batches(spark: SparkSession) -> AbstractContextManager:
+    unset = {key: value for key, value in _SHORT_BATCHES.items() if spark.conf.get(key, None) is None}
+    return session_settings(spark, unset)
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` into a scratch table, in batches short enough for documents."""
+    with _short_batches(rows.sparkSession):
+        return materialize(rows)
+
+
 def measured(rows: DataFrame) -> Lookup:
     """Store a join side. It is broadcast if it turns out to have at most ``BROADCAST_BYTES``, else shuffled."""
-    return Lookup.store(rows, BROADCAST_BYTES)
+    return Lookup(stored(rows), BROADCAST_BYTES)
 
 
 def measured_outcome(spark: SparkSession, work: Callable[[], DataFrame]) -> Lookup:
     """As :func:`measured`, for what ``work`` returns. The scratch tables that it made on the way are removed."""
-    return Lookup(materialize_outcome(spark, work), BROADCAST_BYTES)
+    with _short_batches(spark):
+        return Lookup(materialize_outcome(spark, work), BROADCAST_BYTES)
 
 
 def without_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemill.llm.arrays import Batches, in_steps, ranges, run_numbers
+from casemill.llm.frames import stored
 from casemill.llm.jaccard.screen import BANDS
 from casemill.llm.jaccard.segments import Similarity
 from casemill.operators.joins import join_on
-from casemill.sources.scratch import materialize
 
 _STEP_BYTES = 1 << 20
 _ENTRIES = (
@@ -106,6 +106,6 @@ def build_index(nodes: DataFrame, similarity: Similarity) -> Index:
         F.min(F.when(is_indexed, F.col("node"))).alias("hub"),
         ((F.count("*") > 1) & F.bool_or(is_indexed) & F.bool_or(~is_deletion)).alias("can_match"),
     )
-    matched = materialize(join_on(entries, signatures.where("can_match").drop("can_match"), ["signature"]))
+    matched = stored(join_on(entries, signatures.where("can_match").drop("can_match"), ["signature"]))
     postings = matched.where(is_indexed).select(_list_key(is_deletion), "node")
-    return Index(postings, materialize(_allocate(_lookups(matched))))
+    return Index(postings, stored(_allocate(_lookups(matched))))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemill.llm.frames import DOC_KEY, keyed, measured, measured_outcome, without_documents
+from casemill.llm.frames import DOC_KEY, keyed, measured, measured_outcome, stored, without_documents
 from casemill.llm.jaccard.index import Index, build_index
 from casemill.llm.jaccard.screen import describe_sets, possible_partners
 from casemill.llm.jaccard.segments import Similarity
@@ -11,7 +11,6 @@ from casemill.llm.jaccard.verify import verified_links
 from casemill.operators.components import connected_components
 from casemill.operators.joins import join_on, join_unique
 from casemill.operators.keyed import first_per_key
-from casemill.sources.scratch import materialize
 
 CROWDED_LIST = 32
 
@@ -104,7 +103,7 @@ def keep_one_per_group(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """
     leads = F.equal_null("doc_id", "leader.doc_id") & (F.col("text_hash") == F.col("leader.text_hash"))
     grouped = _with_leaders(docs, similarity).where("leader IS NOT NULL").groupBy(*DOC_KEY, leads.alias("leads"))
-    surplus = materialize(grouped.count().where("NOT leads OR count > 1"))
+    surplus = stored(grouped.count().where("NOT leads OR count > 1"))
     single = without_documents(docs, surplus)
     repeated_leaders = measured(surplus.where("leads").select(*DOC_KEY))
     if repeated_leaders.is_empty:

@@ -15,10 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.llm.arrays import Batches, as_binary, from_binary, in_steps, offsets, run_lengths, run_sums, scramble
-from casemill.llm.frames import DOC_KEY, measured
+from casemill.llm.frames import DOC_KEY, measured, stored
 from casemill.llm.jaccard.segments import STEP_BYTES, Similarity
 from casemill.operators.joins import join_on
-from casemill.sources.scratch import materialize
 
 # The columns that say whether a set takes part in its own band and in the one below.
 BANDS = ("in_own_band", "in_lower_band")
@@ -46,7 +45,7 @@ def describe_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
             yield described
 
     schema = "doc_id bigint, text_hash bigint, digest binary, n_shingles bigint, needed_0 bigint, needed_1 bigint"
-    return materialize(texts.select(*DOC_KEY, text_digest(), "text").mapInArrow(describe, schema))
+    return stored(texts.select(*DOC_KEY, text_digest(), "text").mapInArrow(describe, schema))
 
 
 def _deal_marks(similarity: Similarity, buckets: int, batches: Batches) -> Batches:
@@ -110,4 +109,4 @@ def possible_partners(texts: DataFrame, sets: DataFrame, similarity: Similarity)
     verdicts = shared.unionByName(needs, allowMissingColumns=True).groupBy("key")
     passed = verdicts.agg(F.max("n_shingles").alias("size"), *suffices).where(" OR ".join(BANDS))
     chosen = join_on(texts.select(key, "text"), measured(passed), ["key"]).drop("key").distinct()
-    return materialize(chosen.select(F.monotonically_increasing_id().alias("node"), text_digest(), "*"))
+    return stored(chosen.select(F.monotonically_increasing_id().alias("node"), text_digest(), "*"))

@@ -9,7 +9,7 @@ import xxhash
 
 from casemill.llm.arrays import offsets, ranges, run_sums, scramble, split_words
 
-STEP_BYTES = 4 << 20
+STEP_BYTES = 3 << 20
 
 # Segments grow with the inverse square of the similarity. Below this there would be over a hundred per shingle.
 LEAST_PERCENT = 10

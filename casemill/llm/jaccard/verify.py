@@ -21,11 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.llm.arrays import Batches, in_steps, offsets
-from casemill.llm.frames import BROADCAST_BYTES, measured
+from casemill.llm.frames import BROADCAST_BYTES, measured, stored
 from casemill.llm.jaccard.index import Index
 from casemill.llm.jaccard.segments import Similarity
 from casemill.operators.joins import Lookup, join_on
-from casemill.sources.scratch import materialize
 
 SHINGLES_PER_BLOCK = 250_000
 MEMBERS_PER_TILE = 1000
@@ -96,12 +95,12 @@ def _compare_tiles(similarity: Similarity, spanning: bool, batches: Batches) ->
 def _blocks(index: Index) -> DataFrame:
     """The probes and members of each ``block``, as ``node``, the ``lists`` that concern it, and ``is_member``."""
     lists = F.collect_list("list").alias("lists")
-    probes = materialize(index.probes.groupBy("node", "size").agg(lists, F.min("hub").alias("hub")))
+    probes = stored(index.probes.groupBy("node", "size").agg(lists, F.min("hub").alias("hub")))
     parts = probes.groupBy("hub").agg(F.ceil(F.sum("size") / SHINGLES_PER_BLOCK).alias("parts"))
     probes = join_on(probes, measured(parts.where("parts > 1")), ["hub"], "left")
     probes = probes.select(F.xxhash64("hub", F.pmod(F.xxhash64("node"), "parts")).alias("block"), "node", "lists")
     wanted = probes.select("block", F.explode("lists").alias("list")).distinct()
-    members = materialize(join_on(index.postings, wanted, ["list"]).groupBy("block", "node").agg(lists))
+    members = stored(join_on(index.postings, wanted, ["list"]).groupBy("block", "node").agg(lists))
     return members.withColumn("is_member", F.lit(True)).union(probes.withColumn("is_member", F.lit(False)))
 
 
@@ -109,7 +108,7 @@ def _tiles(blocks: DataFrame) -> DataFrame:
     """Cut each block into a grid of tiles. A probe goes to all tiles of its row, a member to those of its column."""
     is_member, rows, columns = F.col("is_member"), F.col("rows"), F.col("columns")
     counts = F.count_if(~is_member).alias("probes"), F.count_if(is_member).alias("members")
-    sizes = materialize(blocks.groupBy("block").agg(*counts).where(F.greatest("probes", "members") > LEAST_TILE_SIDE))
+    sizes = stored(blocks.groupBy("block").agg(*counts).where(F.greatest("probes", "members") > LEAST_TILE_SIDE))
     pairs = sizes.agg(F.sum(F.col("probes") * F.col("members"))).first()[0] or 0
     side = max(isqrt(pairs // int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))), LEAST_TILE_SIDE)
     grids = sizes.select(
@@ -131,7 +130,7 @@ def _tiles(blocks: DataFrame) -> DataFrame:
 
 def verified_links(index: Index, nodes: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
     """Links ``a``, ``b`` between probes and the members of their lists: all, or enough to form the same groups."""
-    return materialize(
+    return stored(
         join_on(_tiles(_blocks(index)), nodes.select("node", F.col("text").cast("binary")), ["node"])
         .repartition("tile")
         .sortWithinPartitions("tile", "is_member")

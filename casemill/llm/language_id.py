@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.llm.arrays import Batches
+from casemill.llm.frames import stored
 from casemill.operators.keyed import top_per_key
-from casemill.sources.scratch import materialize
 from casemill.sources.tables import small_table
 
 UNDETERMINED = "und"
@@ -155,7 +155,7 @@ def _sample(docs: DataFrame, texts_per_language: int) -> DataFrame:
     while True:
         limits = F.broadcast(small_table(docs.sparkSession, shares.items(), "lang string, share double"))
         likely = drawn.join(limits, "lang").where("draw < share").distinct()
-        sample = materialize(top_per_key(likely, ["lang"], ["draw"], texts_per_language, "place").drop("draw", "share"))
+        sample = stored(top_per_key(likely, ["lang"], ["draw"], texts_per_language, "place").drop("draw", "share"))
         found = dict(sample.groupBy("lang").count().collect())
         short = [name for name, share in shares.items() if share < 1 and 2 * found.get(name, 0) < texts_per_language]
         if not short:
@@ -180,7 +180,7 @@ def fit_centroids(
             yield pa.record_batch(columns)
 
     schema = "lang string, place int, features array<bigint>, counts array<bigint>"
-    sample = materialize(_sample(docs, texts_per_language).mapInArrow(count_grams, schema).where("size(features) > 0"))
+    sample = stored(_sample(docs, texts_per_language).mapInArrow(count_grams, schema).where("size(features) > 0"))
     holders = np.zeros(_FEATURES)
     for feature, count in sample.select(F.explode("features").alias("feature")).groupBy("feature").count().collect():
         holders[feature] = count

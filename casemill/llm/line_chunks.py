@@ -10,9 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.llm.frames import DOC_KEY, keyed, measured, measured_outcome
+from casemill.llm.frames import DOC_KEY, keyed, measured, measured_outcome, stored
 from casemill.operators.joins import join_on
-from casemill.sources.scratch import materialize
 
 ROLLING_LINES = 2
 MIN_CHUNK_LINES = 2
@@ -80,7 +79,7 @@ def repeated_chunks(docs: DataFrame, rolling_lines: int = ROLLING_LINES, min_lin
     """
     chunks = line_chunks(docs, rolling_lines, min_lines).withColumn("chunk_hash", F.xxhash64("chunk"))
     repeated = chunks.groupBy("chunk_hash").count().where(F.col("count") > 1).select("chunk_hash")
-    suspects = materialize(join_on(chunks, measured(repeated), ["chunk_hash"], "semi"))
+    suspects = stored(join_on(chunks, measured(repeated), ["chunk_hash"], "semi"))
     earliest = F.min(F.struct(F.col("doc_id").isNull(), *_PLACE))
     originals = suspects.groupBy("chunk_hash", "chunk").agg(earliest.alias("place")).select("place.*")
     return join_on(suspects.select(*_PLACE).distinct(), originals, _PLACE, "anti")

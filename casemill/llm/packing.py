@@ -15,11 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.llm.arrays import Batches, as_binary, ranges, run_numbers
-from casemill.llm.frames import id_and_text
+from casemill.llm.frames import id_and_text, stored
 from casemill.llm.tokens import ID_TYPE, Encoder
 from casemill.operators.joins import join_unique
 from casemill.operators.keyed import number_stretches
-from casemill.sources.scratch import materialize
 from casemill.sources.tables import small_table
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
@@ -108,7 +107,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     pieces = pieces.drop("sequence_id", "offset")
     identity = {"_piece": F.monotonically_increasing_id(), "_content": F.xxhash64(F.struct("*"))}
-    pieces = materialize(pieces.withColumns(identity))
+    pieces = stored(pieces.withColumns(identity))
     histogram = dict(pieces.groupBy("length").count().take(capacity + 1))
     if not all(length and 0 < length <= capacity for length in histogram):
         raise ValueError(f"pieces must have from 1 to {capacity} ids")

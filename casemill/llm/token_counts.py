@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.llm.arrays import Batches
-from casemill.llm.frames import id_and_text, running_totals
+from casemill.llm.frames import id_and_text, running_totals, stored
 from casemill.llm.tokens import Encoder
-from casemill.sources.scratch import materialize
 
 _LENGTHS_PER_BLOCK = 256
 
@@ -35,7 +34,7 @@ def length_histogram(docs: DataFrame, encoder: Encoder) -> DataFrame:
 
     length = F.col("length")
     encoded = id_and_text(docs).select("text").mapInArrow(lengths, "length bigint")
-    counts = materialize(encoded.groupBy(length).agg(F.count("*").alias("n_docs"), F.sum(length).alias("n_tokens")))
+    counts = stored(encoded.groupBy(length).agg(F.count("*").alias("n_docs"), F.sum(length).alias("n_tokens")))
     totals = counts.agg(F.sum("n_docs"), F.sum("n_tokens")).first()
     total_docs, total_tokens = (F.lit(total).cast("bigint") for total in totals)
     longest_first = -F.floor(length / _LENGTHS_PER_BLOCK)

@@ -18,10 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.llm.arrays import Batches, as_binary, as_lists, offsets
-from casemill.llm.frames import id_and_text, running_totals
+from casemill.llm.frames import id_and_text, running_totals, stored
 from casemill.llm.tokens import ID_TYPE, Encoder
 from casemill.sources.filesystem import Folder, escape_glob
-from casemill.sources.scratch import materialize
 from casemill.sources.task_files import locate
 
 SHARD_TOKENS = 1 << 24
@@ -148,7 +147,7 @@ def write_token_files(
     order = [F.asc_nulls_last("doc_id"), "text_hash", "origin"]
     rows = id_and_text(docs, F.xxhash64("text").alias("text_hash"), F.spark_partition_id().alias("origin"))
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
-    shards = materialize(in_order.mapInArrow(write, _SHARDS))
+    shards = stored(in_order.mapInArrow(write, _SHARDS))
     ends = running_totals(shards, F.col("part"), ["number"], token_end="n_tokens", sequence_end="n_sequences")
     ends.selectExpr(
         "file",

@@ -24,7 +24,7 @@ from casemill.llm.arrays import (
     run_lengths,
     split_words,
 )
-from casemill.sources.scratch import materialize
+from casemill.llm.frames import stored
 from casemill.sources.tables import small_table
 
 CLASSES = 64
@@ -200,4 +200,4 @@ def learn_vocabulary(texts: DataFrame, classes: int = CLASSES, frequent_words: i
         .mapInArrow(partial(_leave_pool, gains), schema)
     )
     settled = small_table(texts.sparkSession, exchanged, schema).where("word IS NOT NULL AND count > 0")
-    return materialize(pooled.union(settled))
+    return stored(pooled.union(settled))
