@@ -1,19 +1,15 @@
-"""Removing runs of lines that repeat anywhere in a corpus, found by content-defined chunking.
+"""Removing runs of lines that repeat anywhere in a corpus, found by a rolling hash over the hashes of the lines.
 
-A rolling hash over the hashes of the last few lines marks each line, and a chunk ends where that mark is a local
-minimum (Bjørner, Blass and Gurevich, "Content-dependent chunking for differential compression", 2010). A boundary
-thus depends only on the lines around it, so a passage is cut the same way wherever it stands, except at its ends.
+Every position of the rolling hash gives a chunk, so chunks overlap and none depends on the lines around it. All chunks
+within a repeated passage repeat too, and together they cover it from its first line to its last, wherever it stands.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.llm.frames import DOC_KEY, keyed, measured, measured_outcome, stored
 from casemill.operators.joins import join_on
 
-ROLLING_LINES = 2
 MIN_CHUNK_LINES = 2
 
 _PLACE = (*DOC_KEY, "first_line", "n_lines")
@@ -35,49 +31,41 @@ def _rolling_marks(hashes: str, rolling_lines: int) -> Column:
     return F.transform(hashes, mark)
 
 
-def _boundaries(marks: str, min_lines: int) -> Column:
-    """0, the number of lines before each cut, and the number of all lines. Cuts are ``min_lines`` apart at least."""
-
-    def cut_after(mark: Column, line: Column) -> Column:
-        leaves_room = (line + 1 >= min_lines) & (line + min_lines < F.size(marks))
-        is_least = ((mark < F.get(marks, line - d)) & (mark <= F.get(marks, line + d)) for d in range(1, min_lines))
-        return F.when(reduce(lambda a, b: a & b, is_least, leaves_room), line + 1)
-
-    return F.concat(F.array(F.lit(0)), F.array_compact(F.transform(marks, cut_after)), F.array(F.size(marks)))
-
+def line_chunks(docs: DataFrame, min_lines: int = MIN_CHUNK_LINES) -> DataFrame:
+    """Each ``chunk`` of ``min_lines`` lines: its document, ``first_line`` from 0, ``n_lines`` and ``chunk_hash``.
 
-def line_chunks(docs: DataFrame, rolling_lines: int = ROLLING_LINES, min_lines: int = MIN_CHUNK_LINES) -> DataFrame:
-    """Each ``chunk`` with two or more lines that are not blank: its document, ``first_line`` from 0 and ``n_lines``.
-
-    Lines end at a line feed. Chunks have ``2 * min_lines - 1`` lines on average.
+    Lines end at a line feed. A chunk has two or more lines that are not blank.
     """
-    if min_lines < 2 or not 1 <= rolling_lines <= 64:
-        raise ValueError("chunks need two lines or more, and the rolling hash from 1 to 64")
-
-    def chunk(number: Column) -> Column:
-        first, end = F.get("bounds", number - 1), F.get("bounds", number)
-        text = F.array_join(F.transform(F.sequence(first, end - 1), lambda line: F.get("lines", line)), "\n")
-        return F.struct(first.alias("first_line"), (end - first).alias("n_lines"), text.alias("chunk"))
-
+    if min_lines < 2:
+        raise ValueError("chunks need two lines or more")
+
+    def chunk(first: Column) -> Column:
+        return F.struct(
+            first.alias("first_line"),
+            F.lit(min_lines).alias("n_lines"),
+            F.concat_ws("\n", *(F.get("lines", first + line) for line in range(min_lines))).alias("chunk"),
+            F.get("marks", first + min_lines - 1).alias("chunk_hash"),
+        )
+
+    starts = F.when(F.size("marks") >= min_lines, F.sequence(F.lit(0), F.size("marks") - min_lines))
     return (
         keyed(docs)
         .where(F.col("text").contains("\n"))
         .select(*DOC_KEY, _lines().alias("lines"))
         .withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
-        .withColumn("marks", _rolling_marks("hashes", rolling_lines))
-        .withColumn("bounds", _boundaries("marks", min_lines))
-        .select(*DOC_KEY, F.inline(F.transform(F.sequence(F.lit(1), F.size("bounds") - 1), chunk)))
+        .withColumn("marks", _rolling_marks("hashes", min_lines))
+        .select(*DOC_KEY, F.inline(F.transform(starts, chunk)))
         .where(F.col("chunk").rlike(r"\A\s*+[^\n]++\s++\S"))
     )
 
 
-def repeated_chunks(docs: DataFrame, rolling_lines: int = ROLLING_LINES, min_lines: int = MIN_CHUNK_LINES) -> DataFrame:
+def repeated_chunks(docs: DataFrame, min_lines: int = MIN_CHUNK_LINES) -> DataFrame:
     """The places of the chunks whose bytes also occur earlier, going by ``doc_id`` (null last) and line.
 
     Hashes are counted first, and only chunks with a repeated hash are grouped by their text. Both steps aggregate
     before they shuffle, and places are unique, so a chunk may occur any number of times.
     """
-    chunks = line_chunks(docs, rolling_lines, min_lines).withColumn("chunk_hash", F.xxhash64("chunk"))
+    chunks = line_chunks(docs, min_lines)
     repeated = chunks.groupBy("chunk_hash").count().where(F.col("count") > 1).select("chunk_hash")
     suspects = stored(join_on(chunks, measured(repeated), ["chunk_hash"], "semi"))
     earliest = F.min(F.struct(F.col("doc_id").isNull(), *_PLACE))
@@ -85,10 +73,11 @@ def repeated_chunks(docs: DataFrame, rolling_lines: int = ROLLING_LINES, min_lin
     return join_on(suspects.select(*_PLACE).distinct(), originals, _PLACE, "anti")
 
 
-def remove_repeated_chunks(
-    docs: DataFrame, rolling_lines: int = ROLLING_LINES, min_lines: int = MIN_CHUNK_LINES, drop_emptied: bool = False
-) -> DataFrame:
-    """Remove from ``text`` every chunk but the first of its bytes, also within a document.
+def remove_repeated_chunks(docs: DataFrame, min_lines: int = MIN_CHUNK_LINES, drop_emptied: bool = False) -> DataFrame:
+    """Remove from ``text`` every run of ``min_lines`` or more lines that also begins earlier, in any document.
+
+    The two runs may overlap, so a line that follows itself over and over stays once. Chunks overlap as well: a run of
+    five lines counts as four chunks of two.
 
     Returns ``row``, a struct of the input row with its new text, and ``n_chunks_removed`` and ``n_lines_removed``.
     Single lines stay however often they occur, and so do null and empty texts. A text that loses all its lines
@@ -98,8 +87,9 @@ def remove_repeated_chunks(
 
     def lost_lines() -> DataFrame:
         numbers = F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1)
-        repeats = repeated_chunks(docs, rolling_lines, min_lines).groupBy(*DOC_KEY)
-        return repeats.agg(F.count("*").alias("n_chunks"), F.flatten(F.collect_list(numbers)).alias("lost"))
+        repeats = repeated_chunks(docs, min_lines).groupBy(*DOC_KEY)
+        lost = F.array_distinct(F.flatten(F.collect_list(numbers)))
+        return repeats.agg(F.count("*").alias("n_chunks"), lost.alias("lost"))
 
     losses = measured_outcome(docs.sparkSession, lost_lines)
     is_cut = F.col("lost").isNotNull()

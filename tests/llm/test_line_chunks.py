@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from contextlib import nullcontext
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,9 +31,29 @@ def test_chunks_cover_a_text_and_survive_a_shift(spark):
     for row in line_chunks(frame(spark, docs)).sort("first_line").collect():
         assert row.n_lines == row.chunk.count("\n") + 1 >= 2
         chunks[row.doc_id].append(row.chunk)
-    assert {doc_id: "\n".join(of_text) for doc_id, of_text in chunks.items()} == dict(docs)
-    assert 80 < len(chunks[0]) < 120
-    assert all(set(chunks[0][2:]) <= set(of_text) for of_text in chunks.values())
+    assert chunks == {doc_id: list(map("\n".join, pairwise(text.split("\n")))) for doc_id, text in docs}
+    assert len(chunks[0]) == 299
+    assert all(set(chunks[0]) <= set(of_text) for of_text in chunks.values())
+
+
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_passages_inside_different_texts_go_whole(spark, min_lines):
+    docs, expected = [], []
+    for number, (length, before, after) in enumerate(product(range(1, 9), range(4), range(4))):
+        passage = lines((number, "passage"), length)
+        original = "\n".join(lines((number, "a"), 4) + passage + lines((number, "b"), 4))
+        head, tail = lines((number, "head"), before), lines((number, "tail"), after)
+        later = "\n".join(head + passage + tail)
+        docs += [(2 * number, original), (2 * number + 1, later)]
+        outcome = ("\n".join(head + tail), length - min_lines + 1, length) if length >= min_lines else (later, 0, 0)
+        expected += [(2 * number, original, 0, 0), (2 * number + 1, *outcome)]
+    cleaned = remove_repeated_chunks(frame(spark, docs), min_lines=min_lines)
+    assert_rows(cleaned.select("row.doc_id", "row.text", "n_chunks_removed", "n_lines_removed").collect(), expected)
+
+
+def test_passages_that_repeat_within_a_text_go_whole(spark):
+    docs = frame(spark, [(1, "a\nb\nc\nd\nb\nc\ne\nb"), (2, "f\ng\nf\ng\nf\ng\nh"), (3, "i\ni\ni\ni"), (4, "j\nj")])
+    assert cleaned_texts(docs) == {1: "a\nb\nc\nd\ne\nb", 2: "f\ng\nh", 3: "i", 4: "j\nj"}
 
 
 @pytest.mark.parametrize("settings", [nullcontext, without_broadcasts])
@@ -70,9 +91,9 @@ def test_copies_are_emptied_but_single_lines_stay(spark):
 
 
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
-    real_hash = F.xxhash64
-    monkeypatch.setattr(module.F, "xxhash64", lambda column: F.lit(0) if str(column) == "chunk" else real_hash(column))
+    monkeypatch.setattr(module.F, "xxhash64", lambda column: F.lit(0).cast("bigint"))
     docs = [(number, "\n".join(lines(number, 9))) for number in range(5)]
+    assert {row.chunk_hash for row in line_chunks(frame(spark, docs)).collect()} == {0}
     assert cleaned_texts(frame(spark, docs)) == dict(docs)
 
 

@@ -33,7 +33,7 @@ def test_each_stage_catches_its_own_kind_and_keeps_the_rest(spark, tmp_path):
         assert kept.schema == docs.schema
         docs, texts = kept, dict(kept.select("doc_id", "text").collect())
         assert texts.items() >= clean.items() and planted.keys() - texts.keys() == set(range(201, caught + 1))
-    assert len(prose(4, 900)) < len(texts[205]) < len(planted[205])
+    assert texts[205] == prose(4, 900)
     assert docs.where(F.col("n_chars") != F.length("text")).isEmpty()
 
     pieces = corpus_pipeline.pack_sequences(spark, docs, folder).sort("start").collect()
