@@ -2,6 +2,7 @@
 
 Every position of the rolling hash gives a chunk, so chunks overlap and none depends on the lines around it. All chunks
 within a repeated passage repeat too, and together they cover it from its first line to its last, wherever it stands.
+Blank lines are neither hashed nor counted, so the spacing of a passage does not hide it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,11 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
+def _filled_lines(lines: str) -> Column:
+    """The numbers of the lines that are not blank."""
+    return F.array_compact(F.transform(lines, lambda line, number: F.when(line.rlike(r"\S"), number)))
+
+
 def _rolling_marks(hashes: str, rolling_lines: int) -> Column:
     """A cyclic polynomial hash of each line's hash and those before it."""
 
@@ -34,16 +40,21 @@ def _rolling_marks(hashes: str, rolling_lines: int) -> Column:
 def line_chunks(docs: DataFrame, min_lines: int = MIN_CHUNK_LINES) -> DataFrame:
     """Each ``chunk`` of ``min_lines`` lines: its document, ``first_line`` from 0, ``n_lines`` and ``chunk_hash``.
 
-    Lines end at a line feed. A chunk has two or more lines that are not blank.
+    Lines end at a line feed. Blank ones, which hold white space at most, are not part of ``chunk`` and do not count
+    towards ``min_lines``. In ``first_line`` and ``n_lines`` they go with the line before them, and at the start of a
+    text with the line after them.
     """
     if min_lines < 2:
         raise ValueError("chunks need two lines or more")
 
     def chunk(first: Column) -> Column:
+        first_line = F.when(first == 0, 0).otherwise(F.get("filled", first))
+        end_line = F.coalesce(F.get("filled", first + min_lines), F.size("lines"))
+        lines = (F.get("lines", F.get("filled", first + step)) for step in range(min_lines))
         return F.struct(
-            first.alias("first_line"),
-            F.lit(min_lines).alias("n_lines"),
-            F.concat_ws("\n", *(F.get("lines", first + line) for line in range(min_lines))).alias("chunk"),
+            first_line.alias("first_line"),
+            (end_line - first_line).alias("n_lines"),
+            F.concat_ws("\n", *lines).alias("chunk"),
             F.get("marks", first + min_lines - 1).alias("chunk_hash"),
         )
 
@@ -52,10 +63,10 @@ def line_chunks(docs: DataFrame, min_lines: int = MIN_CHUNK_LINES) -> DataFrame:
         keyed(docs)
         .where(F.col("text").contains("\n"))
         .select(*DOC_KEY, _lines().alias("lines"))
-        .withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
+        .withColumn("filled", _filled_lines("lines"))
+        .withColumn("hashes", F.transform("filled", lambda number: F.xxhash64(F.get("lines", number))))
         .withColumn("marks", _rolling_marks("hashes", min_lines))
         .select(*DOC_KEY, F.inline(F.transform(starts, chunk)))
-        .where(F.col("chunk").rlike(r"\A\s*+[^\n]++\s++\S"))
     )
 
 
@@ -77,7 +88,7 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = MIN_CHUNK_LINES, dr
     """Remove from ``text`` every run of ``min_lines`` or more lines that also begins earlier, in any document.
 
     The two runs may overlap, so a line that follows itself over and over stays once. Chunks overlap as well: a run of
-    five lines counts as four chunks of two.
+    five lines counts as four chunks of two. Blank lines are not compared, and go as :func:`line_chunks` places them.
 
     Returns ``row``, a struct of the input row with its new text, and ``n_chunks_removed`` and ``n_lines_removed``.
     Single lines stay however often they occur, and so do null and empty texts. A text that loses all its lines

@@ -90,6 +90,21 @@ def test_copies_are_emptied_but_single_lines_stay(spark):
     assert cleaned_texts(docs, drop_emptied=True) == kept
 
 
+def test_copies_with_blank_lines_between_paragraphs_are_emptied(spark):
+    layouts = product((2, 3, 20), ("\n\n", "\n\n\n", "\n \t\n", "\r\n\r\n"), ("", "\n \n"))
+    originals = {n: edge + gap.join(lines(n, count)) + edge for n, (count, gap, edge) in enumerate(layouts)}
+    copies = {100 + doc_id: text for doc_id, text in originals.items()}
+    docs = frame(spark, [*originals.items(), *copies.items()])
+    assert cleaned_texts(docs) == originals | dict.fromkeys(copies, "")
+    assert cleaned_texts(docs, drop_emptied=True) == originals
+
+
+def test_blank_lines_neither_hide_a_passage_nor_make_one(spark):
+    kept = {1: "a\n\nb\n\nc\n\nd", 2: "\nb\n\n", 3: "\nb\n\n", 4: "\n \n\n", 5: "\n \n\n", 6: "e\n\nb\n\nf"}
+    docs = frame(spark, [*kept.items(), (7, "g\n\nb\n\nc\n\nh"), (8, "i\nb\nc\nj"), (9, "\nb\n \n\nc\n\nk")])
+    assert cleaned_texts(docs, drop_emptied=True) == {**kept, 7: "g\n\nh", 8: "i\nj", 9: "k"}
+
+
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
     monkeypatch.setattr(module.F, "xxhash64", lambda column: F.lit(0).cast("bigint"))
     docs = [(number, "\n".join(lines(number, 9))) for number in range(5)]
