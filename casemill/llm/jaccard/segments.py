@@ -6,8 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 
-from casemill.llm.arrays import offsets, ranges, run_sums, scramble, split_words
+from casemill.llm.arrays import offsets, ranges, run_numbers, run_sums, scramble, split_words
 
 STEP_BYTES = 3 << 20
 
@@ -28,6 +29,15 @@ class Segments(NamedTuple):
         return np.repeat(self.subsets, self.sizes) - self.shingles
 
 
+class NumberedShingles(NamedTuple):
+    """Sets of the given ``sizes``, as ``numbers`` of distinct ``shingles``, which are rows of word numbers."""
+
+    words: pa.Array
+    shingles: pa.Array
+    numbers: np.ndarray
+    sizes: np.ndarray
+
+
 class Similarity:
     """Two texts are linked if their sets of ``shingle_words``-word shingles share ``percent`` of their union or more.
 
@@ -47,12 +57,27 @@ class Similarity:
             starts.append(-(-starts[-1] * 100 // min(percent, 90)))
         self._band_starts = np.array(starts)
 
-    def links(self, shared: int, size: int, other_size: int) -> bool:
-        return 100 * shared >= self.percent * (size + other_size - shared)
+    def links(self, shared: np.ndarray, size: int, other_sizes: np.ndarray) -> np.ndarray:
+        return 100 * shared >= self.percent * (size + other_sizes - shared)
 
-    def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
-        words = text.lower().split()
-        return set(zip(*(words[shift:] for shift in range(min(self.shingle_words, len(words))))))
+    def numbered_shingles(self, texts: pa.Array, known_words: pa.Array | None = None) -> NumberedShingles:
+        """Each text's distinct shingles, without loss. Words keep their places in ``known_words`` as their numbers."""
+        words, occurrences, n_words = split_words(pc.ascii_lower(texts))
+        if known_words is not None:
+            places = pc.index_in(words, known_words).fill_null(-1).to_numpy()
+            occurrences = np.where(places >= 0, places, len(known_words) + np.arange(len(words)))[occurrences]
+        # The gaps after each text fill up the one shingle of a short text.
+        firsts = offsets(n_words + self.shingle_words)
+        spaced = np.full(firsts[-1], -1, np.int32)
+        spaced[ranges(firsts[:-1], n_words)] = occurrences
+        counts = np.maximum(n_words - self.shingle_words + 1, n_words > 0)
+        windows = sliding_window_view(spaced, self.shingle_words)[ranges(firsts[:-1], counts)]
+        packed = pa.Array.from_buffers(pa.binary(4 * self.shingle_words), len(windows), [None, pa.py_buffer(windows)])
+        encoded = packed.dictionary_encode()
+        held = run_numbers(counts) << 32 | encoded.indices.to_numpy()
+        held.sort()
+        is_new = np.diff(held, prepend=-1) != 0
+        return NumberedShingles(words, encoded.dictionary, held[is_new].astype(np.int32), run_sums(is_new, counts))
 
     def hashed_shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The 64-bit hashes of each text's distinct shingles in ascending order, and their number."""

@@ -1,13 +1,13 @@
 """Comparing candidates by their actual shingles, without making a row for each candidate pair.
 
-Probing sets with the same hub have much the same candidates, so they form *blocks* of bounded size. A task holds one
-block and streams past it the members of the lists that the block probes, each member once however many lists and
-probes it meets. A block with many members is repeated in several *tiles*, which share them out.
+Probing sets with the same hub have much the same candidates, so they form a *block*, whose members are found once for
+all of them. A large block is cut into *tiles* of bounded size. A task holds the probes of one tile and streams its
+members past them. A member meets all these probes in one step, in which 64 common shingles are one machine word.
 
-The larger a tile, the fewer texts are moved per comparison. So tiles are cut smaller only to give every task one.
+The larger a tile, the fewer texts are moved per comparison. So tiles are cut smaller only to give every task one,
+and not so small that the texts moved outgrow the texts compared.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 from itertools import batched, groupby, pairwise
@@ -20,100 +20,118 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemill.llm.arrays import Batches, in_steps, offsets
-from casemill.llm.frames import BROADCAST_BYTES, measured, stored
+from casemill.llm.arrays import Batches, in_steps, offsets, ranges, run_lengths, run_numbers
+from casemill.llm.frames import BROADCAST_BYTES, stored
 from casemill.llm.jaccard.index import Index
-from casemill.llm.jaccard.segments import Similarity
+from casemill.llm.jaccard.segments import STEP_BYTES, Similarity
 from casemill.operators.joins import Lookup, join_on
 
-SHINGLES_PER_BLOCK = 250_000
-MEMBERS_PER_TILE = 1000
+SHINGLES_PER_BLOCK = 1_500_000
+MEMBERS_PER_TILE = 10_000
 LEAST_TILE_SIDE = 64
+TILES_PER_PROBE = 8
 
 _LINKS_PER_BATCH = 10_000
+_WORD_BITS = 64
 
 
-class _Block:
-    """Probing sets, with their shingles numbered. If ``spanning``, links that connect nothing new are skipped."""
+class _Probes:
+    """Probing sets, with their shingles numbered. If ``spanning``, links that connect nothing new are skipped.
 
-    def __init__(self, similarity: Similarity, spanning: bool):
+    A shingle that many of the sets hold is a bit in each set's mask. Any other has a short list of its holders.
+    """
+
+    def __init__(self, similarity: Similarity, spanning: bool, rows: pa.Table):
         self._similarity, self._spanning = similarity, spanning
-        self._numbers: dict[tuple, int] = {}
-        self._sets: dict[int, np.ndarray] = {}
-        self._probing: dict[int, list[int]] = defaultdict(list)
-        self._parents: dict[int, int] = {}
-
-    def _root(self, node: int) -> int:
-        while (parent := self._parents.get(node, node)) != node:
-            self._parents[node] = self._parents.get(parent, parent)
-            node = parent
-        return node
-
-    def add(self, node: int, lists: list[int], text: bytes) -> None:
-        numbers, shingles = self._numbers, self._similarity.shingles(text)
-        self._sets[node] = np.array([numbers.setdefault(each, len(numbers)) for each in shingles])
-        for key in lists:
-            self._probing[key].append(node)
-
-    def links(self, member: int, lists: list[int], text: bytes) -> Iterator[tuple[int, int]]:
-        candidates = set().union(*(self._probing[key] for key in lists)) - {member}
-        if not candidates:
-            return
-        shingles = self._similarity.shingles(text)
-        is_held = np.zeros(len(self._numbers) + 1, bool)
-        is_held[[self._numbers.get(each, -1) for each in shingles]] = True
-        for probe in candidates:
-            if self._spanning and self._root(probe) == self._root(member):
-                continue
-            other = self._sets[probe]
-            if self._similarity.links(np.count_nonzero(is_held[other]), len(shingles), len(other)):
-                self._parents[self._root(member)] = self._root(probe)
-                yield probe, member
-
-
-def _rows(batches: Batches) -> Iterator[tuple]:
-    for rows in in_steps(batches):
-        keys, bounds = rows["lists"].flatten().to_numpy().tolist(), offsets(pc.list_value_length(rows["lists"]))
-        plain = (rows[name].to_numpy(zero_copy_only=False).tolist() for name in ("tile", "is_member", "node", "text"))
-        yield from zip(*plain, (keys[first:end] for first, end in pairwise(bounds)))
+        self._nodes, self._groups = rows["node"].to_numpy(), np.arange(len(rows))
+        self._words, self._shingles, shingles, self._sizes = similarity.numbered_shingles(rows["text"].combine_chunks())
+
+        counts = np.bincount(shingles)
+        self._is_common = counts > len(rows) // _WORD_BITS
+        self._bits = np.cumsum(self._is_common) - 1
+        self._masks = np.stack(list(map(self._mask, np.split(shingles, offsets(self._sizes)[1:-1]))), axis=1)
+
+        is_rare = ~self._is_common[shingles]
+        self._holders = run_numbers(self._sizes)[is_rare][np.argsort(shingles[is_rare])]
+        self._lengths = np.where(self._is_common, 0, counts)
+        self._starts = offsets(self._lengths)
+
+    def _mask(self, shingles: np.ndarray) -> np.ndarray:
+        is_held = np.zeros((self._bits[-1] // _WORD_BITS + 1) * _WORD_BITS, bool)
+        is_held[self._bits[shingles[self._is_common[shingles]]]] = True
+        return np.packbits(is_held).view(np.uint64)
+
+    def _shared(self, shingles: np.ndarray) -> np.ndarray:
+        """How many of these numbered shingles each set holds."""
+        common = np.bitwise_count(self._masks & self._mask(shingles)[:, None]).sum(axis=0, dtype=np.int64)
+        rare = shingles[~self._is_common[shingles]]
+        if not len(rare):
+            return common
+        holders = self._holders[ranges(self._starts[rare], self._lengths[rare])]
+        return common + np.bincount(holders, minlength=len(common))
+
+    def _linked(self, shingles: np.ndarray) -> np.ndarray:
+        """The sets that a member links to. Its shingles that no set holds have the number -1."""
+        shared = self._shared(shingles[shingles >= 0])
+        linked = np.flatnonzero(self._similarity.links(shared, len(shingles), self._sizes))
+        if not self._spanning or len(linked) < 2:
+            return linked
+        groups, firsts = np.unique(self._groups[linked], return_index=True)
+        if len(groups) > 1:
+            self._groups[np.isin(self._groups, groups)] = groups[0]
+        return linked[firsts]
+
+    def links(self, members: pa.RecordBatch) -> Iterator[tuple[int, int]]:
+        own = self._similarity.numbered_shingles(members["text"], self._words)
+        numbers = pc.index_in(own.shingles, self._shingles).fill_null(-1).to_numpy()[own.numbers]
+        for member, shingles in zip(members["node"].to_pylist(), np.split(numbers, offsets(own.sizes)[1:-1])):
+            yield from ((probe, member) for probe in self._nodes[self._linked(shingles)].tolist() if probe != member)
+
+
+def _stretches(batches: Batches) -> Iterator[tuple[int, bool, pa.RecordBatch]]:
+    """Slices of bounded size, each with only probes or only members of one tile."""
+    for rows in in_steps(batches, step_bytes=STEP_BYTES):
+        tiles, is_member = rows["tile"].to_numpy(), rows["is_member"].to_numpy(zero_copy_only=False)
+        for first, end in pairwise(np.union1d(offsets(run_lengths(tiles)), offsets(run_lengths(is_member)))):
+            yield tiles[first], is_member[first], rows.slice(first, end - first)
 
 
 def _compare_tiles(similarity: Similarity, spanning: bool, batches: Batches) -> Batches:
     def links() -> Iterator[tuple[int, int]]:
-        for _, tile in groupby(_rows(batches), itemgetter(0)):
-            block = _Block(similarity, spanning)
-            for _, is_member, node, text, lists in tile:
-                if is_member:
-                    yield from block.links(node, lists, text)
-                else:
-                    block.add(node, lists, text)
+        for _, tile in groupby(_stretches(batches), itemgetter(0)):
+            held, probes = [], None
+            for _, is_member, rows in tile:
+                if not is_member:
+                    held.append(rows)
+                elif held:
+                    probes = probes or _Probes(similarity, spanning, pa.Table.from_batches(held))
+                    yield from probes.links(rows)
 
     for some in batched(links(), _LINKS_PER_BATCH):
         yield pa.record_batch(list(zip(*some)), ["a", "b"])
 
 
 def _blocks(index: Index) -> DataFrame:
-    """The probes and members of each ``block``, as ``node``, the ``lists`` that concern it, and ``is_member``."""
+    """The probes and members of each ``block``, as ``node`` and ``is_member``. Probes have their ``size``."""
     lists = F.collect_list("list").alias("lists")
-    probes = stored(index.probes.groupBy("node", "size").agg(lists, F.min("hub").alias("hub")))
-    parts = probes.groupBy("hub").agg(F.ceil(F.sum("size") / SHINGLES_PER_BLOCK).alias("parts"))
-    probes = join_on(probes, measured(parts.where("parts > 1")), ["hub"], "left")
-    probes = probes.select(F.xxhash64("hub", F.pmod(F.xxhash64("node"), "parts")).alias("block"), "node", "lists")
+    probes = stored(index.probes.groupBy("node", "size").agg(lists, F.min("hub").alias("block")))
     wanted = probes.select("block", F.explode("lists").alias("list")).distinct()
-    members = stored(join_on(index.postings, wanted, ["list"]).groupBy("block", "node").agg(lists))
-    return members.withColumn("is_member", F.lit(True)).union(probes.withColumn("is_member", F.lit(False)))
+    members = stored(join_on(index.postings, wanted, ["list"]).select("block", "node").distinct())
+    probes = probes.drop("lists").withColumn("is_member", F.lit(False))
+    return probes.unionByName(members.withColumn("is_member", F.lit(True)), allowMissingColumns=True)
 
 
 def _tiles(blocks: DataFrame) -> DataFrame:
     """Cut each block into a grid of tiles. A probe goes to all tiles of its row, a member to those of its column."""
     is_member, rows, columns = F.col("is_member"), F.col("rows"), F.col("columns")
     counts = F.count_if(~is_member).alias("probes"), F.count_if(is_member).alias("members")
-    sizes = stored(blocks.groupBy("block").agg(*counts).where(F.greatest("probes", "members") > LEAST_TILE_SIDE))
+    sizes = blocks.groupBy("block").agg(*counts, F.ceil(F.sum("size") / SHINGLES_PER_BLOCK).alias("parts"))
+    sizes = stored(sizes.where((F.greatest("probes", "members") > LEAST_TILE_SIDE) | (F.col("parts") > 1)))
     pairs = sizes.agg(F.sum(F.col("probes") * F.col("members"))).first()[0] or 0
     side = max(isqrt(pairs // int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))), LEAST_TILE_SIDE)
     grids = sizes.select(
         "block",
-        F.ceil(F.col("probes") / side).alias("rows"),
+        F.greatest(F.ceil(F.col("probes") / side), "parts").alias("rows"),
         F.ceil(F.col("members") / min(side, MEMBERS_PER_TILE)).alias("columns"),
     )
     row, column = F.pmod(F.hash("node"), rows), F.pmod(F.hash("node"), columns)
@@ -124,14 +142,14 @@ def _tiles(blocks: DataFrame) -> DataFrame:
         .fillna({"rows": 1, "columns": 1})
         .where(columns > 0)
         .withColumn("cell", F.explode(F.when(is_member, in_column).otherwise(in_row)))
-        .select(F.xxhash64("block", "cell").alias("tile"), "is_member", "node", "lists")
+        .select(F.xxhash64("block", "cell").alias("tile"), "is_member", "node")
     )
 
 
 def verified_links(index: Index, nodes: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
     """Links ``a``, ``b`` between probes and the members of their lists: all, or enough to form the same groups."""
     return stored(
-        join_on(_tiles(_blocks(index)), nodes.select("node", F.col("text").cast("binary")), ["node"])
+        join_on(_tiles(_blocks(index)), nodes.select("node", "text"), ["node"])
         .repartition("tile")
         .sortWithinPartitions("tile", "is_member")
         .mapInArrow(partial(_compare_tiles, similarity, spanning), "a bigint, b bigint")

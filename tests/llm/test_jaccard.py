@@ -107,6 +107,27 @@ def test_a_tight_crowd_is_not_compared_with_itself(spark, monkeypatch):
     assert sum(candidates) < 20 * len(docs)
 
 
+def test_a_loose_crowd_is_not_compared_pair_by_pair(spark):
+    steps = spark.sparkContext.accumulator(0)
+
+    class Counting(Similarity):
+        def links(self, *counts):
+            steps.add(1)
+            return super().links(*counts)
+
+    docs = [(number, edited(prose("crowd", 150), number, 2 + number % 4)) for number in range(600)]
+    docs.append((600, prose("crowd", 150)))
+    assert_rows(similar_groups(frame(spark, docs), Counting(4, 85)), brute_force(docs, Similarity(4, 85)))
+    assert 0 < steps.value < 20 * len(docs)
+
+
+def test_probes_without_any_common_shingle_find_their_partners():
+    texts = [" ".join(f"w{number}.{place}" for place in range(40)) for number in range(130)]
+    probes = verify._Probes(Similarity(4, 85), False, pa.table({"node": range(130), "text": texts}))
+    members = pa.record_batch({"node": [500, 501, 3], "text": [f"{texts[77]} more", "nothing shared", texts[3]]})
+    assert list(probes.links(members)) == [(77, 500)]
+
+
 def test_one_row_of_each_group_stays(spark):
     docs = [*ODD_DOCS, (8, prose(8, 90)), (8, prose(8, 90)), (9, edited(prose(8, 90), 1, 1)), (None, prose(8, 90))]
     gone = {(7, prose("repeated", 40)), *docs[-2:]}
