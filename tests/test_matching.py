@@ -7,15 +7,17 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from casemill.operators import similarity
+from casemill.operators import blocking, similarity
 from casemill.operators.blocking import pairs_sharing_key
 from casemill.operators.components import connected_components
 from casemill.operators.near_duplicates import Tolerance, near_edges, near_pairs
 from casemill.operators.vocabulary import terms_within_distance
+from casemill.session import session_settings
 from casemill.sources.scratch import materialize
 from casemill.sources.tables import small_table
 from tests import brute_force
 from tests.compare import assert_rows
+from tests.test_scale import shuffled_rows
 
 
 def jaccard(a, b) -> Fraction:
@@ -112,3 +114,18 @@ def test_every_term_within_the_edit_distance_is_found(spark, max_distance):
     )
     distances = ((name, term, edit_distance(name, term)) for name in names for term in terms)
     assert_rows(found, [row for row in distances if row[2] <= max_distance])
+
+
+def test_ordering_sets_by_rarity_shuffles_a_row_per_case_and_not_per_member(spark):
+    drugs = F.array(*(F.concat(F.lit(f"D{place}-"), F.col("id") % (50 + place)) for place in range(8)))
+    cases = materialize(spark.range(2000).select(F.col("id").alias("caseid"), drugs.alias("drugs")))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert shuffled_rows(similarity.rarest_first(cases, "drugs")) == 2000
+
+
+@pytest.mark.parametrize("limit", [1, 8, 1000])
+def test_blocks_give_the_same_pairs_however_they_are_counted(spark, monkeypatch, limit):
+    monkeypatch.setattr(blocking, "ROWS_PER_WINDOW", limit)
+    keys = [(number, 0 if number < 30 else number * 2 // 3) for number in range(90)]
+    expected = [(a, b) for (a, key), (b, other) in combinations(keys, 2) if key == other]
+    assert_rows(pairs_sharing_key(small_table(spark, keys, "caseid bigint, key bigint"), tile_rows=7), expected)
