@@ -19,6 +19,7 @@ from casemill.operators.names import LISTS, gather_names, name_rows
 from casemill.operators.releases import extracted_lines, report_blocks
 from casemill.plans.deduplication import lineage, stages
 from casemill.plans.ingestion.audit import ingest_audit
+from casemill.plans.signals.interactions import drug_interaction_signals
 from casemill.session import session_settings
 from casemill.sources.logs import KeyedLog
 from casemill.sources.tables import InputTables
@@ -80,6 +81,22 @@ def test_tiles_of_long_lists_give_every_combination_once(spark):
     assert_rows(skew.co_occurrences(rows, "id", side=2, a="left", b="right"), expected)
 
 
+@pytest.mark.parametrize("cases", [500, 2000])
+def test_the_combinations_of_one_task_do_not_grow_with_the_table(spark, monkeypatch, cases):
+    monkeypatch.setattr(skew, "COMBINATIONS_PER_TASK", 5000)
+    rows = spark.range(0, cases, 1, 1).withColumn("items", F.sequence("id", F.col("id") + 9))
+    per_task = skew.co_occurrences(rows, a="items", b="items").groupBy(F.spark_partition_id()).count().collect()
+    counts = [count for _, count in per_task]
+    assert sum(counts) == 100 * cases and max(counts) <= 5000
+
+
+def test_interactions_are_the_same_when_dealt_out_to_more_tasks(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(skew, "COMBINATIONS_PER_TASK", 5000)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    assert_matches_sql(drug_interaction_signals(spark, sample_dir), sample_dir, definition("drug_interaction_signals"))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
 @pytest.mark.parametrize("limit", [1, 1000])
 def test_rows_are_numbered_across_tasks(spark, limit):
     key = F.when(F.col("id") % 3 > 0, F.col("id") % 50)
