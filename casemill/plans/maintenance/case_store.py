@@ -104,13 +104,15 @@ class UniqueCaseStore:
         earlier, is_report = self._heads.read(before=batch), F.col("is_report")
         if earlier is None:
             return _heads(arrived.where(is_report), arrived.where(~is_report))
-        received = self._received.read(before=batch + 1)
+        history = self._received.read(before=batch).drop(BATCH)
 
         by_report = earlier.withColumn("report_id", dedup.own_report_id())
         with_new_names = touched(by_report, arrived.where(~is_report), REPORT_KEY)
         affected = materialize(stack([with_new_names, arrived.where(is_report)]).select("caseid").distinct())
-        reports = materialize(touched(received.where(is_report), affected, ["caseid"]))
-        names = touched(received.where(~is_report), reports, REPORT_KEY)
+        earlier_reports = materialize(touched(history.where(is_report), affected, ["caseid"]))
+        reports = earlier_reports.unionByName(arrived.where(is_report))
+        earlier_names = materialize(touched(history.where(~is_report), reports, REPORT_KEY, exactly=False))
+        names = earlier_names.unionByName(arrived.where(~is_report))
 
         replaced = touched(earlier.where(F.col("sign") > 0), affected, ["caseid"])
         withdrawn = first_per_key(replaced, ["caseid"], [F.desc(BATCH)]).drop(BATCH).withColumn("sign", F.lit(-1))

@@ -28,16 +28,40 @@ PARTS_PER_FOLD = 8
 # Up to this size a batch's keys are broadcast, which saves shuffling all that is stored.
 BATCH_KEY_BYTES = 64 << 20
 
+# The keys of a larger batch are broadcast as a Bloom filter of 64-bit words, which has a bounded size.
+MAX_FILTER_WORDS = 1 << 20
+_KEY_BYTES_PER_WORD = 256
+
 # Rows, or a function that makes them and is called only if they are not stored yet.
 Rows = DataFrame | Callable[[], DataFrame]
 
 
-def touched(stored: DataFrame, batch_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _screened(stored: DataFrame, batch_keys: Lookup) -> DataFrame:
+    """The ``stored`` rows that pass a Bloom filter of ``batch_keys``; all of them if broadcasts are turned off."""
+    if not batch_keys.may_broadcast:
+        return stored
+    key_hash = F.xxhash64(*batch_keys.rows.columns)
+    word = F.pmod(key_hash, F.lit(min(batch_keys.size // _KEY_BYTES_PER_WORD + 1, MAX_FILTER_WORDS)))
+    one = F.lit(1).cast("bigint")
+    first, second = (F.call_function("shiftleft", one, F.shiftright(key_hash, at).cast("int")) for at in (40, 52))
+    bits = first.bitwiseOR(second)
+    words = materialize(batch_keys.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    return stored.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
+
+
+def touched(stored: DataFrame, batch_rows: DataFrame, keys: Sequence[str], exactly: bool = True) -> DataFrame:
     """The ``stored`` rows with the ``keys`` of one of ``batch_rows``, which should be stored too, to be measured.
 
-    ``stored`` is filtered as it is scanned, unless the batch is too large for that.
+    ``stored`` is filtered as it is scanned. The filter of a large batch lets some other rows through, and a shuffle of
+    what passed removes these. A caller that joins on the keys anyway need not have the rows ``exactly``, and saves it.
     """
-    return join_on(stored, Lookup(batch_rows.select(*keys), BATCH_KEY_BYTES), keys, "semi")
+    batch_keys = Lookup(batch_rows.select(*keys), BATCH_KEY_BYTES)
+    # Equal values have equal hashes only within one type.
+    if not batch_keys.is_small and stored.select(*keys).dtypes == batch_keys.rows.dtypes:
+        stored = _screened(stored, batch_keys)
+        if not exactly:
+            return stored
+    return join_on(stored, batch_keys, keys, "semi")
 
 
 class BatchLog:

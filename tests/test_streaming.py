@@ -5,10 +5,12 @@ from collections.abc import Callable
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from casemill.definitions import definition
 from casemill.schemas import ERAS
 from casemill.session import session_settings
+from casemill.sources import logs
 from casemill.sources.logs import BatchLog
 from casemill.sources.warehouse import Warehouse
 from casemill.streaming import pair_counts, releases, reports
@@ -16,6 +18,7 @@ from casemill.streaming.landing import FILES_PER_BATCH_SETTING
 from tests import brute_force, made_up
 from tests.compare import assert_matches_sql, assert_rows
 from tests.faults import stopped_before_commit
+from tests.test_scale import shuffled_rows
 
 
 def deliveries(tables: dict[str, list[dict]], count: int) -> list[dict[str, list[dict]]]:
@@ -52,6 +55,31 @@ def test_table_is_right_after_every_delivery_and_a_stop(spark, odd_tables, tmp_p
     assert_matches_sql(job(spark, landing, out_dir), landing, definition(job.__name__))
 
 
+@pytest.fixture
+def every_batch_is_large(spark, monkeypatch):
+    monkeypatch.setattr(logs, "BATCH_KEY_BYTES", 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        yield
+
+
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+def test_a_large_batch_touches_exactly_its_keys(spark, every_batch_is_large, key_type):
+    key = F.nullif("id", F.lit(0))
+    history, batch = spark.range(5000).select(key.alias("key")), spark.range(50).select(key.cast(key_type).alias("key"))
+    assert_rows(logs.touched(history, batch, ["key"]), [(None,), *zip(range(1, 50))])
+
+
+def test_a_large_batch_does_not_shuffle_all_that_is_stored(spark, every_batch_is_large):
+    assert shuffled_rows(logs.touched(spark.range(50_000), spark.range(1000), ["id"])) < 12_000
+
+
+def test_unique_cases_are_right_after_every_large_batch(spark, every_batch_is_large, odd_tables, tmp_path, out_dir):
+    for delivery in deliveries(odd_tables, 3):
+        landing = made_up.land(tmp_path / "landing", delivery)
+        cases = reports.stream_unique_cases(spark, landing, out_dir)
+        assert_matches_sql(cases, landing, definition("stream_unique_cases"))
+
+
 def test_a_backlog_can_be_taken_in_bounded_batches(spark, odd_tables, tmp_path, out_dir):
     for delivery in deliveries(odd_tables, 3):
         landing = made_up.land(tmp_path / "landing", delivery)
