@@ -8,9 +8,11 @@ from pathlib import Path
 import pytest
 
 from casemill.definitions import definition
+from casemill.operators import conform
 from casemill.plans.acquisition.archives import archive_audit, unpack_archives
 from casemill.plans.acquisition.links import plan_legacy_downloads
 from casemill.plans.ingestion.end_to_end import rebuild_from_archives
+from casemill.plans.ingestion.normalize import normalize_current, normalize_legacy
 from casemill.plans.ingestion.reconciliation import reconcile_releases
 from casemill.plans.quality.checks import column_profile
 from casemill.schemas import ERAS, REPORT_COLUMNS, SUBJECTS
@@ -21,6 +23,7 @@ from tests import brute_force, made_up
 from tests.brute_force import flattened, report_files
 from tests.compare import assert_rows, query
 from tests.faults import stopped_before_commit
+from tests.made_up import zipped
 
 
 def test_unpacking_gives_every_line_and_reports_unreadable_archives(spark, data_dir, out_dir):
@@ -47,6 +50,22 @@ def test_unpacking_gives_every_line_and_reports_unreadable_archives(spark, data_
     }
 
 
+def test_unpacked_files_are_gathered_before_the_passes_that_parse_them(spark, data_with, out_dir, monkeypatch):
+    members = [(f"ascii/outc{number}.txt", f"primaryid$caseid$outc_cod\n{number}$7$DE") for number in range(100)]
+    unpack_archives(spark, data_with(downloads=[made_up.download(1, "current", zip_bytes=zipped(*members))]), out_dir)
+    scanned, parse = [], conform.parse_lines
+
+    def recording(lines, cleaners):
+        scanned.extend(lines.inputFiles())
+        return parse(lines, cleaners)
+
+    monkeypatch.setattr(conform, "parse_lines", recording)
+    expected = [("outc", f"outc{number}.txt", 2, f"{number},7,DE") for number in range(100)]
+    assert_rows(normalize_current(spark, out_dir, out_dir), expected)
+    assert normalize_legacy(spark, out_dir, out_dir).isEmpty()
+    assert scanned and not any("/extracted_lines/" in path for path in scanned)
+
+
 def test_each_member_is_inflated_once(monkeypatch):
     content, opened, open_member = made_up.zipped(("a", "x\ny"), ("b", "z")), [], zipfile.ZipFile.open
     monkeypatch.setattr(zipfile.ZipFile, "open", lambda zip, entry: opened.append(entry) or open_member(zip, entry))
